@@ -48,18 +48,25 @@ def extended_amount(unit_cost: Column, quantity: Column, places: int = 4) -> Col
 def implied_quantity(amount: ColumnOrName, unit_cost: ColumnOrName) -> Column:
     """Amount over cost to eight places; null if either is null or the cost is zero."""
     amount, unit_cost = as_column(amount), as_column(unit_cost)
-    # Without this remainder the quotient ends at the ninth place, the one that decides the rounding.
+    # Spark's nineteen places settle the rounding for any cost below a million. Above that, the
+    # remainder is taken off so that the quotient ends at the deciding ninth place, which is slower.
     remainder = F.try_mod(amount, unit_cost * F.lit(Decimal("0.000000001")))
-    return F.round(F.try_divide(amount - remainder, unit_cost), 8).cast("decimal(28,8)")
+
+    def divided(dividend: Column) -> Column:
+        return F.round(F.try_divide(dividend, unit_cost), 8).cast("decimal(28,8)")
+
+    is_modest = F.abs(unit_cost) < 1_000_000
+    return F.when(is_modest, divided(amount)).otherwise(divided(amount - remainder))
 
 
 def pro_rata(amount: Column, part: Column, whole: Column) -> Column:
     """Amount times part over whole to four places, for a part between zero and the whole."""
     product, divisor = _units(F.abs(amount)) * _units(part), _units(whole)
-    remainder = product % divisor
-    units = (product - remainder) / divisor + (remainder * 2 >= divisor).cast("int")
-    share = (units * F.lit(Decimal("0.0001"))).cast(AMOUNT)
-    return F.when(part == whole, amount).when(part == 0, 0).when(amount < 0, -share).otherwise(share)
+    quotient = F.floor(product / divisor)
+    rounds_up = (product - quotient * divisor) * 2 >= divisor
+    share = ((quotient + rounds_up.cast("int")) * F.lit(Decimal("0.0001"))).cast(AMOUNT)
+    signed = share * F.when(amount < 0, -1).otherwise(1)
+    return F.when(part == whole, amount).when(part == 0, 0).otherwise(signed.cast(AMOUNT))
 
 
 def _units(value: Column) -> Column:

@@ -4,6 +4,9 @@ Two kinds of padding occur. The ledger pads with plain spaces and ignores traili
 compares, which `trim` and `rtrim` cover. Senders pad with any white space, which `clean` removes.
 """
 
+from collections.abc import Mapping
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,6 +54,11 @@ def letters_and_digits(text: ColumnOrName) -> Column:
     return F.regexp_replace(F.lower(text), r"[^\p{L}\p{Nd}]+", "")
 
 
+def translated(text: Column, words: Mapping[str, str]) -> Column:
+    """What `words` has for the text; null if nothing."""
+    return F.try_element_at(F.create_map(*map(F.lit, chain(*words.items()))), text)
+
+
 def camel_case(name: str) -> str:
     """The JSON name of a column: `gl_account_key` gives `glAccountKey`."""
     first, *rest = name.split("_")

@@ -60,7 +60,10 @@ def compose_notices(failures: DataFrame, push_failed: Column) -> DataFrame:
 def notices_from_staging(
     staged: DataFrame, sessions: DataFrame, max_attempts: int = MAX_ATTEMPTS
 ) -> DataFrame:
-    """The notice for every invoice that stands as failed under a session."""
+    """The notice for every invoice that stands as failed under a session.
+
+    The ledger never saw an invoice whose push failed, so its attempts and log do not apply to one.
+    """
     failed = staged.where(F.col("status").isin(*Status.FAILURES) & F.isnotnull("session_key"))
     explained = feedback.with_log_entries(failed, sessions).join(
         feedback.resolve_attempts(sessions, max_attempts), "session_key", "left"
@@ -71,6 +74,7 @@ def notices_from_staging(
         {
             "result_code": code,
             "attempt_count": F.when(~push_failed, F.col("attempt_count")),
+            "log_entries": F.when(~push_failed, F.col("log_entries")),
             "message": F.when(push_failed, F.col("message")).otherwise(feedback.failure_message()),
         }
     )

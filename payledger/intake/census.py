@@ -1,30 +1,51 @@
 """What senders actually deliver, so that a renamed field or a changed type is noticed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payledger.functions import named
 from payledger.functions.text import camel_case
-from payledger.intake.payloads import HEADER, accepted, json_kind, open_payloads
+from payledger.intake.payloads import HEADER, accepted, invoice_value, json_kind, open_payloads
 from payledger.sources.schemas import INVOICE_LINE
 
+_OBJECT = "map<string, variant>"
+
 
 def field_census(arrivals: DataFrame) -> DataFrame:
-    """Count every field name and JSON kind in the invoice objects and in their lines."""
-    lines = F.coalesce(F.try_variant_get("document", "$.lines", "array<variant>"), F.array())
-    objects = accepted(open_payloads(arrivals)).select(
-        "arrival_seq", F.posexplode(F.concat(F.array("document"), lines)).alias("place", "object")
+    """Count every field name and JSON kind in the invoice objects and in their lines.
+
+    Each arrival lists its fields twice, the second time without repeats. Counting the two lists
+    apart gives occurrences and arrivals with no distinct aggregate, so next to nothing is shuffled.
+    """
+    lines = F.coalesce(invoice_value(".lines", f"array<{_OBJECT}>"), F.array())
+    sightings = F.concat(
+        _sightings("HEADER", invoice_value("", _OBJECT)),
+        F.flatten(F.transform(lines, lambda line: _sightings("LINE", line))),
     )
-    fields = objects.select(
+    listed = accepted(open_payloads(arrivals)).select("arrival_seq", sightings.alias("all"))
+    seen = listed.withColumn("listed", F.size("all")).select(
         "arrival_seq",
-        F.when(F.col("place") == 0, "HEADER").otherwise("LINE").alias("level"),
-        F.explode(F.try_variant_get("object", "$", "map<string, variant>")).alias("field", "value"),
+        "listed",
+        F.posexplode(F.concat("all", F.array_distinct("all"))).alias("place", "sighting"),
     )
-    known = F.when(
-        F.col("level") == "HEADER", F.col("field").isin("lines", *map(camel_case, HEADER.names))
-    ).otherwise(F.col("field").isin(*map(camel_case, INVOICE_LINE.names)))
-    return fields.groupBy("level", "field", json_kind("value").alias("json_kind")).agg(
-        known.alias("known"),
-        F.count("*").alias("occurrences"),
-        F.count_distinct("arrival_seq").alias("arrival_count"),
+    counted = seen.groupBy("sighting").agg(
+        F.count_if(F.col("place") < F.col("listed")).alias("occurrences"),
+        F.count_if(F.col("place") >= F.col("listed")).alias("arrival_count"),
         F.min("arrival_seq").alias("first_arrival_seq"),
     )
+    level, kind, field = (F.split("sighting", " ", 3)[part] for part in range(3))
+    in_header = field.isin("lines", *map(camel_case, HEADER.names))
+    in_line = field.isin(*map(camel_case, INVOICE_LINE.names))
+    known = F.when(level == "HEADER", in_header).otherwise(in_line)
+    return counted.select(*named(level=level, field=field, json_kind=kind, known=known), "*").drop(
+        "sighting"
+    )
+
+
+def _sightings(level: str, fields: Column) -> Column:
+    """An object's fields as texts of the form "<level> <kind> <name>"; none if it is no object."""
+    described = F.transform(
+        F.map_entries(fields),
+        lambda field: F.concat_ws(" ", F.lit(level), json_kind(field["value"]), field["key"]),
+    )
+    return F.coalesce(described, F.array())

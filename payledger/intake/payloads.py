@@ -9,15 +9,15 @@ kind, a fraction where a whole number belongs, or a number too large for its col
 it reads as null, and its JSON name is listed in `unreadable` beside it.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
 from payledger.functions import ColumnOrName
 from payledger.functions.lists import present
-from payledger.functions.text import camel_case
+from payledger.functions.text import camel_case, translated
 from payledger.operators.flatten import computed_once
 from payledger.sources.schemas import DECIMAL, INVOICE_LINE, KEY, TEXT, record
 
@@ -37,55 +37,85 @@ HEADER = record(
     total_amount=DECIMAL,
 )
 
+_INVOICE_PATH = "$[0][0]"
+
+# How a boolean, a list, an object or a fraction begins once it has been turned into text.
+_MAYBE_NOT_TEXT = r"\A(true|false|[\[{]|-?([0-9]+\.|Infinity))"
+
 
 def open_payloads(arrivals: DataFrame) -> DataFrame:
-    """Add `document`, the invoice object as a variant, or else a `reject_reason`."""
+    """Parse each payload for `invoice_value`, and add a `reject_reason` if it holds no invoice."""
     arrivals.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark ignores whatever follows the first JSON value. Here the payload is followed by its own
-    # hash, which is found in second place only if the payload was one whole value and no more.
-    seal = F.xxhash64("payload")
-    sealed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(","), seal, F.lit("]")))
-    parsed = arrivals.withColumn("_sealed", computed_once(sealed))
-
-    def at(path: str, kind: str) -> Column:
-        return F.try_variant_get("_sealed", path, kind)
-
-    is_json = at("$[1]", "bigint").eqNullSafe(seal)
-    is_single = at("$[0][1]", "variant").isNull()
-    candidate = F.coalesce(at("$[0][0]", "variant"), at("$[0]", "variant"))
+    # Spark ignores whatever follows the first JSON value. Here the payload, as a list, is followed
+    # by its own hash, which is found in second place only if the payload was one whole value.
+    payload, seal = F.col("payload"), F.xxhash64("payload")
+    is_list = F.btrim(payload, F.lit(" \t\r\n")).startswith("[")
+    opening, closing = (F.when(is_list, "").otherwise(bracket) for bracket in "[]")
+    sealed = F.concat(F.lit("["), opening, payload, closing, F.lit(","), seal, F.lit("]"))
     reject_reason = (
-        F.when(~is_json, "NOT_JSON")
-        .when(~is_single, "SEVERAL_ELEMENTS")
-        .when(F.try_variant_get(candidate, "$", "struct<>").isNull(), "NOT_AN_OBJECT")
-    )
-    return (
-        parsed.withColumn("reject_reason", reject_reason)
-        .withColumn("document", F.when(F.isnull("reject_reason"), candidate))
-        .drop("_sealed")
+        F.when(~F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal), "NOT_JSON")
+        .when(F.try_variant_get("_sealed", "$[0][1]", "variant").isNotNull(), "SEVERAL_ELEMENTS")
+        .when(invoice_value("", "struct<>").isNull(), "NOT_AN_OBJECT")
     )
+    parsed = arrivals.withColumn("_sealed", computed_once(F.try_parse_json(sealed)))
+    return parsed.withColumn("reject_reason", reject_reason)
 
 
-def parse_invoices(arrivals: DataFrame, json_names: Mapping[str, str] | None = None) -> DataFrame:
+def invoice_value(path: Column | str, kind: str) -> Column:
+    """What an opened payload's invoice has at a path such as `.lines`; null if not of that type."""
+    return F.try_variant_get("_sealed", F.concat(F.lit(_INVOICE_PATH), F.lit(path)), kind)
+
+
+def parse_invoices(
+    arrivals: DataFrame,
+    json_names: Mapping[str, str] | None = None,
+    only: Collection[str] | None = None,
+) -> DataFrame:
     """Add to each arrival `reject_reason`, the header fields, `unreadable` and `lines`.
 
-    `lines` is null unless the payload's is an array. `json_names` maps header columns to the names
-    that a sender uses for them instead of the usual ones.
+    `lines` is null unless the payload's is an array. `json_names` maps columns to the names that a
+    sender uses instead of the usual ones. `only` limits the work to some header and line fields.
     """
-    header_names = {name: camel_case(name) for name in HEADER.names} | dict(json_names or {})
-    line_names = {name: camel_case(name) for name in INVOICE_LINE.names}
-    elements = F.try_variant_get("document", "$.lines", "array<variant>")
-    sent = open_payloads(arrivals).withColumns(
-        {
-            "_sent": _as_sent(F.col("document"), HEADER, header_names),
-            "_lines": F.transform(elements, lambda line: _as_sent(line, INVOICE_LINE, line_names)),
-        }
+    header, line = (
+        StructType([field for field in schema if only is None or field.name in only])
+        for schema in (HEADER, INVOICE_LINE)
+    )
+    names = {name: camel_case(name) for name in (*header.names, *line.names)}
+    names.update(json_names or {})
+
+    def as_text(schema: StructType) -> list[str]:
+        return [f"`{names[name]}`: string" for name in schema.names]
+
+    def typed(sent: Column, schema: StructType, path: Column) -> Column:
+        return F.struct(
+            *(
+                _read(sent, names[field.name], field.dataType, path).alias(field.name)
+                for field in schema
+            )
+        )
+
+    def checked(sent: Column, values: Column, schema: StructType) -> Column:
+        faults = (
+            F.when(sent[names[name]].isNotNull() & values[name].isNull(), camel_case(name))
+            for name in schema.names
+        )
+        return values.withField("unreadable", present(*faults))
+
+    # Every value is first taken as text, so that quoted and bare numbers read alike and exactly.
+    layout = [*as_text(header), f"lines: array<struct<{', '.join(as_text(line))}>>"]
+    opened = open_payloads(arrivals).withColumn(
+        "_sent", F.when(F.isnull("reject_reason"), invoice_value("", f"struct<{', '.join(layout)}>"))
     )
-    lines = F.transform("_lines", lambda line: F.struct(*_typed(line, INVOICE_LINE, line_names)))
-    return sent.select(
-        *arrivals.columns,
-        "reject_reason",
-        *_typed(F.col("_sent"), HEADER, header_names),
-        lines.alias("lines"),
+    sent = F.col("_sent")
+    lines = F.transform(
+        sent["lines"],
+        lambda item, index: typed(item, line, F.concat(F.lit(".lines["), index, F.lit("]"))),
+    )
+    lines = F.zip_with(sent["lines"], lines, lambda item, values: checked(item, values, line))
+    return (
+        opened.withColumn("_header", typed(sent, header, F.lit("")))
+        .withColumns({"_header": checked(sent, F.col("_header"), header), "lines": lines})
+        .select(*arrivals.columns, "reject_reason", "_header.*", "lines")
     )
 
 
@@ -96,39 +126,19 @@ def accepted(invoices: DataFrame) -> DataFrame:
 
 def json_kind(value: ColumnOrName) -> Column:
     """A variant's JSON kind: STRING, NUMBER, BOOLEAN, NULL, ARRAY or OBJECT."""
+    kinds = {"STRING": "STRING", "BOOLEAN": "BOOLEAN", "ARRAY": "ARRAY", "OBJECT": "OBJECT"}
     kind = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return (
-        F.when(kind.isin("STRING", "BOOLEAN", "ARRAY", "OBJECT"), kind)
-        .when(kind == "VOID", "NULL")
-        .otherwise("NUMBER")
-    )
-
-
-def _as_sent(document: Column, schema: StructType, names: Mapping[str, str]) -> Column:
-    # Numbers are taken as their digits, so quoted and bare ones read alike and exactly.
-    fields = (
-        f"`{names[field.name]}`: {'variant' if field.dataType == TEXT else 'string'}"
-        for field in schema
-    )
-    return F.try_variant_get(document, "$", f"struct<{', '.join(fields)}>")
-
-
-def _typed(sent: Column, schema: StructType, names: Mapping[str, str]) -> list[Column]:
-    values, faults = [], []
-    for field in schema:
-        value, unreadable = _read(sent[names[field.name]], field)
-        values.append(value.alias(field.name))
-        faults.append(F.when(unreadable, camel_case(field.name)))
-    return [*values, present(*faults).alias("unreadable")]
-
-
-def _read(sent: Column, field: StructField) -> tuple[Column, Column]:
-    if field.dataType == TEXT:
-        text, kind = sent.cast("string"), F.schema_of_variant(sent)
-        usable = kind.isin("STRING", "BIGINT") | kind.like("DECIMAL(%,0)")
-        return F.when(usable, text), ~usable & text.isNotNull()
-    value = sent.try_cast(field.dataType)
-    if field.dataType != DECIMAL:
-        exact = sent.try_cast("decimal(38,18)")
-        value = F.coalesce(value, F.when(exact % 1 == 0, exact.try_cast(field.dataType)))
-    return value, sent.isNotNull() & value.isNull()
+    return F.coalesce(translated(kind, kinds | {"VOID": "NULL"}), F.lit("NUMBER"))
+
+
+def _read(sent: Column, name: str, kind: DataType, path: Column) -> Column:
+    text = sent[name]
+    if kind == TEXT:
+        # Only text that could have been something else is worth a second look at the payload.
+        original = invoice_value(F.concat(path, F.lit(f"['{name}']")), "variant")
+        usable = ~text.rlike(_MAYBE_NOT_TEXT) | (F.schema_of_variant(original) == "STRING")
+        return F.when(text.isNotNull() & usable, text)
+    if kind == DECIMAL:
+        return text.try_cast(kind)
+    exact = text.try_cast("decimal(38,18)")
+    return F.coalesce(text.try_cast(kind), F.when(exact % 1 == 0, exact.try_cast(kind)))

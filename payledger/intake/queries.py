@@ -8,7 +8,7 @@ from payledger.sources.ledger import FolderSource
 
 def parse_invoice_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arrival as a typed invoice with nested lines, or the reason why it is none."""
-    return payloads.parse_invoices(FolderSource(spark, data_dir)["invoice_arrival"])
+    return payloads.parse_invoices(FolderSource(spark, data_dir).spread("invoice_arrival"))
 
 
 def normalize_invoice_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def normalize_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incoming invoice's total against the sum of its lines."""
-    return validate.reconcile_totals(_invoices(spark, data_dir))
+    return validate.reconcile_totals(_invoices(spark, data_dir, "total_amount", "line_amount"))
 
 
 def find_unstorable_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +33,9 @@ def find_unstorable_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each JSON field name and kind of value occurs, known or not."""
-    return census.field_census(FolderSource(spark, data_dir)["invoice_arrival"])
+    return census.field_census(FolderSource(spark, data_dir).spread("invoice_arrival"))
 
 
-def _invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payloads.accepted(parse_invoice_payloads(spark, data_dir))
+def _invoices(spark: SparkSession, data_dir: str, *only: str) -> DataFrame:
+    arrivals = FolderSource(spark, data_dir).spread("invoice_arrival")
+    return payloads.accepted(payloads.parse_invoices(arrivals, only=only or None))

@@ -24,6 +24,7 @@ from payledger.terms import Status
 IDENTITY = ("company_id", "vendor_id", "invoice_number")
 EXISTING = ("existing_staging_id", "existing_status", "existing_created_at")
 _IDENTITY_KEYS = tuple(f"identity_{name}" for name in IDENTITY)
+_CLAIM_KEYS = (*_IDENTITY_KEYS, "alone")
 
 
 class Verdict:
@@ -61,31 +62,28 @@ def judge(assessed: DataFrame, staged: DataFrame) -> DataFrame:
         .when(F.size("unstorable") > 0, Verdict.UNSTORABLE)
         .otherwise(Verdict.STAGED)
     )
+    # An identity with a part missing matches nothing, so each such arrival is its own group.
+    incomplete = F.greatest(*map(F.isnull, _IDENTITY_KEYS))
     arrivals = assessed.select(
         "arrival_seq", "received_at", "line_count", own_verdict.alias("verdict"), *_identity()
+    ).withColumn("alone", F.when(incomplete, F.col("arrival_seq")))
+    claims = _with_ids(_claims(arrivals, staged), staged)
+
+    newly_staged = F.struct(
+        *named(existing_staging_id="new_id", existing_status=F.lit(Status.READY)),
+        *named(existing_created_at="winner.received_at"),
     )
-    history = _latest_staged(staged, arrivals)
-    admitted = _with_ids(_first_faultless(arrivals, history), staged)
-    newly_staged = admitted.dropna(subset=_IDENTITY_KEYS).select(
-        *_IDENTITY_KEYS,
-        *named(existing_staging_id="staging_id", existing_status=F.lit(Status.READY)),
-        *named(existing_created_at="received_at", staged_by="arrival_seq"),
-    )
-    owners = history.unionByName(newly_staged, allowMissingColumns=True)
-    is_duplicate = F.coalesce(
-        F.col("staged_by") < F.col("arrival_seq"), F.isnotnull("existing_staging_id")
-    )
-    ids = admitted.select("arrival_seq", "staging_id", "first_line_id")
-    return (
-        attach(arrivals, owners, _IDENTITY_KEYS)
-        .join(ids, "arrival_seq", "left")
-        .select(
-            "arrival_seq",
-            F.when(is_duplicate, Verdict.DUPLICATE).otherwise(F.col("verdict")).alias("verdict"),
-            "staging_id",
-            "first_line_id",
-            *(F.when(is_duplicate, F.col(name)).alias(name) for name in EXISTING),
-        )
+    after_winner = F.col("arrival_seq") > F.col("winner.arrival_seq")
+    is_winner = F.col("arrival_seq") == F.col("winner.arrival_seq")
+    repeated = F.coalesce("existing", F.when(after_winner, newly_staged))
+    return attach(arrivals, claims, _CLAIM_KEYS).select(
+        "arrival_seq",
+        *named(
+            verdict=F.when(repeated.isNotNull(), Verdict.DUPLICATE).otherwise(F.col("verdict")),
+            staging_id=F.when(is_winner, F.col("new_id")),
+            first_line_id=F.when(is_winner, F.col("first_line_id")),
+        ),
+        *(repeated[name].alias(name) for name in EXISTING),
     )
 
 
@@ -157,41 +155,34 @@ def _identity() -> list[Column]:
     return [F.upper(clean(name)).alias(key) for name, key in zip(IDENTITY, _IDENTITY_KEYS)]
 
 
-def _latest_staged(staged: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The highest staged invoice for each identity that occurs among the arrivals."""
+def _claims(arrivals: DataFrame, staged: DataFrame) -> DataFrame:
+    """Per identity, the highest `existing` invoice, or else the `winner` among the arrivals."""
     invoice = F.struct(*(F.col(name.removeprefix("existing_")).alias(name) for name in EXISTING))
-    return (
-        staged.select(*_identity(), invoice.alias("invoice"))
-        .join(arrivals.select(*_IDENTITY_KEYS).distinct(), list(_IDENTITY_KEYS), "left_semi")
-        .groupBy(*_IDENTITY_KEYS)
-        .agg(F.max("invoice").alias("invoice"))
-        .select(*_IDENTITY_KEYS, "invoice.*")
+    sent = arrivals.select(*_IDENTITY_KEYS).dropna().distinct()
+    earlier = staged.select(*_identity(), invoice.alias("invoice"))
+    faultless = arrivals.where(F.col("verdict") == Verdict.STAGED).select(
+        *_CLAIM_KEYS, F.struct("arrival_seq", "received_at", "line_count").alias("arrival")
     )
-
-
-def _first_faultless(arrivals: DataFrame, history: DataFrame) -> DataFrame:
-    # An identity with a part missing matches nothing, so each such arrival is its own group.
-    incomplete = F.greatest(*map(F.isnull, _IDENTITY_KEYS))
+    existing = F.max("invoice")
     return (
-        arrivals.where(F.col("verdict") == Verdict.STAGED)
-        .groupBy(*_IDENTITY_KEYS, F.when(incomplete, F.col("arrival_seq")).alias("alone"))
-        .agg(
-            F.min("arrival_seq").alias("arrival_seq"),
-            F.min_by("received_at", "arrival_seq").alias("received_at"),
-            F.min_by("line_count", "arrival_seq").alias("line_count"),
-        )
-        .drop("alone")
-        .join(history, list(_IDENTITY_KEYS), "left_anti")
+        attach(earlier, sent, _IDENTITY_KEYS, "left_semi")
+        .unionByName(faultless, allowMissingColumns=True)
+        .groupBy(*_CLAIM_KEYS)
+        .agg(*named(existing=existing, winner=F.when(existing.isNull(), F.min("arrival"))))
     )
 
 
-def _with_ids(admitted: DataFrame, staged: DataFrame) -> DataFrame:
-    counts = {"invoices_so_far": F.lit(1), "lines_so_far": F.col("line_count")}
+def _with_ids(claims: DataFrame, staged: DataFrame) -> DataFrame:
+    counts = {
+        "invoices_so_far": F.isnotnull("winner").cast("int"),
+        "lines_so_far": F.col("winner.line_count"),
+    }
     # Invoices that were staged elsewhere come without line ids.
     last_line_id = highest_key(staged if "last_line_id" in staged.columns else None, "last_line_id")
-    return running_totals(admitted, ["arrival_seq"], counts).withColumns(
+    order = ["winner.arrival_seq", "existing.existing_staging_id"]
+    return running_totals(claims, order, counts).withColumns(
         {
-            "staging_id": highest_key(staged, "staging_id") + F.col("invoices_so_far"),
-            "first_line_id": last_line_id + F.col("lines_so_far") - F.col("line_count") + 1,
+            "new_id": highest_key(staged, "staging_id") + F.col("invoices_so_far"),
+            "first_line_id": last_line_id + F.col("lines_so_far") - F.col("winner.line_count") + 1,
         }
     )

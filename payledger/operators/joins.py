@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from payledger.functions import ColumnOrName
 from payledger.functions.lists import collect_in_order
+from payledger.session import materialize
 
 SLICE_ROWS = 256
 
@@ -69,11 +70,13 @@ def sliced_join(
     The right rows of a key are salted into slices of about `slice_rows`, and each left row visits
     every slice. So the matches of a crowded key are made by many tasks, and none is lost.
     """
-    crowded = (
+    crowded = materialize(
         right.groupBy(*keys)
         .agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
         .where(F.col("_slices") > 1)
     )
+    if crowded.isEmpty():
+        return left.join(right, list(keys))
     slices = F.coalesce("_slices", F.lit(1))
     visits = attach(left, crowded, keys).select(
         *left.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")

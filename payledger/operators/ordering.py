@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from payledger.functions import ColumnOrName
+from payledger.functions import ColumnOrName, named
 from payledger.operators.joins import attach
 from payledger.session import materialize
 
@@ -28,7 +28,9 @@ def number_rows(
 ) -> DataFrame:
     """Put each row's place in `order`, from 1, first; `total` names a column for the row count."""
     rows = _split(df, order, by=())
-    ranges = rows.groupBy(_WHOLE, _RANGE).agg(F.count("*").alias("size"), F.min(_ROW).alias("first"))
+    if _is_one_range(rows) and not total:
+        return rows.select((F.col(_ROW) + 1).alias(name), *df.columns)
+    ranges = rows.groupBy(_WHOLE, _RANGE).agg(*named(size=F.count("*"), first=F.min(_ROW)))
     before = F.coalesce(F.sum("size").over(_earlier_ranges(())), F.lit(0))
     carried = F.struct(
         (before - F.col("first") + 1).alias("shift"),
@@ -92,8 +94,13 @@ def highest_key(df: DataFrame | None, key: ColumnOrName) -> Column:
 def _split(df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str]) -> DataFrame:
     # Range bounds come from a sample, so the rows are fixed before two passes rely on them.
     ranged = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    marks = {_RANGE: F.spark_partition_id(), _ROW: F.monotonically_increasing_id(), _WHOLE: F.lit(0)}
-    return materialize(ranged.withColumns(marks))
+    marks = {_RANGE: F.spark_partition_id(), _ROW: F.monotonically_increasing_id()}
+    return materialize(ranged.withColumns(marks | {_WHOLE: F.lit(0)}))
+
+
+def _is_one_range(rows: DataFrame) -> bool:
+    """Whether Spark found the rows too few to split, so that nothing is carried anywhere."""
+    return rows.rdd.getNumPartitions() <= 1
 
 
 def _within_range(by: Sequence[str]) -> WindowSpec:
@@ -109,7 +116,7 @@ def _carry_in(rows: DataFrame, pieces: DataFrame, carried: Column, by: Sequence[
     continues = F.count("*").over(_earlier_ranges(by)) > 0
     corrections = (
         pieces.select(*by, _RANGE, carried.alias(_CARRIED), continues.alias("continues"))
-        .where("continues")
+        .where(F.col("continues") & F.lit(not _is_one_range(rows)))
         .drop("continues")
     )
     return attach(rows, F.broadcast(corrections), [*by, _RANGE])

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payledger.functions import ColumnOrName, named
+from payledger.functions.text import translated
 from payledger.functions.times import TimeLike, time_literal
 from payledger.importing.feedback import ResultCode
 from payledger.importing.outcomes import INVOICE
@@ -22,14 +23,14 @@ _INTAKE_EVENTS = {
 def intake_events(judged: DataFrame) -> DataFrame:
     """One event per arrival, at the time it was received."""
     verdict = F.col("verdict")
-    names = F.create_map(*(F.lit(text) for pair in _INTAKE_EVENTS.items() for text in pair))
+    name = translated(verdict, _INTAKE_EVENTS)
     by_verdict = named(
         line_count=F.when(verdict == Verdict.STAGED, F.col("line_count")),
         errors=F.when(verdict == Verdict.INVALID, F.col("errors")),
         unstorable=F.when(verdict == Verdict.UNSTORABLE, F.col("unstorable")),
     )
     details = [*IDENTITY, "vendor_key", "staging_id", *EXISTING, "reject_reason", *by_verdict]
-    return _events(judged, names[verdict], "arrival_seq", F.col("received_at"), details)
+    return _events(judged, name, "arrival_seq", F.col("received_at"), details)
 
 
 def push_events(prepared: DataFrame, run_at: TimeLike) -> DataFrame:

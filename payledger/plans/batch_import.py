@@ -18,7 +18,7 @@ from payledger.importing.notices import compose_notices
 from payledger.importing.status import change
 from payledger.plans import audit
 from payledger.plans.books import AUDIT, NOTICES, SESSIONS, STATUS_HISTORY, Books, run_id
-from payledger.session import concurrently, materialize
+from payledger.session import concurrently
 from payledger.sources.lease import exclusive
 from payledger.sources.schemas import LOG_ENTRY
 from payledger.sources.store import Run
@@ -48,7 +48,7 @@ def run_import(books: Books, run_at: TimeLike, limit: int | None = None) -> Data
     def work(run: Run) -> None:
         queued = queue.queued_invoices(books.staged(), limit)
         (batches, prepared), settled = concurrently(
-            books.store.spark, lambda half: half(books, queued), [_prepare, _settle]
+            books.store.spark, lambda half: half(books, run, queued), [_prepare, _settle]
         )
         counts, stamp = outcomes.count_outcomes(prepared, settled), {"run_at": time_literal(run_at)}
         run.append(BATCH_SUMMARIES, outcomes.summarize_batches(counts, batches).withColumns(stamp))
@@ -66,8 +66,7 @@ def prepare_import(books: Books, run_at: TimeLike, limit: int | None = None) ->
     """Batch the queue, open sessions and write vouchers; returns each queued invoice's outcome."""
 
     def work(run: Run) -> None:
-        batches, prepared = _prepare(books, queue.queued_invoices(books.staged(), limit))
-        run.append(PREPARED, prepared)
+        batches, prepared = _prepare(books, run, queue.queued_invoices(books.staged(), limit))
         _record(books, run, _push_effects(prepared, run_at))
         _hand_over(books, run, batches, prepared, run_at)
 
@@ -78,8 +77,7 @@ def reconcile_import(books: Books, run_at: TimeLike) -> DataFrame:
     """Settle all pushed invoices from the ledger's feedback; returns each one's outcome."""
 
     def work(run: Run) -> None:
-        settled = _settle(books, queue.queued_invoices(books.staged()))
-        run.append(SETTLED, settled.drop("log_entries"))
+        settled = _settle(books, run, queue.queued_invoices(books.staged()))
         _record(books, run, _settle_effects(settled, run_at))
 
     return books.store.read(SETTLED, _run_alone(books, run_id("reconcile", run_at), work))
@@ -96,16 +94,17 @@ def _run_alone(books: Books, name: str, work: Callable[[Run], None]) -> str:
     return name
 
 
-def _prepare(books: Books, queued: DataFrame) -> tuple[DataFrame, DataFrame]:
-    batches = queue.assign_batch_sessions(queue.group_batches(queued), books.sessions())
-    batches = materialize(batches)
-    return batches, materialize(outcomes.prepare(queued, batches))
+def _prepare(books: Books, run: Run, queued: DataFrame) -> tuple[DataFrame, DataFrame]:
+    batches = run.keep(queue.assign_batch_sessions(queue.group_batches(queued), books.sessions()))
+    run.append(PREPARED, outcomes.prepare(queued, batches))
+    return batches, run.read_back(PREPARED)
 
 
-def _settle(books: Books, queued: DataFrame) -> DataFrame:
+def _settle(books: Books, run: Run, queued: DataFrame) -> DataFrame:
     feedback, posted = books.feedback(), books.source["voucher"]
-    settled = materialize(outcomes.settle(queued, feedback, posted, books.max_attempts))
-    return materialize(outcomes.explain(settled, feedback))
+    settled = run.keep(outcomes.settle(queued, feedback, posted, books.max_attempts))
+    run.append(SETTLED, outcomes.explain(settled, feedback))
+    return run.read_back(SETTLED)
 
 
 def _hand_over(

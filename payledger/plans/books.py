@@ -13,7 +13,6 @@ from payledger.functions.times import TimeLike, parse_time
 from payledger.importing import sessions, status, vouchers
 from payledger.importing.feedback import MAX_ATTEMPTS
 from payledger.operators.joins import overlay
-from payledger.session import materialize
 from payledger.sources.ledger import FolderSource, Source
 from payledger.sources.store import Run, Store
 
@@ -79,7 +78,7 @@ class Books:
             self.store.find(DETAILS),
         )
         headers, details = vouchers.keyed_vouchers(
-            self.staged(), materialize(keys), self.source["gl_account"], self.codes
+            self.staged(), run.keep(keys), self.source["gl_account"], self.codes
         )
         run.append(HEADERS, headers)
         run.append(DETAILS, details)

@@ -9,7 +9,6 @@ from payledger.intake import payloads, validate, verdicts
 from payledger.operators.flatten import computed_once
 from payledger.plans.audit import intake_events
 from payledger.plans.books import AUDIT, STAGED, Books
-from payledger.session import materialize
 from payledger.sources.store import Run, Store
 
 VERDICTS = "intake_verdict"
@@ -25,18 +24,18 @@ def run_intake(
     Since earlier verdicts stand, the job can be pointed at a growing table again and again.
     """
     books.store.run_once(
-        batch_id, lambda run: write_batch(run, judge_batch(books, arrivals, json_names))
+        batch_id, lambda run: write_batch(run, judge_batch(books, run, arrivals, json_names))
     )
     return books.store.read(VERDICTS, batch_id)
 
 
 def judge_batch(
-    books: Books, arrivals: DataFrame, json_names: Mapping[str, str] | None = None
+    books: Books, run: Run, arrivals: DataFrame, json_names: Mapping[str, str] | None = None
 ) -> DataFrame:
     """The arrivals that have no stored verdict, assessed and judged against the staging table."""
     fresh = books.store.unseen(VERDICTS, arrivals, ["arrival_seq"])
-    assessed = materialize(verdicts.assess(fresh, json_names))
-    return assessed.join(materialize(verdicts.judge(assessed, books.staged())), "arrival_seq")
+    assessed = run.keep(verdicts.assess(fresh, json_names))
+    return assessed.join(run.keep(verdicts.judge(assessed, books.staged())), "arrival_seq")
 
 
 def write_batch(run: Run, judged: DataFrame) -> None:

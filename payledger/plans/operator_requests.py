@@ -11,7 +11,6 @@ from payledger.importing.status import change
 from payledger.operators.joins import optional_lookup
 from payledger.plans.audit import request_events
 from payledger.plans.books import AUDIT, NOTICES, SESSIONS, Books, run_id
-from payledger.session import materialize
 from payledger.sources.store import Run
 from payledger.terms import HEADER_INDEX, Kind, Status
 
@@ -29,11 +28,10 @@ def requeue(books: Books, run_at: TimeLike) -> DataFrame:
 
     def work(run: Run) -> None:
         asked = _open_requests(books, Kind.REQUEUE, REQUEUES)
-        handled = materialize(requests.requeue_outcomes(asked, books.staged()))
-        done = handled.where(F.col("outcome") == Outcome.REQUEUED)
+        run.append(REQUEUES, requests.requeue_outcomes(asked, books.staged()))
+        done = run.read_back(REQUEUES).where(F.col("outcome") == Outcome.REQUEUED)
         changes = done.select("staging_id").distinct().select("*", *change(status=Status.READY))
         books.change_invoices(run, changes)
-        run.append(REQUEUES, handled)
         run.append(AUDIT, request_events(done, "INVOICE_REQUEUED", run_at))
 
     name = run_id("requeue", run_at)
@@ -46,8 +44,8 @@ def push_requested(books: Books, run_at: TimeLike, session_key: int | None = Non
 
     def work(run: Run) -> None:
         asked = _open_requests(books, Kind.PUSH, PUSHES)
-        handled = materialize(requests.push_outcomes(asked, books.staged()))
-        pushed = handled.where(F.col("outcome") == Outcome.PUSHED)
+        run.append(PUSHES, requests.push_outcomes(asked, books.staged()))
+        pushed = run.read_back(PUSHES).where(F.col("outcome") == Outcome.PUSHED)
         pushed = pushed.withColumn("session_key", F.lit(session_key).cast("bigint"))
         state = change(
             status=Status.PUSHED,
@@ -55,7 +53,6 @@ def push_requested(books: Books, run_at: TimeLike, session_key: int | None = Non
             message=F.format_string("Pushed on request with %s details.", "detail_count"),
             processed_at=time_literal(run_at),
         )
-        run.append(PUSHES, handled)
         run.append(AUDIT, request_events(pushed, "INVOICE_PUSHED_ON_REQUEST", run_at))
         books.change_invoices(run, pushed.select("staging_id", *state))
         books.add_vouchers(run, pushed)
@@ -72,22 +69,22 @@ def import_named(books: Books, run_at: TimeLike) -> DataFrame:
     """
 
     def work(run: Run) -> None:
-        asked = materialize(_open_requests(books, Kind.IMPORT, IMPORT_REQUESTS))
-        run.append(IMPORT_REQUESTS, asked)
-        checked = materialize(single.preflight(single.waiting_vouchers(asked, books.staged())))
+        run.append(IMPORT_REQUESTS, _open_requests(books, Kind.IMPORT, IMPORT_REQUESTS))
+        asked = run.read_back(IMPORT_REQUESTS)
+        checked = run.keep(single.preflight(single.waiting_vouchers(asked, books.staged())))
         going = single.cleared(checked).where(F.isnull("reason"))
-        assignments = materialize(sessions.reuse_sessions(going, books.sessions()))
+        assignments = run.keep(sessions.reuse_sessions(going, books.sessions()))
         books.add_setups(run, assignments)
         counters = books.feedback().select("session_key", "counters")
         opened = sessions.open_sessions(books.sessions(), assignments, run_at)
         closed = sessions.close_answered(opened.join(counters, "session_key", "left"), run_at)
         run.upsert(SESSIONS, closed.drop("counters"), ["session_key"])
 
-        results = materialize(single.single_outcomes(checked, assignments, books.feedback()))
+        run.append(SINGLE_IMPORTS, single.single_outcomes(checked, assignments, books.feedback()))
+        results = run.read_back(SINGLE_IMPORTS)
         state = {name: F.col(name) for name in ("status", "session_key", "message")}
         changes = results.select("staging_id", *change(**state, processed_at=time_literal(run_at)))
         books.change_invoices(run, changes)
-        run.append(SINGLE_IMPORTS, results)
         run.append(NOTICES, _failure_notices(results, books.feedback()))
         run.append(AUDIT, request_events(results, "SINGLE_IMPORT_HANDLED", run_at))
         books.add_vouchers(run, results.dropna(subset="session_key"))
@@ -101,7 +98,7 @@ def open_single_sessions(books: Books, run_at: TimeLike) -> DataFrame:
     """Only the session step of the single import: reopen or create one per cleared invoice."""
 
     def work(run: Run) -> None:
-        _assign_sessions(books, run, _waiting(books), run_at)
+        _assign_sessions(books, run, _waiting(books, run), run_at)
 
     name = run_id("single-sessions", run_at)
     books.store.run_once(name, work)
@@ -115,7 +112,7 @@ def move_waiting_vouchers(books: Books, run_at: TimeLike) -> DataFrame:
     """
 
     def work(run: Run) -> None:
-        waiting = _waiting(books)
+        waiting = _waiting(books, run)
         rows = single.assign_to_sessions(waiting, _assign_sessions(books, run, waiting, run_at))
         is_header = F.col("line_index") == HEADER_INDEX
         run.replace(WAITING_HEADERS, rows.where(is_header))
@@ -131,15 +128,15 @@ def _open_requests(books: Books, kind: str, handled_table: str) -> DataFrame:
     return books.store.unseen(handled_table, asked, ["event_seq"])
 
 
-def _waiting(books: Books) -> DataFrame:
+def _waiting(books: Books, run: Run) -> DataFrame:
     asked = _open_requests(books, Kind.IMPORT, IMPORT_REQUESTS)
-    return materialize(single.waiting_vouchers(asked, books.staged()).drop("reason"))
+    return run.keep(single.waiting_vouchers(asked, books.staged()).drop("reason"))
 
 
 def _assign_sessions(books: Books, run: Run, waiting: DataFrame, run_at: TimeLike) -> DataFrame:
-    going = materialize(single.cleared(single.preflight(waiting)))
-    assignments = materialize(sessions.reuse_sessions(going, books.sessions()))
-    run.append(ASSIGNMENTS, assignments)
+    going = run.keep(single.cleared(single.preflight(waiting)))
+    run.append(ASSIGNMENTS, sessions.reuse_sessions(going, books.sessions()))
+    assignments = run.read_back(ASSIGNMENTS)
     opened = sessions.open_sessions(books.sessions(), assignments, run_at)
     run.upsert(SESSIONS, opened, ["session_key"])
     return assignments

@@ -70,8 +70,8 @@ def publish_extracts(source: Source, store: Store, since: TimeLike | None) -> Da
     return store.read(MANIFEST)
 
 
-def sync_open_invoices(source: Source, store: Store, run_at: TimeLike) -> None:
-    """Bring the stored copy of the open-invoice feed up to `run_at`.
+def sync_open_invoices(source: Source, store: Store, run_at: TimeLike) -> DataFrame:
+    """Bring the stored copy of the open-invoice feed up to `run_at`; returns the saved cursor.
 
     A run starts at the latest change that earlier runs delivered and includes it, so a row that
     was written later with the very same time is not missed. Delivery and cursor are published
@@ -95,6 +95,7 @@ def sync_open_invoices(source: Source, store: Store, run_at: TimeLike) -> None:
         run.replace(SYNC_STATE, stored.agg(*named(run_no=this_run, cursor=reached)))
 
     store.run_once(run_id("sync", run_at), work)
+    return store.read(SYNC_STATE)
 
 
 def snapshot_ledger(source: Source, store: Store) -> DataFrame:

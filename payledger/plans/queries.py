@@ -43,7 +43,7 @@ def validate_invoices(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Quarantine the invalid arrivals; every rule that each of them breaks, in order."""
-    arrivals = FolderSource(spark, data_dir)["invoice_arrival"]
+    arrivals = FolderSource(spark, data_dir).spread("invoice_arrival")
     return intake.quarantine_invalid(Store(spark, store_dir), arrivals)
 
 
@@ -252,7 +252,7 @@ def export_gl_account_pages(
 
 
 def _take_in(books: Books, run_at: TimeLike) -> DataFrame:
-    return intake.run_intake(books, books.source["invoice_arrival"], run_id("intake", run_at))
+    return intake.run_intake(books, books.source.spread("invoice_arrival"), run_id("intake", run_at))
 
 
 def _export(

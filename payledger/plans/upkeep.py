@@ -42,9 +42,8 @@ def open_batch_sessions(books: Books, run_at: TimeLike) -> DataFrame:
         known = books.sessions()
         batches = queue.group_batches(queue.queued_invoices(books.staged()))
         batches = queue.assign_batch_sessions(batches, known).where(F.isnull("resume_session_key"))
-        batches = materialize(batches.select("session_key", "batch_no", "company", "batch_date"))
-        run.append(OPENED_BATCHES, batches)
-        table = known.unionByName(sessions.new_sessions(batches, run_at))
+        run.append(OPENED_BATCHES, batches.select("session_key", "batch_no", *queue.BATCH))
+        table = known.unionByName(sessions.new_sessions(run.read_back(OPENED_BATCHES), run_at))
         run.replace(SESSIONS, table, ["session_key"])
 
     name = run_id("open-sessions", run_at)

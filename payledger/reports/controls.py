@@ -79,7 +79,10 @@ def sample_monetary_units(
     amount, cumulative = F.col("home_amount"), F.col("cumulative_amount")
 
     def points_up_to(money: Column) -> Column:
-        return F.call_function("div", money + (interval - start), F.lit(interval))
+        units = F.floor(money) + (interval - start)
+        # Dividing as a long integer is many times faster, and almost always possible.
+        forms = (units.try_cast("bigint"), units)
+        return F.coalesce(*(F.call_function("div", form, F.lit(interval)) for form in forms))
 
     population = vouchers.where(amount > 0).select("voucher_key", "home_amount")
     summed = running_totals(population, ["voucher_key"], {"cumulative_amount": amount.cast(TOTAL)})

@@ -23,6 +23,8 @@ _STARTUP_SETTINGS = {
     # Past 2,000 partitions Spark averages block sizes, which would hide hot keys from it.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream runs the same few hundred generated classes for every micro-batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -29,6 +29,10 @@ class Source(ABC):
         """Read one table, raising `MissingColumns` if it lacks a declared column."""
         return self[table]
 
+    def spread(self, table: str) -> DataFrame:
+        """Read one table for costly work on each row, so that even a small one uses all cores."""
+        return self[table]
+
 
 class FolderSource(Source):
     """Tables stored as `<folder>/<table>.parquet`, each a file or a folder of files."""
@@ -45,6 +49,11 @@ class FolderSource(Source):
         _require_columns(table, self.spark.read.parquet(self._path(table)))
         return self[table]
 
+    def spread(self, table: str) -> DataFrame:
+        rows, cores = self[table], self.spark.sparkContext.defaultParallelism
+        is_small = rows.rdd.getNumPartitions() <= cores and len(rows.inputFiles()) < cores
+        return rows.repartition(cores, key_of(table)) if is_small else rows
+
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 

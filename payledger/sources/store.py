@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from payledger.operators.joins import overlay
 from payledger.session import CONCURRENT_JOBS, fresh_folder
-from payledger.sources.files import Folder
+from payledger.sources.files import Folder, working_tables
 
 _VERSION = "_version"
 
@@ -119,8 +119,8 @@ class Store:
     @contextmanager
     def _run(self, run_id: str) -> Iterator["Run"]:
         version, tables, runs = self.version + 1, self.tables, self._runs | {run_id}
-        with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-            run = Run(self, run_id, pool)
+        with working_tables(self.spark) as keep, ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+            run = Run(self, run_id, pool, keep)
             yield run
             tables = tables | run.finish_writes()
         entries = {name: asdict(table) for name, table in tables.items()}
@@ -131,9 +131,20 @@ class Store:
 
 
 class Run:
-    """The outputs of one run, one write per table. Writes start at once and go on side by side."""
-
-    def __init__(self, store: Store, run_id: str, pool: ThreadPoolExecutor) -> None:
+    """The outputs of one run, one write per table. Writes start at once and go on side by side.
+
+    `keep` computes an intermediate result once, for use until the run ends. Spark then knows its
+    size, so a small change is joined to a huge table without shuffling that table.
+    """
+
+    def __init__(
+        self,
+        store: Store,
+        run_id: str,
+        pool: ThreadPoolExecutor,
+        keep: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        self.keep = keep
         self._store, self._id, self._pool = store, run_id, pool
         self._part = f"{store.version + 1:08d}-{uuid.uuid4().hex[:12]}"
         self._writes: dict[str, Future[Table]] = {}

@@ -56,10 +56,10 @@ def replay(
     Each portion lands whole in `folder`, and the stream resumes from its saved progress to take it
     in. A second attempt keeps the cuts of the first and lands only the portions still missing.
     """
-    rows, key, landing = source[table], key_of(table), Folder(source.spark, folder)
+    rows, key, landing = source.spread(table), key_of(table), Folder(source.spark, folder)
     if not landing.exists(_CUTS):
         shares = [number / portions for number in range(1, portions)]
-        cuts = sorted({int(cut) for cut in rows.approxQuantile(key, shares, 0.01)})
+        cuts = sorted({int(cut) for cut in source[table].approxQuantile(key, shares, 0.01)})
         landing.publish(landing.create(json.dumps(cuts)), _CUTS)
     for number, portion in enumerate(_portions(rows, key, json.loads(landing.read(_CUTS)))):
         name = f"feed/{number:05d}"

@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from payledger.functions.money import total
 from payledger.functions.text import clean, or_empty
+from payledger.importing.outcomes import INVOICE
 from payledger.importing.status import latest_state, status_changes
 from payledger.intake.payloads import parse_invoices
+from payledger.operators.flatten import computed_once
 from payledger.operators.joins import attach, optional_lookup
 from payledger.plans.books import Books
 from payledger.plans.intake import VERDICTS, judge_batch, write_batch
-from payledger.session import materialize
 from payledger.sources.store import Run
 from payledger.streaming.bursts import extend_bursts
 from payledger.streaming.confirmations import confirm_pushes, pushes_and_answers
@@ -36,7 +37,7 @@ def take_in_invoices(arrivals: DataFrame, books: Books, every: str | None = None
     """
 
     def write(run: Run, batch: DataFrame) -> None:
-        write_batch(run, judge_batch(books, batch))
+        write_batch(run, judge_batch(books, run, batch))
 
     return publish_batches(arrivals, books.store, VERDICTS, write, every)
 
@@ -45,7 +46,7 @@ def count_hourly(arrivals: DataFrame, books: Books, every: str | None = None) ->
     """Keep the number and value of arrivals per clock hour and company."""
     hour = F.window("received_at", "1 hour")["start"]
     counts = (
-        parse_invoices(arrivals)
+        parse_invoices(arrivals, only=("company_id", "total_amount"))
         .groupBy(hour.alias("hour_start"), or_empty(_company()).alias("company_id"))
         .agg(
             F.count("*").alias("arrival_count"),
@@ -62,7 +63,8 @@ def count_hourly(arrivals: DataFrame, books: Books, every: str | None = None) ->
 
 def track_bursts(arrivals: DataFrame, books: Books, every: str | None = None) -> StreamingQuery:
     """Keep each company's upload bursts."""
-    named_company = parse_invoices(arrivals).select(_company().alias("company_id"), "received_at")
+    parsed = parse_invoices(arrivals, only=("company_id",))
+    named_company = parsed.select(computed_once(_company()).alias("company_id"), "received_at")
 
     def write(run: Run, batch: DataFrame) -> None:
         run.replace(UPLOAD_BURSTS, extend_bursts(books.store.find(UPLOAD_BURSTS), batch.dropna()))
@@ -91,23 +93,22 @@ def track_confirmations(
         if history is not None:
             touched = changes.select("staging_id").distinct()
             changes = changes.unionByName(attach(history, touched, ["staging_id"], "left_semi"))
-        run.upsert(CONFIRMATIONS, confirm_pushes(materialize(changes.distinct())), ["event_seq"])
+        run.upsert(CONFIRMATIONS, confirm_pushes(run.keep(changes.distinct())), ["event_seq"])
 
     return publish_batches(pushes_and_answers(events), books.store, CONFIRMATIONS, write, every)
 
 
 def alert_on_failures(events: DataFrame, books: Books, every: str | None = None) -> StreamingQuery:
     """Append one alert per failure, however often it is delivered, with the invoice's details."""
-    failures = (
-        events.where((F.col("kind") == Kind.STATUS) & F.col("status").isin(*Status.FAILURES))
-        .select("event_seq", "staging_id", "logged_at", "status", "message")
+    failed = (F.col("kind") == Kind.STATUS) & F.col("status").isin(*Status.FAILURES)
+    failures = events.where(failed).select(
+        "event_seq", "staging_id", "logged_at", "status", "message"
     )
 
     def write(run: Run, batch: DataFrame) -> None:
-        fresh = books.store.unseen(ALERTS, batch.distinct(), ["event_seq"])
-        invoices = books.staged().select(
-            "staging_id", "invoice_number", "company_id", "vendor_id", "total_amount"
-        )
+        fresh = run.keep(books.store.unseen(ALERTS, batch.distinct(), ["event_seq"]))
+        invoices = books.staged().select(*INVOICE, "total_amount")
+        invoices = invoices.join(fresh.select("staging_id").distinct(), "staging_id", "left_semi")
         run.append(ALERTS, optional_lookup(fresh, invoices, "staging_id", "event_seq"))
 
     return publish_batches(failures, books.store, ALERTS, write, every)

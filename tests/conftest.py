@@ -3,14 +3,16 @@ from pathlib import Path
 
 import pytest
 
+from payledger.plans.books import Books
 from payledger.session import build_session
+from tests.tables import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -21,3 +23,36 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings until the end of the test."""
+    before = {}
+
+    def apply(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield apply
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def many_partitions(configure):
+    """Keep Spark from merging tiny partitions, so that small inputs are split as large ones are."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def books_with(spark, tmp_path_factory):
+    """Books over the given rows. Within a test, all books share one store."""
+    store = tmp_path_factory.mktemp("store")
+
+    def open_books(**tables: list[dict]) -> Books:
+        folder = write_tables(tmp_path_factory.mktemp("tables"), **tables)
+        return Books.from_folders(spark, folder, str(store))
+
+    return open_books
