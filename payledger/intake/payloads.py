@@ -42,6 +42,9 @@ _INVOICE_PATH = "$[0][0]"
 # How a boolean, a list, an object or a fraction begins once it has been turned into text.
 _MAYBE_NOT_TEXT = r"\A(true|false|[\[{]|-?([0-9]+\.|Infinity))"
 
+# Digits and exponent are limited because even a forgiving cast fails or hangs on absurd ones.
+_NUMBER = r"\A-?[0-9]{1,1000}(\.[0-9]{1,1000})?([eE][-+]?[0-9]{1,3})?\z"
+
 
 def open_payloads(arrivals: DataFrame) -> DataFrame:
     """Parse each payload for `invoice_value`, and add a `reject_reason` if it holds no invoice."""
@@ -138,7 +141,8 @@ def _read(sent: Column, name: str, kind: DataType, path: Column) -> Column:
         original = invoice_value(F.concat(path, F.lit(f"['{name}']")), "variant")
         usable = ~text.rlike(_MAYBE_NOT_TEXT) | (F.schema_of_variant(original) == "STRING")
         return F.when(text.isNotNull() & usable, text)
-    if kind == DECIMAL:
-        return text.try_cast(kind)
-    exact = text.try_cast("decimal(38,18)")
-    return F.coalesce(text.try_cast(kind), F.when(exact % 1 == 0, exact.try_cast(kind)))
+    value = text.try_cast(kind)
+    if kind != DECIMAL:
+        exact = text.try_cast("decimal(38,18)")
+        value = F.coalesce(value, F.when(exact % 1 == 0, exact.try_cast(kind)))
+    return F.when(text.rlike(_NUMBER), value)
