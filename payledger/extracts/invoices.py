@@ -69,7 +69,7 @@ def invoice_lines(
     if voucher_key is not None:
         vouchers = vouchers.where(F.col("voucher_key") == _voucher_key(voucher_key))
     if invoice_number:
-        vouchers = vouchers.where(F.rtrim("tran_id") == invoice_number.rstrip(" "))
+        vouchers = vouchers.where(F.rtrim("tran_id") == str(invoice_number).rstrip(" "))
     header_columns = [
         "voucher_key",
         "invoice_number",
@@ -81,13 +81,7 @@ def invoice_lines(
         "vendor_name",
     ]
     headers = _headers(vouchers, source["party"], since).select(*header_columns, "updated_at")
-    distributions = per_distribution(source["po_line"].select("po_line_key", "dists"))
-    rows = optional_lookup(
-        source["voucher_line"].join(headers, "voucher_key"),
-        with_accounts(distributions, source["gl_account"]),
-        "po_line_key",
-        "voucher_line_key",
-    )
+    rows = _with_distributions(source["voucher_line"].join(headers, "voucher_key"), source)
     order = [*_latest_change_first(), "seq_no", "voucher_line_key", "dist_index"]
     return paginate(rows, order, STANDARD_PAGES.page(page, page_size)).select(
         "position", *header_columns, *_line_fields(), "updated_at"
@@ -105,9 +99,6 @@ def invoices_with_lines(
     Pages count invoices, and only the lines of the chosen invoices are traced.
     """
     headers = open_invoices(source, since, page, page_size)
-    order_lines = source["po_line"].select("po_line_key", "po_key", "dists")
-    ordered = per_distribution(with_order_numbers(order_lines, source["purchase_order"]))
-    ordered = with_accounts(ordered, source["gl_account"])
     received = source["receipt_line"].select(
         "rcvr_line_key",
         "receipt_key",
@@ -115,7 +106,8 @@ def invoices_with_lines(
     )
     lines = source["voucher_line"].join(headers, "voucher_key", "left_semi")
     lines = optional_lookup(lines, received, "rcvr_line_key", "voucher_line_key")
-    lines = optional_lookup(lines, ordered, "po_line_key", "voucher_line_key")
+    lines = _with_distributions(lines, source)
+    lines = with_order_numbers(lines, source["purchase_order"], "voucher_line_key")
     fields = _line_fields("po_key", "po_number", "receipt_key", "receipt_number", "receipt_date")
     order = ["seq_no", "voucher_line_key", "dist_index"]
     return nest_lines(headers, lines, "voucher_key", fields, order)
@@ -131,7 +123,7 @@ def statements(
     """Unpaid receivables by customer id, newest first, with all text as stored."""
     customers = customer_names(source["party"])
     if customer_id is not None:
-        customers = customers.where(F.rtrim("customer_id") == customer_id.rstrip(" "))
+        customers = customers.where(F.rtrim("customer_id") == str(customer_id).rstrip(" "))
     invoices = changed_since(unpaid(source["ar_invoice"]), "updated_at", since)
     rows = invoices.join(customers, "customer_key").select(
         *customers.columns,
@@ -175,6 +167,12 @@ def _headers(vouchers: DataFrame, parties: DataFrame, since: TimeLike | None) ->
     )
 
 
+def _with_distributions(lines: DataFrame, source: Source) -> DataFrame:
+    ordered = source["po_line"].select("po_line_key", "po_key", "dists")
+    rows = per_distribution(optional_lookup(lines, ordered, "po_line_key", "voucher_line_key"))
+    return with_accounts(rows, source["gl_account"], "voucher_line_key")
+
+
 def _latest_change_first() -> list[Column]:
     return [F.desc("updated_at"), F.asc("voucher_key")]
 

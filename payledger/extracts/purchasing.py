@@ -41,7 +41,7 @@ def purchase_orders(
     order = [F.desc("po_date"), "po_number", "po_key"]
     headers = paginate(headers, order, STANDARD_PAGES.page(page, page_size))
     lines = source["po_line"].join(headers, "po_key", "left_semi")
-    lines = with_accounts(per_distribution(lines), source["gl_account"])
+    lines = with_accounts(per_distribution(lines), source["gl_account"], "po_line_key")
     fields = [
         "po_line_key",
         "po_line_number",
@@ -66,12 +66,11 @@ def receipts(
 
     The cursor is tested on the receipt date.
     """
-    ordered = with_order_numbers(source["po_line"], source["purchase_order"]).select(
-        "po_line_key", "po_number", "po_line_number", "item_key", "description", "dists"
-    )
+    ordered = source["po_line"].drop("unit_cost", "line_amount")
     lines = changed_since(source["receipt_line"], "tran_date", since)
     lines = lines.join(vendor_names(source["party"]), "vendor_key")
-    rows = per_distribution(optional_lookup(lines, ordered, "po_line_key", "rcvr_line_key"))
+    lines = optional_lookup(lines, ordered, "po_line_key", "rcvr_line_key")
+    rows = per_distribution(with_order_numbers(lines, source["purchase_order"], "rcvr_line_key"))
     order = [F.desc("tran_date"), "tran_id", "seq_no", "rcvr_line_key", "dist_index"]
     return paginate(rows, order, STANDARD_PAGES.page(page, page_size)).select(
         "position",
@@ -103,18 +102,18 @@ def per_distribution(lines: DataFrame) -> DataFrame:
     return exploded.select("*", "dist.*").drop("dists", "dist")
 
 
-def with_accounts(distributions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add the number and description of the very account version that each distribution names."""
+def with_accounts(rows: DataFrame, accounts: DataFrame, row_id: str) -> DataFrame:
+    """Add the number and description of the very account version that each row names."""
     names = accounts.select(
         "gl_account_key",
         F.trim("gl_account_number").alias("gl_account_number"),
         F.trim("description").alias("gl_account_description"),
     )
-    return optional_lookup(distributions, names, "gl_account_key", "po_line_key")
+    return optional_lookup(rows, names, "gl_account_key", row_id)
 
 
-def with_order_numbers(order_lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Add `po_number` to order lines. Where the order is unknown, it and `po_key` are null."""
+def with_order_numbers(rows: DataFrame, orders: DataFrame, row_id: str) -> DataFrame:
+    """Add `po_number`. Where the order is unknown, it and `po_key` are null."""
     numbers = orders.select("po_key", *named(known_key="po_key", po_number=F.trim("tran_id")))
-    found = order_lines.join(numbers, "po_key", "left")
+    found = optional_lookup(rows, numbers, "po_key", row_id)
     return found.drop("po_key").withColumnRenamed("known_key", "po_key")

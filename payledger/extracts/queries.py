@@ -1,4 +1,4 @@
-"""Ready-made extracts over a folder of tables. `options` go to the extract itself."""
+"""Ready-made extracts over a folder of tables."""
 
 from collections.abc import Sequence
 
@@ -19,20 +19,37 @@ def extract_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_vendors(
-    spark: SparkSession, data_dir: str, since: TimeLike | None = FEED_CURSOR, **options
+    spark: SparkSession,
+    data_dir: str,
+    since: TimeLike | None = FEED_CURSOR,
+    page: int | None = None,
+    page_size: int | None = None,
 ) -> DataFrame:
     """Vendors changed since the cursor, in name order."""
-    return masters.vendors(FolderSource(spark, data_dir), since, **options)
+    return masters.vendors(FolderSource(spark, data_dir), since, page, page_size)
 
 
-def extract_customers(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def extract_customers(
+    spark: SparkSession,
+    data_dir: str,
+    since: TimeLike | None = None,
+    page: int | None = None,
+    page_size: int | None = None,
+) -> DataFrame:
     """Customers in name order, without line breaks in ids and names."""
-    return masters.customers(FolderSource(spark, data_dir), **options)
+    return masters.customers(FolderSource(spark, data_dir), since, page, page_size)
 
 
-def extract_gl_accounts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def extract_gl_accounts(
+    spark: SparkSession,
+    data_dir: str,
+    since: TimeLike | None = None,
+    page: int | None = None,
+    page_size: int | None = None,
+    offset: int | None = None,
+) -> DataFrame:
     """Accounts whose newest version is active."""
-    return masters.gl_accounts(FolderSource(spark, data_dir), **options)
+    return masters.gl_accounts(FolderSource(spark, data_dir), since, page, page_size, offset)
 
 
 def current_account_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,37 +58,74 @@ def current_account_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_open_invoices(
-    spark: SparkSession, data_dir: str, since: TimeLike | None = FEED_CURSOR, **options
+    spark: SparkSession,
+    data_dir: str,
+    since: TimeLike | None = FEED_CURSOR,
+    page: int | None = None,
+    page_size: int | None = None,
 ) -> DataFrame:
     """Unpaid vouchers changed since the cursor, with their vendor."""
-    return invoices.open_invoices(FolderSource(spark, data_dir), since, **options)
+    return invoices.open_invoices(FolderSource(spark, data_dir), since, page, page_size)
 
 
-def extract_invoice_lines(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def extract_invoice_lines(
+    spark: SparkSession,
+    data_dir: str,
+    since: TimeLike | None = None,
+    page: int | None = None,
+    page_size: int | None = None,
+    voucher_key: int | str | None = None,
+    invoice_number: str | None = None,
+) -> DataFrame:
     """Flat lines of unpaid vouchers with order quantities and account."""
-    return invoices.invoice_lines(FolderSource(spark, data_dir), **options).drop("updated_at")
+    source = FolderSource(spark, data_dir)
+    lines = invoices.invoice_lines(source, since, page, page_size, voucher_key, invoice_number)
+    return lines.drop("updated_at")
 
 
-def extract_invoices_with_lines(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def extract_invoices_with_lines(
+    spark: SparkSession,
+    data_dir: str,
+    since: TimeLike | None = None,
+    page: int | None = None,
+    page_size: int | None = None,
+) -> DataFrame:
     """Unpaid vouchers with nested lines, each traced to its order, receipt and account."""
-    return invoices.invoices_with_lines(FolderSource(spark, data_dir), **options)
+    return invoices.invoices_with_lines(FolderSource(spark, data_dir), since, page, page_size)
 
 
-def extract_purchase_orders(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def extract_purchase_orders(
+    spark: SparkSession,
+    data_dir: str,
+    since: TimeLike | None = None,
+    page: int | None = None,
+    page_size: int | None = None,
+) -> DataFrame:
     """Purchase orders with their vendor and nested lines."""
-    return purchasing.purchase_orders(FolderSource(spark, data_dir), **options)
+    return purchasing.purchase_orders(FolderSource(spark, data_dir), since, page, page_size)
 
 
 def extract_receipts(
-    spark: SparkSession, data_dir: str, since: TimeLike | None = FEED_CURSOR, **options
+    spark: SparkSession,
+    data_dir: str,
+    since: TimeLike | None = FEED_CURSOR,
+    page: int | None = None,
+    page_size: int | None = None,
 ) -> DataFrame:
     """Lines of goods received since the cursor, with vendor and order."""
-    return purchasing.receipts(FolderSource(spark, data_dir), since, **options)
+    return purchasing.receipts(FolderSource(spark, data_dir), since, page, page_size)
 
 
-def extract_statements(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def extract_statements(
+    spark: SparkSession,
+    data_dir: str,
+    since: TimeLike | None = None,
+    page: int | None = None,
+    page_size: int | None = None,
+    customer_id: str | None = None,
+) -> DataFrame:
     """Unpaid receivables with their customer, in statement order."""
-    return invoices.statements(FolderSource(spark, data_dir), **options)
+    return invoices.statements(FolderSource(spark, data_dir), since, page, page_size, customer_id)
 
 
 def page_open_invoices(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from payledger.functions import ColumnOrName, as_column
+from payledger.functions import ColumnOrName, as_column, named
 
 
 def length_of(elements: ColumnOrName) -> Column:
@@ -20,11 +20,11 @@ def present(*candidates: Column) -> Column:
 
 def sorted_by(elements: ColumnOrName, field: str) -> Column:
     """A list of structs in order of one field, with nulls first and ties in list order."""
-    keyed = F.transform(
-        elements,
-        lambda element, index: F.struct(element[field], index.alias("index"), element.alias("item")),
-    )
-    return F.sort_array(keyed)["item"]
+
+    def keyed(element: Column, index: Column) -> Column:
+        return F.struct(*named(key=element[field], index=index, item=element))
+
+    return F.sort_array(F.transform(elements, keyed))["item"]
 
 
 def collect_in_order(item: ColumnOrName, order: Sequence[ColumnOrName]) -> Column:

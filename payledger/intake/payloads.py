@@ -106,9 +106,8 @@ def parse_invoices(
 
     # Every value is first taken as text, so that quoted and bare numbers read alike and exactly.
     layout = [*as_text(header), f"lines: array<struct<{', '.join(as_text(line))}>>"]
-    opened = open_payloads(arrivals).withColumn(
-        "_sent", F.when(F.isnull("reject_reason"), invoice_value("", f"struct<{', '.join(layout)}>"))
-    )
+    texts = invoice_value("", f"struct<{', '.join(layout)}>")
+    opened = open_payloads(arrivals).withColumn("_sent", F.when(F.isnull("reject_reason"), texts))
     sent = F.col("_sent")
     lines = F.transform(
         sent["lines"],

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payledger.functions import named
-from payledger.functions.money import or_zero
 from payledger.functions.times import day_of
 from payledger.operators.joins import attach
 from payledger.session import materialize

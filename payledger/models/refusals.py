@@ -1,6 +1,6 @@
 """Scores how likely the ledger is to refuse an invoice, by logistic regression on its content."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ _REGULARIZATION = 0.001
 
 
 def score_refusal_risk(staged: DataFrame, accounts: DataFrame, training_end: TimeLike) -> DataFrame:
-    """Learn from the imports of invoices created before `training_end`, and score all later ones."""
+    """Learn from invoices created before `training_end`, and score all later ones."""
     status = F.col("status")
     failed = F.when(status == Status.IMPORT_FAILED, True).when(status == Status.IMPORTED, False)
     is_training = F.col("created_at") < time_literal(training_end)
@@ -77,7 +77,7 @@ def _with_vendor_record(invoices: DataFrame, base_rate: float) -> DataFrame:
     return described.withColumn("features", array_to_vector(F.col("inputs")))
 
 
-def _fit(described: DataFrame):
+def _fit(described: DataFrame) -> LogisticRegressionModel:
     # The inputs are coarse, so the examples collapse to a few thousand weighted rows however many
     # there are, and the optimiser's passes cost next to nothing.
     weighted = described.dropna(subset="label").groupBy("inputs", "label").count()

@@ -57,8 +57,7 @@ def run_import(books: Books, run_at: TimeLike, limit: int | None = None) -> Data
         _hand_over(books, run, batches, prepared, run_at)
 
     name = _run_alone(books, run_id("import", run_at), work)
-    touched = books.store.read(STATUS_HISTORY, name).where(F.col("status") != Status.RUNNING)
-    marks = touched.select("staging_id", F.lit(True).alias("queued"))
+    marks = books.store.read(PREPARED, name).select("staging_id", F.lit(True).alias("queued"))
     return books.staged().join(marks, "staging_id", "left").fillna({"queued": False})
 
 
@@ -114,7 +113,8 @@ def _hand_over(
     new_batches = batches.where(F.isnull("resume_session_key"))
     run.upsert(SESSIONS, sessions.new_sessions(new_batches, run_at), ["session_key"])
     books.add_setups(run, new_batches)
-    books.add_vouchers(run, prepared.where(F.col("detail_count") > 0))
+    pushed = prepared.where(F.col("detail_count") > 0)
+    books.add_vouchers(run, pushed, among=F.col("status") == Status.READY)
 
 
 def _push_effects(prepared: DataFrame, run_at: TimeLike) -> _Effects:
@@ -154,7 +154,7 @@ def _record(books: Books, run: Run, *effects: _Effects) -> None:
     changes = reduce(DataFrame.unionByName, (effect.changes for effect in effects))
     # Within a run, RUNNING is an invoice's first step and is always followed by its final status.
     final = F.col("status") != Status.RUNNING
-    books.change_invoices(run, changes.where(final))
+    books.change_invoices(run, changes.where(final), among=queue.is_queued())
     run.append(STATUS_HISTORY, changes.withColumn("step", F.when(final, 2).otherwise(1)))
     run.append(NOTICES, reduce(DataFrame.unionByName, (effect.notices for effect in effects)))
     run.append(AUDIT, reduce(DataFrame.unionByName, (effect.events for effect in effects)))

@@ -4,10 +4,11 @@ The source is never written to. The store holds only the invoices that jobs have
 so what an update writes follows the size of the change and not that of the staging table.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from payledger.functions.times import TimeLike, parse_time
 from payledger.importing import sessions, status, vouchers
@@ -28,21 +29,23 @@ AUDIT = "audit_event"
 
 @dataclass(frozen=True)
 class Books:
-    """Where a job reads and writes, and the settings of the ledger that it serves."""
+    """Where a job reads and writes, and the settings of the ledger and the sender it serves."""
 
     source: Source
     store: Store
     codes: vouchers.VoucherCodes = vouchers.STANDARD_CODES
     max_attempts: int = MAX_ATTEMPTS
+    json_names: Mapping[str, str] | None = None
 
     @classmethod
     def from_folders(cls, spark: SparkSession, data_dir: str, store_dir: str | None = None) -> Self:
         """Books over a folder of tables; without `store_dir`, results go to a new store."""
         return cls(FolderSource(spark, data_dir), Store(spark, store_dir))
 
-    def staged(self) -> DataFrame:
-        """The staging table."""
-        return overlay(self.source[STAGED], self.store.find(STAGED), ["staging_id"])
+    def staged(self, among: Column | None = None) -> DataFrame:
+        """The staging table, or only the invoices that `among` picks."""
+        invoices = overlay(self.source[STAGED], self.store.find(STAGED), ["staging_id"])
+        return invoices if among is None else invoices.where(among)
 
     def sessions(self) -> DataFrame:
         """The session table, without the ledger's answers."""
@@ -60,9 +63,12 @@ class Books:
             return known
         return overlay(stored.dropna(subset="company_id"), known, ["company_id"])
 
-    def change_invoices(self, run: Run, changes: DataFrame) -> None:
-        """Merge at most one change per invoice into the staging table."""
-        run.upsert(STAGED, status.apply_changes(self.staged(), changes), ["staging_id"])
+    def change_invoices(self, run: Run, changes: DataFrame, among: Column | None = None) -> None:
+        """Merge at most one change per invoice into the staging table.
+
+        `among` is a filter that all those invoices pass. It keeps the others out of the join.
+        """
+        run.upsert(STAGED, status.apply_changes(self.staged(among), changes), ["staging_id"])
 
     def add_setups(self, run: Run, importing: DataFrame) -> DataFrame:
         """Write the setup table with a default for each importing `company` that has none."""
@@ -70,7 +76,7 @@ class Books:
         run.replace(SETUPS, setups.drop("inserted"))
         return setups
 
-    def add_vouchers(self, run: Run, pushed: DataFrame) -> None:
+    def add_vouchers(self, run: Run, pushed: DataFrame, among: Column | None = None) -> None:
         """Write headers and details for invoices given by id, `session_key` and `detail_count`."""
         keys = vouchers.assign_row_keys(
             pushed.select("staging_id", "session_key", "detail_count"),
@@ -78,7 +84,7 @@ class Books:
             self.store.find(DETAILS),
         )
         headers, details = vouchers.keyed_vouchers(
-            self.staged(), run.keep(keys), self.source["gl_account"], self.codes
+            self.staged(among), run.keep(keys), self.source["gl_account"], self.codes
         )
         run.append(HEADERS, headers)
         run.append(DETAILS, details)

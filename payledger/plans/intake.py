@@ -1,7 +1,5 @@
 """The intake job: from raw arrivals to staged invoices, a quarantine and a verdict for each."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,30 +14,27 @@ QUARANTINE = "intake_quarantine"
 INVALID_INVOICES = "invalid_invoice"
 
 
-def run_intake(
-    books: Books, arrivals: DataFrame, batch_id: str, json_names: Mapping[str, str] | None = None
-) -> DataFrame:
+def run_intake(books: Books, arrivals: DataFrame, batch_id: str) -> DataFrame:
     """Take in the arrivals that have no verdict yet, and return the verdicts of this batch.
 
     Since earlier verdicts stand, the job can be pointed at a growing table again and again.
     """
-    books.store.run_once(
-        batch_id, lambda run: write_batch(run, judge_batch(books, run, arrivals, json_names))
-    )
+    books.store.run_once(batch_id, lambda run: take_in(books, run, arrivals))
     return books.store.read(VERDICTS, batch_id)
 
 
-def judge_batch(
-    books: Books, run: Run, arrivals: DataFrame, json_names: Mapping[str, str] | None = None
-) -> DataFrame:
-    """The arrivals that have no stored verdict, assessed and judged against the staging table."""
-    fresh = books.store.unseen(VERDICTS, arrivals, ["arrival_seq"])
-    assessed = run.keep(verdicts.assess(fresh, json_names))
-    return assessed.join(run.keep(verdicts.judge(assessed, books.staged())), "arrival_seq")
+def stage_batch(books: Books, arrivals: DataFrame, batch_id: str) -> DataFrame:
+    """Take in a batch, replacing it if it was the store's latest run, and return its receipts."""
+    with books.store.run(batch_id) as run:
+        take_in(books, run, arrivals)
+    return verdicts.receipts(books.store.read(STAGED, batch_id))
 
 
-def write_batch(run: Run, judged: DataFrame) -> None:
-    """Store a judged batch. Under the run id of an earlier batch, it replaces that batch."""
+def take_in(books: Books, run: Run, arrivals: DataFrame) -> None:
+    """Judge the arrivals that have no stored verdict, and write all that follows from it."""
+    fresh = books.store.unseen(VERDICTS, arrivals, ["arrival_seq"])
+    assessed = run.keep(verdicts.assess(fresh, books.json_names))
+    judged = assessed.join(run.keep(verdicts.judge(assessed, books.staged())), "arrival_seq")
     run.upsert(STAGED, verdicts.staging_rows(judged), ["staging_id"])
     run.append(VERDICTS, verdicts.verdict_rows(judged))
     run.append(QUARANTINE, verdicts.quarantine_rows(judged))

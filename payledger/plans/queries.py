@@ -15,9 +15,8 @@ from payledger.functions.lists import length_of
 from payledger.functions.times import TimeLike
 from payledger.importing.sessions import CONTROL_COLUMNS
 from payledger.importing.status import STATE
-from payledger.intake.verdicts import receipts
 from payledger.plans import batch_import, intake, operator_requests, outbound, upkeep
-from payledger.plans.books import AUDIT, STAGED, Books, run_id
+from payledger.plans.books import AUDIT, Books, run_id
 from payledger.sources.ledger import FolderSource
 from payledger.sources.store import Store
 from payledger.terms import Status
@@ -35,8 +34,8 @@ def stage_invoices(
 ) -> DataFrame:
     """Take in the arrivals; a receipt with invoice and line ids for each invoice stored."""
     books = Books.from_folders(spark, data_dir, store_dir)
-    _take_in(books, run_at)
-    return receipts(books.store.read(STAGED, run_id("intake", run_at)))
+    arrivals = books.source.spread("invoice_arrival")
+    return intake.stage_batch(books, arrivals, run_id("intake", run_at))
 
 
 def validate_invoices(
@@ -252,7 +251,8 @@ def export_gl_account_pages(
 
 
 def _take_in(books: Books, run_at: TimeLike) -> DataFrame:
-    return intake.run_intake(books, books.source.spread("invoice_arrival"), run_id("intake", run_at))
+    arrivals = books.source.spread("invoice_arrival")
+    return intake.run_intake(books, arrivals, run_id("intake", run_at))
 
 
 def _export(

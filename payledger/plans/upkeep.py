@@ -36,7 +36,10 @@ def ensure_company_setup(books: Books) -> DataFrame:
 
 
 def open_batch_sessions(books: Books, run_at: TimeLike) -> DataFrame:
-    """Add a session for every new batch; returns all sessions, the new ones with a `batch_no`."""
+    """Add a session for every new batch; returns all sessions, the new ones with a `batch_no`.
+
+    This is for pushing by hand into those sessions. The batch import always opens its own.
+    """
 
     def work(run: Run) -> None:
         known = books.sessions()

@@ -43,7 +43,7 @@ def age_payables(vouchers: DataFrame, parties: DataFrame, as_of: TimeLike) -> Da
 
 
 def net_credits(vouchers: DataFrame) -> DataFrame:
-    """What is left to pay on each invoice once its vendor's credits have gone to those due first."""
+    """What is left to pay per invoice once its vendor's credits have gone to those due first."""
     balance = F.col("balance")
     known = vouchers.dropna(subset="vendor_key").select(
         "voucher_key", "vendor_key", "due_date", "balance"

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payledger.functions import named
-from payledger.functions.money import AMOUNT, TOTAL, list_total, or_zero, pro_rata, total
+from payledger.functions.money import AMOUNT, list_total, or_zero, pro_rata, total
 from payledger.functions.text import group_label
 from payledger.functions.times import month_of
 from payledger.operators.joins import optional_lookup

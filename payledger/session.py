@@ -14,8 +14,15 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
-# Split the hot partition of a join even where that costs one more shuffle afterwards.
-_RUNTIME_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+_RUNTIME_SETTINGS = {
+    # Split the hot partition of a join even where that costs one more shuffle afterwards.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream may keep a row of state per invoice, which must not have to fit in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -41,7 +48,7 @@ def build_session(
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Turn on skew handling in a running session, leaving alone whatever its owner has set."""
+    """Fill in the runtime settings of a session, leaving alone whatever its owner has set."""
     for key, value in _RUNTIME_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

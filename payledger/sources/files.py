@@ -23,6 +23,11 @@ class Folder:
         """Whether the file is there."""
         return self._fs.exists(self._file(name))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among those matching a glob pattern, if any does."""
+        entries = self._fs.globStatus(self._file(pattern))
+        return entries[-1].getPath().getName() if entries else None
+
     def modified_times(self) -> dict[str, float]:
         """Each file's last change, in seconds on the file system's own clock."""
         return {

@@ -3,7 +3,7 @@
 An import must not leave vouchers behind without the statuses that say they were pushed, and plain
 Parquet has no transactions. So a run writes each output to a new folder and then publishes one
 small catalog file that lists them. Readers follow the newest catalog: they see all of a run or none
-of it, and a stopped run can simply be started again. Nothing is ever overwritten or deleted.
+of it, and a stopped run can simply be started again. No table file is ever overwritten or deleted.
 """
 
 import json
@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -39,49 +39,52 @@ class Table:
     parts: dict[str, str]
 
 
+@dataclass(frozen=True)
+class Catalog:
+    """The store after some run. `base` is the version that this run started from."""
+
+    version: int = 0
+    base: int = 0
+    runs: list[str] = field(default_factory=list)
+    tables: dict[str, Table] = field(default_factory=dict)
+
+
 class Store:
-    """The published tables under `root`, as of the last `refresh`."""
+    """The published tables under `root`, as of the last `refresh` or run."""
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         """Open the store at `root`; without one, start a new store in the shared folder."""
         self.spark = spark
         self.root = str(root or fresh_folder(spark, "store")).rstrip("/")
-        self.version = 0
-        self.tables: dict[str, Table] = {}
-        self._runs: set[str] = set()
         self._catalogs = Folder(spark, f"{self.root}/_catalog")
         self.refresh()
 
+    @property
+    def tables(self) -> dict[str, Table]:
+        """The tables by name."""
+        return self._catalog.tables
+
     def refresh(self) -> None:
         """Move on to the newest catalog."""
-        newest, stride = self.version, 1
-        while stride:
-            if self._catalogs.exists(_catalog_name(newest + stride)):
-                newest, stride = newest + stride, stride * 2
-            else:
-                stride //= 2
-        if newest > self.version:
-            catalog = json.loads(self._catalogs.read(_catalog_name(newest)))
-            self.tables = {name: Table(**entry) for name, entry in catalog["tables"].items()}
-            self.version, self._runs = newest, set(catalog["runs"])
+        newest = self._catalogs.last_name("*.json")
+        self._catalog = self._load(int(newest.removesuffix(".json")) if newest else 0)
 
     def read(self, name: str, run_id: str | None = None) -> DataFrame:
-        """A whole table, or only the rows that one run wrote to it."""
+        """A whole table, or only what one run wrote to it, provided it was not compacted since."""
         table = self.tables[name]
-        folders = [table.parts[run_id]] if run_id else list(table.parts.values())
-        if not table.key or len(folders) == 1:
-            return self.scan(table, folders).drop(_VERSION)
+        return self.read_parts(table, [run_id] if run_id else list(table.parts))
+
+    def read_parts(self, table: Table, run_ids: Sequence[str]) -> DataFrame:
+        """The rows that those runs wrote. In a keyed table, the last one's row for a key wins."""
+        oldest, *later = run_ids
+        if not (table.key and later):
+            return self._scan(table, run_ids).drop(_VERSION)
         # The oldest part is usually by far the largest, so only the later ones are ranked.
-        later = self.scan(table, folders[1:])
-        if len(folders) > 2:
+        newer = self._scan(table, later)
+        if len(later) > 1:
             rank = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc(_VERSION)))
-            later = later.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
-        return overlay(self.scan(table, folders[:1]), later, table.key).drop(_VERSION)
-
-    def scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        """The files in some of a table's folders, published or not."""
-        paths = [f"{self.root}/{folder}" for folder in folders]
-        return self.spark.read.load(paths, table.format, StructType.fromJson(table.schema))
+            newer = newer.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+        return overlay(self._scan(table, [oldest]), newer, table.key).drop(_VERSION)
 
     def find(self, name: str) -> DataFrame | None:
         """The table, or `None` if no run has written it yet."""
@@ -96,38 +99,56 @@ class Store:
     def run(self, run_id: str | None = None) -> AbstractContextManager["Run"]:
         """Work on the newest tables, and publish all that the block wrote unless it raises.
 
-        Writing to a table again under the same run id replaces what that id wrote before.
+        Under the id of the latest run, the block starts from the tables as they were before that
+        run and replaces it. Earlier runs cannot be replaced, since others have built on them.
         """
         self.refresh()
+        if run_id in self._catalog.runs[:-1]:
+            raise ValueError(f"run {run_id} is not the latest, so it cannot be replaced")
         return self._run(run_id or uuid.uuid4().hex)
 
     def run_once(self, run_id: str, work: Callable[["Run"], None]) -> bool:
         """Like `run`, but do nothing and return false if that run id has been published."""
         self.refresh()
-        if run_id in self._runs:
+        if run_id in self._catalog.runs:
             return False
         with self._run(run_id) as run:
             work(run)
         return True
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many runs have added to as a single part."""
+    def compact(self, name: str, newest: int | None = None) -> None:
+        """Rewrite all parts of a table, or only its `newest` so many, as one."""
         with self.run() as run:
-            table = self.tables[name]
-            run.replace(name, self.read(name), table.key, table.format)
+            run.merge_parts(name, newest)
 
     @contextmanager
     def _run(self, run_id: str) -> Iterator["Run"]:
-        version, tables, runs = self.version + 1, self.tables, self._runs | {run_id}
-        with working_tables(self.spark) as keep, ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-            run = Run(self, run_id, pool, keep)
-            yield run
-            tables = tables | run.finish_writes()
-        entries = {name: asdict(table) for name, table in tables.items()}
-        catalog = json.dumps({"runs": sorted(runs), "tables": entries})
-        if not self._catalogs.publish(self._catalogs.create(catalog), _catalog_name(version)):
-            raise ConcurrentWrite(f"{self.root} changed during run {run_id}; start it again")
-        self.version, self.tables, self._runs = version, tables, runs
+        published = self._catalog
+        base = self._load(published.base) if run_id in published.runs else published
+        self._catalog, version = base, published.version + 1
+        try:
+            with working_tables(self.spark) as keep, ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+                run = Run(self, run_id, version, pool, keep)
+                yield run
+                tables = base.tables | run.finish_writes()
+            result = Catalog(version, base.version, [*base.runs, run_id], tables)
+            draft = self._catalogs.create(json.dumps(asdict(result)))
+            if not self._catalogs.publish(draft, _catalog_name(version)):
+                raise ConcurrentWrite(f"{self.root} changed during run {run_id}; start it again")
+            published = result
+        finally:
+            self._catalog = published
+
+    def _load(self, version: int) -> Catalog:
+        if version == 0:
+            return Catalog()
+        stored = json.loads(self._catalogs.read(_catalog_name(version)))
+        tables = {name: Table(**entry) for name, entry in stored.pop("tables").items()}
+        return Catalog(**stored, tables=tables)
+
+    def _scan(self, table: Table, run_ids: Sequence[str]) -> DataFrame:
+        paths = [f"{self.root}/{table.parts[run_id]}" for run_id in run_ids]
+        return self.spark.read.load(paths, table.format, StructType.fromJson(table.schema))
 
 
 class Run:
@@ -141,12 +162,13 @@ class Run:
         self,
         store: Store,
         run_id: str,
+        version: int,
         pool: ThreadPoolExecutor,
         keep: Callable[[DataFrame], DataFrame],
     ) -> None:
         self.keep = keep
-        self._store, self._id, self._pool = store, run_id, pool
-        self._part = f"{store.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        self._store, self._id, self._version, self._pool = store, run_id, version, pool
+        self._part = f"{version:08d}-{uuid.uuid4().hex[:12]}"
         self._writes: dict[str, Future[Table]] = {}
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -163,10 +185,17 @@ class Run:
         """Make `rows` the whole table."""
         self._write(name, rows, key, file_format, {})
 
+    def merge_parts(self, name: str, newest: int | None) -> None:
+        """Write a table's `newest` parts, or all, again as one that takes their place."""
+        table = self._store.tables[name]
+        run_ids, start = list(table.parts), -newest if newest else 0
+        kept = {run_id: table.parts[run_id] for run_id in run_ids[:start]}
+        rows = self._store.read_parts(table, run_ids[start:])
+        self._write(name, rows, table.key, table.format, kept)
+
     def read_back(self, name: str) -> DataFrame:
         """The rows that this run wrote to a table, once they are complete."""
-        table = self._writes[name].result()
-        return self._store.scan(table, [self.folder_of(name)]).drop(_VERSION)
+        return self._store.read_parts(self._writes[name].result(), [self._id])
 
     def folder_of(self, name: str) -> str:
         """Where this run's files for a table go, relative to the store's root."""
@@ -185,7 +214,7 @@ class Run:
         if name in self._writes:
             raise ValueError(f"run {self._id} has already written {name}")
         if key:
-            rows = rows.withColumn(_VERSION, F.lit(self._store.version + 1))
+            rows = rows.withColumn(_VERSION, F.lit(self._version))
         folder = self.folder_of(name)
 
         def save() -> Table:

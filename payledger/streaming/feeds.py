@@ -12,6 +12,8 @@ from payledger.sources.ledger import Source
 from payledger.sources.schemas import SCHEMAS, key_of
 from payledger.sources.store import Run, Store
 
+# So many micro-batches are merged into one part, or small files would pile up without end.
+BATCHES_PER_PART = 100
 REPLAY_PORTIONS = 3
 _CUTS = "cuts.json"
 
@@ -31,13 +33,17 @@ def publish_batches(
 ) -> StreamingQuery:
     """Start a stream whose progress is saved in the store, and `write` each micro-batch once.
 
-    With an interval such as "1 minute" in `every` it keeps running; without, it catches up and ends.
+    With an interval such as "1 minute" in `every` it keeps running; else it catches up and ends.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if not store.run_once(f"{name}#{batch_id}", lambda run: write(run, batch)):
+        run_id = f"{name}#{batch_id}"
+        if not store.run_once(run_id, lambda run: write(run, batch)):
             # Spark saves a stateful stream's state only as the batch is read to its end.
             batch.write.format("noop").mode("append").save()
+        if (batch_id + 1) % BATCHES_PER_PART == 0:
+            for table in [table for table, entry in store.tables.items() if run_id in entry.parts]:
+                store.compact(table, newest=BATCHES_PER_PART)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

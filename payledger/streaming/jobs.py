@@ -3,6 +3,8 @@
 `every` is the trigger interval; without it a job takes in what is there and ends.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +17,7 @@ from payledger.intake.payloads import parse_invoices
 from payledger.operators.flatten import computed_once
 from payledger.operators.joins import attach, optional_lookup
 from payledger.plans.books import Books
-from payledger.plans.intake import VERDICTS, judge_batch, write_batch
+from payledger.plans.intake import VERDICTS, take_in
 from payledger.sources.store import Run
 from payledger.streaming.bursts import extend_bursts
 from payledger.streaming.confirmations import confirm_pushes, pushes_and_answers
@@ -35,11 +37,7 @@ def take_in_invoices(arrivals: DataFrame, books: Books, every: str | None = None
 
     Verdicts and ids are those of one big batch as long as batches follow `arrival_seq` order.
     """
-
-    def write(run: Run, batch: DataFrame) -> None:
-        write_batch(run, judge_batch(books, run, batch))
-
-    return publish_batches(arrivals, books.store, VERDICTS, write, every)
+    return publish_batches(arrivals, books.store, VERDICTS, partial(take_in, books), every)
 
 
 def count_hourly(arrivals: DataFrame, books: Books, every: str | None = None) -> StreamingQuery:

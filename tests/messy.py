@@ -110,7 +110,9 @@ def _value(rng: random.Random, owner: str, name: str, kind: DataType, required:
         return midnight + timedelta(minutes=minutes, microseconds=micros)
     if kind == TEXT:
         return rng.choice(WORDS)
-    return rng.choice([5, 5, 5, *range(-3, 12), 2**40]) if name.endswith("_key") else rng.randrange(3)
+    if name.endswith("_key"):
+        return rng.choice([5, 5, 5, *range(-3, 12), 2**40])
+    return rng.randrange(3)
 
 
 def _payload(rng: random.Random) -> str | None:
@@ -141,5 +143,6 @@ def _payload(rng: random.Random) -> str | None:
         for name in rng.sample(sorted(faults), rng.choice([0, 0, 0, 1, 2])):
             target[name] = rng.choice(faults[name])
     text = json.dumps(body)
-    broken = [None, "", text[:-1], f"{text} x", f"[{text},{text}]", f"[[{text}]]", "[]", "null", "7"]
+    broken = [None, "", text[:-1], f"{text} x", f"[{text},{text}]", f"[[{text}]]"]
+    broken += ["[]", "null", "7"]
     return rng.choice(broken) if rng.random() < 0.1 else rng.choice([text, f" [{text}]\n"])

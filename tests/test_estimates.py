@@ -28,9 +28,8 @@ def large(data_root) -> str:
 @pytest.fixture(scope="module")
 def messy(tmp_path_factory) -> str:
     tables = messy_tables(seed=4)
-    tables["voucher"].append(
-        {"voucher_key": 999, "tran_date": datetime(2001, 1, 1), "home_amount": Decimal("9" * 19).scaleb(-4)}
-    )
+    largest = {"home_amount": Decimal("999999999999999.9999"), "tran_date": datetime(2001, 1, 1)}
+    tables["voucher"].append({"voucher_key": 999} | largest)
     return write_tables(tmp_path_factory.mktemp("messy"), **tables)
 
 
@@ -122,7 +121,8 @@ def test_predictions_do_not_depend_on_later_labels(spark, data_root):
 def test_models_give_usable_values_for_messy_rows(spark, messy):
     assert models.suggest_gl_accounts(spark, messy).toPandas().predicted_account.notna().all()
     assert models.predict_import_failure(spark, messy).toPandas().failure_score.between(0, 1).all()
-    assert models.predict_delivery_days(spark, messy).toPandas().predicted_days.between(0, 999).all()
+    waits = models.predict_delivery_days(spark, messy).toPandas()
+    assert waits.predicted_days.between(0, 999).all()
     assert models.score_unusual_invoices(spark, messy).toPandas().score.between(0, 999).all()
 
 
@@ -139,7 +139,7 @@ def test_planted_oddities_get_the_highest_scores(spark):
         }
         for key in range(300)
     ]
-    lines = [{"voucher_line_key": key, "voucher_key": key, "item_key": key % 6} for key in range(300)]
+    lines = [{"voucher_line_key": k, "voucher_key": k, "item_key": k % 6} for k in range(300)]
     vouchers[0]["home_amount"] *= 100
     vouchers[1]["created_at"] += timedelta(days=200)
     lines[2]["item_key"] = 0

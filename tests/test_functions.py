@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from payledger.functions import money, text, times
-from tests.tables import frame, tuples
+from tests.tables import frame
 
 LARGEST = Decimal("999999999999999.9999")
 AMOUNTS = st.decimals(-LARGEST, LARGEST, places=4) | st.decimals(-9, 9, places=4)

@@ -21,7 +21,8 @@ def by_arrival(df):
 
 
 def parsed(spark, *payloads, **options):
-    return by_arrival(parse_invoices(table(spark, "invoice_arrival", arrivals(*payloads)), **options))
+    received = table(spark, "invoice_arrival", arrivals(*payloads))
+    return by_arrival(parse_invoices(received, **options))
 
 
 def assessed(spark, *payloads):
@@ -96,12 +97,12 @@ def test_a_sender_may_have_its_own_name_for_a_field(spark):
 
 
 def test_census_counts_the_last_of_a_repeated_name(spark):
-    body = '{"a b": 1, "a b": [], "\\u006demo": null, "lines": [{"quantity": 1}, {"quantity": 2}, 3]}'
+    body = '{"a b": 1, "a b": [], "\\u006demo": null, "lines": [{"poKey": 1}, {"poKey": 2}, 3]}'
     assert tuples(field_census(table(spark, "invoice_arrival", arrivals(body, body)))) == [
         ("HEADER", "a b", "ARRAY", False, 2, 2, 1),
         ("HEADER", "lines", "ARRAY", True, 2, 2, 1),
         ("HEADER", "memo", "NULL", True, 2, 2, 1),
-        ("LINE", "quantity", "NUMBER", True, 4, 2, 1),
+        ("LINE", "poKey", "NUMBER", True, 4, 2, 1),
     ]
 
 
@@ -117,7 +118,10 @@ def test_broken_rules_are_listed_in_order(spark):
         (payload(invoiceType="4 way", exportDate="2025-02-30"), "INVOICE_TYPE EXPORT_DATE"),
         (payload(exportDate="2025-02-03\n"), "EXPORT_DATE"),
         (payload(lines=[bare]), "QUANTITY UNIT_COST RCVR_LINE_KEY PO_LINE_KEY"),
-        (payload(lines=[bare | {"lineType": "tariff"}, None]), "LINE_TYPE LINE_AMOUNT GL_ACCOUNT_KEY"),
+        (
+            payload(lines=[bare | {"lineType": "tariff"}, None]),
+            "LINE_TYPE LINE_AMOUNT GL_ACCOUNT_KEY",
+        ),
     ]
     rows = assessed(spark, *(body for body, _ in cases))
     assert [" ".join(error.code for error in row.errors) for row in rows] == [c for _, c in cases]
@@ -193,3 +197,14 @@ def test_a_stopped_or_repeated_intake_stores_everything_once(books_with):
     details = dict(tuples(books.store.read(AUDIT), "event", "detail"))
     assert books.store.read(AUDIT).count() == 4
     assert json.loads(details["DUPLICATE_INVOICE_REJECTED"])["existing_staging_id"] == 1
+
+
+def test_staging_a_batch_again_replaces_it_under_the_same_ids(books_with):
+    bodies = [payload(invoiceNumber=number) for number in "ABC"]
+    books = books_with(staged_invoice=[invoice(7)], invoice_arrival=arrivals(*bodies))
+    received = books.source["invoice_arrival"]
+    intake.stage_batch(books, received, "batch")
+    receipts = intake.stage_batch(books, received.where("arrival_seq < 3"), "batch")
+    columns = ("staging_id", "invoice_number", "first_line_id", "last_line_id")
+    assert tuples(receipts, *columns) == [(8, "A", 1, 2), (9, "B", 3, 4)]
+    assert books.staged().count() == 3

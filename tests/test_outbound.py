@@ -50,7 +50,7 @@ def voucher(key: int, updated_at: str | None, balance: int = 5) -> dict:
         (queries.export_gl_account_pages, "extract_gl_accounts", "gl_account_key", 500),
     ],
 )
-def test_pages_read_back_as_the_extract(spark, data_root, messy, tables, export, extract, key, size):
+def test_pages_hold_the_extract(spark, data_root, messy, tables, export, extract, key, size):
     folder = messy.folder if tables == "messy" else str(data_root / tables)
     rows = run_sql(extract, folder).sort_by("position").to_pylist()
     chunks = [rows[start : start + size] for start in range(0, len(rows), size)]
@@ -66,7 +66,8 @@ def test_pages_read_back_as_the_extract(spark, data_root, messy, tables, export,
         else:
             envelope |= {"count": len(chunk)}
             assert page.line_count == sum(len(row["lines"]) for row in chunk)
-        assert json.loads(page.body, parse_float=Decimal) == envelope | {"data": as_published(chunk)}
+        document = json.loads(page.body, parse_float=Decimal)
+        assert document == envelope | {"data": as_published(chunk)}
         assert (page.row_count, page[f"{key}s"]) == (len(chunk), [row[key] for row in chunk])
 
 
@@ -95,8 +96,9 @@ def test_an_offset_wins_over_the_page(messy):
 
 
 def test_lines_and_statements_can_be_narrowed(books_with):
+    customers = [{"party_key": k, "party_type": "CUSTOMER", "party_id": f"C{k} "} for k in (2, 3)]
     source = books_with(
-        party=[VENDOR, *({"party_key": k, "party_type": "CUSTOMER", "party_id": f"C{k} "} for k in (2, 3))],
+        party=[VENDOR, *customers],
         voucher=[voucher(key, None) | {"tran_id": f"N{key} "} for key in (1, 2)],
         voucher_line=[{"voucher_line_key": key, "voucher_key": key} for key in (1, 2)],
         ar_invoice=[{"invoice_key": k, "customer_key": k, "balance": Decimal(1)} for k in (2, 3)],

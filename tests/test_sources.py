@@ -45,17 +45,20 @@ def test_the_latest_upsert_wins_before_and_after_compaction(spark, store):
             run.upsert("t", pairs(spark, *rows), ["key"])
     expected = [(1, "a"), (2, "b"), (3, "c"), (4, "c")]
     assert tuples(store.read("t")) == expected
-    store.compact("t")
-    reopened = Store(spark, store.root)
-    assert len(reopened.tables["t"].parts) == 1 and tuples(reopened.read("t")) == expected
+    for newest, parts in ((2, 2), (None, 1)):
+        store.compact("t", newest)
+        reopened = Store(spark, store.root)
+        assert len(reopened.tables["t"].parts) == parts and tuples(reopened.read("t")) == expected
 
 
-def test_a_run_id_replaces_its_own_rows_or_is_skipped(spark, store):
-    for run_id, row in (("x", (1, "old")), ("y", (2, "other")), ("x", (1, "new"))):
+def test_only_the_latest_run_can_be_replaced(spark, store):
+    for run_id, row in zip("xyyy", [(1, "kept"), (2, "old"), (3, "old"), (2, "new")]):
         with store.run(run_id) as run:
             run.append("t", pairs(spark, row))
-    assert not store.run_once("y", lambda run: run.append("t", pairs(spark, (3, "again"))))
-    assert tuples(store.read("t")) == [(1, "new"), (2, "other")]
+    with pytest.raises(ValueError, match="not the latest"):
+        store.run("x")
+    assert not store.run_once("x", lambda run: run.append("t", pairs(spark, (4, "again"))))
+    assert tuples(store.read("t")) == [(1, "kept"), (2, "new")]
 
 
 def test_of_two_overlapping_runs_only_the_first_to_finish_counts(spark, store):

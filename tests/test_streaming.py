@@ -2,7 +2,6 @@
 
 import random
 from datetime import timedelta
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -53,11 +52,13 @@ def test_a_stop_between_publishing_and_saving_progress_doubles_nothing(
     assert_matches_sql(stored, name, books.source.folder)
 
 
-def test_a_backfill_can_be_repeated(spark, data_root, tmp_path):
+def test_a_backfill_merges_its_parts_and_can_be_repeated(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr("payledger.streaming.feeds.BATCHES_PER_PART", 2)
     folder = str(data_root / "sf0.001")
     queries.stream_hourly_arrivals(spark, folder, str(tmp_path))
     again = queries.stream_hourly_arrivals(spark, folder, str(tmp_path))
     assert_matches_sql(again, "stream_hourly_arrivals", folder)
+    assert len(Store(spark, str(tmp_path)).tables[jobs.HOURLY_ARRIVALS].parts) == 2
 
 
 def test_a_late_arrival_unites_two_bursts(spark):
@@ -78,7 +79,7 @@ def test_crowded_invoices_find_the_same_answers(books_with, many_partitions, few
             seq,
             staging_id=rng.choice([1, 1, 1, 2, 3, 4, 5, 6, 7]),
             status=rng.choice(["PUSHED", "PUSHED", "IMPORTED", "IMPORT_FAILED"]),
-            logged_at=NOON + timedelta(minutes=20 * rng.randrange(12), microseconds=rng.randrange(3)),
+            logged_at=NOON + timedelta(seconds=1200 * rng.randrange(12) + rng.randrange(3) / 1e6),
         )
         for seq in range(700)
     ]
