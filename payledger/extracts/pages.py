@@ -16,7 +16,7 @@ from payledger.extracts import invoices, masters, purchasing
 from payledger.functions.lists import collect_in_order
 from payledger.functions.text import camel_case
 from payledger.functions.times import TimeLike
-from payledger.operators.paging import STANDARD_PAGES
+from payledger.operators.paging import STANDARD_PAGES, Page, PageLimits
 from payledger.sources.ledger import Source
 
 JSON_OPTIONS = {
@@ -37,31 +37,35 @@ class Envelope(Enum):
 class Feed:
     """How one extract is published.
 
-    An extract with no `change_time` ignores the cursor, and one with no `page_size` is one page.
+    An extract with no `change_time` ignores the cursor, and one with no `limits` is one page.
     """
 
     extract: Callable[..., DataFrame]
     envelope: Envelope
     change_time: str | None = "updated_at"
-    page_size: int | None = STANDARD_PAGES.default
+    limits: PageLimits | None = STANDARD_PAGES
     unpublished: tuple[str, ...] = ()
 
-    def rows(self, source: Source, since: TimeLike | None = None) -> DataFrame:
+    def rows(self, source: Source, since: TimeLike | None = None, **options) -> DataFrame:
         """The extract's numbered rows."""
-        return self.extract(source, since) if self.change_time else self.extract(source)
+        return self.extract(source, since, **options) if self.change_time else self.extract(source)
 
-    def pages(self, rows: DataFrame) -> DataFrame:
-        """Those rows as one JSON `body` per page, with camelCase names and nulls written out."""
+    def pages(self, rows: DataFrame, only: Page | None = None) -> DataFrame:
+        """Those rows as one JSON `body` per page, with camelCase names and nulls written out.
+
+        If the rows are `only` one page, there is a document for it even if it is empty.
+        """
         published = rows.drop("position", *self.unpublished).schema
         item = F.struct(*published.names).cast(_camel_cased(published))
         collected = [collect_in_order(item, ["position"]).alias("data")]
         if self.envelope is Envelope.TOTALS:
-            collected.append(F.max("total_count").alias("total_count"))
-        if self.page_size is None:
-            pages, size = rows.agg(*collected).withColumn("page", F.lit(1)), F.size("data")
-        else:
-            size = F.lit(self.page_size)
+            collected.append(F.zeroifnull(F.max("total_count")).alias("total_count"))
+        if self.limits and not only:
+            size = F.lit(self.limits.default)
             pages = rows.groupBy(F.ceil(F.col("position") / size).alias("page")).agg(*collected)
+        else:
+            size = F.lit(only.size) if only else F.size("data")
+            pages = rows.agg(*collected).withColumn("page", F.lit(only.number if only else 1))
         fields = {
             "page": F.col("page"),
             "pageSize": size,
@@ -76,13 +80,13 @@ class Feed:
 
 
 FEEDS = {
-    "companies": Feed(masters.companies, Envelope.COUNTED, change_time=None, page_size=None),
+    "companies": Feed(masters.companies, Envelope.COUNTED, change_time=None, limits=None),
     "vendors": Feed(masters.vendors, Envelope.COUNTED),
     "customers": Feed(masters.customers, Envelope.COUNTED),
     "gl_accounts": Feed(
         masters.gl_accounts,
         Envelope.TOTALS,
-        page_size=masters.ACCOUNT_PAGES.default,
+        limits=masters.ACCOUNT_PAGES,
         unpublished=("total_count",),
     ),
     "open_invoices": Feed(invoices.open_invoices, Envelope.PAGINATED),
@@ -94,6 +98,20 @@ FEEDS = {
 }
 
 
+def page_document(
+    source: Source,
+    extract: str,
+    since: TimeLike | None = None,
+    page: int = 1,
+    page_size: int | None = None,
+    **options,
+) -> DataFrame:
+    """One page of an extract as a single JSON `body`. `options` go to the extract itself."""
+    feed = FEEDS[extract]
+    wanted = feed.limits and feed.limits.page(page, page_size, options.get("offset"))
+    return feed.pages(feed.rows(source, since, page=page, page_size=page_size, **options), wanted)
+
+
 def read_pages(bodies: DataFrame, row_fields: str) -> DataFrame:
     """Open page documents of any envelope, keeping of each row the fields declared in DDL form."""
     schema = (

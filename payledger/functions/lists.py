@@ -18,6 +18,11 @@ def present(*candidates: Column) -> Column:
     return F.filter(F.array(*candidates), lambda candidate: candidate.isNotNull())
 
 
+def narrowed(elements: str, *fields: str) -> Column:
+    """A list of structs with only the given fields. Right above a scan, the rest stay unread."""
+    return F.arrays_zip(*(F.col(elements)[name].alias(name) for name in fields))
+
+
 def sorted_by(elements: ColumnOrName, field: str) -> Column:
     """A list of structs in order of one field, with nulls first and ties in list order."""
 

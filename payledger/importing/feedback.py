@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payledger.functions import named
-from payledger.functions.lists import collect_in_order, length_of, sorted_by
+from payledger.functions.lists import collect_in_order, length_of, narrowed, sorted_by
 from payledger.functions.text import clean, or_empty
 from payledger.importing.vouchers import tran_no, voucher_no
 from payledger.operators.flatten import each_element
@@ -55,8 +55,11 @@ def with_voucher_evidence(invoices: DataFrame, sessions: DataFrame, posted: Data
     """
     by_number = {"_company_id": clean("company_id"), "_tran_no": F.rtrim(tran_no())}
     by_voucher = by_number | {"_voucher_no": voucher_no()}
-    logged = _candidates(sessions.select(F.inline("voucher_log")), "LOG", [*by_voucher])
-    pending = _candidates(sessions.select(F.inline("pending_vouchers")), "PENDING", [*by_number])
+    fields = ("voucher_key", "company_id", "tran_no", "tran_id")
+    logged = sessions.select(F.inline(narrowed("voucher_log", *fields, "voucher_no")))
+    pending = sessions.select(F.inline(narrowed("pending_vouchers", *fields)))
+    logged = _candidates(logged, "LOG", [*by_voucher])
+    pending = _candidates(pending, "PENDING", [*by_number])
     booked = pending.unionByName(_candidates(posted, "POSTED", [*by_number]))
     keyed = invoices.withColumns(by_voucher)
     for name, candidates, keys in (("_logged", logged, by_voucher), ("_booked", booked, by_number)):

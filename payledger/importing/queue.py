@@ -7,12 +7,13 @@ batch. Invoices that an earlier run pushed stay queued under their session and f
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payledger.functions.lists import narrowed
 from payledger.functions.text import clean
 from payledger.functions.times import day_of
 from payledger.operators.joins import attach
 from payledger.operators.ordering import highest_key, running_totals
 from payledger.operators.paging import Page, paginate
-from payledger.terms import Status
+from payledger.terms import LINE_FIGURES, Status
 
 QUEUE_ORDER = ("company_id", "created_at", "staging_id")
 DEFAULT_QUEUE_LIMIT = 100
@@ -40,7 +41,8 @@ def ready_queue(staged: DataFrame, limit: int | None = DEFAULT_QUEUE_LIMIT) -> D
 
 def queued_invoices(staged: DataFrame, limit: int | None = None) -> DataFrame:
     """The invoices of one run with the columns of `BATCH`; `company` is null if it is blank."""
-    queued = staged.where(is_queued())
+    figures = narrowed("staged_lines", *LINE_FIGURES)
+    queued = staged.where(is_queued()).withColumn("staged_lines", figures)
     if limit is not None:
         head = ready_queue(staged.select(*QUEUE_ORDER, "status", "session_key"), limit)
         queued = queued.join(head, "staging_id", "left_semi")

@@ -37,21 +37,20 @@ def waiting_vouchers(requests: DataFrame, staged: DataFrame) -> DataFrame:
         .groupBy(F.col("target").alias("staging_id"))
         .agg(F.min("event_seq").alias("event_seq"))
     )
-    invoices = staged.join(requested, "staging_id", "left")
-    left_over = F.col("status").isin(Status.PUSHED, Status.IMPORT_FAILED)
-    return invoices.where(F.isnotnull("event_seq") | left_over).select(
+    invoices = staged.select(
         *INVOICE,
-        "event_seq",
         "status",
         "session_key",
-        *named(
-            company=clean("company_id"),
-            tran_no=F.rtrim(vouchers.tran_no()),
-            voucher_vendor=F.rtrim(vouchers.voucher_vendor()),
-            line_count=vouchers.line_count(),
-            reason=vouchers.refusal(),
-        ),
+        *named(line_count=vouchers.line_count(), reason=vouchers.refusal()),
+    ).withColumns(
+        {
+            "company": clean("company_id"),
+            "tran_no": F.rtrim(vouchers.tran_no()),
+            "voucher_vendor": F.rtrim(vouchers.voucher_vendor()),
+        }
     )
+    waits = F.isnotnull("event_seq") | F.col("status").isin(Status.PUSHED, Status.IMPORT_FAILED)
+    return invoices.join(requested, "staging_id", "left").where(waits)
 
 
 def preflight(waiting: DataFrame) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payledger.functions import named
-from payledger.functions.lists import length_of
+from payledger.functions.lists import length_of, narrowed
 from payledger.functions.money import extended_amount, or_zero
 from payledger.functions.text import cut, or_empty
 from payledger.importing.queue import posting_day
 from payledger.operators.joins import optional_lookup
 from payledger.operators.ordering import highest_key, running_totals
-from payledger.terms import PO_MATCHED, Status
+from payledger.terms import LINE_FIGURES, PO_MATCHED, Status, staged_lines
 
 # What the ledger's import tables hold: number types, text widths in code points, and fixed codes.
 MONEY = "decimal(15,2)"
@@ -34,6 +34,18 @@ VOUCHER_NO_FORMAT = "Q%09d"
 UNPROCESSED = 0
 UNMATCHED = 1
 
+_DETAIL_SOURCES = (
+    "line_type",
+    "line_number",
+    "item_id",
+    "unit_measure",
+    "po_number",
+    "po_line_number",
+    "description",
+    "gl_account_key",
+    "gl_account_number",
+)
+
 
 @dataclass(frozen=True)
 class VoucherCodes:
@@ -81,14 +93,11 @@ def line_count() -> Column:
 
 def refusal() -> Column:
     """The first reason why a staged invoice cannot be given a voucher; null if it can."""
-    amounts, quantities, costs = (
-        F.col("staged_lines")[name] for name in ("line_amount", "quantity", "unit_cost")
-    )
-    overflows = F.transform(
-        amounts,
-        lambda amount, index: _detail_figures(amount, quantities[index], costs[index])["overflow"],
+    line_overflows = F.exists(
+        narrowed("staged_lines", *LINE_FIGURES),
+        lambda line: _detail_figures(*(line[name] for name in LINE_FIGURES))["overflow"],
     )
-    overflow = _money(F.col("total_amount")).isNull() | F.array_contains(overflows, True)
+    overflow = _money(F.col("total_amount")).isNull() | line_overflows
     return (
         F.when(F.col("invoice_number") == "", Refusal.EMPTY_NUMBER)
         .when(F.col("status") == Status.PUSHED, Refusal.ALREADY_PUSHED)
@@ -137,14 +146,14 @@ def voucher_details(
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """One detail per line. A line without an account number takes that of its account key."""
-    line = F.col("line")
-    lines = staged.select("*", F.posexplode("staged_lines").alias("line_index", "line")).withColumn(
-        "gl_account_key", F.when(line["gl_account_number"].isNull(), line["gl_account_key"])
+    lines = staged_lines(
+        staged.select(*keep, "staging_id", "invoice_number", "company_id", "staged_lines"),
+        *LINE_FIGURES,
+        *_DETAIL_SOURCES,
     )
-    numbers = accounts.select("gl_account_key", "gl_account_number")
-    account = F.coalesce(line["gl_account_number"], "gl_account_number")
-    figures = _detail_figures(line["line_amount"], line["quantity"], line["unit_cost"])
-    is_matched = line["line_type"] == PO_MATCHED
+    numbers = accounts.select("gl_account_key", F.col("gl_account_number").alias("looked_up"))
+    figures = _detail_figures(*map(F.col, LINE_FIGURES))
+    is_matched = F.col("line_type") == PO_MATCHED
     return optional_lookup(lines, numbers, "gl_account_key", "staging_id").select(
         *keep,
         *_fitted(
@@ -152,19 +161,19 @@ def voucher_details(
             line_index="line_index",
             tran_no="invoice_number",
             tran_type_id=F.lit(codes.tran_type_id),
-            seq_no=F.coalesce(line["line_number"], F.lit(1)),
-            description=or_empty(line["description"]),
-            extended_comment=or_empty(line["description"]),
+            seq_no=F.coalesce("line_number", F.lit(1)),
+            description=or_empty("description"),
+            extended_comment=or_empty("description"),
             amount=figures["amount"],
             quantity=figures["quantity"],
             unit_cost=figures["unit_cost"],
-            gl_account_number=F.replace(account, F.lit("-")),
-            item_id=line["item_id"],
+            gl_account_number=F.replace(F.coalesce("gl_account_number", "looked_up"), F.lit("-")),
+            item_id="item_id",
             match_status=F.when(is_matched, codes.matched_status).otherwise(UNMATCHED),
-            po_number=line["po_number"],
-            po_line_number=line["po_line_number"],
+            po_number="po_number",
+            po_line_number="po_line_number",
             target_company_id="company_id",
-            unit_measure=line["unit_measure"],
+            unit_measure="unit_measure",
             process_status=F.lit(UNPROCESSED),
             tax_schedule=F.lit(codes.tax_schedule),
             tax_class=F.lit(codes.tax_class),

@@ -97,10 +97,7 @@ def verdict_rows(judged: DataFrame) -> DataFrame:
 
 def staging_rows(judged: DataFrame) -> DataFrame:
     """New rows of the staging table, each holding an invoice's header, lines and raw payload."""
-    lines = F.transform(
-        "staged_lines",
-        lambda line, index: line.withField("staged_line_id", F.col("first_line_id") + index),
-    )
+    last_line_id = F.col("first_line_id") + F.col("line_count") - 1
     return judged.where(F.col("verdict") == Verdict.STAGED).select(
         "staging_id",
         *HEADER.names,
@@ -111,8 +108,8 @@ def staging_rows(judged: DataFrame) -> DataFrame:
             voucher_key=F.lit(None).cast("bigint"),
             created_at="received_at",
             processed_at=time_literal(None),
-            staged_lines=lines,
-            last_line_id=F.col("first_line_id") + F.col("line_count") - 1,
+            staged_lines="staged_lines",
+            line_ids=F.sequence("first_line_id", last_line_id),
             arrival_seq="arrival_seq",
             raw_payload="payload",
         ),
@@ -136,7 +133,6 @@ def quarantine_rows(judged: DataFrame) -> DataFrame:
 
 def receipts(stored: DataFrame) -> DataFrame:
     """What a sender is told about each invoice that intake has stored."""
-    line_ids = F.col("staged_lines.staged_line_id")
     return stored.select(
         "staging_id",
         "arrival_seq",
@@ -146,8 +142,8 @@ def receipts(stored: DataFrame) -> DataFrame:
         "export_date",
         "status",
         "created_at",
-        *named(line_count=length_of(line_ids)),
-        *named(first_line_id=F.array_min(line_ids), last_line_id=F.array_max(line_ids)),
+        *named(line_count=length_of("staged_lines.line_amount")),
+        *named(first_line_id=F.array_min("line_ids"), last_line_id=F.array_max("line_ids")),
     )
 
 
@@ -178,7 +174,8 @@ def _with_ids(claims: DataFrame, staged: DataFrame) -> DataFrame:
         "lines_so_far": F.col("winner.line_count"),
     }
     # Invoices that were staged elsewhere come without line ids.
-    last_line_id = highest_key(staged if "last_line_id" in staged.columns else None, "last_line_id")
+    numbered = staged if "line_ids" in staged.columns else None
+    last_line_id = highest_key(numbered, F.array_max("line_ids"))
     order = ["winner.arrival_seq", "existing.existing_staging_id"]
     return running_totals(claims, order, counts).withColumns(
         {

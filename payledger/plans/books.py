@@ -61,7 +61,7 @@ class Books:
         known, stored = sessions.company_setups(self.source["party"]), self.store.find(SETUPS)
         if stored is None:
             return known
-        return overlay(stored.dropna(subset="company_id"), known, ["company_id"])
+        return overlay(stored.dropna(subset="company_id").drop("inserted"), known, ["company_id"])
 
     def change_invoices(self, run: Run, changes: DataFrame, among: Column | None = None) -> None:
         """Merge at most one change per invoice into the staging table.
@@ -70,11 +70,9 @@ class Books:
         """
         run.upsert(STAGED, status.apply_changes(self.staged(among), changes), ["staging_id"])
 
-    def add_setups(self, run: Run, importing: DataFrame) -> DataFrame:
+    def add_setups(self, run: Run, importing: DataFrame) -> None:
         """Write the setup table with a default for each importing `company` that has none."""
-        setups = sessions.ensure_setups(self.setups(), importing)
-        run.replace(SETUPS, setups.drop("inserted"))
-        return setups
+        run.replace(SETUPS, sessions.ensure_setups(self.setups(), importing))
 
     def add_vouchers(self, run: Run, pushed: DataFrame, among: Column | None = None) -> None:
         """Write headers and details for invoices given by id, `session_key` and `detail_count`."""

@@ -110,7 +110,7 @@ def snapshot_ledger(source: Source, store: Store) -> DataFrame:
 
 def _manifest_entry(extract: str, rows: DataFrame, cursor: TimeLike | None) -> DataFrame:
     feed, row_count = FEEDS[extract], F.count("*")
-    page_count = F.ceil(row_count / feed.page_size) if feed.page_size else F.lit(1).cast("bigint")
+    page_count = F.ceil(row_count / feed.limits.default) if feed.limits else F.lit(1).cast("bigint")
     if feed.change_time:
         next_cursor = F.coalesce(F.max(feed.change_time), time_literal(cursor))
     else:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from payledger.functions.times import TimeLike, time_literal
 from payledger.importing import queue, sessions, status
 from payledger.importing.notices import NOTICE_KEY, notices_from_staging
-from payledger.plans.books import NOTICES, SESSIONS, STAGED, Books, run_id
+from payledger.plans.books import NOTICES, SESSIONS, SETUPS, STAGED, Books, run_id
 from payledger.session import materialize
 from payledger.sources.store import Run
 from payledger.terms import Status
@@ -31,8 +31,8 @@ def merge_status_feed(books: Books) -> DataFrame:
 def ensure_company_setup(books: Books) -> DataFrame:
     """Give each company with READY invoices a setup; returns all setups, new ones `inserted`."""
     with books.store.run() as run:
-        ready = queue.queued_invoices(books.staged().where(F.col("status") == Status.READY))
-        return books.add_setups(run, ready)
+        books.add_setups(run, queue.queued_invoices(books.staged(F.col("status") == Status.READY)))
+    return books.store.read(SETUPS)
 
 
 def open_batch_sessions(books: Books, run_at: TimeLike) -> DataFrame:

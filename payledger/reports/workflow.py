@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payledger.functions import named
+from payledger.functions.lists import narrowed
 from payledger.functions.text import group_label
 from payledger.functions.times import TimeLike, day_of, days_until, epoch_micros, time_literal
 from payledger.importing.status import apply_changes, latest_state, status_changes
@@ -115,7 +116,8 @@ def count_backlog(events: DataFrame, first_day: TimeLike, last_day: TimeLike) ->
 
 def rank_errors(sessions: DataFrame) -> DataFrame:
     """Per company, the ledger's fatal comments by frequency, with quotes and numbers masked."""
-    entries = sessions.select("session_key", "company_id", F.inline("log_rows"))
+    log = narrowed("log_rows", "status", "log_comment")
+    entries = sessions.select("session_key", "company_id", F.inline(log))
     fatal = entries.where((F.col("status") == "Fatal") & (F.col("log_comment") != ""))
     pattern = F.regexp_replace(F.regexp_replace("log_comment", "'[^']*'", "?"), "[0-9]+", "#")
     counted = fatal.groupBy(*named(company_id=group_label("company_id"), pattern=pattern)).agg(

@@ -3,6 +3,8 @@
 "First" is by `event_seq`, while the hour is measured on `logged_at`, and the two orders can differ.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +16,13 @@ from payledger.operators.joins import attach
 from payledger.operators.ordering import with_previous
 from payledger.terms import Status
 
-WAIT_MICROS = 60 * 60 * 1_000_000
+WAIT = timedelta(hours=1)
+WAIT_MICROS = WAIT // timedelta(microseconds=1)
 
 # Up to this many answers in an hour, an invoice's pushes are simply held against each of them.
-FEW_ANSWERS = 64
+FEW_ANSWERS = 256
+
+_SLOT = ["staging_id", "hour"]
 
 
 def pushes_and_answers(events: DataFrame) -> DataFrame:
@@ -27,22 +32,41 @@ def pushes_and_answers(events: DataFrame) -> DataFrame:
     return changes.select("event_seq", "staging_id", "logged_at", "status")
 
 
+def changes_to_revisit(history: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The fresh changes, the earlier pushes that they could answer, and all answers to either.
+
+    Only the same invoices within an hour of the fresh changes are needed, so old files are skipped.
+    """
+    at, wait = F.col("logged_at"), F.lit(WAIT)
+    first, last = (fresh.agg(bound(at)).scalar() for bound in (F.min, F.max))
+    nearby = history.where(at.between(first - wait, last + wait))
+    nearby = nearby.where((at <= last) | (F.col("status") != Status.PUSHED))
+    touched = fresh.select("staging_id").distinct()
+    return fresh.unionByName(attach(nearby, touched, ["staging_id"], "left_semi"))
+
+
 def confirm_pushes(changes: DataFrame, few_answers: int = FEW_ANSWERS) -> DataFrame:
-    """One row per push in distinct `changes`, with its answer or the outcome UNANSWERED."""
+    """One row per push in distinct `changes`, with its answer or the outcome UNANSWERED.
+
+    A push meets the answers of its invoice in its own clock hour and the next. An hour crowded
+    with answers is searched another way, with the same result.
+    """
     timed = changes.withColumn("at", epoch_micros("logged_at"))
-    is_push = F.col("status") == Status.PUSHED
-    pushes = timed.where(is_push)
+    is_push, hour = F.col("status") == Status.PUSHED, F.floor(F.col("at") / WAIT_MICROS)
     answer = F.struct(*named(answer_seq="event_seq", answered_at="logged_at", outcome="status"))
-    answers = timed.where(~is_push).select("staging_id", *named(answer_at="at", answer=answer))
+    answers = timed.where(~is_push).select(
+        "staging_id", *named(hour=hour, answer_at="at", answer=answer)
+    )
+    pushes = timed.where(is_push)
+    asking = pushes.withColumn("hour", F.explode(F.array(hour, hour + 1)))
 
-    per_hour = answers.groupBy("staging_id", _hour("answer_at")).count()
-    crowded = per_hour.where(F.col("count") > few_answers).select("staging_id").distinct()
+    crowded = answers.groupBy(_SLOT).count().where(F.col("count") > few_answers)
     if crowded.isEmpty():
-        candidates = _by_pairing(pushes, answers)
+        candidates = _by_pairing(asking, answers)
     else:
-        quiet = (attach(rows, crowded, ["staging_id"], "left_anti") for rows in (pushes, answers))
-        busy = (attach(rows, crowded, ["staging_id"], "left_semi") for rows in (pushes, answers))
-        candidates = _by_pairing(*quiet).unionByName(_by_time_cells(*busy))
+        busy = (attach(rows, crowded, _SLOT, "left_semi") for rows in (asking, answers))
+        candidates = _by_pairing(asking, attach(answers, crowded, _SLOT, "left_anti"))
+        candidates = candidates.unionByName(_by_time_cells(*busy))
     firsts = candidates.groupBy("event_seq").agg(F.min("answer").alias("answer"))
     return pushes.join(firsts, "event_seq", "left").select(
         "event_seq",
@@ -54,18 +78,11 @@ def confirm_pushes(changes: DataFrame, few_answers: int = FEW_ANSWERS) -> DataFr
     )
 
 
-def _hour(micros: str) -> Column:
-    return F.floor(F.col(micros) / WAIT_MICROS)
-
-
 def _by_pairing(pushes: DataFrame, answers: DataFrame) -> DataFrame:
-    """Every fitting answer of each push, looked for in its clock hour and the next."""
-    nearby = pushes.withColumn("hour", F.explode(F.array(_hour("at"), _hour("at") + 1))).join(
-        answers.withColumn("hour", _hour("answer_at")), ["staging_id", "hour"]
-    )
+    """Every fitting answer of each push."""
     in_time = (F.col("answer_at") - F.col("at")).between(0, WAIT_MICROS)
     follows = F.col("answer.answer_seq") > F.col("event_seq")
-    return nearby.where(in_time & follows).select("event_seq", "answer")
+    return pushes.join(answers, _SLOT).where(in_time & follows).select("event_seq", "answer")
 
 
 def _by_time_cells(pushes: DataFrame, answers: DataFrame) -> DataFrame:
@@ -85,7 +102,9 @@ def _by_time_cells(pushes: DataFrame, answers: DataFrame) -> DataFrame:
     # A cell at either end is needed unless it is half of a larger cell that also fits.
     tiles = present(F.when(first % 2 != 0, first), F.when(beyond % 2 != 0, beyond - 1))
     asking = (
-        pushes.withColumn("size", F.explode(sizes))
+        pushes.select("staging_id", "event_seq", "at")
+        .distinct()
+        .withColumn("size", F.explode(sizes))
         .where(first < beyond)
         .withColumn("cell", F.explode(tiles))
         .select(*cell, "event_seq")

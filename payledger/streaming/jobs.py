@@ -15,12 +15,12 @@ from payledger.importing.outcomes import INVOICE
 from payledger.importing.status import latest_state, status_changes
 from payledger.intake.payloads import parse_invoices
 from payledger.operators.flatten import computed_once
-from payledger.operators.joins import attach, optional_lookup
+from payledger.operators.joins import optional_lookup
 from payledger.plans.books import Books
 from payledger.plans.intake import VERDICTS, take_in
 from payledger.sources.store import Run
 from payledger.streaming.bursts import extend_bursts
-from payledger.streaming.confirmations import confirm_pushes, pushes_and_answers
+from payledger.streaming.confirmations import changes_to_revisit, confirm_pushes, pushes_and_answers
 from payledger.streaming.feeds import publish_batches
 from payledger.terms import Kind, Status
 
@@ -83,14 +83,13 @@ def track_status(events: DataFrame, books: Books, every: str | None = None) -> S
 def track_confirmations(
     events: DataFrame, books: Books, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each push beside its answer. Invoices with new events are judged again in full."""
+    """Keep each push beside its answer. A late answer corrects what was stored before."""
 
     def write(run: Run, batch: DataFrame) -> None:
         run.append(PUSH_HISTORY, batch)
         changes, history = run.read_back(PUSH_HISTORY), books.store.find(PUSH_HISTORY)
         if history is not None:
-            touched = changes.select("staging_id").distinct()
-            changes = changes.unionByName(attach(history, touched, ["staging_id"], "left_semi"))
+            changes = changes_to_revisit(history, changes)
         run.upsert(CONFIRMATIONS, confirm_pushes(run.keep(changes.distinct())), ["event_seq"])
 
     return publish_batches(pushes_and_answers(events), books.store, CONFIRMATIONS, write, every)

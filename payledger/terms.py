@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payledger.functions import named
+from payledger.functions.lists import narrowed
 
 ACTIVE_ACCOUNT = 1
 
@@ -15,6 +16,9 @@ PO_MATCHED = "PO_MATCHED"
 TWO_WAY = "TWO_WAY"
 ADDITIONAL_CHARGE = "ADDITIONAL_CHARGE"
 
+# The fields of a staged line from which its voucher detail is worked out.
+LINE_FIGURES = ("line_amount", "quantity", "unit_cost")
+
 
 class Party:
     """Values of `party.party_type`."""
@@ -71,7 +75,7 @@ def unpaid(invoices: DataFrame) -> DataFrame:
 
 def staged_lines(staged: DataFrame, *fields: str) -> DataFrame:
     """One row per staged line, at `line_index`. Only the given fields of it are read from disk."""
-    narrow = F.arrays_zip(*(F.col("staged_lines")[name].alias(name) for name in fields))
+    narrow = narrowed("staged_lines", *fields)
     invoice = [name for name in staged.columns if name != "staged_lines"]
     lines = staged.select(*invoice, F.posexplode(narrow).alias("line_index", "line"))
     return lines.select(*invoice, "line_index", "line.*")

@@ -14,6 +14,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.stage.maxConsecutiveAttempts": "20",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

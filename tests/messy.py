@@ -28,6 +28,7 @@ NEVER_NULL = {
         "total_amount",
     },
 }
+FIXED_PARTIES = {0: "CUSTOMER", 1: "CUSTOMER", 2: "CUSTOMER", 5: "VENDOR"}
 
 COMPANIES = ["C01", "C01", "C01", "C01 ", " C01", "c01", "\tC02", "C02", "C02", "", " ", "Ä1"]
 NUMBERS = ["INV-1", "INV-1 ", "inv-1", "INV-10", "", " ", "A%_", "N" * 15 + "1", "N" * 15 + "2"]
@@ -61,16 +62,24 @@ POOLS = {
     "return_value": [0, 0, 1, 7],
     "staging_id": [*range(-2, ROWS), *[5] * 30],
     "item_key": [1, 2],
+    "vendor_key": [*[5] * 8, *range(-3, 12), 2**40],
+    "tran_amount": [Decimal(40), Decimal(40), Decimal("40.0101"), Decimal(1), Decimal(-1)],
 }
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     tables = {name: _rows(rng, name) for name in SCHEMAS}
+    for party in tables["party"]:
+        party["party_type"] = FIXED_PARTIES.get(party["party_key"], party["party_type"])
     for arrival in tables["invoice_arrival"]:
         arrival["payload"] = _payload(rng)
     for staged in rng.sample(tables["staged_invoice"], ROWS // 3):
         staged["invoice_number"] = f"OWN-{staged['staging_id']}"
+    for session, staged in zip(tables["import_session"], tables["staged_invoice"]):
+        for logged in filter(None, (session["voucher_log"] or [])[:3]):
+            logged["tran_no"] = staged["invoice_number"][:15]
+            logged["voucher_no"] = f"Q{staged['staging_id']:09d}"
     tables["invoice_event"] += rng.choices(tables["invoice_event"], k=ROWS)
     return tables
 
@@ -93,7 +102,8 @@ def _value(rng: random.Random, owner: str, name: str, kind: DataType, required:
     if not required and rng.random() < (0.4 if name == "finished_at" else 0.1):
         return None
     if isinstance(kind, ArrayType):
-        return [_value(rng, name, name, kind.elementType) for _ in range(rng.randrange(5))]
+        length = rng.randrange(5) * (8 if name in ("log_rows", "voucher_log") else 1)
+        return [_value(rng, name, name, kind.elementType) for _ in range(length)]
     if isinstance(kind, StructType):
         return {field.name: _value(rng, owner, field.name, field.dataType) for field in kind}
     if name in POOLS:

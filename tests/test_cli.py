@@ -27,7 +27,7 @@ def test_an_invoice_goes_from_the_feed_to_a_session(spark, tmp_path):
     main(f"job prepare --data {data} --store {store} --run-at 2025-02-01".split())
     main(f"compact staged_invoice --store {store}".split())
     staged = Books.from_folders(spark, data, str(store)).staged()
-    columns = ("staging_id", "status", "session_key", "staged_lines.staged_line_id")
+    columns = ("staging_id", "status", "session_key", "line_ids")
     assert tuples(staged, *columns) == [(1, "PUSHED", 1, [1, 2])]
 
 

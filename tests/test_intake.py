@@ -177,7 +177,7 @@ def test_verdicts_equal_handling_arrivals_one_by_one(books_with, many_partitions
     stored = books.store.read(intake.VERDICTS)
     assert tuples(stored, "arrival_seq", "verdict", "staging_id", "existing_staging_id") == expected
     staged = books.staged().where("staging_id > 7")
-    line_ids = [ids for _, ids in tuples(staged, "staging_id", "staged_lines.staged_line_id")]
+    line_ids = [ids for _, ids in tuples(staged, "staging_id", "line_ids")]
     assert sum(line_ids, []) == list(range(1, 2 * (last_id - 7) + 1))
 
 

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from payledger.extracts import invoices, masters, purchasing
+from payledger.extracts.pages import page_document
 from payledger.functions.text import camel_case
 from payledger.plans import outbound, queries
 from payledger.sources.ledger import FolderSource, MissingColumns
@@ -90,9 +91,18 @@ def test_a_page_is_a_stretch_of_the_whole_extract(messy, extract):
     assert tuples(extract(messy, since="2023-01-01", page=2, page_size=2)) == whole[2:4] != []
 
 
-def test_an_offset_wins_over_the_page(messy):
-    accounts = masters.gl_accounts(messy, page=9, page_size=2, offset=1)
-    assert tuples(accounts, "position") == [(2,), (3,)]
+def test_single_pages_come_in_their_envelope(books_with):
+    source = books_with(gl_account=[{"gl_account_key": k, "status": 1} for k in range(5)]).source
+
+    def served(extract: str, **request) -> dict:
+        return json.loads(page_document(source, extract, **request).first().body)
+
+    accounts = served("gl_accounts", page=9, page_size=2, offset=3)
+    assert [row["glAccountKey"] for row in accounts.pop("data")] == [3, 4]
+    assert accounts == {"page": 2, "pageSize": 2, "count": 2, "totalCount": 5, "totalPages": 3}
+    assert served("companies") == {"page": 1, "pageSize": 0, "count": 0, "data": []}
+    beyond_the_end = served("receipts", page=4, page_size=9999)
+    assert beyond_the_end == {"data": [], "pagination": {"page": 4, "pageSize": 500}}
 
 
 def test_lines_and_statements_can_be_narrowed(books_with):

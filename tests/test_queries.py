@@ -45,7 +45,7 @@ def results(request, spark, folders):
 def test_query(name, tables, results, folders):
     rows, plan = results[name, tables].result()
     assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
-    if tables == "sample":
+    if tables != "empty":
         assert rows.num_rows > 0
     if has_sql(name):
         assert_same_table(rows, run_sql(name, folders[tables]))
