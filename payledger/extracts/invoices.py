@@ -15,7 +15,8 @@ from payledger.functions import ColumnOrName, named
 from payledger.functions.money import implied_quantity
 from payledger.functions.times import TimeLike
 from payledger.operators.changes import changed_since
-from payledger.operators.joins import nest_lines, optional_lookup
+from payledger.operators.joins import belonging_to, optional_lookup
+from payledger.operators.nesting import LINES_PER_ROW, in_parts, nest_lines
 from payledger.operators.paging import STANDARD_PAGES, Page, paginate
 from payledger.sources.ledger import Source
 from payledger.terms import customer_names, unpaid, vendor_names
@@ -26,7 +27,7 @@ _CLOSED, _OPEN = 1, 2
 
 def open_invoice_feed(source: Source, since: TimeLike | None = None) -> DataFrame:
     """Unpaid vouchers of known vendors, under their published column names and in no order."""
-    return _headers(source["voucher"], source["party"], since)
+    return _headers(_unpaid_vouchers(source, since), source["party"])
 
 
 def open_invoices(
@@ -65,7 +66,7 @@ def invoice_lines(
 
     `updated_at` is the voucher's, and is what the cursor is tested on.
     """
-    vouchers = source["voucher"]
+    vouchers = _unpaid_vouchers(source, since)
     if voucher_key is not None:
         vouchers = vouchers.where(F.col("voucher_key") == _voucher_key(voucher_key))
     if invoice_number:
@@ -80,8 +81,9 @@ def invoice_lines(
         "vendor_id",
         "vendor_name",
     ]
-    headers = _headers(vouchers, source["party"], since).select(*header_columns, "updated_at")
-    rows = _with_distributions(source["voucher_line"].join(headers, "voucher_key"), source)
+    headers = _headers(vouchers, source["party"]).select(*header_columns, "updated_at")
+    lines = belonging_to(source["voucher_line"], vouchers, "voucher_key")
+    rows = _with_distributions(lines.join(headers, "voucher_key"), source)
     order = [*_latest_change_first(), "seq_no", "voucher_line_key", "dist_index"]
     return paginate(rows, order, STANDARD_PAGES.page(page, page_size)).select(
         "position", *header_columns, *_line_fields(), "updated_at"
@@ -93,10 +95,12 @@ def invoices_with_lines(
     since: TimeLike | None = None,
     page: int | None = None,
     page_size: int | None = None,
+    lines_per_row: int | None = LINES_PER_ROW,
 ) -> DataFrame:
     """`open_invoices`, each with its `lines` traced to order, receipt and account.
 
-    Pages count invoices, and only the lines of the chosen invoices are traced.
+    Pages count invoices, and only the lines of the chosen invoices are traced. An invoice with
+    more than `lines_per_row` voucher lines goes on in further rows at the same position.
     """
     headers = open_invoices(source, since, page, page_size)
     received = source["receipt_line"].select(
@@ -104,13 +108,14 @@ def invoices_with_lines(
         "receipt_key",
         *named(receipt_number=F.trim("tran_id"), receipt_date="tran_date"),
     )
-    lines = source["voucher_line"].join(headers, "voucher_key", "left_semi")
+    lines = belonging_to(source["voucher_line"], headers, "voucher_key")
+    order = ["seq_no", "voucher_line_key"]
+    lines = in_parts(lines, "voucher_key", order, lines_per_row)
     lines = optional_lookup(lines, received, "rcvr_line_key", "voucher_line_key")
     lines = _with_distributions(lines, source)
     lines = with_order_numbers(lines, source["purchase_order"], "voucher_line_key")
     fields = _line_fields("po_key", "po_number", "receipt_key", "receipt_number", "receipt_date")
-    order = ["seq_no", "voucher_line_key", "dist_index"]
-    return nest_lines(headers, lines, "voucher_key", fields, order)
+    return nest_lines(headers, lines, "voucher_key", fields, [*order, "dist_index"])
 
 
 def statements(
@@ -139,11 +144,14 @@ def statements(
     return paginate(rows, order, STANDARD_PAGES.page(page, page_size))
 
 
-def _headers(vouchers: DataFrame, parties: DataFrame, since: TimeLike | None) -> DataFrame:
+def _unpaid_vouchers(source: Source, since: TimeLike | None) -> DataFrame:
+    return changed_since(unpaid(source["voucher"]), "updated_at", since)
+
+
+def _headers(vouchers: DataFrame, parties: DataFrame) -> DataFrame:
     status = F.col("status")
     label = F.when(status == _OPEN, "Open").when(status == _CLOSED, "Closed").otherwise("Unknown")
-    rows = changed_since(unpaid(vouchers), "updated_at", since)
-    return rows.join(vendor_names(parties), "vendor_key").select(
+    return vouchers.join(vendor_names(parties), "vendor_key").select(
         *named(
             voucher_key="voucher_key",
             company_id=F.trim("company_id"),

@@ -7,6 +7,7 @@ number of files in step with the bytes, where a file per page would mean billion
 from collections.abc import Callable
 from dataclasses import dataclass
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,6 +80,10 @@ class Feed:
         return pages.select(F.to_json(document, JSON_OPTIONS).alias("body"))
 
 
+# Readers of a page expect each document on it once, with all its lines.
+_WHOLE_INVOICES = partial(invoices.invoices_with_lines, lines_per_row=None)
+_WHOLE_ORDERS = partial(purchasing.purchase_orders, lines_per_row=None)
+
 FEEDS = {
     "companies": Feed(masters.companies, Envelope.COUNTED, change_time=None, limits=None),
     "vendors": Feed(masters.vendors, Envelope.COUNTED),
@@ -91,8 +96,8 @@ FEEDS = {
     ),
     "open_invoices": Feed(invoices.open_invoices, Envelope.PAGINATED),
     "invoice_lines": Feed(invoices.invoice_lines, Envelope.COUNTED, unpublished=("updated_at",)),
-    "invoices_with_lines": Feed(invoices.invoices_with_lines, Envelope.COUNTED),
-    "purchase_orders": Feed(purchasing.purchase_orders, Envelope.COUNTED, change_time="po_date"),
+    "invoices_with_lines": Feed(_WHOLE_INVOICES, Envelope.COUNTED),
+    "purchase_orders": Feed(_WHOLE_ORDERS, Envelope.COUNTED, change_time="po_date"),
     "receipts": Feed(purchasing.receipts, Envelope.PAGINATED, change_time="receipt_date"),
     "statements": Feed(invoices.statements, Envelope.PAGINATED),
 }

@@ -11,7 +11,8 @@ from payledger.functions import named
 from payledger.functions.money import implied_quantity
 from payledger.functions.times import TimeLike
 from payledger.operators.changes import changed_since
-from payledger.operators.joins import nest_lines, optional_lookup
+from payledger.operators.joins import belonging_to, optional_lookup
+from payledger.operators.nesting import LINES_PER_ROW, in_parts, nest_lines
 from payledger.operators.paging import STANDARD_PAGES, paginate
 from payledger.sources.ledger import Source
 from payledger.sources.schemas import QUANTITIES
@@ -25,10 +26,12 @@ def purchase_orders(
     since: TimeLike | None = None,
     page: int | None = None,
     page_size: int | None = None,
+    lines_per_row: int | None = LINES_PER_ROW,
 ) -> DataFrame:
     """Orders of known vendors, newest first, each with its `lines`. Pages count orders.
 
-    Orders carry no time of change, so the cursor is tested on the order date.
+    Orders carry no time of change, so the cursor is tested on the order date. An order with more
+    than `lines_per_row` lines goes on in further rows at the same position.
     """
     orders = changed_since(source["purchase_order"], "tran_date", since)
     headers = orders.join(vendor_names(source["party"]), "vendor_key").select(
@@ -40,7 +43,9 @@ def purchase_orders(
     )
     order = [F.desc("po_date"), "po_number", "po_key"]
     headers = paginate(headers, order, STANDARD_PAGES.page(page, page_size))
-    lines = source["po_line"].join(headers, "po_key", "left_semi")
+    lines = belonging_to(source["po_line"], headers, "po_key")
+    line_order = ["po_line_number", "po_line_key"]
+    lines = in_parts(lines, "po_key", line_order, lines_per_row)
     lines = with_accounts(per_distribution(lines), source["gl_account"], "po_line_key")
     fields = [
         "po_line_key",
@@ -52,8 +57,7 @@ def purchase_orders(
         *DISTRIBUTION,
         implied_quantity("line_amount", "unit_cost").alias("calculated_quantity_ordered"),
     ]
-    line_order = ["po_line_number", "po_line_key", "dist_index"]
-    return nest_lines(headers, lines, "po_key", fields, line_order)
+    return nest_lines(headers, lines, "po_key", fields, [*line_order, "dist_index"])
 
 
 def receipts(

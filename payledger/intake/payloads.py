@@ -79,44 +79,21 @@ def parse_invoices(
     `lines` is null unless the payload's is an array. `json_names` maps columns to the names that a
     sender uses instead of the usual ones. `only` limits the work to some header and line fields.
     """
-    header, line = (
-        StructType([field for field in schema if only is None or field.name in only])
-        for schema in (HEADER, INVOICE_LINE)
-    )
-    names = {name: camel_case(name) for name in (*header.names, *line.names)}
-    names.update(json_names or {})
-
-    def as_text(schema: StructType) -> list[str]:
-        return [f"`{names[name]}`: string" for name in schema.names]
-
-    def typed(sent: Column, schema: StructType, path: Column) -> Column:
-        return F.struct(
-            *(
-                _read(sent, names[field.name], field.dataType, path).alias(field.name)
-                for field in schema
-            )
-        )
-
-    def checked(sent: Column, values: Column, schema: StructType) -> Column:
-        faults = (
-            F.when(sent[names[name]].isNotNull() & values[name].isNull(), camel_case(name))
-            for name in schema.names
-        )
-        return values.withField("unreadable", present(*faults))
-
+    header, line = (_Fields(schema, json_names or {}, only) for schema in (HEADER, INVOICE_LINE))
     # Every value is first taken as text, so that quoted and bare numbers read alike and exactly.
-    layout = [*as_text(header), f"lines: array<struct<{', '.join(as_text(line))}>>"]
-    texts = invoice_value("", f"struct<{', '.join(layout)}>")
-    opened = open_payloads(arrivals).withColumn("_sent", F.when(F.isnull("reject_reason"), texts))
+    layout = [*header.as_text(), f"lines: array<struct<{', '.join(line.as_text())}>>"]
+    texts = F.when(F.isnull("reject_reason"), invoice_value("", f"struct<{', '.join(layout)}>"))
     sent = F.col("_sent")
     lines = F.transform(
         sent["lines"],
-        lambda item, index: typed(item, line, F.concat(F.lit(".lines["), index, F.lit("]"))),
+        lambda item, index: line.typed(item, F.concat(F.lit(".lines["), index, F.lit("]"))),
     )
-    lines = F.zip_with(sent["lines"], lines, lambda item, values: checked(item, values, line))
+    lines = F.zip_with(sent["lines"], lines, line.with_unreadable)
     return (
-        opened.withColumn("_header", typed(sent, header, F.lit("")))
-        .withColumns({"_header": checked(sent, F.col("_header"), header), "lines": lines})
+        open_payloads(arrivals)
+        .withColumn("_sent", texts)
+        .withColumn("_header", header.typed(sent, F.lit("")))
+        .withColumns({"_header": header.with_unreadable(sent, F.col("_header")), "lines": lines})
         .select(*arrivals.columns, "reject_reason", "_header.*", "lines")
     )
 
@@ -133,6 +110,36 @@ def json_kind(value: ColumnOrName) -> Column:
     return F.coalesce(translated(kind, kinds | {"VOID": "NULL"}), F.lit("NUMBER"))
 
 
+class _Fields:
+    """The wanted fields of a header or of a line, under their JSON names."""
+
+    def __init__(
+        self, schema: StructType, json_names: Mapping[str, str], only: Collection[str] | None
+    ) -> None:
+        self._fields = {
+            json_names.get(field.name, camel_case(field.name)): field
+            for field in schema
+            if only is None or field.name in only
+        }
+
+    def as_text(self) -> list[str]:
+        return [f"`{name}`: string" for name in self._fields]
+
+    def typed(self, sent: Column, path: Column) -> Column:
+        values = (
+            _read(sent, name, field.dataType, path).alias(field.name)
+            for name, field in self._fields.items()
+        )
+        return F.struct(*values)
+
+    def with_unreadable(self, sent: Column, typed: Column) -> Column:
+        lost = (
+            F.when(sent[name].isNotNull() & typed[field.name].isNull(), camel_case(field.name))
+            for name, field in self._fields.items()
+        )
+        return typed.withField("unreadable", present(*lost))
+
+
 def _read(sent: Column, name: str, kind: DataType, path: Column) -> Column:
     text = sent[name]
     if kind == TEXT:

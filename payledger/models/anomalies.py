@@ -48,7 +48,7 @@ def score_invoices(vouchers: DataFrame, lines: DataFrame) -> DataFrame:
         "home_amount",
         _score(F.abs(_deviation("amount"))).alias("amount_score"),
         _score(F.abs(_deviation("terms")), F.abs(_deviation("entry_lag"))).alias("timing_score"),
-        _score(_deviation("new_items")).alias("item_score"),
+        _score(_surprise("new_items")).alias("item_score"),
     )
     score = F.greatest("amount_score", "timing_score", "item_score")
     reason = (
@@ -82,17 +82,25 @@ def _moments(name: str) -> Column:
     return F.struct(*named(n=F.count(value), sum=F.sum(value), squares=F.sum(value * value)))
 
 
-def _deviation(name: str) -> Column:
-    value, own, everyone = F.col(name), F.col("vendor")[name], F.col("everyone")[name]
+def _mean_of_others(name: str, moment: str, left_out: Column) -> Column:
+    own, everyone = F.col("vendor")[name], F.col("everyone")[name]
+    prior = F.try_divide(everyone[moment], everyone["n"]) * _PRIOR_INVOICES
+    return F.try_divide(own[moment] - left_out + prior, own["n"] - 1 + _PRIOR_INVOICES)
 
-    def mean_of_others(moment: str, left_out: Column) -> Column:
-        prior = F.try_divide(everyone[moment], everyone["n"]) * _PRIOR_INVOICES
-        return F.try_divide(own[moment] - left_out + prior, own["n"] - 1 + _PRIOR_INVOICES)
 
-    mean = mean_of_others("sum", value)
-    variance = mean_of_others("squares", value * value) - mean * mean
+def _deviation(name: str) -> Column:
+    value = F.col(name)
+    mean = _mean_of_others(name, "sum", value)
+    variance = _mean_of_others(name, "squares", value * value) - mean * mean
     return (value - mean) / F.sqrt(F.greatest(variance, F.lit(_LEAST_VARIANCE)))
 
 
+def _surprise(name: str) -> Column:
+    """For a share that is mostly zero, the normal deviation that would be about as rare."""
+    share = F.col(name)
+    usual = F.least(_mean_of_others(name, "sum", share), F.lit(1.0))
+    return F.sqrt(-2 * share * F.log(usual))
+
+
 def _score(*deviations: Column) -> Column:
     return F.round(F.greatest(F.lit(0.0), *deviations), 4)

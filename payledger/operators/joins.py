@@ -1,17 +1,14 @@
-"""Joins that cope with hot and null keys.
-
-None of them forces a broadcast: Spark chooses one when it has measured a side to be small.
-"""
+"""Joins that cope with hot and null keys. No side is broadcast unless its size is known."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payledger.functions import ColumnOrName
-from payledger.functions.lists import collect_in_order
 from payledger.session import materialize
 
+# So many numeric keys make a hash table of some tens of megabytes.
+BROADCAST_KEYS = 1_000_000
 SLICE_ROWS = 256
 
 
@@ -36,6 +33,18 @@ def optional_lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str) ->
     return rows.join(table.withColumnRenamed(key, "_found"), found, "left").drop("_found")
 
 
+def belonging_to(lines: DataFrame, headers: DataFrame, key: str) -> DataFrame:
+    """The lines whose numeric `key` is that of one of the headers.
+
+    Spark cannot foresee how few headers a cursor or a page leaves, and would shuffle every line
+    first. So they are counted: few enough are broadcast, and any more are joined as usual.
+    """
+    keys = headers.select(key)
+    if keys.count() <= BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    return lines.join(keys, key, "left_semi")
+
+
 def overlay(base: DataFrame, newer: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     """Upsert: the rows of `newer`, and those of `base` whose keys it lacks."""
     if newer is None:
@@ -44,20 +53,6 @@ def overlay(base: DataFrame, newer: DataFrame | None, keys: Sequence[str]) -> Da
     return kept.unionByName(newer, allowMissingColumns=True)
 
 
-def nest_lines(
-    headers: DataFrame,
-    lines: DataFrame,
-    key: str,
-    fields: Sequence[ColumnOrName],
-    order: Sequence[ColumnOrName],
-) -> DataFrame:
-    """Add to each header a list `lines` of its lines' `fields` in order; empty if it has none."""
-    nested = lines.groupBy(key).agg(collect_in_order(F.struct(*fields), order).alias("lines"))
-    return headers.join(nested, key, "left").select(
-        *headers.columns, F.coalesce("lines", F.array()).alias("lines")
-    )
-
-
 def sliced_join(
     left: DataFrame,
     right: DataFrame,

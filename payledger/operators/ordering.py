@@ -19,6 +19,7 @@ from payledger.functions import ColumnOrName, named
 from payledger.operators.joins import attach
 from payledger.session import materialize
 
+# `_WHOLE` is a constant that stands in for the group where there is none.
 _RANGE, _ROW, _WHOLE, _CARRIED = "_range", "_row", "_whole", "_carried"
 _WORKING_COLUMNS = (_RANGE, _ROW, _WHOLE, _CARRIED)
 
@@ -28,7 +29,7 @@ def number_rows(
 ) -> DataFrame:
     """Put each row's place in `order`, from 1, first; `total` names a column for the row count."""
     rows = _split(df, order, by=())
-    if _is_one_range(rows) and not total:
+    if _range_count(rows) == 1 and not total:
         return rows.select((F.col(_ROW) + 1).alias(name), *df.columns)
     ranges = rows.groupBy(_WHOLE, _RANGE).agg(*named(size=F.count("*"), first=F.min(_ROW)))
     before = F.coalesce(F.sum("size").over(_earlier_ranges(())), F.lit(0))
@@ -98,9 +99,9 @@ def _split(df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str]) -> D
     return materialize(ranged.withColumns(marks | {_WHOLE: F.lit(0)}))
 
 
-def _is_one_range(rows: DataFrame) -> bool:
-    """Whether Spark found the rows too few to split, so that nothing is carried anywhere."""
-    return rows.rdd.getNumPartitions() <= 1
+def _range_count(rows: DataFrame) -> int:
+    """How many ranges Spark has made. With only one, nothing is carried anywhere."""
+    return max(rows.rdd.getNumPartitions(), 1)
 
 
 def _within_range(by: Sequence[str]) -> WindowSpec:
@@ -113,10 +114,9 @@ def _earlier_ranges(by: Sequence[str]) -> WindowSpec:
 
 
 def _carry_in(rows: DataFrame, pieces: DataFrame, carried: Column, by: Sequence[str]) -> DataFrame:
-    continues = F.count("*").over(_earlier_ranges(by)) > 0
-    corrections = (
-        pieces.select(*by, _RANGE, carried.alias(_CARRIED), continues.alias("continues"))
-        .where(F.col("continues") & F.lit(not _is_one_range(rows)))
-        .drop("continues")
-    )
-    return attach(rows, F.broadcast(corrections), [*by, _RANGE])
+    """The rows with their corrections, each range placed on a task of its own for the window."""
+    ranges = _range_count(rows)
+    continues = F.count("*").over(_earlier_ranges(by)) > 0 if ranges > 1 else F.lit(False)
+    corrections = pieces.select(*by, _RANGE, carried.alias(_CARRIED), continues.alias("continues"))
+    corrections = F.broadcast(corrections.where("continues").drop("continues"))
+    return attach(rows.repartitionById(ranges, _RANGE), corrections, [*by, _RANGE])

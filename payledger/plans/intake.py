@@ -19,21 +19,25 @@ def run_intake(books: Books, arrivals: DataFrame, batch_id: str) -> DataFrame:
 
     Since earlier verdicts stand, the job can be pointed at a growing table again and again.
     """
-    books.store.run_once(batch_id, lambda run: take_in(books, run, arrivals))
+    books.store.run_once(batch_id, lambda run: _take_in(books, run, arrivals))
     return books.store.read(VERDICTS, batch_id)
 
 
 def stage_batch(books: Books, arrivals: DataFrame, batch_id: str) -> DataFrame:
     """Take in a batch, replacing it if it was the store's latest run, and return its receipts."""
     with books.store.run(batch_id) as run:
-        take_in(books, run, arrivals)
+        _take_in(books, run, arrivals)
     return verdicts.receipts(books.store.read(STAGED, batch_id))
 
 
-def take_in(books: Books, run: Run, arrivals: DataFrame) -> None:
-    """Judge the arrivals that have no stored verdict, and write all that follows from it."""
-    fresh = books.store.unseen(VERDICTS, arrivals, ["arrival_seq"])
-    assessed = run.keep(verdicts.assess(fresh, books.json_names))
+def undecided(books: Books, arrivals: DataFrame) -> DataFrame:
+    """The arrivals that have no stored verdict."""
+    return books.store.unseen(VERDICTS, arrivals, ["arrival_seq"])
+
+
+def admit(books: Books, run: Run, assessed: DataFrame) -> None:
+    """Judge assessed arrivals against the staging table, and write all that follows from it."""
+    assessed = run.keep(assessed)
     judged = assessed.join(run.keep(verdicts.judge(assessed, books.staged())), "arrival_seq")
     run.upsert(STAGED, verdicts.staging_rows(judged), ["staging_id"])
     run.append(VERDICTS, verdicts.verdict_rows(judged))
@@ -49,3 +53,7 @@ def quarantine_invalid(store: Store, arrivals: DataFrame) -> DataFrame:
     with store.run() as run:
         run.replace(INVALID_INVOICES, checked.where(F.size("errors") > 0))
     return validate.list_errors(store.read(INVALID_INVOICES))
+
+
+def _take_in(books: Books, run: Run, arrivals: DataFrame) -> None:
+    admit(books, run, verdicts.assess(undecided(books, arrivals), books.json_names))

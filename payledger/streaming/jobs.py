@@ -3,8 +3,6 @@
 `every` is the trigger interval; without it a job takes in what is there and ends.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,10 +12,11 @@ from payledger.functions.text import clean, or_empty
 from payledger.importing.outcomes import INVOICE
 from payledger.importing.status import latest_state, status_changes
 from payledger.intake.payloads import parse_invoices
+from payledger.intake.verdicts import assess
 from payledger.operators.flatten import computed_once
 from payledger.operators.joins import optional_lookup
 from payledger.plans.books import Books
-from payledger.plans.intake import VERDICTS, take_in
+from payledger.plans.intake import VERDICTS, admit, undecided
 from payledger.sources.store import Run
 from payledger.streaming.bursts import extend_bursts
 from payledger.streaming.confirmations import changes_to_revisit, confirm_pushes, pushes_and_answers
@@ -37,14 +36,18 @@ def take_in_invoices(arrivals: DataFrame, books: Books, every: str | None = None
 
     Verdicts and ids are those of one big batch as long as batches follow `arrival_seq` order.
     """
-    return publish_batches(arrivals, books.store, VERDICTS, partial(take_in, books), every)
+
+    def write(run: Run, assessed: DataFrame) -> None:
+        admit(books, run, undecided(books, assessed))
+
+    return publish_batches(assess(arrivals, books.json_names), books.store, VERDICTS, write, every)
 
 
 def count_hourly(arrivals: DataFrame, books: Books, every: str | None = None) -> StreamingQuery:
     """Keep the number and value of arrivals per clock hour and company."""
     hour = F.window("received_at", "1 hour")["start"]
     counts = (
-        parse_invoices(arrivals, only=("company_id", "total_amount"))
+        parse_invoices(arrivals, books.json_names, only=("company_id", "total_amount"))
         .groupBy(hour.alias("hour_start"), or_empty(_company()).alias("company_id"))
         .agg(
             F.count("*").alias("arrival_count"),
@@ -61,7 +64,7 @@ def count_hourly(arrivals: DataFrame, books: Books, every: str | None = None) ->
 
 def track_bursts(arrivals: DataFrame, books: Books, every: str | None = None) -> StreamingQuery:
     """Keep each company's upload bursts."""
-    parsed = parse_invoices(arrivals, only=("company_id",))
+    parsed = parse_invoices(arrivals, books.json_names, only=("company_id",))
     named_company = parsed.select(computed_once(_company()).alias("company_id"), "received_at")
 
     def write(run: Run, batch: DataFrame) -> None:

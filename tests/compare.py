@@ -11,6 +11,11 @@ from payledger.sources.schemas import SCHEMAS
 from payledger.sql_text import load_sql
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; once the result has been collected, as it was finally run."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(name: str, folder: Path | str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:

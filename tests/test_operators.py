@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from payledger.operators import joins, ordering, paging
 from payledger.operators.graph import connected_components
 from payledger.operators.similarity import similar_sets
+from tests.compare import plan_of
 from tests.tables import frame, tuples
 
 
@@ -105,7 +106,7 @@ def test_a_hot_group_is_split_when_its_summary_is_attached(spark, configure):
     rows = spark.range(0, 90_000, numPartitions=8).withColumn("key", key)
     attached = joins.attach(rows, rows.groupBy("key").count(), ["key"]).where("count > id + 29990")
     assert sorted(row.id for row in attached.collect()) == [0, 3, 6, 9]
-    assert "skew=true" in attached._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan_of(attached)
 
 
 def test_null_keys_are_spread_and_match_nothing(spark, configure, many_partitions):
@@ -118,6 +119,15 @@ def test_null_keys_are_spread_and_match_nothing(spark, configure, many_partition
     assert sum(found for _, _, found in tasks) == 8
 
 
+@pytest.mark.parametrize("limit, broadcast", [(3, True), (2, False)])
+def test_header_keys_are_broadcast_only_if_few(spark, configure, monkeypatch, limit, broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", limit)
+    lines = joins.belonging_to(spark.range(100), spark.range(3), "id")
+    assert sorted(row.id for row in lines.collect()) == [0, 1, 2]
+    assert ("Broadcast" in plan_of(lines)) == broadcast
+
+
 def test_slicing_a_join_loses_and_doubles_nothing(skewed):
     _, df = skewed
     left, right = df.select("group", "id").where("id < 40"), df.selectExpr("group", "id AS other")

@@ -91,6 +91,17 @@ def test_a_page_is_a_stretch_of_the_whole_extract(messy, extract):
     assert tuples(extract(messy, since="2023-01-01", page=2, page_size=2)) == whole[2:4] != []
 
 
+@pytest.mark.parametrize("extract", [invoices.invoices_with_lines, purchasing.purchase_orders])
+def test_an_oversized_document_goes_on_in_further_rows(messy, many_partitions, extract):
+    whole = dict(tuples(extract(messy), "position", "lines"))
+    parts = tuples(extract(messy, lines_per_row=3), "position", "lines")
+    assert max(len({line[0] for line in lines}) for _, lines in parts) == 3
+    assert len(parts) > len(whole)
+    for position, lines in whole.items():
+        own = [part for place, part in parts if place == position and part]
+        assert sum(sorted(own, key=lambda part: lines.index(part[0])), []) == lines
+
+
 def test_single_pages_come_in_their_envelope(books_with):
     source = books_with(gl_account=[{"gl_account_key": k, "status": 1} for k in range(5)]).source
 

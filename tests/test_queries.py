@@ -6,7 +6,7 @@ import pytest
 
 from payledger.catalog import QUERIES
 from payledger.sql_text import has_sql
-from tests.compare import assert_same_table, run_sql
+from tests.compare import assert_same_table, plan_of, run_sql
 from tests.messy import messy_tables
 from tests.tables import write_tables
 
@@ -28,7 +28,7 @@ def results(request, spark, folders):
 
     def compute(name: str, tables: str):
         result = QUERIES[name](spark, folders[tables])
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        return result.toArrow(), plan_of(result)
 
     cases = [
         (item.callspec.params["name"], item.callspec.params["tables"])
