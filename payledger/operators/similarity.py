@@ -54,6 +54,9 @@ def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
 
 def _buckets(sets: DataFrame, threshold: float) -> DataFrame:
     bands = math.ceil(math.log(MISS_RATE) / math.log(1 - threshold**_HASHES_PER_BAND))
+    # Hashing is heavy for the bytes it reads. Dealing the sets out by id spreads it over all tasks,
+    # and the aggregate below then needs no shuffle of its own.
+    sets = sets.repartition(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
     items = sets.select("id", F.size("items").alias("size"), F.explode("items").alias("item"))
     per_band = items.withColumn("item", F.xxhash64("item")).withColumn(
         "band", F.explode(F.sequence(F.lit(1), F.lit(bands)))

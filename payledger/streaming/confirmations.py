@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payledger.functions import named
-from payledger.functions.lists import present
 from payledger.functions.times import epoch_micros
 from payledger.importing.status import status_changes
 from payledger.operators.joins import attach
@@ -20,7 +19,7 @@ WAIT = timedelta(hours=1)
 WAIT_MICROS = WAIT // timedelta(microseconds=1)
 
 # Up to this many answers in an hour, an invoice's pushes are simply held against each of them.
-FEW_ANSWERS = 256
+FEW_ANSWERS = 1_000
 
 _SLOT = ["staging_id", "hour"]
 
@@ -53,9 +52,8 @@ def confirm_pushes(changes: DataFrame, few_answers: int = FEW_ANSWERS) -> DataFr
     """
     timed = changes.withColumn("at", epoch_micros("logged_at"))
     is_push, hour = F.col("status") == Status.PUSHED, F.floor(F.col("at") / WAIT_MICROS)
-    answer = F.struct(*named(answer_seq="event_seq", answered_at="logged_at", outcome="status"))
     answers = timed.where(~is_push).select(
-        "staging_id", *named(hour=hour, answer_at="at", answer=answer)
+        "staging_id", *named(hour=hour, answer_at="at", answer_seq="event_seq")
     )
     pushes = timed.where(is_push)
     asking = pushes.withColumn("hour", F.explode(F.array(hour, hour + 1)))
@@ -67,53 +65,58 @@ def confirm_pushes(changes: DataFrame, few_answers: int = FEW_ANSWERS) -> DataFr
         busy = (attach(rows, crowded, _SLOT, "left_semi") for rows in (asking, answers))
         candidates = _by_pairing(asking, attach(answers, crowded, _SLOT, "left_anti"))
         candidates = candidates.unionByName(_by_time_cells(*busy))
-    firsts = candidates.groupBy("event_seq").agg(F.min("answer").alias("answer"))
-    return pushes.join(firsts, "event_seq", "left").select(
+    outcomes = changes.where(~is_push).select(
+        *named(answer_seq="event_seq", answered_at="logged_at", outcome="status")
+    )
+    firsts = candidates.groupBy("event_seq").agg(F.min("answer_seq").alias("answer_seq"))
+    return pushes.join(firsts.join(outcomes, "answer_seq"), "event_seq", "left").select(
         "event_seq",
         "staging_id",
         F.col("logged_at").alias("pushed_at"),
-        "answer.answer_seq",
-        "answer.answered_at",
-        F.coalesce("answer.outcome", F.lit("UNANSWERED")).alias("outcome"),
+        "answer_seq",
+        "answered_at",
+        F.coalesce("outcome", F.lit("UNANSWERED")).alias("outcome"),
     )
 
 
 def _by_pairing(pushes: DataFrame, answers: DataFrame) -> DataFrame:
     """Every fitting answer of each push."""
     in_time = (F.col("answer_at") - F.col("at")).between(0, WAIT_MICROS)
-    follows = F.col("answer.answer_seq") > F.col("event_seq")
-    return pushes.join(answers, _SLOT).where(in_time & follows).select("event_seq", "answer")
+    follows = F.col("answer_seq") > F.col("event_seq")
+    return pushes.join(answers, _SLOT).where(in_time & follows).select("event_seq", "answer_seq")
 
 
 def _by_time_cells(pushes: DataFrame, answers: DataFrame) -> DataFrame:
     """A few answers per push that include its first, without pairing each push with each answer.
 
-    Time is cut into aligned cells of 1, 2, 4, ... microseconds. An answer lies in one cell of every
-    size, and a push's hour is tiled exactly by at most two of every size. Within a cell the time
-    condition holds for all, so only the next answer by `event_seq` is needed.
+    The hour is cut into aligned cells of 1, 2, 4, ... microseconds. An answer lies in one cell of
+    every size, and the end or start of the hour that a push waits through is tiled exactly by at
+    most one of every size. Within a cell the time condition holds for all, so only the next answer
+    by `event_seq` is needed.
     """
-    sizes = F.lit([1 << level for level in range(WAIT_MICROS.bit_length())])
-    size, cell = F.col("size"), ["staging_id", "size", "cell"]
+    top_level = WAIT_MICROS.bit_length()
+    levels = F.explode(F.sequence(F.lit(0), F.lit(top_level)))
+    cell, hour_start = [*_SLOT, "level", "cell"], F.col("hour") * WAIT_MICROS
 
     def cell_of(micros: Column) -> Column:
-        return F.call_function("div", micros - F.pmod(micros, size), size)
+        return F.call_function("shiftright", micros, F.col("level"))
 
-    first, beyond = cell_of(F.col("at") + size - 1), cell_of(F.col("at") + WAIT_MICROS + 1)
-    # A cell at either end is needed unless it is half of a larger cell that also fits.
-    tiles = present(F.when(first % 2 != 0, first), F.when(beyond % 2 != 0, beyond - 1))
+    pushed = F.col("at") - hour_start
+    first = -cell_of(-F.greatest(pushed, F.lit(0)))
+    beyond = cell_of(F.when(pushed < 0, pushed + WAIT_MICROS + 1).otherwise(1 << top_level))
+    # The cell at either end is needed unless it is half of a larger cell that also fits.
+    tile = F.when(first % 2 == 1, first).when(beyond % 2 == 1, beyond - 1)
     asking = (
-        pushes.select("staging_id", "event_seq", "at")
-        .distinct()
-        .withColumn("size", F.explode(sizes))
-        .where(first < beyond)
-        .withColumn("cell", F.explode(tiles))
+        pushes.withColumn("level", levels)
+        .where((first < beyond) & tile.isNotNull())
+        .withColumn("cell", tile)
         .select(*cell, "event_seq")
     )
     offered = (
-        answers.withColumn("size", F.explode(sizes))
-        .withColumn("cell", cell_of(F.col("answer_at")))
-        .select(*cell, F.col("answer.answer_seq").alias("event_seq"), "answer")
+        answers.withColumn("level", levels)
+        .withColumn("cell", cell_of(F.col("answer_at") - hour_start))
+        .select(*cell, F.col("answer_seq").alias("event_seq"), "answer_seq")
     )
     both = offered.unionByName(asking, allowMissingColumns=True)
-    swept = with_previous(both, [F.desc("event_seq")], F.col("answer"), "next_answer", by=cell)
-    return swept.where(F.isnull("answer")).select("event_seq", *named(answer="next_answer"))
+    swept = with_previous(both, [F.desc("event_seq")], F.col("answer_seq"), "next_seq", by=cell)
+    return swept.where(F.isnull("answer_seq")).select("event_seq", *named(answer_seq="next_seq"))
