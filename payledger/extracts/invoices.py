@@ -41,15 +41,15 @@ def open_invoices(
     return paginate(open_invoice_feed(source, since), _latest_change_first(), wanted)
 
 
-def open_invoice_pages(source: Source, requests: Sequence[tuple[int, int]]) -> DataFrame:
-    """Serve several (page, size) requests from one pass; `request_no` counts them from 1."""
+def open_invoice_pages(feed: DataFrame, requests: Sequence[tuple[int, int]]) -> DataFrame:
+    """Serve several (page, size) requests in one pass over the feed, as `request_no` 1, 2, ..."""
     pages = [STANDARD_PAGES.page(number, size) for number, size in requests]
     asked = [
         F.struct(*named(request_no=F.lit(no), page=F.lit(page.number), page_size=F.lit(page.size)))
         for no, page in enumerate(pages, start=1)
     ]
     deepest = Page(offset=0, size=max(page.end for page in pages))
-    rows = paginate(open_invoice_feed(source), _latest_change_first(), deepest)
+    rows = paginate(feed, _latest_change_first(), deepest)
     on_page = F.ceil(F.col("position") / F.col("page_size")) == F.col("page")
     return rows.select(F.inline(F.array(*asked)), "*").where(on_page)
 

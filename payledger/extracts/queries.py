@@ -132,6 +132,6 @@ def page_open_invoices(
     spark: SparkSession, data_dir: str, requests: Sequence[tuple[int, int]] = PAGE_REQUESTS
 ) -> DataFrame:
     """Single pages of the unpaid vouchers, with page numbers and sizes brought into range."""
-    return invoices.open_invoice_pages(FolderSource(spark, data_dir), requests).select(
-        "request_no", "page", "page_size", "position", "voucher_key", "balance", "updated_at"
-    )
+    feed = invoices.open_invoice_feed(FolderSource(spark, data_dir))
+    balances = feed.select("voucher_key", "balance", "updated_at")
+    return invoices.open_invoice_pages(balances, requests)

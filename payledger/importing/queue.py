@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from payledger.functions.lists import narrowed
 from payledger.functions.text import clean
 from payledger.functions.times import day_of
-from payledger.operators.joins import attach
+from payledger.operators.joins import attach, belonging_to
 from payledger.operators.ordering import highest_key, running_totals
 from payledger.operators.paging import Page, paginate
 from payledger.terms import LINE_FIGURES, Status
@@ -45,7 +45,7 @@ def queued_invoices(staged: DataFrame, limit: int | None = None) -> DataFrame:
     queued = staged.where(is_queued()).withColumn("staged_lines", figures)
     if limit is not None:
         head = ready_queue(staged.select(*QUEUE_ORDER, "status", "session_key"), limit)
-        queued = queued.join(head, "staging_id", "left_semi")
+        queued = belonging_to(queued, head, "staging_id")
     return queued.withColumns(
         {
             "company": clean("company_id"),

@@ -18,7 +18,7 @@ _PART = "_part"
 def in_parts(lines: DataFrame, key: str, order: Sequence[str], limit: int | None) -> DataFrame:
     """Prepare lines for `nest_lines`, so that no row will hold more than `limit` of them."""
     if limit is None or lines.groupBy(key).count().where(F.col("count") > limit).isEmpty():
-        return lines.withColumn(_PART, F.lit(1))
+        return lines
     numbered = running_totals(lines, order, {_PART: F.lit(1)}, by=[key])
     return numbered.withColumn(_PART, F.ceil(F.col(_PART) / limit))
 
@@ -35,6 +35,7 @@ def nest_lines(
     A header whose lines are in several parts comes once with each of them.
     """
     nested = collect_in_order(F.struct(*fields), order).alias("lines")
-    return headers.join(lines.groupBy(key, _PART).agg(nested), key, "left").select(
+    groups = [key, _PART] if _PART in lines.columns else [key]
+    return headers.join(lines.groupBy(groups).agg(nested), key, "left").select(
         *headers.columns, F.coalesce("lines", F.array()).alias("lines")
     )

@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payledger.functions import ColumnOrName
 from payledger.operators.ordering import number_rows
 
-# A top-k search holds this many rows per task at most; deeper pages number the whole result.
-TOP_K_ROWS = 10_000
+# A top-k search merges this many rows from every task at most. Deeper pages sort the whole result.
+TOP_K_ROWS = 1_000
 
 
 @dataclass(frozen=True)
@@ -61,8 +61,5 @@ def paginate(df: DataFrame, order: Sequence[ColumnOrName], page: Page | None = N
     if page is None:
         return number_rows(df, order)
     if page.end <= TOP_K_ROWS:
-        position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-        numbered = df.orderBy(*order).limit(page.end).select(position.alias("position"), "*")
-    else:
-        numbered = number_rows(df, order)
-    return numbered.where(F.col("position").between(page.offset + 1, page.end))
+        df = df.orderBy(*order).limit(page.end)
+    return number_rows(df, order).where(F.col("position").between(page.offset + 1, page.end))

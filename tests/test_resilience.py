@@ -14,14 +14,15 @@ LOSSES = 12
 
 @pytest.fixture
 def vanishing_shuffles(spark):
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    scheduler = spark._jsc.sc().dagScheduler()
+    host = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().blockManagerId().host()
     finished = threading.Event()
 
     def lose_output() -> None:
         for _ in range(LOSSES):
             if finished.wait(0.4):
                 return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            scheduler.workerRemoved("worker", host, "lost on purpose")
 
     saboteur = threading.Thread(target=lose_output)
     saboteur.start()

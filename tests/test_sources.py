@@ -70,9 +70,9 @@ def test_of_two_overlapping_runs_only_the_first_to_finish_counts(spark, store):
 
 
 def test_a_lease_is_renewed_while_held_and_freed_afterwards(spark, tmp_path):
-    with exclusive(spark, str(tmp_path), seconds=2):
-        time.sleep(2.5)
-        with pytest.raises(RunInProgress), exclusive(spark, str(tmp_path), seconds=2):
+    with exclusive(spark, str(tmp_path), seconds=4):
+        time.sleep(4.5)
+        with pytest.raises(RunInProgress), exclusive(spark, str(tmp_path), seconds=4):
             pass
     with exclusive(spark, str(tmp_path)):
         pass
@@ -105,6 +105,17 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+@pytest.mark.parametrize("settings", [{}, {"spark.checkpoint.dir": "hdfs:///shared"}])
+def test_a_local_session_makes_its_own_folder_only_if_none_is_named(settings):
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    folder = shared_folder(SimpleNamespace(conf=settings, sparkContext=context))
+    assert chosen == [folder]
+    assert folder == "hdfs:///shared" if settings else Path(folder).is_dir()
+
+
 def test_a_database_table_is_read_in_key_slices_and_typed(spark, monkeypatch):
     """The database is stood in for by rows typed the way one might return them."""
     asked = []
