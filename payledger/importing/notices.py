@@ -12,7 +12,8 @@ from payledger.importing import feedback
 from payledger.importing.feedback import MAX_ATTEMPTS, ResultCode
 from payledger.terms import Status
 
-NOTICE_KEY = ("staging_id", "session_key")
+# A failure is an invoice and the time at which it failed. Each gets one notice.
+NOTICE_KEY = ("staging_id", "processed_at")
 
 # The labels of a notice and of each log entry in it, with the columns that they show.
 _SUMMARY_LABELS = {
@@ -36,7 +37,7 @@ _ENTRY_LABELS = {
 
 
 def compose_notices(failures: DataFrame, push_failed: Column) -> DataFrame:
-    """A subject and body per failure, from the labelled columns and `log_entries`.
+    """A subject and body per failure, from its key, the labelled columns and `log_entries`.
 
     Where `push_failed` holds, the fault was on our side and the message is repeated as such.
     """

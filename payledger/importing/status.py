@@ -31,10 +31,15 @@ def fold_changes(events: DataFrame) -> DataFrame:
     return changes.groupBy("staging_id").agg(F.count("*").alias("change_count"), *latest_state())
 
 
-def change(**values: Column | str) -> list[Column]:
-    """The columns of a change that sets the given fields and leaves the others as they are."""
+def as_changes(outcomes: DataFrame) -> DataFrame:
+    """Outcomes as changes that set those fields of the state that they have, and leave the rest."""
     declared = SCHEMAS["staged_invoice"]
-    return [F.lit(values.get(name)).cast(declared[name].dataType).alias(name) for name in STATE]
+    unchanged = {
+        name: F.lit(None).cast(declared[name].dataType)
+        for name in STATE
+        if name not in outcomes.columns
+    }
+    return outcomes.withColumns(unchanged).select("staging_id", *STATE)
 
 
 def apply_changes(staged: DataFrame, changes: DataFrame, how: str = "inner") -> DataFrame:

@@ -13,7 +13,7 @@ def parse_invoice_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_invoice_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming headers with clean text, a canonical type and typed dates."""
-    return normalize.normalize_headers(_invoices(spark, data_dir))
+    return normalize.normalize_headers(_invoices(spark, data_dir, *payloads.HEADER.names))
 
 
 def normalize_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from payledger.functions.lists import length_of, present
 from payledger.functions.money import TOLERANCE, TOTAL, beyond_tolerance, list_total, or_zero
 from payledger.functions.text import camel_case, clean
 from payledger.intake.normalize import INVOICE_TYPES, LINE_TYPES, invoice_type, iso_day, line_type
+from payledger.intake.payloads import HEADER
 from payledger.operators.flatten import each_element
 from payledger.terms import HEADER_INDEX, PO_MATCHED
 
@@ -39,6 +40,9 @@ LINE_WIDTHS = {
 _NEEDED_BY_EVERY_LINE = ("line_amount", "gl_account_key")
 _NEEDED_BY_MATCHED_LINES = ("quantity", "unit_cost", "rcvr_line_key", "po_line_key")
 
+# All that has to be parsed for `broken_rules`.
+RULE_FIELDS = (*HEADER.names, "line_type", *_NEEDED_BY_EVERY_LINE, *_NEEDED_BY_MATCHED_LINES)
+
 
 def reconcile_totals(invoices: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
     """Each invoice's total beside the sum of its lines, for invoices whose `lines` is an array."""

@@ -15,7 +15,7 @@ from payledger.functions.times import TimeLike, time_literal
 from payledger.importing import outcomes, queue, sessions
 from payledger.importing.feedback import ResultCode
 from payledger.importing.notices import compose_notices
-from payledger.importing.status import change
+from payledger.importing.status import as_changes
 from payledger.plans import audit
 from payledger.plans.books import AUDIT, NOTICES, SESSIONS, STATUS_HISTORY, Books, run_id
 from payledger.session import concurrently
@@ -118,14 +118,8 @@ def _hand_over(
 
 
 def _push_effects(prepared: DataFrame, run_at: TimeLike) -> _Effects:
-    handled = prepared.where(~F.col("resumed"))
-    stamp = {"session_key": F.col("session_key"), "processed_at": time_literal(run_at)}
-    begun = handled.dropna(subset="batch_no").select(
-        "staging_id", *change(status=Status.RUNNING, **stamp)
-    )
-    ended = handled.select(
-        "staging_id", *change(status=F.col("status"), message=F.col("message"), **stamp)
-    )
+    handled = prepared.where(~F.col("resumed")).withColumn("processed_at", time_literal(run_at))
+    begun = handled.dropna(subset="batch_no").withColumn("status", F.lit(Status.RUNNING))
     failed_pushes = handled.dropna(subset=["batch_no", "reason"]).withColumns(
         {
             "result_code": F.lit(ResultCode.BATCH_PUSH_FAILED),
@@ -134,17 +128,17 @@ def _push_effects(prepared: DataFrame, run_at: TimeLike) -> _Effects:
         }
     )
     return _Effects(
-        changes=begun.unionByName(ended),
+        changes=as_changes(begun.drop("message")).unionByName(as_changes(handled)),
         notices=compose_notices(failed_pushes, push_failed=F.lit(True)),
         events=audit.push_events(prepared, run_at),
     )
 
 
 def _settle_effects(settled: DataFrame, run_at: TimeLike) -> _Effects:
-    answer = {name: F.col(name) for name in ("status", "session_key", "voucher_key", "message")}
+    settled = settled.withColumn("processed_at", time_literal(run_at))
     failed = settled.where(F.col("status") == Status.IMPORT_FAILED)
     return _Effects(
-        changes=settled.select("staging_id", *change(**answer, processed_at=time_literal(run_at))),
+        changes=as_changes(settled),
         notices=compose_notices(failed, push_failed=F.lit(False)),
         events=audit.settlement_events(settled, run_at),
     )

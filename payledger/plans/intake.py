@@ -47,7 +47,8 @@ def admit(books: Books, run: Run, assessed: DataFrame) -> None:
 
 def quarantine_invalid(store: Store, arrivals: DataFrame) -> DataFrame:
     """Check arrivals without staging any: keep the invalid ones and list the rules they break."""
-    checked = payloads.accepted(payloads.parse_invoices(arrivals)).select(
+    invoices = payloads.accepted(payloads.parse_invoices(arrivals, only=validate.RULE_FIELDS))
+    checked = invoices.select(
         *arrivals.columns, computed_once(validate.broken_rules()).alias("errors")
     )
     with store.run() as run:

@@ -7,7 +7,7 @@ from payledger.functions.times import TimeLike, time_literal
 from payledger.importing import feedback, requests, sessions, single
 from payledger.importing.notices import compose_notices
 from payledger.importing.requests import Outcome
-from payledger.importing.status import change
+from payledger.importing.status import as_changes
 from payledger.operators.joins import optional_lookup
 from payledger.plans.audit import request_events
 from payledger.plans.books import AUDIT, NOTICES, SESSIONS, Books, run_id
@@ -30,8 +30,8 @@ def requeue(books: Books, run_at: TimeLike) -> DataFrame:
         asked = _open_requests(books, Kind.REQUEUE, REQUEUES)
         run.append(REQUEUES, requests.requeue_outcomes(asked, books.staged()))
         done = run.read_back(REQUEUES).where(F.col("outcome") == Outcome.REQUEUED)
-        changes = done.select("staging_id").distinct().select("*", *change(status=Status.READY))
-        books.change_invoices(run, changes)
+        requeued = done.select("staging_id", F.lit(Status.READY).alias("status")).distinct()
+        books.change_invoices(run, as_changes(requeued))
         run.append(AUDIT, request_events(done, "INVOICE_REQUEUED", run_at))
 
     name = run_id("requeue", run_at)
@@ -47,14 +47,13 @@ def push_requested(books: Books, run_at: TimeLike, session_key: int | None = Non
         run.append(PUSHES, requests.push_outcomes(asked, books.staged()))
         pushed = run.read_back(PUSHES).where(F.col("outcome") == Outcome.PUSHED)
         pushed = pushed.withColumn("session_key", F.lit(session_key).cast("bigint"))
-        state = change(
-            status=Status.PUSHED,
-            session_key=F.col("session_key"),
-            message=F.format_string("Pushed on request with %s details.", "detail_count"),
-            processed_at=time_literal(run_at),
-        )
+        state = {
+            "status": F.lit(Status.PUSHED),
+            "message": F.format_string("Pushed on request with %s details.", "detail_count"),
+            "processed_at": time_literal(run_at),
+        }
         run.append(AUDIT, request_events(pushed, "INVOICE_PUSHED_ON_REQUEST", run_at))
-        books.change_invoices(run, pushed.select("staging_id", *state))
+        books.change_invoices(run, as_changes(pushed.withColumns(state)))
         books.add_vouchers(run, pushed)
 
     name = run_id("push", run_at)
@@ -81,10 +80,8 @@ def import_named(books: Books, run_at: TimeLike) -> DataFrame:
         run.upsert(SESSIONS, closed.drop("counters"), ["session_key"])
 
         run.append(SINGLE_IMPORTS, single.single_outcomes(checked, assignments, books.feedback()))
-        results = run.read_back(SINGLE_IMPORTS)
-        state = {name: F.col(name) for name in ("status", "session_key", "message")}
-        changes = results.select("staging_id", *change(**state, processed_at=time_literal(run_at)))
-        books.change_invoices(run, changes)
+        results = run.read_back(SINGLE_IMPORTS).withColumn("processed_at", time_literal(run_at))
+        books.change_invoices(run, as_changes(results))
         run.append(NOTICES, _failure_notices(results, books.feedback()))
         run.append(AUDIT, request_events(results, "SINGLE_IMPORT_HANDLED", run_at))
         books.add_vouchers(run, results.dropna(subset="session_key"))

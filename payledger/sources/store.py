@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from payledger.operators.joins import overlay
+from payledger.operators.joins import attach, overlay
 from payledger.session import CONCURRENT_JOBS, fresh_folder
 from payledger.sources.files import Folder, working_tables
 
@@ -94,7 +94,7 @@ class Store:
         """Those of `rows` whose key the table does not hold yet."""
         if name not in self.tables:
             return rows
-        return rows.join(self.read(name), list(key), "left_anti").select(*rows.columns)
+        return attach(rows, self.read(name).select(*key), key, "left_anti")
 
     def run(self, run_id: str | None = None) -> AbstractContextManager["Run"]:
         """Work on the newest tables, and publish all that the block wrote unless it raises.

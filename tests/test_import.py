@@ -156,6 +156,15 @@ def test_named_invoices_get_a_session_each(books_with):
     assert body.index("Comment: first") < body.index("Comment: second")
 
 
+def test_catching_up_on_notices_repeats_none_of_a_single_import(books_with):
+    books = books_with(
+        staged_invoice=[invoice(1, status="PUSHED", session_key=5)],
+        invoice_event=[event(1, "IMPORT", staging_id=1)],
+    )
+    operator_requests.import_named(books, RUN_AT)
+    assert upkeep.notify_failures(books).count() == 1
+
+
 def test_upkeep_jobs_change_nothing_the_second_time(books_with):
     books = books_with(
         staged_invoice=[invoice(1), invoice(2, message="stored")],
