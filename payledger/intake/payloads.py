@@ -1,7 +1,8 @@
 """From JSON text to typed invoices.
 
 A payload is accepted if the whole text is one JSON object, or an array of exactly one. Field names
-are the camelCase column names and are case-sensitive; of a repeated name the last counts.
+are the camelCase column names and are case-sensitive; of a repeated name the last counts. Text
+that nests a thousand levels deep or has a number of over a thousand digits is not taken for JSON.
 
 Senders are loose with types, so a text field also takes a whole number, and a number field also
 takes quoted digits. Amounts are rounded half away from zero to four places. A value of any other
@@ -49,15 +50,20 @@ _NUMBER = r"\A-?[0-9]{1,1000}(\.[0-9]{1,1000})?([eE][-+]?[0-9]{1,3})?\z"
 def open_payloads(arrivals: DataFrame) -> DataFrame:
     """Parse each payload for `invoice_value`, and add a `reject_reason` if it holds no invoice."""
     arrivals.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark ignores whatever follows the first JSON value. Here the payload, as a list, is followed
-    # by its own hash, which is found in second place only if the payload was one whole value.
+    # Spark ignores whatever follows the first JSON value. So a payload is parsed as `[list, hash]`
+    # or `[[object, hash]]`, where its hash comes second only if it was one whole value.
     payload, seal = F.col("payload"), F.xxhash64("payload")
-    is_list = F.btrim(payload, F.lit(" \t\r\n")).startswith("[")
-    opening, closing = (F.when(is_list, "").otherwise(bracket) for bracket in "[]")
-    sealed = F.concat(F.lit("["), opening, payload, closing, F.lit(","), seal, F.lit("]"))
+    is_list = F.ltrim(payload, F.lit(" \t\r\n")).startswith("[")
+    opening, closing = (F.when(is_list, bracket).otherwise(bracket * 2) for bracket in "[]")
+    sealed = F.concat(opening, payload, F.lit(","), seal, closing)
+
+    def at(path: str, kind: str) -> Column:
+        return F.try_variant_get("_sealed", path, kind)
+
+    second = F.when(is_list, at("$[1]", "bigint")).otherwise(at("$[0][1]", "bigint"))
     reject_reason = (
-        F.when(~F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal), "NOT_JSON")
-        .when(F.try_variant_get("_sealed", "$[0][1]", "variant").isNotNull(), "SEVERAL_ELEMENTS")
+        F.when(~second.eqNullSafe(seal), "NOT_JSON")
+        .when(is_list & at("$[0][1]", "variant").isNotNull(), "SEVERAL_ELEMENTS")
         .when(invoice_value("", "struct<>").isNull(), "NOT_AN_OBJECT")
     )
     parsed = arrivals.withColumn("_sealed", computed_once(F.try_parse_json(sealed)))

@@ -32,11 +32,11 @@ def suggest_accounts(staged: DataFrame, accounts: DataFrame, training_end: TimeL
     labels = accounts.select("gl_account_key", natural.alias("account"))
     invoices = staged.select("staging_id", "vendor_id", "created_at", "staged_lines")
     lines = staged_lines(invoices, "gl_account_key", "description", "item_id", "line_type")
-    coded = optional_lookup(lines, labels, "gl_account_key", "staging_id")
+    coded = materialize(optional_lookup(lines, labels, "gl_account_key", "staging_id"))
     is_training = F.col("created_at") < time_literal(training_end)
     training = coded.where(is_training & F.isnotnull("account"))
 
-    clues = lines.where(~is_training).select(*_LINE, _clues())
+    clues = coded.where(~is_training).select(*_LINE, _clues())
     tallies = (
         attach(clues, _learn_votes(training), ["clue"], "inner")
         .groupBy(*_LINE, "account")

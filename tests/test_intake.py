@@ -37,6 +37,8 @@ def test_only_one_whole_object_is_accepted(spark):
         "{": "NOT_JSON",
         "{} x": "NOT_JSON",
         "{}{}": "NOT_JSON",
+        "{},{}": "NOT_JSON",
+        "{}],[{}": "NOT_JSON",
         "{}],1] x": "NOT_JSON",
         "[{}],2": "NOT_JSON",
         "{'a': 1}": "NOT_JSON",
@@ -51,6 +53,26 @@ def test_only_one_whole_object_is_accepted(spark):
     assert {row.payload: row.reject_reason for row in parsed(spark, *cases)} == cases
 
 
+def test_damaged_payloads_are_accepted_exactly_when_they_are_still_json(spark):
+    rng = random.Random(19)
+    debris = [*'{}[],:"\\ -.e9', "", "null", "1e400", '"1e999"', "\\ud800", "//", "\x00"]
+    texts = []
+    for _ in range(2000):
+        text = json.dumps(rng.choice([payload(), [payload()], {}]))
+        place = rng.randrange(len(text) + 1)
+        texts.append(text[:place] + rng.choice(debris) + text[place + rng.randrange(3) :])
+
+    def holds_an_object(text: str) -> bool:
+        try:
+            value = json.loads(text)
+        except ValueError:
+            return False
+        return isinstance(value[0] if isinstance(value, list) and len(value) == 1 else value, dict)
+
+    accepted = [row.reject_reason is None for row in assessed(spark, *texts)]
+    assert accepted == list(map(holds_an_object, texts))
+
+
 @pytest.mark.parametrize(
     "field, column, readings",
     [
