@@ -1,5 +1,8 @@
 """What the ledger reported for a session: attempts, the vouchers it made, and its log."""
 
+from functools import reduce
+from itertools import starmap
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +11,7 @@ from payledger.functions.lists import collect_in_order, length_of, narrowed, sor
 from payledger.functions.text import clean, or_empty
 from payledger.importing.vouchers import tran_no, voucher_no
 from payledger.operators.flatten import each_element
-from payledger.operators.joins import attach
+from payledger.operators.joins import attach, thinned_for
 
 MAX_ATTEMPTS = 8
 
@@ -53,17 +56,19 @@ def with_voucher_evidence(invoices: DataFrame, sessions: DataFrame, posted: Data
     on company and invoice number, so another vendor's invoice may confirm this one. Candidates are
     reduced to one per key before the join, so a much used number multiplies nothing.
     """
-    by_number = {"_company_id": clean("company_id"), "_tran_no": F.rtrim(tran_no())}
-    by_voucher = by_number | {"_voucher_no": voucher_no()}
     fields = ("voucher_key", "company_id", "tran_no", "tran_id")
-    logged = sessions.select(F.inline(narrowed("voucher_log", *fields, "voucher_no")))
-    pending = sessions.select(F.inline(narrowed("pending_vouchers", *fields)))
-    logged = _candidates(logged, "LOG", [*by_voucher])
-    pending = _candidates(pending, "PENDING", [*by_number])
-    booked = pending.unionByName(_candidates(posted, "POSTED", [*by_number]))
-    keyed = invoices.withColumns(by_voucher)
-    for name, candidates, keys in (("_logged", logged, by_voucher), ("_booked", booked, by_number)):
-        keyed = attach(keyed, candidates.groupBy(*keys).agg(F.max("seen").alias(name)), [*keys])
+    sources = {
+        "LOG": sessions.select(F.inline(narrowed("voucher_log", *fields, "voucher_no"))),
+        "PENDING": sessions.select(F.inline(narrowed("pending_vouchers", *fields))),
+        "POSTED": posted.select(*fields),
+    }
+    candidates = reduce(DataFrame.unionByName, starmap(_candidates, sources.items()))
+    number = {"_company": clean("company_id"), "_tran_no": F.rtrim(tran_no())}
+    keyed, keys = invoices.withColumns(number), [*number, "_voucher_no"]
+    best = thinned_for(candidates, keyed, [*number]).groupBy(keys).agg(F.max("seen").alias("seen"))
+    for name, voucher in (("_logged", voucher_no()), ("_booked", F.lit(None).cast("string"))):
+        keyed = attach(keyed.withColumn("_voucher_no", voucher), best, keys)
+        keyed = keyed.withColumnRenamed("seen", name)
     return keyed.select(*invoices.columns, F.greatest("_logged", "_booked").alias("found"))
 
 
@@ -136,9 +141,18 @@ def _is_busy(code: Column) -> Column:
     return code.eqNullSafe(ResultCode.BUSY)
 
 
-def _candidates(vouchers: DataFrame, source: str, keys: list[str]) -> DataFrame:
-    """Vouchers under their match keys, each as a `seen` struct whose greatest value wins."""
+def _candidates(source: str, vouchers: DataFrame) -> DataFrame:
+    """Vouchers under their match keys, each as a `seen` struct whose greatest value wins.
+
+    `_voucher_no` is null for the sources that do not have it.
+    """
     strength = F.lit(EVIDENCE.index(source)).alias("strength")
-    seen = F.struct("voucher_key", strength, "tran_id", F.lit(source).alias("source"))
-    trimmed = (F.rtrim(key.removeprefix("_")).alias(key) for key in keys)
-    return vouchers.select(*trimmed, seen.alias("seen")).dropna(subset=keys)
+    keys = [name for name in ("company_id", "tran_no", "voucher_no") if name in vouchers.columns]
+    return vouchers.dropna(subset=keys).select(
+        *named(
+            _company=F.rtrim("company_id"),
+            _tran_no=F.rtrim("tran_no"),
+            _voucher_no=F.rtrim("voucher_no" if "voucher_no" in keys else F.lit(None)),
+            seen=F.struct("voucher_key", strength, "tran_id", F.lit(source).alias("source")),
+        )
+    )

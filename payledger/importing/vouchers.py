@@ -93,10 +93,7 @@ def line_count() -> Column:
 
 def refusal() -> Column:
     """The first reason why a staged invoice cannot be given a voucher; null if it can."""
-    line_overflows = F.exists(
-        narrowed("staged_lines", *LINE_FIGURES),
-        lambda line: _detail_figures(*(line[name] for name in LINE_FIGURES))["overflow"],
-    )
+    line_overflows = F.exists(narrowed("staged_lines", *LINE_FIGURES), _overflows)
     overflow = _money(F.col("total_amount")).isNull() | line_overflows
     return (
         F.when(F.col("invoice_number") == "", Refusal.EMPTY_NUMBER)
@@ -233,6 +230,13 @@ def _detail_figures(line_amount: Column, quantity: Column, unit_cost: Column) ->
     return stored | {"overflow": F.greatest(*lost)}
 
 
+def _overflows(line: Column) -> Column:
+    figures = [line[name] for name in LINE_FIGURES]
+    # Figures below a million fit even when multiplied, which spares nearly all lines the full test.
+    is_large = F.greatest(*map(F.abs, figures)) >= 1_000_000
+    return is_large & _detail_figures(*figures)["overflow"]
+
+
 def _money(amount: Column) -> Column:
     return F.round(amount, 2).try_cast(MONEY)
 

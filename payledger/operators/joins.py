@@ -33,16 +33,27 @@ def optional_lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str) ->
     return rows.join(table.withColumnRenamed(key, "_found"), found, "left").drop("_found")
 
 
-def belonging_to(lines: DataFrame, headers: DataFrame, key: str) -> DataFrame:
-    """The lines whose numeric `key` is that of one of the headers.
+def belonging_to(rows: DataFrame, owners: DataFrame, key: str) -> DataFrame:
+    """The rows whose numeric `key` is that of one of the owners, such as lines of some headers.
 
-    Spark cannot foresee how few headers a cursor or a page leaves, and would shuffle every line
+    Spark cannot foresee how few owners a cursor or a page leaves, and would shuffle every row
     first. So they are counted: few enough are broadcast, and any more are joined as usual.
     """
-    keys = headers.select(key)
+    keys = owners.select(key)
     if keys.count() <= BROADCAST_KEYS:
         keys = F.broadcast(keys)
-    return lines.join(keys, key, "left_semi")
+    return rows.join(keys, key, "left_semi")
+
+
+def thinned_for(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ahead of a join with `wanted`, drop rows that cannot match it, if that needs no shuffle.
+
+    Only hashes of the keys are broadcast, so their size is bounded by their count.
+    """
+    if wanted.count() > BROADCAST_KEYS:
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_hash")))
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
 
 
 def overlay(base: DataFrame, newer: DataFrame | None, keys: Sequence[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """The batch import, whole or as its two halves with the ledger working in between.
 
-All three jobs share one lease, so no two of them work on the queue at once.
+All three jobs share one lease, and refuse to start while another of them is under way.
 """
 
 from collections.abc import Callable

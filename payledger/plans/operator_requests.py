@@ -8,7 +8,7 @@ from payledger.importing import feedback, requests, sessions, single
 from payledger.importing.notices import compose_notices
 from payledger.importing.requests import Outcome
 from payledger.importing.status import as_changes
-from payledger.operators.joins import optional_lookup
+from payledger.operators.joins import belonging_to, optional_lookup
 from payledger.plans.audit import request_events
 from payledger.plans.books import AUDIT, NOTICES, SESSIONS, Books, run_id
 from payledger.sources.store import Run
@@ -74,15 +74,16 @@ def import_named(books: Books, run_at: TimeLike) -> DataFrame:
         going = single.cleared(checked).where(F.isnull("reason"))
         assignments = run.keep(sessions.reuse_sessions(going, books.sessions()))
         books.add_setups(run, assignments)
-        counters = books.feedback().select("session_key", "counters")
+        answers = belonging_to(books.feedback(), assignments, "session_key")
+        counters = answers.select("session_key", "counters")
         opened = sessions.open_sessions(books.sessions(), assignments, run_at)
         closed = sessions.close_answered(opened.join(counters, "session_key", "left"), run_at)
         run.upsert(SESSIONS, closed.drop("counters"), ["session_key"])
 
-        run.append(SINGLE_IMPORTS, single.single_outcomes(checked, assignments, books.feedback()))
+        run.append(SINGLE_IMPORTS, single.single_outcomes(checked, assignments, answers))
         results = run.read_back(SINGLE_IMPORTS).withColumn("processed_at", time_literal(run_at))
         books.change_invoices(run, as_changes(results))
-        run.append(NOTICES, _failure_notices(results, books.feedback()))
+        run.append(NOTICES, _failure_notices(results, answers))
         run.append(AUDIT, request_events(results, "SINGLE_IMPORT_HANDLED", run_at))
         books.add_vouchers(run, results.dropna(subset="session_key"))
 

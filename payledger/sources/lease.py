@@ -1,6 +1,8 @@
-"""Keeps two runs of a job from working at once, even from different machines."""
+"""Keeps two runs from working at once, even from different machines."""
 
+import random
 import threading
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -12,33 +14,43 @@ LEASE_SECONDS = 120.0
 
 
 class RunInProgress(RuntimeError):
-    """Another run of the job holds the lease."""
+    """Another run holds the lease."""
 
 
 @contextmanager
-def exclusive(spark: SparkSession, folder: str, seconds: float = LEASE_SECONDS) -> Iterator[None]:
-    """Hold the lease kept in `folder`, or raise `RunInProgress`.
+def exclusive(spark: SparkSession, folder: str, wait: bool = False) -> Iterator[None]:
+    """Hold the lease kept in `folder`. If it is taken, `wait` for it or raise `RunInProgress`.
 
-    A run announces itself before it looks for others, so two can never both go ahead. It renews
-    its file while it works; the file of a run that was killed stops counting after `seconds`.
+    The holder renews its file while it works, so that of a run that was killed stops counting
+    after `LEASE_SECONDS`.
     """
     leases = Folder(spark, folder)
-    mine = leases.create()
+    while not (mine := _claim(leases)):
+        if not wait:
+            raise RunInProgress(f"another run holds the lease in {folder}")
+        time.sleep(random.uniform(0.1, 1))
     finished = threading.Event()
 
     def renew() -> None:
-        while not finished.wait(seconds / 4):
+        while not finished.wait(LEASE_SECONDS / 4):
             leases.touch(mine)
 
     renewal = threading.Thread(target=renew, daemon=True)
     renewal.start()
     try:
-        others = leases.modified_times()
-        now = others.pop(mine)
-        if any(now - renewed < seconds for renewed in others.values()):
-            raise RunInProgress(f"another run holds the lease in {folder}")
         yield
     finally:
         finished.set()
         renewal.join()
         leases.withdraw(mine)
+
+
+def _claim(leases: Folder) -> str | None:
+    # A run announces itself before it looks for others, so two can never both go ahead.
+    mine = leases.create()
+    others = leases.modified_times()
+    now = others.pop(mine)
+    if all(now - renewed >= LEASE_SECONDS for renewed in others.values()):
+        return mine
+    leases.withdraw(mine)
+    return None

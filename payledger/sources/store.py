@@ -4,13 +4,14 @@ An import must not leave vouchers behind without the statuses that say they were
 Parquet has no transactions. So a run writes each output to a new folder and then publishes one
 small catalog file that lists them. Readers follow the newest catalog: they see all of a run or none
 of it, and a stopped run can simply be started again. No table file is ever overwritten or deleted.
+Runs take turns, so a stream and scheduled jobs can share a store.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
 from pyspark import inheritable_thread_target
@@ -21,12 +22,13 @@ from pyspark.sql.types import StructType
 from payledger.operators.joins import attach, overlay
 from payledger.session import CONCURRENT_JOBS, fresh_folder
 from payledger.sources.files import Folder, working_tables
+from payledger.sources.lease import exclusive
 
 _VERSION = "_version"
 
 
 class ConcurrentWrite(RuntimeError):
-    """Another run was published while this one worked, so this one was not."""
+    """This run stalled until its lease expired and another was published, so it was not."""
 
 
 @dataclass(frozen=True)
@@ -96,24 +98,26 @@ class Store:
             return rows
         return attach(rows, self.read(name).select(*key), key, "left_anti")
 
-    def run(self, run_id: str | None = None) -> AbstractContextManager["Run"]:
+    @contextmanager
+    def run(self, run_id: str | None = None) -> Iterator["Run"]:
         """Work on the newest tables, and publish all that the block wrote unless it raises.
 
         Under the id of the latest run, the block starts from the tables as they were before that
         run and replaces it. Earlier runs cannot be replaced, since others have built on them.
         """
-        self.refresh()
-        if run_id in self._catalog.runs[:-1]:
-            raise ValueError(f"run {run_id} is not the latest, so it cannot be replaced")
-        return self._run(run_id or uuid.uuid4().hex)
+        with self._turn():
+            if run_id in self._catalog.runs[:-1]:
+                raise ValueError(f"run {run_id} is not the latest, so it cannot be replaced")
+            with self._run(run_id or uuid.uuid4().hex) as run:
+                yield run
 
     def run_once(self, run_id: str, work: Callable[["Run"], None]) -> bool:
         """Like `run`, but do nothing and return false if that run id has been published."""
-        self.refresh()
-        if run_id in self._catalog.runs:
-            return False
-        with self._run(run_id) as run:
-            work(run)
+        with self._turn():
+            if run_id in self._catalog.runs:
+                return False
+            with self._run(run_id) as run:
+                work(run)
         return True
 
     def compact(self, name: str, newest: int | None = None) -> None:
@@ -121,6 +125,12 @@ class Store:
         with self.run() as run:
             run.merge_parts(name, newest)
 
+    @contextmanager
+    def _turn(self) -> Iterator[None]:
+        with exclusive(self.spark, f"{self.root}/_leases/store", wait=True):
+            self.refresh()
+            yield
+
     @contextmanager
     def _run(self, run_id: str) -> Iterator["Run"]:
         published = self._catalog

@@ -128,6 +128,12 @@ def test_header_keys_are_broadcast_only_if_few(spark, configure, monkeypatch, li
     assert ("Broadcast" in plan_of(lines)) == broadcast
 
 
+@pytest.mark.parametrize("limit, kept", [(3, 3), (2, 100)])
+def test_rows_are_thinned_only_for_few_keys(spark, monkeypatch, limit, kept):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", limit)
+    assert joins.thinned_for(spark.range(100), spark.range(3), ["id"]).count() == kept
+
+
 def test_slicing_a_join_loses_and_doubles_nothing(skewed):
     _, df = skewed
     left, right = df.select("group", "id").where("id < 40"), df.selectExpr("group", "id AS other")

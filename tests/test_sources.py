@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from payledger.session import shared_folder
+from payledger.session import concurrently, shared_folder
 from payledger.sources.files import Folder, working_tables
 from payledger.sources.lease import RunInProgress, exclusive
 from payledger.sources.ledger import DatabaseSource, MissingColumns, conform
@@ -55,24 +55,38 @@ def test_only_the_latest_run_can_be_replaced(spark, store):
     for run_id, row in zip("xyyy", [(1, "kept"), (2, "old"), (3, "old"), (2, "new")]):
         with store.run(run_id) as run:
             run.append("t", pairs(spark, row))
-    with pytest.raises(ValueError, match="not the latest"):
-        store.run("x")
+    with pytest.raises(ValueError, match="not the latest"), store.run("x"):
+        pass
     assert not store.run_once("x", lambda run: run.append("t", pairs(spark, (4, "again"))))
     assert tuples(store.read("t")) == [(1, "kept"), (2, "new")]
 
 
-def test_of_two_overlapping_runs_only_the_first_to_finish_counts(spark, store):
+def test_writers_take_turns_and_see_what_came_before(spark, store):
+    def add_next(_):
+        own = Store(spark, store.root)
+        with own.run() as run:
+            so_far = own.find("t")
+            run.append("t", pairs(spark, (0 if so_far is None else so_far.count(), "")))
+
+    concurrently(spark, add_next, range(4))
+    assert tuples(Store(spark, store.root).read("t"), "key") == [(0,), (1,), (2,), (3,)]
+
+
+def test_a_run_that_stalled_past_its_lease_is_not_published(spark, store):
     with pytest.raises(ConcurrentWrite), store.run() as slow:
         slow.append("t", pairs(spark, (1, "slow")))
+        for lease in Path(store.root, "_leases/store").iterdir():
+            os.utime(lease, (0, 0))
         with Store(spark, store.root).run() as fast:
             fast.append("t", pairs(spark, (2, "fast")))
     assert tuples(Store(spark, store.root).read("t")) == [(2, "fast")]
 
 
-def test_a_lease_is_renewed_while_held_and_freed_afterwards(spark, tmp_path):
-    with exclusive(spark, str(tmp_path), seconds=4):
+def test_a_lease_is_renewed_while_held_and_freed_afterwards(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("payledger.sources.lease.LEASE_SECONDS", 4)
+    with exclusive(spark, str(tmp_path)):
         time.sleep(4.5)
-        with pytest.raises(RunInProgress), exclusive(spark, str(tmp_path), seconds=4):
+        with pytest.raises(RunInProgress), exclusive(spark, str(tmp_path)):
             pass
     with exclusive(spark, str(tmp_path)):
         pass

@@ -6,6 +6,7 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from payledger.plans.batch_import import prepare_import
 from payledger.plans.intake import VERDICTS
 from payledger.sources.store import Store
 from payledger.streaming import jobs, queries
@@ -14,7 +15,7 @@ from payledger.streaming.confirmations import confirm_pushes, pushes_and_answers
 from payledger.streaming.feeds import read_feed
 from tests.compare import assert_matches_sql
 from tests.messy import messy_tables
-from tests.tables import NOON, as_arrow, event, frame, tuples
+from tests.tables import NOON, RUN_AT, arrivals, as_arrow, event, frame, payload, tuples
 
 STREAMS = {
     "stream_intake": ("invoice_arrival", jobs.take_in_invoices, VERDICTS),
@@ -86,3 +87,22 @@ def test_crowded_invoices_find_the_same_answers(books_with, many_partitions, few
     source = books_with(invoice_event=events).source
     confirmed = confirm_pushes(pushes_and_answers(source["invoice_event"]), few_answers)
     assert_matches_sql(confirmed, "stream_push_confirmations", source.folder)
+
+
+def test_an_import_runs_beside_a_live_intake(spark, books_with, tmp_path):
+    def land(number: int) -> None:
+        rows = arrivals(payload(invoiceNumber=number), first=number)
+        pq.write_table(as_arrow("invoice_arrival", rows), tmp_path / "_draft")
+        (tmp_path / "_draft").rename(tmp_path / f"{number}.parquet")
+
+    land(1)
+    feed = read_feed(spark, str(tmp_path), "invoice_arrival")
+    stream = jobs.take_in_invoices(feed, books_with(), every="1 second")
+    try:
+        stream.processAllAvailable()
+        land(2)
+        prepare_import(books_with(), RUN_AT, limit=1)
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert tuples(books_with().staged(), "staging_id", "status") == [(1, "PUSHED"), (2, "READY")]
