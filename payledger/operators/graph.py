@@ -1,11 +1,11 @@
 """Connected components by repeated contraction.
 
-In each pass every node joins the neighbour, or itself, with the lowest hash, and the links are
-rewritten between the merged nodes. A fresh hash per pass removes a constant share of the nodes in
-expectation, whatever their ids, so the passes grow with the logarithm of the largest component
-(Lacki, Mirrokni and Wlodarczyk, "Connected Components at Scale via Local Contractions", 2018).
-A finished component has no links left and costs nothing more, and no task gathers a node's
-neighbours, so hubs are harmless.
+In each pass every node points to the neighbour with the lowest hash, and joins the lower of that
+neighbour and the one it points to in turn. The links are then rewritten between the merged nodes.
+A star collapses at once, and a fresh hash per pass shortens a chain by a constant share whatever
+its ids, so the passes grow with the logarithm of the largest component (compare Lacki, Mirrokni and
+Wlodarczyk, "Connected Components at Scale via Local Contractions", 2018). A finished component has
+no links left and costs nothing more, and no task ever gathers a node's neighbours.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -44,9 +44,11 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
     def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    lower_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
-    offers = links.select(lower_end.alias("target"), F.explode(F.array("a", "b")).alias("node"))
-    return offers.groupBy("node").agg(F.min_by("target", rank("target")).alias("target"))
+    both_ways = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "near"))
+    pointers = both_ways.groupBy("node").agg(F.min_by("near", rank("near")).alias("near"))
+    onward = pointers.select(*named(near="node", far="near"))
+    target = F.when(rank("near") < rank("far"), F.col("near")).otherwise(F.col("far"))
+    return attach(pointers, onward, ["near"]).select("node", target.alias("target"))
 
 
 def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
