@@ -1,5 +1,5 @@
 """Jobs that read, decide and write.
 
 Each job publishes all of its tables in one step of the store. A job that was stopped has changed
-nothing and can be started again, and one that is repeated after it finished does nothing.
+nothing and can be started again, and one that is repeated after it finished doubles nothing.
 """
