@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payledger.functions import named
+from payledger.functions.lists import collect_in_order
 from payledger.operators.joins import attach, sliced_join
 from payledger.session import materialize
 
 MISS_RATE = 0.002
+CROWDED_BUCKET = 32
 
 # Long bands keep sets that merely share a common part, such as "Trading Ltd", out of one bucket.
 _HASHES_PER_BAND = 10
 _LOWEST_THRESHOLD = 0.7
+_FLOAT_SLACK = 1e-9
 
 
 def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
@@ -28,7 +31,7 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """
     if not _LOWEST_THRESHOLD <= threshold < 1:
         raise ValueError(f"the threshold must be at least {_LOWEST_THRESHOLD} and below 1")
-    pairs = _candidates(sets, threshold)
+    pairs = candidate_pairs(sets, threshold)
     for side in ("first", "second"):
         pairs = pairs.join(sets.select(*named(**{side: "id", f"{side}_items": "items"})), side)
     shared = F.size(F.array_intersect("first_items", "second_items"))
@@ -37,19 +40,51 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     return scored.where(F.col("similarity") >= threshold)
 
 
-def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
+def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (`first`, `second`) that are worth comparing."""
     buckets = materialize(_buckets(sets, threshold))
     shared = buckets.groupBy("bucket").count().where(F.col("count") > 1)
-    members = materialize(attach(buckets, shared, ["bucket"], "left_semi"))
+    members = materialize(attach(buckets, shared, ["bucket"], "inner"))
+    smaller, larger = _split_crowded(members, sets, threshold)
     pairs = sliced_join(
-        members.select("bucket", *named(first="id", first_size="size")),
-        members.select("bucket", *named(second="id", second_size="size")),
+        smaller.select("bucket", F.struct("size", "id").alias("smaller")),
+        larger.select("bucket", F.struct("size", "id").alias("larger")),
         ["bucket"],
-        right_id="second",
+        right_id="larger.id",
     )
-    size_ratio = F.least("first_size", "second_size") / F.greatest("first_size", "second_size")
-    possible = (F.col("first") < F.col("second")) & (size_ratio >= threshold)
-    return pairs.where(possible).select("first", "second").distinct()
+    alike_in_size = F.col("smaller.size") / F.col("larger.size") >= threshold
+    ids = ("smaller.id", "larger.id")
+    possible = pairs.where((F.col("smaller") < F.col("larger")) & alike_in_size)
+    return possible.select(*named(first=F.least(*ids), second=F.greatest(*ids))).distinct()
+
+
+def _split_crowded(members: DataFrame, sets: DataFrame, threshold: float) -> list[DataFrame]:
+    """Bucket members as the smaller and as the larger of a pair, with crowded buckets subdivided.
+
+    Sets with a long part in common crowd a bucket without being similar. Two that are similar must
+    overlap by a known share of each, and so have one of their few rarest items in common (Xiao,
+    Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection", 2008). Subdividing
+    by those items therefore loses no pair.
+    """
+    is_crowded = F.col("count") > CROWDED_BUCKET
+    crowded = members.where(is_crowded)
+    if crowded.isEmpty():
+        return [members, members]
+    items = sets.join(crowded, "id", "left_semi").select("id", F.explode("items").alias("item"))
+    rarest_first = materialize(
+        attach(items, items.groupBy("item").count(), ["item"])
+        .groupBy("id")
+        .agg(collect_in_order("item", ["count"]).alias("rarest"))
+    )
+
+    def subdivided(least_overlap: float) -> DataFrame:
+        unshared = F.floor(F.col("size") * (1 - least_overlap + _FLOAT_SLACK)).cast("int")
+        rare_item = F.explode(F.slice("rarest", 1, unshared + 1))
+        parts = crowded.join(rarest_first, "id").withColumn("item", rare_item)
+        parts = parts.withColumn("bucket", F.xxhash64("bucket", "item")).select(*members.columns)
+        return members.where(~is_crowded).unionByName(parts)
+
+    return [subdivided(2 * threshold / (1 + threshold)), subdivided(threshold)]
 
 
 def _buckets(sets: DataFrame, threshold: float) -> DataFrame:

@@ -7,9 +7,8 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from payledger.operators import joins, ordering, paging
+from payledger.operators import joins, ordering, paging, similarity
 from payledger.operators.graph import connected_components
-from payledger.operators.similarity import similar_sets
 from tests.compare import plan_of
 from tests.tables import frame, tuples
 
@@ -155,7 +154,9 @@ def test_components_of_a_long_chain_a_hub_and_small_groups(spark):
     assert tuples(found) == sorted((node, min(group), len(group)) for node, group in groups.items())
 
 
-def test_similar_sets_are_found_down_to_the_threshold(spark):
+@pytest.mark.parametrize("crowded_above", [1, 1000])
+def test_similar_sets_are_found_down_to_the_threshold(spark, monkeypatch, crowded_above):
+    monkeypatch.setattr(similarity, "CROWDED_BUCKET", crowded_above)
     rng = random.Random(5)
     sets = []
     for _ in range(60):
@@ -167,6 +168,19 @@ def test_similar_sets_are_found_down_to_the_threshold(spark):
     )
     true_pairs = {pair for pair in scored if pair[2] >= 0.8}
     df = frame(spark, "id int, items array<int>", [*enumerate(map(sorted, sets))])
-    found = tuples(similar_sets(df, 0.8))
+    found = tuples(similarity.similar_sets(df, 0.8))
     assert len(true_pairs) == 60
     assert set(found) <= true_pairs and len(found) == len(set(found)) >= 58
+
+
+def test_subdividing_crowded_buckets_saves_comparisons_and_loses_no_pair(spark, monkeypatch):
+    rng = random.Random(23)
+    tails = [rng.sample(range(100, 10**6), rng.choice([0, 2, 4] + [9] * 60)) for _ in range(400)]
+    df = frame(spark, "id int, items array<int>", [*enumerate([*range(32), *p] for p in tails)])
+    found, compared = {}, {}
+    for crowded_above in (1, 1000):
+        monkeypatch.setattr(similarity, "CROWDED_BUCKET", crowded_above)
+        found[crowded_above] = tuples(similarity.similar_sets(df, 0.8))
+        compared[crowded_above] = similarity.candidate_pairs(df, 0.8).count()
+    assert found[1] == found[1000] != []
+    assert compared[1] < compared[1000] / 20
