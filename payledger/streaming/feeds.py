@@ -20,8 +20,9 @@ _CUTS = "cuts.json"
 
 def read_feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The rows of `table` that land as Parquet files anywhere under `folder`, as a stream."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true")
-    return reader.parquet(folder)
+    # By default Spark passes over a file that is a week older than the newest it has seen.
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def publish_batches(

@@ -1,5 +1,6 @@
 """Streams give the result of one batch, however their input is cut, shuffled or replayed."""
 
+import os
 import random
 from datetime import timedelta
 
@@ -62,6 +63,17 @@ def test_a_backfill_merges_its_parts_and_can_be_repeated(spark, data_root, tmp_p
     assert len(Store(spark, str(tmp_path)).tables[jobs.HOURLY_ARRIVALS].parts) == 2
 
 
+def test_a_file_that_lands_with_an_old_time_is_still_read(spark, books_with, tmp_path):
+    books = books_with()
+    for seq, days_old in enumerate((0, 0, 400)):
+        file = tmp_path / f"{seq}.parquet"
+        pq.write_table(as_arrow("invoice_event", [event(seq, status="IMPORT_FAILED")]), file)
+        os.utime(file, (0, file.stat().st_mtime - days_old * 86_400))
+        feed = read_feed(spark, str(tmp_path), "invoice_event")
+        jobs.alert_on_failures(feed, books).awaitTermination()
+    assert tuples(books.store.read(jobs.ALERTS), "event_seq") == [(0,), (1,), (2,)]
+
+
 def test_a_late_arrival_unites_two_bursts(spark):
     def at(*seconds):
         rows = [("C01", NOON + timedelta(seconds=offset)) for offset in seconds]
