@@ -2,7 +2,7 @@
 
 When a decimal result would need more than 38 digits, Spark rounds it. Rounding that again to the
 places wanted can turn 0.00004999 into 0.0001. These functions keep every step exact and then round
-once, half away from zero.
+once, half away from zero. A product beyond 10^30 raises rather than losing digits.
 """
 
 from decimal import Decimal

@@ -10,6 +10,7 @@ kind, a fraction where a whole number belongs, or a number too large for its col
 it reads as null, and its JSON name is listed in `unreadable` beside it.
 """
 
+import re
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from payledger.functions import ColumnOrName
-from payledger.functions.lists import present
 from payledger.functions.text import camel_case, translated
 from payledger.operators.flatten import computed_once
 from payledger.sources.schemas import DECIMAL, INVOICE_LINE, KEY, TEXT, record
@@ -89,18 +89,18 @@ def parse_invoices(
     # Every value is first taken as text, so that quoted and bare numbers read alike and exactly.
     layout = [*header.as_text(), f"lines: array<struct<{', '.join(line.as_text())}>>"]
     texts = F.when(F.isnull("reject_reason"), invoice_value("", f"struct<{', '.join(layout)}>"))
-    sent = F.col("_sent")
-    lines = F.transform(
-        sent["lines"],
-        lambda item, index: line.typed(item, F.concat(F.lit(".lines["), index, F.lit("]"))),
-    )
-    lines = F.zip_with(sent["lines"], lines, line.with_unreadable)
+    typed_header = header.typed("_sent", path=f"'{_INVOICE_PATH}'")
+    typed_line = line.typed("item", path=f"'{_INVOICE_PATH}.lines[' || place || ']'")
+    lines = f"""zip_with(
+        _sent.lines,
+        transform(_sent.lines, (item, place) -> {typed_line}),
+        (item, typed) -> {line.with_unreadable("item", "typed")})"""
     return (
         open_payloads(arrivals)
         .withColumn("_sent", texts)
-        .withColumn("_header", header.typed(sent, F.lit("")))
-        .withColumns({"_header": header.with_unreadable(sent, F.col("_header")), "lines": lines})
-        .select(*arrivals.columns, "reject_reason", "_header.*", "lines")
+        .withColumn("_typed", F.expr(typed_header))
+        .withColumn("_header", F.expr(header.with_unreadable("_sent", "_typed")))
+        .select(*arrivals.columns, "reject_reason", "_header.*", F.expr(lines).alias("lines"))
     )
 
 
@@ -117,7 +117,10 @@ def json_kind(value: ColumnOrName) -> Column:
 
 
 class _Fields:
-    """The wanted fields of a header or of a line, under their JSON names."""
+    """The wanted fields of a header or of a line, under their JSON names.
+
+    Their expressions are SQL text, since building this many column by column takes a second.
+    """
 
     def __init__(
         self, schema: StructType, json_names: Mapping[str, str], only: Collection[str] | None
@@ -127,34 +130,40 @@ class _Fields:
             for field in schema
             if only is None or field.name in only
         }
+        for name in self._fields:
+            if not re.fullmatch(r"[\w .-]+", name):
+                raise ValueError(f"{name!r} cannot be used as a JSON field name")
 
     def as_text(self) -> list[str]:
         return [f"`{name}`: string" for name in self._fields]
 
-    def typed(self, sent: Column, path: Column) -> Column:
+    def typed(self, sent: str, path: str) -> str:
         values = (
-            _read(sent, name, field.dataType, path).alias(field.name)
+            f"'{field.name}', {_read(sent, name, field.dataType, path)}"
             for name, field in self._fields.items()
         )
-        return F.struct(*values)
+        return f"named_struct({', '.join(values)})"
 
-    def with_unreadable(self, sent: Column, typed: Column) -> Column:
-        lost = (
-            F.when(sent[name].isNotNull() & typed[field.name].isNull(), camel_case(field.name))
+    def with_unreadable(self, sent: str, typed: str) -> str:
+        kept = "".join(f"'{field.name}', {typed}.{field.name}, " for field in self._fields.values())
+        lost = ", ".join(
+            f"if({sent}.`{name}` IS NOT NULL AND {typed}.{field.name} IS NULL, "
+            f"'{camel_case(field.name)}', NULL)"
             for name, field in self._fields.items()
         )
-        return typed.withField("unreadable", present(*lost))
+        unreadable = f"filter(CAST(array({lost}) AS array<string>), name -> name IS NOT NULL)"
+        return f"named_struct({kept}'unreadable', {unreadable})"
 
 
-def _read(sent: Column, name: str, kind: DataType, path: Column) -> Column:
-    text = sent[name]
+def _read(sent: str, name: str, kind: DataType, path: str) -> str:
+    text, sql_type = f"{sent}.`{name}`", kind.simpleString()
     if kind == TEXT:
         # Only text that could have been something else is worth a second look at the payload.
-        original = invoice_value(F.concat(path, F.lit(f"['{name}']")), "variant")
-        usable = ~text.rlike(_MAYBE_NOT_TEXT) | (F.schema_of_variant(original) == "STRING")
-        return F.when(text.isNotNull() & usable, text)
-    value = text.try_cast(kind)
+        original = f"""try_variant_get(_sealed, {path} || '["{name}"]')"""
+        return f"""CASE WHEN {text} IS NULL OR {text} NOT RLIKE r'{_MAYBE_NOT_TEXT}'
+            OR schema_of_variant({original}) = 'STRING' THEN {text} END"""
+    value = f"try_cast({text} AS {sql_type})"
     if kind != DECIMAL:
-        exact = text.try_cast("decimal(38,18)")
-        value = F.coalesce(value, F.when(exact % 1 == 0, exact.try_cast(kind)))
-    return F.when(text.rlike(_NUMBER), value)
+        exact = f"try_cast({text} AS decimal(38,18))"
+        value = f"coalesce({value}, if({exact} % 1 = 0, try_cast({exact} AS {sql_type}), NULL))"
+    return f"if({text} RLIKE r'{_NUMBER}', {value}, NULL)"

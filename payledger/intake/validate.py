@@ -149,8 +149,12 @@ def _error(broken: Column, code: str, message: Column | str, index: Column | Non
 
 
 def _field_faults(fields: Column, index: Column, widths: dict[str, int]) -> Column:
+    def exceeds(text: Column, width: int) -> Column:
+        # Cleaning only shortens, so text that fits as sent need not be cleaned to tell.
+        return (F.length(text) > width) & (F.length(clean(text)) > width)
+
     too_long = (
-        _fault(F.length(clean(fields[name])) > width, index, name, "TOO_LONG")
+        _fault(exceeds(fields[name], width), index, name, "TOO_LONG")
         for name, width in widths.items()
     )
     unreadable = F.transform(

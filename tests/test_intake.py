@@ -116,6 +116,14 @@ def test_values_are_read_exactly_or_listed_as_unreadable(spark, field, column, r
 def test_a_sender_may_have_its_own_name_for_a_field(spark):
     body = {"scanLink": "a", "sourceUrl": "b"}
     assert parsed(spark, body, json_names={"source_url": "scanLink"})[0].source_url == "a"
+    with pytest.raises(ValueError, match="JSON field name"):
+        parsed(spark, body, json_names={"source_url": "it's"})
+
+
+def test_text_in_a_line_may_look_like_something_else(spark):
+    sent = ["plain", "1.5 inch pipe", 1.5, "[sic]", ["sic"]]
+    (row,) = parsed(spark, {"lines": [{"description": value} for value in sent]})
+    assert [line.description for line in row.lines] == [sent[0], sent[1], None, sent[3], None]
 
 
 def test_census_counts_the_last_of_a_repeated_name(spark):
