@@ -101,7 +101,8 @@ def _split(df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str]) -> D
 
 def _range_count(rows: DataFrame) -> int:
     """How many ranges Spark has made. With only one, nothing is carried anywhere."""
-    return max(rows.rdd.getNumPartitions(), 1)
+    last = rows.select(_RANGE).tail(1)
+    return last[0][_RANGE] + 1 if last else 1
 
 
 def _within_range(by: Sequence[str]) -> WindowSpec:
