@@ -5,12 +5,28 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+# A placed hash is one long: a hash in its upper bits, and a place in the text in these lower ones.
+PLACE_BITS = (1 << 31) - 1
 
 
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.array_remove(F.split(text, r"\s+"), "")
+
+
+def placed(hashed: Column, place: Column) -> Column:
+    """A hash and a place as one number, which sorts several times faster than a pair does."""
+    return hash_of(hashed).bitwiseOR(place)
+
+
+def hash_of(entry: Column) -> Column:
+    """The hash part of a placed hash: the smallest value that an entry with that hash can have."""
+    return entry.bitwiseAND(~PLACE_BITS)
+
+
+def place_of(entry: Column) -> Column:
+    """The place part of a placed hash."""
+    return entry.bitwiseAND(PLACE_BITS).cast("int")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -15,17 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payledger.functions import ColumnOrName, as_column, named
-from payledger.llm.arrays import count_below, let, words_of
+from payledger.functions import ColumnOrName, named
+from payledger.llm.arrays import PLACE_BITS, count_below, hash_of, let, place_of, placed, words_of
 from payledger.llm.documents import whole_text
 
 KMER_WORDS = 5
 TUPLE_SIZE = 2
 ORDERS = 128
 
-# An entry is one long: a hash in its upper bits, and a place in the text in these lower ones.
-_PLACE = (1 << 31) - 1
-
 
 def fingerprint_documents(
     docs: DataFrame, *keep: ColumnOrName, versions: Sequence[str] = (), **shape: int
@@ -59,15 +56,10 @@ def signature(
     def tuple_hashes(kmers: Column, ring: Column) -> Column:
         def hash_from(first: Column) -> Column:
             smallest = (ring[(first + step) % F.size(ring)] for step in range(tuple_size))
-            places = F.sort_array(F.array(*map(_place, smallest)))
+            places = F.sort_array(F.array(*map(place_of, smallest)))
             return F.hash(F.transform(places, lambda place: kmers[place]))
 
-        spacing = ((1 << 63) - 1) // orders
-        starts = F.transform(
-            F.sequence(F.lit(-orders), F.lit(orders - 2), F.lit(2)),
-            lambda turn: count_below(ring, turn.cast("long") * spacing),
-        )
-        return F.transform(starts, hash_from)
+        return F.transform(_rotations(ring, orders), hash_from)
 
     return let(
         _kmers(words_of(whole_text(text)), kmer_words),
@@ -83,8 +75,8 @@ def likeness(left: ColumnOrName, right: ColumnOrName) -> Column:
 
 def signature_text(hashes: ColumnOrName) -> Column:
     """A signature as one string of eight hex digits per order."""
-    digits = F.transform(as_column(hashes), lambda value: F.hex(value.cast("long") + (1 << 31)))
-    return F.lower(F.array_join(F.transform(digits, lambda each: F.lpad(each, 8, "0")), ""))
+    digits = F.transform(hashes, lambda value: F.lpad(F.hex(value + (1 << 31)), 8, "0"))
+    return F.lower(F.array_join(digits, ""))
 
 
 def _kmers(words: Column, length: int) -> Column:
@@ -100,23 +92,27 @@ def _kmers(words: Column, length: int) -> Column:
 
 
 def _numbered_ring(kmers: Column) -> Column:
-    """Sorted entries whose hash is that of a k-mer together with its occurrence number."""
+    """The sorted placed hashes of the k-mers, a repeat being hashed anew with its occurrence number."""
 
     def number(by_kmer: Column) -> Column:
-        def rehash(entry: Column, index: Column) -> Column:
-            kmer = entry.bitwiseAND(~_PLACE)
-            is_repeat = F.get(by_kmer, index - 1) >= kmer
-            occurrence = F.when(is_repeat, index - count_below(by_kmer, kmer)).otherwise(0)
-            return _entry(F.xxhash64(kmer, occurrence), entry.bitwiseAND(_PLACE))
+        def numbered(entry: Column, index: Column) -> Column:
+            occurrence = index - count_below(by_kmer, hash_of(entry))
+            anew = placed(F.xxhash64(hash_of(entry), occurrence), place_of(entry))
+            return F.when(F.get(by_kmer, index - 1) >= hash_of(entry), anew).otherwise(entry)
 
-        return F.sort_array(F.transform(by_kmer, rehash))
+        return F.sort_array(F.transform(by_kmer, numbered))
 
-    return let(F.sort_array(F.transform(kmers, _entry)), number)
+    return let(F.sort_array(F.transform(kmers, placed)), number)
 
 
-def _entry(hashed: Column, place: Column) -> Column:
-    return hashed.bitwiseAND(~_PLACE).bitwiseOR(place)
+def _rotations(ring: Column, orders: int) -> Column:
+    """Where in the ring each order starts, found by merging evenly spaced marks into it."""
+    turns = F.sequence(F.lit(-orders).cast("long"), F.lit(orders - 2), F.lit(2))
+    spacing = ((1 << 63) - 1) // orders
+    marks = F.transform(turns, lambda turn: (turn * spacing).bitwiseOR(PLACE_BITS))
 
+    def if_mark(entry: Column, index: Column) -> Column:
+        return F.when(entry.bitwiseAND(PLACE_BITS) == PLACE_BITS, index).otherwise(-1)
 
-def _place(entry: Column) -> Column:
-    return entry.bitwiseAND(_PLACE).cast("int")
+    indexes = F.array_remove(F.transform(F.sort_array(F.concat(ring, marks)), if_mark), -1)
+    return F.transform(indexes, lambda index, earlier_marks: index - earlier_marks)

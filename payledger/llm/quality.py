@@ -10,13 +10,14 @@ else of the corpus, and the sketches of several deliveries can be pooled without
 Everything is built from Spark's own functions. Texts are never shuffled to be judged.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payledger.functions import ColumnOrName, named
-from payledger.llm.arrays import WORD, let, words_of
+from payledger.llm.arrays import hash_of, let, place_of, placed, words_of
 from payledger.llm.documents import broadcast_if_few, document_key, whole_text, without
 from payledger.operators.joins import attach
 from payledger.session import materialize, tune
@@ -96,7 +97,7 @@ def measure(docs: DataFrame, *keep: ColumnOrName) -> DataFrame:
     whatever group, if it is too short or mostly repetition.
     """
     text = whole_text()
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
 
     def counts(words: Column, lines: Column) -> Column:
         found = {
@@ -104,7 +105,7 @@ def measure(docs: DataFrame, *keep: ColumnOrName) -> DataFrame:
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": let(_windows(words), _words_in_repeats),
+            "n_repeat_words": _words_in_repeats(words),
             "n_lines": F.size(lines),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         }
@@ -154,25 +155,31 @@ def _fences(name: str, spreads: float) -> Column:
     return F.struct(*named(low=low, high=upper + reach))
 
 
-def _windows(words: Column) -> Column:
-    starts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return F.transform(starts, lambda word, at: F.concat_ws(" ", word, words[at + 1], words[at + 2]))
+def _words_in_repeats(words: Column) -> Column:
+    """Hashes single out the few windows that may be repeats, and their words then settle it."""
 
+    def window(at: Column) -> list[Column]:
+        return [words[at], words[at + 1], words[at + 2]]
 
-def _words_in_repeats(windows: Column) -> Column:
-    """Sorting brings equal windows together; their hash comes first only to make it faster."""
+    def spelled(at: Column) -> Column:
+        return F.struct(*named(window=F.concat_ws(" ", *window(at)), at=at))
 
-    def covered(ordered: Column) -> Column:
+    starts = F.sequence(F.lit(0), F.size(words) - 3)
+    hashed = F.transform(starts, lambda at: placed(F.xxhash64(*window(at)), at))
+    suspects = F.transform(F.transform(_with_twins(hashed, hash_of), place_of), spelled)
+    repeats = _with_twins(suspects, lambda suspect: suspect["window"])["at"]
+    covered = F.flatten(F.transform(repeats, lambda at: F.array(at, at + 1, at + 2)))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose `key`, which must lead their sort order, another entry has too."""
+
+    def among(ordered: Column) -> Column:
         def has_twin(entry: Column, index: Column) -> Column:
-            before, after = (F.get(ordered, index + step)["window"] for step in (-1, 1))
-            return (before == entry["window"]) | (after == entry["window"])
+            before, after = (key(F.get(ordered, index + step)) for step in (-1, 1))
+            return (key(entry) == before) | (key(entry) == after)
 
-        repeated = F.filter(ordered, has_twin)
-        places = F.transform(repeated, lambda entry: F.sequence(entry["at"], entry["at"] + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
+        return F.filter(ordered, has_twin)
 
-    entries = F.transform(
-        windows, lambda window, at: F.struct(*named(hash=F.hash(window), window=window, at=at))
-    )
-    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_differ, 0).otherwise(let(F.sort_array(entries), covered))
+    return let(F.sort_array(entries), among)
