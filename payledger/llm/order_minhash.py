@@ -53,18 +53,15 @@ def signature(
     if min(kmer_words, tuple_size, orders) < 1:
         raise ValueError("k-mers, tuples and signatures need at least one element")
 
-    def tuple_hashes(kmers: Column, ring: Column) -> Column:
+    def tuple_hashes(ring: Column) -> Column:
         def hash_from(first: Column) -> Column:
-            smallest = (ring[(first + step) % F.size(ring)] for step in range(tuple_size))
-            places = F.sort_array(F.array(*map(place_of, smallest)))
-            return F.hash(F.transform(places, lambda place: kmers[place]))
+            smallest = F.array(*(ring[(first + step) % F.size(ring)] for step in range(tuple_size)))
+            in_text_order = F.array_sort(smallest, lambda a, b: place_of(a) - place_of(b))
+            return F.hash(F.transform(in_text_order, hash_of))
 
         return F.transform(_rotations(ring, orders), hash_from)
 
-    return let(
-        _kmers(words_of(whole_text(text)), kmer_words),
-        lambda kmers: let(_numbered_ring(kmers), lambda ring: tuple_hashes(kmers, ring)),
-    )
+    return let(_numbered_ring(_kmers(words_of(whole_text(text)), kmer_words)), tuple_hashes)
 
 
 def likeness(left: ColumnOrName, right: ColumnOrName) -> Column:
