@@ -91,9 +91,10 @@ def redact_secrets(
     edits = broadcast_if_few(edits, edits.agg(F.sum(F.size("cuts"))).first()[0] or 0)
     redacted = _replace(whole_text(docs["text"]), edits["cuts"], placeholder)
     changes = {"text": redacted, "n_chars": F.length(redacted)}
+    own = {name: docs[f"`{name.replace('`', '``')}`"] for name in docs.columns}
     columns = [
-        F.coalesce(changes[name], docs[place]).alias(name) if name in changes else docs[place]
-        for place, name in enumerate(docs.columns)
+        F.coalesce(changes[name], column).alias(name) if name in changes else column
+        for name, column in own.items()
     ]
     return docs.join(edits, document_key(docs) == edits["key"], "left").select(*columns)
 
