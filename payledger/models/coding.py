@@ -15,8 +15,6 @@ from payledger.operators.joins import attach, optional_lookup
 from payledger.session import materialize
 from payledger.terms import staged_lines
 
-# A clue votes only for accounts with at least this share of its lines, so for ten at most.
-_LEAST_SHARE = 0.1
 # Raising shares to this power lets one decisive clue outvote many vague ones.
 _SHARPNESS = 3
 
@@ -72,9 +70,8 @@ def _learn_votes(training: DataFrame) -> DataFrame:
     # One imagined contrary line keeps a clue seen once from counting as certain.
     share = F.col("count") / (F.col("lines") + 1)
     # Whole-number votes add up the same in any order, which keeps ties repeatable.
-    vote = (F.pow(share, _SHARPNESS) * 1_000_000).cast("bigint")
-    shares = attach(seen, totals, ["clue"]).where(share >= _LEAST_SHARE)
-    return shares.select("clue", "account", vote.alias("vote"))
+    vote = F.ceil(F.pow(share, _SHARPNESS) * 1e12)
+    return attach(seen, totals, ["clue"]).select("clue", "account", vote.alias("vote"))
 
 
 def _account_with_most(measure: str) -> Column:

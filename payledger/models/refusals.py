@@ -72,14 +72,13 @@ def _with_vendor_record(invoices: DataFrame, base_rate: float) -> DataFrame:
     other_imports = F.col("imports") - F.isnotnull("label").cast("int")
     other_failures = or_zero("failures") - or_zero("label")
     rate = (other_failures + _PRIOR_INVOICES * base_rate) / (other_imports + _PRIOR_INVOICES)
-    inputs = F.array_append("signs", F.round(F.log(rate / (1 - rate)), 1))
+    inputs = F.array_append("signs", F.log(rate / (1 - rate)))
     described = attach(invoices, records, ["vendor"]).withColumn("inputs", inputs)
     return described.withColumn("features", array_to_vector(F.col("inputs")))
 
 
 def _fit(described: DataFrame) -> LogisticRegressionModel:
-    # The inputs are coarse, so the examples collapse to a few thousand weighted rows however many
-    # there are, and the optimiser's passes cost next to nothing.
+    # Exactly equal examples become one weighted row, which changes nothing but the cost of a pass.
     weighted = described.dropna(subset="label").groupBy("inputs", "label").count()
     examples = materialize(weighted).withColumn("features", array_to_vector(F.col("inputs")))
     learner = LogisticRegression(weightCol="count", regParam=_REGULARIZATION, tol=1e-4)
