@@ -1,13 +1,15 @@
 """From JSON text to typed invoices.
 
 A payload is accepted if the whole text is one JSON object, or an array of exactly one. Field names
-are the camelCase column names and are case-sensitive; of a repeated name the last counts. Text
-that nests a thousand levels deep or has a number of over a thousand digits is not taken for JSON.
+are the camelCase column names and are case-sensitive; of a repeated name the last counts. Spark's
+parser stops at a thousand levels of nesting, names of 50,000 characters and texts of 20 million; a
+payload that it cannot read and that goes beyond these is TOO_LARGE rather than NOT_JSON.
 
 Senders are loose with types, so a text field also takes a whole number, and a number field also
-takes quoted digits. Amounts are rounded half away from zero to four places. A value of any other
-kind, a fraction where a whole number belongs, or a number too large for its column is *unreadable*:
-it reads as null, and its JSON name is listed in `unreadable` beside it.
+takes quoted digits. Numbers are read from their digits, however many, and amounts are rounded half
+away from zero to four places. A value of any other kind, a fraction where a whole number belongs,
+or a number too large for its column is *unreadable*: it reads as null, and its JSON name is listed
+in `unreadable` beside it.
 """
 
 import re
@@ -43,26 +45,40 @@ _INVOICE_PATH = "$[0][0]"
 # How a boolean, a list, an object or a fraction begins once it has been turned into text.
 _MAYBE_NOT_TEXT = r"\A(true|false|[\[{]|-?([0-9]+\.|Infinity))"
 
-# Digits and exponent are limited because even a forgiving cast fails or hangs on absurd ones.
-_NUMBER = r"\A-?[0-9]{1,1000}(\.[0-9]{1,1000})?([eE][-+]?[0-9]{1,3})?\z"
+_NUMBER = r"\A(-?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([-+]?[0-9]+))?\z"
+_PLAIN_WHOLE = r"\A-?[0-9]{1,19}\z"
+_PLAIN_DECIMAL = r"\A-?[0-9]{1,19}(\.[0-9]{1,19})?\z"
+
+# Spark would hold a number with an exponent or over 38 digits as a double, losing digits. Before
+# parsing, each is therefore rewritten as a list of this tag and the number's text.
+_TAG = "bare number"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_MAYBE_INEXACT = r"[0-9](?:[eE][-+]?[0-9]|[0-9.]{38})"
+_NEXT_INEXACT = (
+    rf"""\G((?:[^"0-9-]++|{_STRING}|-?[0-9.]{{1,38}}+(?![0-9.eE]))*+)"""
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+)"
+)
+
+# The limits of Spark's JSON parser, less the two levels in which a payload is wrapped for it.
+_DEEPEST, _LONGEST_NAME, _LONGEST_TEXT = 998, 50_000, 20_000_000
 
 
-def open_payloads(arrivals: DataFrame) -> DataFrame:
+def open_payloads(arrivals: DataFrame, exact_numbers: bool = False) -> DataFrame:
     """Parse each payload for `invoice_value`, and add a `reject_reason` if it holds no invoice."""
-    arrivals.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark ignores whatever follows the first JSON value. So a payload is parsed as `[list, hash]`
     # or `[[object, hash]]`, where its hash comes second only if it was one whole value.
     payload, seal = F.col("payload"), F.xxhash64("payload")
     is_list = F.ltrim(payload, F.lit(" \t\r\n")).startswith("[")
     opening, closing = (F.when(is_list, bracket).otherwise(bracket * 2) for bracket in "[]")
-    sealed = F.concat(opening, payload, F.lit(","), seal, closing)
+    text = _with_numbers_tagged(payload) if exact_numbers else payload
+    sealed = F.concat(opening, text, F.lit(","), seal, closing)
 
     def at(path: str, kind: str) -> Column:
         return F.try_variant_get("_sealed", path, kind)
 
     second = F.when(is_list, at("$[1]", "bigint")).otherwise(at("$[0][1]", "bigint"))
     reject_reason = (
-        F.when(~second.eqNullSafe(seal), "NOT_JSON")
+        F.when(~second.eqNullSafe(seal), _why_unparsed(payload))
         .when(is_list & at("$[0][1]", "variant").isNotNull(), "SEVERAL_ELEMENTS")
         .when(invoice_value("", "struct<>").isNull(), "NOT_AN_OBJECT")
     )
@@ -96,7 +112,7 @@ def parse_invoices(
         transform(_sent.lines, (item, place) -> {typed_line}),
         (item, typed) -> {line.with_unreadable("item", "typed")})"""
     return (
-        open_payloads(arrivals)
+        open_payloads(arrivals, exact_numbers=True)
         .withColumn("_sent", texts)
         .withColumn("_typed", F.expr(typed_header))
         .withColumn("_header", F.expr(header.with_unreadable("_sent", "_typed")))
@@ -155,15 +171,47 @@ class _Fields:
         return f"named_struct({kept}'unreadable', {unreadable})"
 
 
+def _with_numbers_tagged(payload: Column) -> Column:
+    tagged = F.regexp_replace(payload, _NEXT_INEXACT, f'$1["{_TAG}","$2"]')
+    return F.when(payload.rlike(_MAYBE_INEXACT), tagged).otherwise(payload)
+
+
+def _why_unparsed(payload: Column) -> Column:
+    def descend(depth: Column, bracket: Column) -> Column:
+        step = F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.when(depth > _DEEPEST, depth).otherwise(depth + step)
+
+    brackets = F.split(F.regexp_replace(payload, rf'{_STRING}?|[^"\[\]{{}}]++', ""), "")
+    strings = F.regexp_extract_all(payload, F.lit(rf"{_STRING}?\s*+:?"), 0)
+    too_large = (
+        (F.length(payload) > _LONGEST_TEXT)
+        | F.exists(strings, lambda text: text.endswith(":") & (F.length(text) > _LONGEST_NAME))
+        | (F.aggregate(brackets, F.lit(0), descend) > _DEEPEST)
+    )
+    return F.when(too_large, "TOO_LARGE").otherwise("NOT_JSON")
+
+
 def _read(sent: str, name: str, kind: DataType, path: str) -> str:
-    text, sql_type = f"{sent}.`{name}`", kind.simpleString()
+    text = f"{sent}.`{name}`"
     if kind == TEXT:
         # Only text that could have been something else is worth a second look at the payload.
         original = f"""try_variant_get(_sealed, {path} || '["{name}"]')"""
-        return f"""CASE WHEN {text} IS NULL OR {text} NOT RLIKE r'{_MAYBE_NOT_TEXT}'
-            OR schema_of_variant({original}) = 'STRING' THEN {text} END"""
-    value = f"try_cast({text} AS {sql_type})"
-    if kind != DECIMAL:
-        exact = f"try_cast({text} AS decimal(38,18))"
-        value = f"coalesce({value}, if({exact} % 1 = 0, try_cast({exact} AS {sql_type}), NULL))"
-    return f"if({text} RLIKE r'{_NUMBER}', {value}, NULL)"
+        return rf"""CASE WHEN {text} IS NULL OR {text} NOT RLIKE r'{_MAYBE_NOT_TEXT}'
+            OR schema_of_variant({original}) = 'STRING' THEN {text}
+            ELSE nullif(regexp_extract({text}, r'\A\["{_TAG}","(-?[0-9]+)"\]\z'), '') END"""
+    plain, sql_type = _PLAIN_DECIMAL if kind == DECIMAL else _PLAIN_WHOLE, kind.simpleString()
+    return f"""CASE WHEN {text} RLIKE r'{plain}' THEN try_cast({text} AS {sql_type})
+        WHEN {text} IS NOT NULL THEN try_cast({_exact_number(text, kind)} AS {sql_type}) END"""
+
+
+def _exact_number(text: str, kind: DataType) -> str:
+    """Any number as a decimal. Its first 40 digits settle that, so a cast never sees absurd ones."""
+    sign, whole, fraction, exponent = (f"regexp_extract(n, r'{_NUMBER}', {i})" for i in (1, 2, 3, 4))
+    digits = f"trim(LEADING '0' FROM {whole} || {fraction})"
+    point = f"length(d) - length({fraction}) + coalesce(try_cast({exponent} AS double), 0)"
+    is_whole = "true" if kind == DECIMAL else f"length(trim(TRAILING '0' FROM d)) <= {point}"
+    short = f"{sign} || '0.' || left(d, 40) || 'e' || int(greatest(least({point}, 40), -40))"
+    untagged = rf"""regexp_replace({text}, r'\A\["{_TAG}","(.*)"\]\z', '$1')"""
+    return f"""try_cast(transform(array({untagged}), n -> transform(array({digits}), d ->
+        CASE WHEN {whole} = '' THEN NULL WHEN d = '' THEN '0' WHEN {is_whole} THEN {short} END
+        )[0])[0] AS decimal(38,4))"""

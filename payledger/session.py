@@ -17,6 +17,8 @@ CONCURRENT_JOBS = 8
 _RUNTIME_SETTINGS = {
     # Split the hot partition of a join even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Senders do repeat a field name within a JSON object; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # A stream may keep a row of state per invoice, which must not have to fit in the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -43,7 +43,13 @@ def test_only_one_whole_object_is_accepted(spark):
         "[{}],2": "NOT_JSON",
         "{'a': 1}": "NOT_JSON",
         '{"a": NaN}': "NOT_JSON",
-        "[" * 5000: "NOT_JSON",
+        "[" * 900: "NOT_JSON",
+        '{"a": 01e5}': "NOT_JSON",
+        '{"a": ' + "7" * 1001 + "}": None,
+        '{"a": ' + "[" * 997 + "]" * 997 + "}": None,
+        '{"a": ' + "[" * 998 + "]" * 998 + "}": "TOO_LARGE",
+        '{"' + "a" * 50_001 + '": 1}': "TOO_LARGE",
+        "1e5": "NOT_AN_OBJECT",
         "[{}, null]": "SEVERAL_ELEMENTS",
         "[]": "NOT_AN_OBJECT",
         "[[{}]]": "NOT_AN_OBJECT",
@@ -87,7 +93,11 @@ def test_damaged_payloads_are_accepted_exactly_when_they_are_still_json(spark):
                 "1000000000000000": None,
                 "1e999": None,
                 '"1e2147483647"': None,
-                '"1e-2000000000"': None,
+                '"1e-2000000000"': 0,
+                '"1e0002"': 100,
+                "1.234567890123456789e14": Decimal("123456789012345.6789"),
+                "0.00004" + "9" * 2000: 0,
+                "5" + "0" * 2000 + "e-2005": Decimal("0.0001"),
                 '"1,000"': None,
                 '""': None,
                 "true": None,
@@ -97,13 +107,15 @@ def test_damaged_payloads_are_accepted_exactly_when_they_are_still_json(spark):
             "vendorKey",
             "vendor_key",
             {'"12"': 12, "12.0": 12, "1e2": 100, str(2**63 - 1): 2**63 - 1, str(2**63): None}
-            | {"1.5": None, '"V-12"': None, '"1e-2000000000"': None},
+            | {"1.5": None, '"V-12"': None, '"1e-2000000000"': None, "1." + "0" * 50 + "1": None}
+            | {"9.007199254740993e15": 9007199254740993},
         ),
         (
             "invoiceNumber",
             "invoice_number",
             {"17": "17", '"true"': "true", '"1.5"': "1.5", '"[a]"': "[a]", '" "': " "}
-            | {"true": None, "1.5": None, '["a"]': None, "{}": None},
+            | {"true": None, "1.5": None, '["a"]': None, "{}": None, "1e5": None}
+            | {"9" * 39: "9" * 39, '"1e5 \\" 2e5"': '1e5 " 2e5'},
         ),
     ],
 )
