@@ -1,10 +1,11 @@
 """Where the money goes: by company, month, vendor and account."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payledger.functions import named
-from payledger.functions.money import AMOUNT, list_total, or_zero, pro_rata, total
+from payledger.functions.lists import narrowed
+from payledger.functions.money import AMOUNT, or_zero, pro_rata, total
 from payledger.functions.text import group_label
 from payledger.functions.times import month_of
 from payledger.operators.joins import optional_lookup
@@ -80,18 +81,18 @@ def allocate_to_accounts(lines: DataFrame, order_lines: DataFrame) -> DataFrame:
     What is rounded is the cumulative amount, so a line's parts always add up to it exactly. A line
     with nothing to split over keeps its amount at `dist_index` -1.
     """
-    quantities = F.transform("dists.quantity_ordered", lambda value: F.when(value > 0, value))
+    dists = F.posexplode(narrowed("dists", "gl_account_key", "quantity_ordered"))
+    quantity, own = F.col("dist.quantity_ordered"), Window.partitionBy("po_line_key")
     shares = (
-        order_lines.select("po_line_key", "dists.gl_account_key", quantities.alias("quantities"))
-        .select("*", F.posexplode("quantities").alias("dist_index", "quantity"))
-        .dropna(subset="quantity")
+        order_lines.select("po_line_key", dists.alias("dist_index", "dist"))
+        .where(quantity > 0)
         .select(
             "po_line_key",
             "dist_index",
-            "quantity",
-            F.get("gl_account_key", "dist_index").alias("gl_account_key"),
-            list_total(F.slice("quantities", 1, F.col("dist_index"))).alias("before"),
-            list_total(F.col("quantities")).alias("whole"),
+            "dist.gl_account_key",
+            quantity.alias("quantity"),
+            (F.sum(quantity).over(own.orderBy("dist_index")) - quantity).alias("before"),
+            F.sum(quantity).over(own).alias("whole"),
         )
     )
     amount, before, whole = or_zero("line_amount"), F.col("before"), F.col("whole")
