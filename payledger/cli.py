@@ -1,4 +1,4 @@
-"""Command line: list the queries, run one, run a job, keep a stream going, or compact a table."""
+"""Command line: list the queries, run one, run a job or a stream, hand over, or compact."""
 
 import argparse
 import inspect
@@ -11,15 +11,28 @@ from pyspark.sql import DataFrame
 
 from payledger.catalog import QUERIES
 from payledger.functions.times import parse_time
-from payledger.plans import batch_import, intake, operator_requests, outbound, upkeep
+from payledger.plans import (
+    batch_import,
+    daily,
+    handover,
+    intake,
+    loading,
+    operator_requests,
+    outbound,
+    single_import,
+    upkeep,
+)
 from payledger.plans.books import Books, run_id
 from payledger.session import build_session
+from payledger.sources.flat import with_loaded
 from payledger.sources.ledger import DatabaseSource, FolderSource
 from payledger.sources.store import Store
 from payledger.streaming import jobs as streams
 from payledger.streaming.feeds import read_feed
 
 JOBS = {
+    "day": lambda books, args: daily.run_day(books, args.run_at),
+    "load-flat": lambda books, args: loading.load_flat(books.source, books.store),
     "intake": lambda books, args: intake.run_intake(
         books, books.source.spread("invoice_arrival"), run_id("intake", args.run_at)
     ),
@@ -27,8 +40,10 @@ JOBS = {
     "prepare": lambda books, args: batch_import.prepare_import(books, args.run_at, args.limit),
     "reconcile": lambda books, args: batch_import.reconcile_import(books, args.run_at),
     "requeue": lambda books, args: operator_requests.requeue(books, args.run_at),
-    "push": lambda books, args: operator_requests.push_requested(books, args.run_at),
-    "import-named": lambda books, args: operator_requests.import_named(books, args.run_at),
+    "push": lambda books, args: operator_requests.push_requested(books, args.run_at, args.session),
+    "import-named": lambda books, args: single_import.import_named(books, args.run_at),
+    "settle-named": lambda books, args: single_import.settle_named(books, args.run_at),
+    "move-vouchers": lambda books, args: single_import.move_waiting_vouchers(books, args.run_at),
     "close-sessions": lambda books, args: upkeep.close_sessions(books, args.run_at),
     "merge-status": lambda books, args: upkeep.merge_status_feed(books),
     "notify": lambda books, args: upkeep.notify_failures(books),
@@ -59,7 +74,12 @@ def _list(_args: argparse.Namespace) -> None:
 
 
 def _query(args: argparse.Namespace) -> None:
-    _deliver(QUERIES[args.name](build_session(), args.data, **dict(args.set)), args)
+    query, settings = QUERIES[args.name], dict(args.set)
+    if args.store:
+        if "store_dir" not in inspect.signature(query).parameters:
+            raise SystemExit(f"{args.name} reads nothing that a store changes")
+        settings["store_dir"] = args.store
+    _deliver(query(build_session(), args.data, **settings), args)
 
 
 def _job(args: argparse.Namespace) -> None:
@@ -71,6 +91,11 @@ def _stream(args: argparse.Namespace) -> None:
     start(read_feed(books.store.spark, args.feed, table), books, args.every).awaitTermination()
 
 
+def _hand_over(args: argparse.Namespace) -> None:
+    store = Store(build_session(), args.store)
+    handover.publish_handover(store, run_id(args.job, args.run_at), args.to).show()
+
+
 def _compact(args: argparse.Namespace) -> None:
     Store(build_session(), args.store).compact(args.table)
 
@@ -81,7 +106,8 @@ def _books(args: argparse.Namespace) -> Books:
         source = DatabaseSource(spark, **json.loads(args.database.read_text()))
     else:
         source = FolderSource(spark, args.data)
-    return Books(source, Store(spark, args.store))
+    store = Store(spark, args.store)
+    return Books(with_loaded(source, store), store)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -117,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", parents=[output], help="run a ready-made query")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--data", required=True, help="folder of Parquet tables")
+    query.add_argument("--store", help="see the tables as the jobs on this store have left them")
     query.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE")
     query.set_defaults(action=_query)
 
@@ -125,8 +152,16 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--run-at", type=parse_time, default=datetime.now(UTC), help="default: now")
     job.add_argument("--since", type=parse_time, help="the cursor, for publish")
     job.add_argument("--limit", type=int, help="invoices to take, for import and prepare")
+    job.add_argument("--session", type=int, help="the session to push into, for push")
     job.set_defaults(action=_job)
 
+    hand_over = commands.add_parser("hand-over", help="publish a run's vouchers for the ledger")
+    hand_over.add_argument("job", choices=("import", "prepare"))
+    hand_over.add_argument("--run-at", type=parse_time, required=True, help="the time of that run")
+    hand_over.add_argument("--store", required=True)
+    hand_over.add_argument("--to", required=True, help="folder in which the ledger looks")
+    hand_over.set_defaults(action=_hand_over)
+
     stream = commands.add_parser("stream", parents=[books], help="run a continuous job")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--feed", required=True, help="folder in which Parquet files land")

@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 
 from payledger.extracts.purchasing import (
     DISTRIBUTION,
+    accounts_of,
     per_distribution,
     with_accounts,
     with_order_numbers,
+    with_vendors,
 )
 from payledger.functions import ColumnOrName, named
 from payledger.functions.money import implied_quantity
 from payledger.functions.times import TimeLike
 from payledger.operators.changes import changed_since
-from payledger.operators.joins import belonging_to, optional_lookup
-from payledger.operators.nesting import LINES_PER_ROW, in_parts, nest_lines
-from payledger.operators.paging import STANDARD_PAGES, Page, paginate
+from payledger.operators.joins import belonging_to, optional_lookup, thinned_for
+from payledger.operators.nesting import Documents
+from payledger.operators.paging import STANDARD_PAGES, Page, paginate, up_to
 from payledger.sources.ledger import Source
-from payledger.terms import customer_names, unpaid, vendor_names
+from payledger.terms import customer_names, unpaid
 
 # The ledger's voucher status codes.
 _CLOSED, _OPEN = 1, 2
@@ -83,9 +85,11 @@ def invoice_lines(
     ]
     headers = _headers(vouchers, source["party"]).select(*header_columns, "updated_at")
     lines = belonging_to(source["voucher_line"], vouchers, "voucher_key")
-    rows = _with_distributions(lines.join(headers, "voucher_key"), source)
-    order = [*_latest_change_first(), "seq_no", "voucher_line_key", "dist_index"]
-    return paginate(rows, order, STANDARD_PAGES.page(page, page_size)).select(
+    wanted = STANDARD_PAGES.page(page, page_size)
+    order = [*_latest_change_first(), "seq_no", "voucher_line_key"]
+    lines = up_to(lines.join(headers, "voucher_key"), order, wanted)
+    rows = _with_distributions(lines, _order_lines_of(lines, source), source)
+    return paginate(rows, [*order, "dist_index"], wanted).select(
         "position", *header_columns, *_line_fields(), "updated_at"
     )
 
@@ -95,13 +99,22 @@ def invoices_with_lines(
     since: TimeLike | None = None,
     page: int | None = None,
     page_size: int | None = None,
-    lines_per_row: int | None = LINES_PER_ROW,
 ) -> DataFrame:
-    """`open_invoices`, each with its `lines` traced to order, receipt and account.
+    """`open_invoices`, each with all its `lines` traced to order, receipt and account.
 
-    Pages count invoices, and only the lines of the chosen invoices are traced. An invoice with
-    more than `lines_per_row` voucher lines goes on in further rows at the same position.
+    Pages count invoices, and only the lines of the chosen invoices are traced. For invoices too
+    large to be one row, `invoice_lines` is the flat extract.
     """
+    return invoice_documents(source, since, page, page_size).nested()
+
+
+def invoice_documents(
+    source: Source,
+    since: TimeLike | None = None,
+    page: int | None = None,
+    page_size: int | None = None,
+) -> Documents:
+    """The headers and lines of `invoices_with_lines`, not yet put together."""
     headers = open_invoices(source, since, page, page_size)
     received = source["receipt_line"].select(
         "rcvr_line_key",
@@ -109,13 +122,15 @@ def invoices_with_lines(
         *named(receipt_number=F.trim("tran_id"), receipt_date="tran_date"),
     )
     lines = belonging_to(source["voucher_line"], headers, "voucher_key")
-    order = ["seq_no", "voucher_line_key"]
-    lines = in_parts(lines, "voucher_key", order, lines_per_row)
+    received = thinned_for(received, lines, ["rcvr_line_key"])
+    ordered = _order_lines_of(lines, source)
+    orders = thinned_for(source["purchase_order"], ordered, ["po_key"])
     lines = optional_lookup(lines, received, "rcvr_line_key", "voucher_line_key")
-    lines = _with_distributions(lines, source)
-    lines = with_order_numbers(lines, source["purchase_order"], "voucher_line_key")
+    lines = _with_distributions(lines, ordered, source)
+    lines = with_order_numbers(lines, orders, "voucher_line_key")
     fields = _line_fields("po_key", "po_number", "receipt_key", "receipt_number", "receipt_date")
-    return nest_lines(headers, lines, "voucher_key", fields, [*order, "dist_index"])
+    order = ["seq_no", "voucher_line_key", "dist_index"]
+    return Documents(headers, lines, "voucher_key", fields, order)
 
 
 def statements(
@@ -151,7 +166,7 @@ def _unpaid_vouchers(source: Source, since: TimeLike | None) -> DataFrame:
 def _headers(vouchers: DataFrame, parties: DataFrame) -> DataFrame:
     status = F.col("status")
     label = F.when(status == _OPEN, "Open").when(status == _CLOSED, "Closed").otherwise("Unknown")
-    return vouchers.join(vendor_names(parties), "vendor_key").select(
+    return with_vendors(vouchers, parties).select(
         *named(
             voucher_key="voucher_key",
             company_id=F.trim("company_id"),
@@ -175,10 +190,14 @@ def _headers(vouchers: DataFrame, parties: DataFrame) -> DataFrame:
     )
 
 
-def _with_distributions(lines: DataFrame, source: Source) -> DataFrame:
+def _order_lines_of(lines: DataFrame, source: Source) -> DataFrame:
     ordered = source["po_line"].select("po_line_key", "po_key", "dists")
+    return thinned_for(ordered, lines, ["po_line_key"])
+
+
+def _with_distributions(lines: DataFrame, ordered: DataFrame, source: Source) -> DataFrame:
     rows = per_distribution(optional_lookup(lines, ordered, "po_line_key", "voucher_line_key"))
-    return with_accounts(rows, source["gl_account"], "voucher_line_key")
+    return with_accounts(rows, accounts_of(ordered, source["gl_account"]), "voucher_line_key")
 
 
 def _latest_change_first() -> list[Column]:

@@ -2,21 +2,26 @@
 
 A folder of pages is in JSON Lines form: each line is the whole document of one page. That keeps the
 number of files in step with the bytes, where a file per page would mean billions of tiny files.
+
+A page may be of any size, so it is never built as one value to be written. Each row, and each line
+of a nested row, becomes a piece of JSON text on its own, and the pieces are written in order.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from enum import Enum
-from functools import partial
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from payledger.extracts import invoices, masters, purchasing
+from payledger.functions import named
 from payledger.functions.lists import collect_in_order
 from payledger.functions.text import camel_case
-from payledger.functions.times import TimeLike
+from payledger.functions.times import TimeLike, parse_time
+from payledger.operators.nesting import Documents
 from payledger.operators.paging import STANDARD_PAGES, Page, PageLimits
 from payledger.sources.ledger import Source
 
@@ -24,85 +29,124 @@ JSON_OPTIONS = {
     "ignoreNullFields": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
 }
+# The text writer ends every piece with a separator, and a space is harmless between JSON tokens.
+PIECE_OPTIONS = {"lineSep": " ", "maxRecordsPerFile": "0"}
+
+# The kinds of piece, in their order at one position: a row or its start, a line, its end, and the
+# page's end.
+_ROW, _LINE, _ROW_END, _PAGE_END = range(4)
 
 
 class Envelope(Enum):
-    """The fields of a page's document."""
+    """The fields of a page's document beside `data`."""
 
-    COUNTED = ("page", "pageSize", "count", "data")
-    PAGINATED = ("data", "pagination")
-    TOTALS = ("page", "pageSize", "count", "totalCount", "totalPages", "data")
+    COUNTED = ("page", "pageSize", "count")
+    PAGINATED = ("pagination",)
+    TOTALS = ("page", "pageSize", "count", "totalCount", "totalPages")
 
 
 @dataclass(frozen=True)
 class Feed:
-    """How one extract is published.
+    """How one extract is published, with camelCase names and nulls written out.
 
     An extract with no `change_time` ignores the cursor, and one with no `limits` is one page.
     """
 
-    extract: Callable[..., DataFrame]
+    extract: Callable[..., DataFrame | Documents]
     envelope: Envelope
+    key: str | None
     change_time: str | None = "updated_at"
     limits: PageLimits | None = STANDARD_PAGES
     unpublished: tuple[str, ...] = ()
 
-    def rows(self, source: Source, since: TimeLike | None = None, **options) -> DataFrame:
-        """The extract's numbered rows."""
+    def content(self, source: Source, since: TimeLike | None, **options) -> DataFrame | Documents:
+        """The extract's numbered rows, or its numbered headers and their lines."""
         return self.extract(source, since, **options) if self.change_time else self.extract(source)
 
-    def pages(self, rows: DataFrame, only: Page | None = None) -> DataFrame:
-        """Those rows as one JSON `body` per page, with camelCase names and nulls written out.
-
-        If the rows are `only` one page, there is a document for it even if it is empty.
-        """
-        published = rows.drop("position", *self.unpublished).schema
-        item = F.struct(*published.names).cast(_camel_cased(published))
-        collected = [collect_in_order(item, ["position"]).alias("data")]
+    def text(self, content: DataFrame | Documents) -> DataFrame:
+        """Pieces that make one line per page when written as text with `PIECE_OPTIONS`."""
+        pieces = self._pieces(content, None).sortWithinPartitions("page", "order")
+        starts_file = F.monotonically_increasing_id() == F.shiftleft(_partition(), 33)
+        line_break = F.when(F.col("opens_page") & ~starts_file, "\n")
+        return pieces.select(F.concat_ws("", line_break, "text").alias("body"))
+
+    def document(self, content: DataFrame | Documents, page: Page | None) -> DataFrame:
+        """The content, which is that of one page, as one JSON `body`, even if it is empty."""
+        whole = F.array_join(collect_in_order("text", ["order"]), "")
+        return self._pieces(content, page).agg(whole.alias("body"))
+
+    def _pieces(self, content: DataFrame | Documents, only: Page | None) -> DataFrame:
+        rows, paged = numbered_rows(content), self.limits and not only
+        page = F.lit(only.number if only else 1).cast("bigint")
+        page = F.ceil(F.col("position") / self.limits.default) if paged else page
+        item = _as_json(F.struct(*self._published(rows).names), self._published(rows))
+        parts = [(rows, _ROW, item)]
+        if isinstance(content, Documents):
+            lines = content.keyed_lines().join(rows.select(content.key, "position"), content.key)
+            parts = [
+                (rows, _ROW, F.regexp_replace(item, r"\}\z", ',"lines":[')),
+                (lines, _LINE, _as_json(F.col("line"), lines.schema["line"].dataType)),
+                (rows, _ROW_END, F.lit("]}")),
+            ]
+        pieces = [
+            table.select(
+                *named(page=page, position="position", kind=F.lit(kind), text=text),
+                *({"place"} & {*table.columns}),
+            )
+            for table, kind, text in parts
+        ]
+        pieces.append(self._page_ends(rows, page, only))
+        return _punctuated(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), pieces))
+
+    def _published(self, rows: DataFrame) -> StructType:
+        return rows.drop("position", *self.unpublished).schema
+
+    def _page_ends(self, rows: DataFrame, page: Column, only: Page | None) -> DataFrame:
+        figures = named(count=F.count("*"), position=F.max("position"))
         if self.envelope is Envelope.TOTALS:
-            collected.append(F.zeroifnull(F.max("total_count")).alias("total_count"))
+            figures.append(F.zeroifnull(F.max("total_count")).alias("totalCount"))
         if self.limits and not only:
-            size = F.lit(self.limits.default)
-            pages = rows.groupBy(F.ceil(F.col("position") / size).alias("page")).agg(*collected)
+            size, pages = F.lit(self.limits.default), rows.groupBy(*named(page=page)).agg(*figures)
         else:
-            size = F.lit(only.size) if only else F.size("data")
-            pages = rows.agg(*collected).withColumn("page", F.lit(only.number if only else 1))
-        fields = {
-            "page": F.col("page"),
+            size = F.lit(only.size) if only else F.col("count")
+            pages = rows.agg(*figures).withColumn("page", page)
+        derived = {
             "pageSize": size,
-            "count": F.size("data"),
-            "totalCount": F.col("total_count"),
-            "totalPages": F.ceil(F.col("total_count") / size),
+            "totalPages": F.ceil(F.col("totalCount") / size),
             "pagination": F.struct("page", size.alias("pageSize")),
-            "data": F.col("data"),
         }
-        document = F.struct(*(fields[name].alias(name) for name in self.envelope.value))
-        return pages.select(F.to_json(document, JSON_OPTIONS).alias("body"))
-
+        fields = named(**{name: derived.get(name, name) for name in self.envelope.value})
+        text = F.concat(F.lit("],"), F.substr(F.to_json(F.struct(*fields)), F.lit(2)))
+        return pages.select("page", "position", *named(kind=F.lit(_PAGE_END), text=text))
 
-# Readers of a page expect each document on it once, with all its lines.
-_WHOLE_INVOICES = partial(invoices.invoices_with_lines, lines_per_row=None)
-_WHOLE_ORDERS = partial(purchasing.purchase_orders, lines_per_row=None)
 
 FEEDS = {
-    "companies": Feed(masters.companies, Envelope.COUNTED, change_time=None, limits=None),
-    "vendors": Feed(masters.vendors, Envelope.COUNTED),
-    "customers": Feed(masters.customers, Envelope.COUNTED),
+    "companies": Feed(masters.companies, Envelope.COUNTED, None, change_time=None, limits=None),
+    "vendors": Feed(masters.vendors, Envelope.COUNTED, "vendor_key"),
+    "customers": Feed(masters.customers, Envelope.COUNTED, "customer_key"),
     "gl_accounts": Feed(
         masters.gl_accounts,
         Envelope.TOTALS,
+        "gl_account_key",
         limits=masters.ACCOUNT_PAGES,
         unpublished=("total_count",),
     ),
-    "open_invoices": Feed(invoices.open_invoices, Envelope.PAGINATED),
-    "invoice_lines": Feed(invoices.invoice_lines, Envelope.COUNTED, unpublished=("updated_at",)),
-    "invoices_with_lines": Feed(_WHOLE_INVOICES, Envelope.COUNTED),
-    "purchase_orders": Feed(_WHOLE_ORDERS, Envelope.COUNTED, change_time="po_date"),
-    "receipts": Feed(purchasing.receipts, Envelope.PAGINATED, change_time="receipt_date"),
-    "statements": Feed(invoices.statements, Envelope.PAGINATED),
+    "open_invoices": Feed(invoices.open_invoices, Envelope.PAGINATED, "voucher_key"),
+    "invoice_lines": Feed(
+        invoices.invoice_lines, Envelope.COUNTED, "voucher_line_key", unpublished=("updated_at",)
+    ),
+    "invoices_with_lines": Feed(invoices.invoice_documents, Envelope.COUNTED, "voucher_key"),
+    "purchase_orders": Feed(purchasing.order_documents, Envelope.COUNTED, "po_key", "po_date"),
+    "receipts": Feed(purchasing.receipts, Envelope.PAGINATED, "receipt_line_key", "receipt_date"),
+    "statements": Feed(invoices.statements, Envelope.PAGINATED, "invoice_key"),
 }
 
 
+def numbered_rows(content: DataFrame | Documents) -> DataFrame:
+    """The rows that pages count: for nested documents, their headers."""
+    return content.headers if isinstance(content, Documents) else content
+
+
 def page_document(
     source: Source,
     extract: str,
@@ -111,10 +155,24 @@ def page_document(
     page_size: int | None = None,
     **options,
 ) -> DataFrame:
-    """One page of an extract as a single JSON `body`. `options` go to the extract itself."""
-    feed = FEEDS[extract]
+    """One page of an extract as a single JSON `body`, with its figures and the keys of its rows.
+
+    A page or size out of range is corrected. An unknown extract, or a cursor that is no date or
+    time, is a `ValueError`. `options` go to the extract itself.
+    """
+    if extract not in FEEDS:
+        raise ValueError(f"{extract!r} is none of the extracts {', '.join(FEEDS)}")
+    feed, cursor = FEEDS[extract], None if since is None else parse_time(since)
     wanted = feed.limits and feed.limits.page(page, page_size, options.get("offset"))
-    return feed.pages(feed.rows(source, since, page=page, page_size=page_size, **options), wanted)
+    content = feed.content(source, cursor, page=page, page_size=page_size, **options)
+    key = camel_case(feed.key or "no_key")
+    return read_pages(feed.document(content, wanted), f"{key}: bigint").select(
+        *named(extract_name=F.lit(extract), page=F.col("page").cast("int")),
+        *named(page_size=F.lit(wanted.size) if wanted else "row_count"),
+        "row_count",
+        "total_count",
+        *named(row_keys=F.array_compact(f"data.{key}"), body="body"),
+    )
 
 
 def read_pages(bodies: DataFrame, row_fields: str) -> DataFrame:
@@ -133,11 +191,21 @@ def read_pages(bodies: DataFrame, row_fields: str) -> DataFrame:
     )
 
 
-def _camel_cased(kind: DataType) -> DataType:
-    if isinstance(kind, ArrayType):
-        return ArrayType(_camel_cased(kind.elementType))
-    if isinstance(kind, StructType):
-        return StructType(
-            [StructField(camel_case(field.name), _camel_cased(field.dataType)) for field in kind]
-        )
-    return kind
+def _as_json(value: Column, kind: StructType) -> Column:
+    renamed = StructType([StructField(camel_case(field.name), field.dataType) for field in kind])
+    return F.to_json(value.cast(renamed), JSON_OPTIONS)
+
+
+def _punctuated(pieces: DataFrame) -> DataFrame:
+    """The pieces with their `order`, and with the page's opening or a comma where one is due."""
+    order = F.struct(*(name for name in ("position", "kind", "place") if name in pieces.columns))
+    kind, before = F.col("kind"), F.lag("kind").over(Window.partitionBy("page").orderBy("order"))
+    continues_list = (kind == _ROW) | ((kind == _LINE) & (before == _LINE))
+    lead = F.when(before.isNull(), '{"data":[').when(continues_list, ",")
+    return pieces.withColumn("order", order).select(
+        "page", "order", *named(opens_page=before.isNull(), text=F.concat_ws("", lead, "text"))
+    )
+
+
+def _partition() -> Column:
+    return F.spark_partition_id().cast("bigint")

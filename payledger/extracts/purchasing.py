@@ -11,9 +11,9 @@ from payledger.functions import named
 from payledger.functions.money import implied_quantity
 from payledger.functions.times import TimeLike
 from payledger.operators.changes import changed_since
-from payledger.operators.joins import belonging_to, optional_lookup
-from payledger.operators.nesting import LINES_PER_ROW, in_parts, nest_lines
-from payledger.operators.paging import STANDARD_PAGES, paginate
+from payledger.operators.joins import belonging_to, optional_lookup, thinned_for
+from payledger.operators.nesting import Documents
+from payledger.operators.paging import STANDARD_PAGES, paginate, up_to
 from payledger.sources.ledger import Source
 from payledger.sources.schemas import QUANTITIES
 from payledger.terms import vendor_names
@@ -26,15 +26,23 @@ def purchase_orders(
     since: TimeLike | None = None,
     page: int | None = None,
     page_size: int | None = None,
-    lines_per_row: int | None = LINES_PER_ROW,
 ) -> DataFrame:
-    """Orders of known vendors, newest first, each with its `lines`. Pages count orders.
+    """Orders of known vendors, newest first, each with all its `lines`. Pages count orders.
 
-    Orders carry no time of change, so the cursor is tested on the order date. An order with more
-    than `lines_per_row` lines goes on in further rows at the same position.
+    Orders carry no time of change, so the cursor is tested on the order date.
     """
+    return order_documents(source, since, page, page_size).nested()
+
+
+def order_documents(
+    source: Source,
+    since: TimeLike | None = None,
+    page: int | None = None,
+    page_size: int | None = None,
+) -> Documents:
+    """The headers and lines of `purchase_orders`, not yet put together."""
     orders = changed_since(source["purchase_order"], "tran_date", since)
-    headers = orders.join(vendor_names(source["party"]), "vendor_key").select(
+    headers = with_vendors(orders, source["party"]).select(
         "po_key",
         *named(vend_key="vendor_key", po_number="tran_id", po_date="tran_date"),
         "company_id",
@@ -44,9 +52,8 @@ def purchase_orders(
     order = [F.desc("po_date"), "po_number", "po_key"]
     headers = paginate(headers, order, STANDARD_PAGES.page(page, page_size))
     lines = belonging_to(source["po_line"], headers, "po_key")
-    line_order = ["po_line_number", "po_line_key"]
-    lines = in_parts(lines, "po_key", line_order, lines_per_row)
-    lines = with_accounts(per_distribution(lines), source["gl_account"], "po_line_key")
+    accounts = accounts_of(lines, source["gl_account"])
+    lines = with_accounts(per_distribution(lines), accounts, "po_line_key")
     fields = [
         "po_line_key",
         "po_line_number",
@@ -57,7 +64,8 @@ def purchase_orders(
         *DISTRIBUTION,
         implied_quantity("line_amount", "unit_cost").alias("calculated_quantity_ordered"),
     ]
-    return nest_lines(headers, lines, "po_key", fields, [*line_order, "dist_index"])
+    line_order = ["po_line_number", "po_line_key", "dist_index"]
+    return Documents(headers, lines, "po_key", fields, line_order)
 
 
 def receipts(
@@ -70,13 +78,15 @@ def receipts(
 
     The cursor is tested on the receipt date.
     """
-    ordered = source["po_line"].drop("unit_cost", "line_amount")
+    wanted = STANDARD_PAGES.page(page, page_size)
+    order = [F.desc("tran_date"), "tran_id", "seq_no", "rcvr_line_key"]
     lines = changed_since(source["receipt_line"], "tran_date", since)
-    lines = lines.join(vendor_names(source["party"]), "vendor_key")
+    lines = up_to(with_vendors(lines, source["party"]), order, wanted)
+    ordered = thinned_for(source["po_line"].drop("unit_cost", "line_amount"), lines, ["po_line_key"])
+    orders = thinned_for(source["purchase_order"], ordered, ["po_key"])
     lines = optional_lookup(lines, ordered, "po_line_key", "rcvr_line_key")
-    rows = per_distribution(with_order_numbers(lines, source["purchase_order"], "rcvr_line_key"))
-    order = [F.desc("tran_date"), "tran_id", "seq_no", "rcvr_line_key", "dist_index"]
-    return paginate(rows, order, STANDARD_PAGES.page(page, page_size)).select(
+    rows = per_distribution(with_order_numbers(lines, orders, "rcvr_line_key"))
+    return paginate(rows, [*order, "dist_index"], wanted).select(
         "position",
         "receipt_key",
         *named(
@@ -100,6 +110,17 @@ def receipts(
     )
 
 
+def with_vendors(rows: DataFrame, parties: DataFrame) -> DataFrame:
+    """The rows of known vendors, with their id and name as stored."""
+    return rows.join(thinned_for(vendor_names(parties), rows, ["vendor_key"]), "vendor_key")
+
+
+def accounts_of(order_lines: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The accounts, thinned to those over which the order lines are distributed."""
+    used = order_lines.select(F.explode("dists.gl_account_key").alias("gl_account_key"))
+    return thinned_for(accounts, used, ["gl_account_key"])
+
+
 def per_distribution(lines: DataFrame) -> DataFrame:
     """One row per element of `dists`, at `dist_index`; a line with none keeps one row of nulls."""
     exploded = lines.select("*", F.posexplode_outer("dists").alias("dist_index", "dist"))

@@ -1,12 +1,14 @@
 """Ready-made extracts over a folder of tables."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from payledger.defaults import FEED_CURSOR
-from payledger.extracts import invoices, masters, purchasing
+from payledger.extracts import invoices, masters, pages, purchasing
 from payledger.functions.times import TimeLike
+from payledger.session import concurrently
 from payledger.sources.ledger import FolderSource
 
 # (page, size) pairs; all but the second are out of range and get corrected.
@@ -105,6 +107,13 @@ def extract_purchase_orders(
     return purchasing.purchase_orders(FolderSource(spark, data_dir), since, page, page_size)
 
 
+def extract_purchase_order_lines(
+    spark: SparkSession, data_dir: str, since: TimeLike | None = None
+) -> DataFrame:
+    """Flat order lines beside their order, for orders of any size."""
+    return purchasing.order_documents(FolderSource(spark, data_dir), since).flat()
+
+
 def extract_receipts(
     spark: SparkSession,
     data_dir: str,
@@ -135,3 +144,20 @@ def page_open_invoices(
     feed = invoices.open_invoice_feed(FolderSource(spark, data_dir))
     balances = feed.select("voucher_key", "balance", "updated_at")
     return invoices.open_invoice_pages(balances, requests)
+
+
+def serve_extract_pages(
+    spark: SparkSession,
+    data_dir: str,
+    extract: str | None = None,
+    since: TimeLike | None = FEED_CURSOR,
+    page: int = 2,
+    page_size: int = 25,
+) -> DataFrame:
+    """One page of an extract, or of each of the ten, as a JSON document in its own envelope."""
+    source = FolderSource(spark, data_dir)
+
+    def serve(name: str) -> DataFrame:
+        return pages.page_document(source, name, since, page, page_size)
+
+    return reduce(DataFrame.union, concurrently(spark, serve, [extract] if extract else pages.FEEDS))

@@ -1,4 +1,7 @@
-"""Ready-made views of the import over a folder of tables. None of them changes an invoice."""
+"""Ready-made views of the import over a folder of tables. None of them changes an invoice.
+
+Given a `store_dir`, they see the invoices and sessions as the jobs on that store have left them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,15 +9,19 @@ from pyspark.sql import functions as F
 from payledger.functions import named
 from payledger.functions.lists import length_of
 from payledger.importing import feedback, outcomes, queue, requests, single, vouchers
-from payledger.sources.ledger import FolderSource, Source
+from payledger.plans.books import current_source
+from payledger.sources.ledger import Source
 from payledger.terms import Kind, Status
 
 
 def ready_queue(
-    spark: SparkSession, data_dir: str, limit: int | None = queue.DEFAULT_QUEUE_LIMIT
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    limit: int | None = queue.DEFAULT_QUEUE_LIMIT,
 ) -> DataFrame:
     """The invoices that the next import run would take; `limit=None` lists the whole queue."""
-    staged = FolderSource(spark, data_dir)["staged_invoice"].select(
+    staged = current_source(spark, data_dir, store_dir)["staged_invoice"].select(
         *outcomes.INVOICE,
         "vendor_key",
         "total_amount",
@@ -26,55 +33,63 @@ def ready_queue(
     return queue.ready_queue(staged, limit)
 
 
-def group_import_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_import_batches(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The whole queue in batches by company, posting day and new or resumed session."""
-    queued = queue.queued_invoices(FolderSource(spark, data_dir)["staged_invoice"])
+    queued = queue.queued_invoices(current_source(spark, data_dir, store_dir)["staged_invoice"])
     batches = queue.group_batches(queued)
     batches = batches.select("batch_no", *queue.BATCH, "invoice_count", "first_staging_id")
     return batches.withColumnRenamed("company", "company_id")
 
 
-def check_import_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_import_batches(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Which company days are one batch, and which mix new and resumed work or several sessions."""
-    staged = FolderSource(spark, data_dir)["staged_invoice"]
+    staged = current_source(spark, data_dir, store_dir)["staged_invoice"]
     return queue.check_company_days(queue.queued_invoices(staged))
 
 
-def voucher_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+def voucher_headers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The ledger's voucher header for every staged invoice."""
-    return vouchers.voucher_headers(FolderSource(spark, data_dir)["staged_invoice"])
+    return vouchers.voucher_headers(current_source(spark, data_dir, store_dir)["staged_invoice"])
 
 
-def voucher_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def voucher_details(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The ledger's voucher detail for every staged line."""
-    source = FolderSource(spark, data_dir)
+    source = current_source(spark, data_dir, store_dir)
     return vouchers.voucher_details(source["staged_invoice"], source["gl_account"])
 
 
-def push_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
+def push_eligibility(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Whether each staged invoice could be pushed now and, if not, the first reason."""
-    staged = FolderSource(spark, data_dir)["staged_invoice"]
+    staged = current_source(spark, data_dir, store_dir)["staged_invoice"]
     checked = staged.select("staging_id", "status", vouchers.refusal().alias("reason"))
     return checked.withColumn("eligible", F.isnull("reason"))
 
 
-def resolve_invoice_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_invoice_requests(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The staged invoice that each push or import request means."""
-    source = FolderSource(spark, data_dir)
+    source = current_source(spark, data_dir, store_dir)
     return requests.resolve_requests(
         requests.requests_of(source["invoice_event"], Kind.PUSH, Kind.IMPORT),
         source["staged_invoice"].select("staging_id", "invoice_number", "status"),
     )
 
 
-def resolve_import_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_import_attempts(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Each session's attempts reduced to the one that counts."""
-    return feedback.resolve_attempts(FolderSource(spark, data_dir)["import_session"])
+    return feedback.resolve_attempts(current_source(spark, data_dir, store_dir)["import_session"])
 
 
-def verify_vouchers(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_vouchers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """For each pushed invoice, the logged, pending or posted voucher that confirms it."""
-    source = FolderSource(spark, data_dir)
+    source = current_source(spark, data_dir, store_dir)
     pushed = _with_status(source, Status.PUSHED)
     verified = feedback.with_voucher_evidence(pushed, source["import_session"], source["voucher"])
     return verified.select(
@@ -86,16 +101,18 @@ def verify_vouchers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def match_import_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_import_log(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The ledger's log entries beside the pushed or failed invoices that they are about."""
-    source = FolderSource(spark, data_dir)
+    source = current_source(spark, data_dir, store_dir)
     invoices = _with_status(source, Status.PUSHED, Status.IMPORT_FAILED)
     return feedback.match_log(invoices, source["import_session"])
 
 
-def import_failure_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_failure_messages(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """One explanation per failed import, made from the log comments about it."""
-    source = FolderSource(spark, data_dir)
+    source = current_source(spark, data_dir, store_dir)
     failed = _with_status(source, Status.IMPORT_FAILED)
     return feedback.with_log_entries(failed, source["import_session"]).select(
         "staging_id",
@@ -104,29 +121,35 @@ def import_failure_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def failed_session_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def failed_session_logs(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The whole log of every session in which an import failed."""
-    source = FolderSource(spark, data_dir)
+    source = current_source(spark, data_dir, store_dir)
     failed = _with_status(source, Status.IMPORT_FAILED)
     return feedback.session_logs(failed, source["import_session"])
 
 
-def import_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_batch_summary(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """What a run over the whole queue would push, resume, import, fail and defer in each batch."""
-    source = FolderSource(spark, data_dir)
+    source = current_source(spark, data_dir, store_dir)
     batches = queue.group_batches(queue.queued_invoices(source["staged_invoice"]))
     batches = queue.assign_batch_sessions(batches, source["import_session"])
     return outcomes.summarize_batches(_outcome_counts(source), batches)
 
 
-def import_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_run_summary(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """What a run over the whole queue would come to, in one row."""
-    return outcomes.summarize_run(_outcome_counts(FolderSource(spark, data_dir)))
+    return outcomes.summarize_run(_outcome_counts(current_source(spark, data_dir, store_dir)))
 
 
-def import_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_preflight(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Whether each invoice named for a single import can be told apart from the other vouchers."""
-    source = FolderSource(spark, data_dir)
+    source = current_source(spark, data_dir, store_dir)
     asked = requests.requests_of(source["invoice_event"], Kind.IMPORT)
     checked = single.preflight(single.waiting_vouchers(asked, source["staged_invoice"]))
     return checked.select("staging_id", "event_seq", "header_count", "detail_count", "code")

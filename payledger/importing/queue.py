@@ -31,6 +31,12 @@ def is_queued() -> Column:
     return (status == Status.READY) | ((status == Status.PUSHED) & F.isnotnull("session_key"))
 
 
+def is_stranded() -> Column:
+    """RUNNING, or PUSHED without a session: left by a stopped run, and never queued again."""
+    status = F.col("status")
+    return (status == Status.RUNNING) | ((status == Status.PUSHED) & F.isnull("session_key"))
+
+
 def ready_queue(staged: DataFrame, limit: int | None = DEFAULT_QUEUE_LIMIT) -> DataFrame:
     """The first `limit` queued invoices across all companies, or all, with their `position`."""
     if limit is not None and limit < 1:

@@ -25,6 +25,7 @@ CONTROL_COLUMNS = (
     "finished_at",
     "params",
 )
+ANSWER_COLUMNS = ("attempts", "counters", "log_rows", "voucher_log", "pending_vouchers")
 
 # The values that the ledger expects in a session of its invoice import, and in a default setup.
 IMPORT_STEP = 2200900
@@ -102,6 +103,18 @@ def open_sessions(sessions: DataFrame, assignments: DataFrame, run_at: TimeLike)
     return reopened.withColumns(_opening_marks(run_at)).unionByName(created)
 
 
+def answer_marks(reported: DataFrame) -> DataFrame:
+    """Per session, a `mark` that changes as soon as the ledger reports anything new about it."""
+    return reported.select("session_key", _mark().alias("mark"))
+
+
+def without_answers(reported: DataFrame, spent: DataFrame) -> DataFrame:
+    """The reported sessions, with nulls for the answers that still have their `spent` mark."""
+    is_new = ~F.col("mark").eqNullSafe(_mark())
+    answers = {name: F.when(is_new, F.col(name)) for name in ANSWER_COLUMNS}
+    return reported.join(spent, "session_key", "left").withColumns(answers).drop("mark")
+
+
 def is_answered() -> Column:
     """Whether a session is still open although the ledger has reported its counters."""
     return F.isnull("finished_at") & F.isnotnull("counters")
@@ -144,6 +157,10 @@ def status_for(code: Column) -> Column:
     )
 
 
+def _mark() -> Column:
+    return F.xxhash64(F.to_json(F.struct("started_at", "finished_at", *ANSWER_COLUMNS)))
+
+
 def _process_marks() -> dict[str, Column]:
     return {"process_mode": F.lit(PROCESS_MODE), "process_no": F.lit(PROCESS_NO)}
 

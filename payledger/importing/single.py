@@ -4,13 +4,13 @@ The ledger ties details to their header by invoice number alone. Before one invo
 session, the preflight makes sure that no other waiting voucher has the same number.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payledger.functions import named
 from payledger.functions.text import clean
 from payledger.importing import vouchers
-from payledger.importing.feedback import ResultCode
+from payledger.importing.feedback import ResultCode, whole_logs
 from payledger.importing.outcomes import INVOICE
 from payledger.importing.requests import request_targets
 from payledger.importing.sessions import counter_results, status_for
@@ -27,16 +27,18 @@ _PREFLIGHT_MESSAGES = {
 }
 
 
+def first_requests(requests: DataFrame, staged: DataFrame) -> DataFrame:
+    """Each `staging_id` that requests name, with the `event_seq` of the first."""
+    targets = request_targets(requests, staged).groupBy(F.col("target").alias("staging_id"))
+    return targets.agg(F.min("event_seq").alias("event_seq"))
+
+
 def waiting_vouchers(requests: DataFrame, staged: DataFrame) -> DataFrame:
     """One row per voucher waiting for the ledger: requested now, pushed earlier, or refused.
 
     `event_seq` is the invoice's first request, and null if it was not requested.
     """
-    requested = (
-        request_targets(requests, staged)
-        .groupBy(F.col("target").alias("staging_id"))
-        .agg(F.min("event_seq").alias("event_seq"))
-    )
+    requested = first_requests(requests, staged)
     invoices = staged.select(
         *INVOICE,
         "status",
@@ -87,35 +89,54 @@ def assign_to_sessions(waiting: DataFrame, assignments: DataFrame) -> DataFrame:
         F.coalesce("new_session_key", "session_key").alias("session_key"),
         F.when(still_refused, _REFUSED).otherwise(vouchers.UNPROCESSED).alias("process_status"),
         assigned.alias("assigned"),
-        "tran_no",
-        "voucher_vendor",
     )
 
 
-def single_outcomes(checked: DataFrame, assignments: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Each requested invoice's session, `result_code`, status and message.
-
-    A session holds one invoice, so its counters are that invoice's result and no voucher is
-    looked for.
-    """
-    answers = assignments.select("staging_id", "session_key").join(
-        counter_results(sessions), "session_key", "left"
-    )
-    code = (
-        F.when(F.isnotnull("reason"), ResultCode.SINGLE_PUSH_FAILED)
-        .when(F.col("code") != ResultCode.PASSED, F.col("code"))
-        .otherwise(F.col("result_code"))
-    )
+def single_outcomes(checked: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Each requested invoice as PUSHED in its session, or as failed with a `result_code`."""
+    code = F.when(F.isnotnull("reason"), ResultCode.SINGLE_PUSH_FAILED)
+    code = code.when(F.col("code") != ResultCode.PASSED, F.col("code"))
     message = F.coalesce(
         vouchers.refusal_message(),
         *(F.when(F.col("code") == stop, text) for stop, text in _PREFLIGHT_MESSAGES.items()),
-        "failure_message",
-        F.format_string("Handed over alone in session %s.", "session_key"),
+        handed_over(),
     )
-    results = checked.drop("session_key").join(answers, "staging_id", "left")
-    return results.select(
-        *INVOICE,
-        "session_key",
-        *named(result_code=code, status=status_for(code), message=message),
-        *named(detail_count="line_count"),
+    sessions = assignments.select("staging_id", "session_key")
+    return (
+        checked.drop("session_key")
+        .join(sessions, "staging_id", "left")
+        .select(
+            *INVOICE,
+            "session_key",
+            *named(result_code=code, status=status_for(code), message=message),
+            *named(detail_count="line_count"),
+        )
+    )
+
+
+def settle_singly(pushed: DataFrame, answers: DataFrame) -> DataFrame:
+    """Pushed invoices with what their session's counters come to; still PUSHED without any.
+
+    The counters are the invoice's result, so no voucher is looked for. A failure comes with the
+    whole session log as `log_entries`.
+    """
+    results = counter_results(answers).join(whole_logs(answers), "session_key")
+    status = status_for(F.col("result_code"))
+    imported = F.format_string("Imported alone in session %s.", "session_key")
+    return (
+        pushed.select(*INVOICE, "session_key")
+        .join(results, "session_key", "left")
+        .select(
+            *INVOICE,
+            "session_key",
+            "result_code",
+            "failure_message",
+            *named(status=status, message=F.coalesce("failure_message", imported)),
+            F.when(status == Status.IMPORT_FAILED, F.col("log_entries")).alias("log_entries"),
+        )
     )
+
+
+def handed_over() -> Column:
+    """The message of an invoice that waits for the ledger in a session of its own."""
+    return F.format_string("Handed over alone in session %s.", "session_key")

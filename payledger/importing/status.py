@@ -10,6 +10,8 @@ from payledger.sources.schemas import SCHEMAS
 from payledger.terms import Kind
 
 STATE = ("status", "session_key", "voucher_key", "message", "processed_at")
+# In a stored invoice: the feed's changes up to this `event_seq` are older than a job's own.
+PASSED = "passed_seq"
 
 
 def status_changes(events: DataFrame) -> DataFrame:
@@ -25,10 +27,12 @@ def latest_state() -> list[Column]:
     return [*fields, F.max("event_seq").alias("last_event_seq")]
 
 
-def fold_changes(events: DataFrame) -> DataFrame:
-    """All changes of each invoice as one, with their `change_count` and `last_event_seq`."""
-    changes = status_changes(events).select("staging_id", "event_seq", *STATE).distinct()
-    return changes.groupBy("staging_id").agg(F.count("*").alias("change_count"), *latest_state())
+def count_changes(events: DataFrame) -> DataFrame:
+    """Per invoice, the `change_count` and `last_event_seq` of its distinct changes."""
+    changes = status_changes(events).select("staging_id", "event_seq").distinct()
+    return changes.groupBy("staging_id").agg(
+        F.count("*").alias("change_count"), F.max("event_seq").alias("last_event_seq")
+    )
 
 
 def as_changes(outcomes: DataFrame) -> DataFrame:
@@ -42,6 +46,21 @@ def as_changes(outcomes: DataFrame) -> DataFrame:
     return outcomes.withColumns(unchanged).select("staging_id", *STATE)
 
 
+def fold_feed(staged: DataFrame, events: DataFrame) -> DataFrame:
+    """Each invoice's changes as one, without those that it has `PASSED` if it has such a mark."""
+    changes = status_changes(events)
+    if PASSED in staged.columns:
+        changes = changes.join(staged.select("staging_id", PASSED).dropna(), "staging_id", "left")
+        changes = changes.where(F.isnull(PASSED) | (F.col("event_seq") > F.col(PASSED)))
+    return changes.groupBy("staging_id").agg(*latest_state()).drop("last_event_seq")
+
+
+def merge_feed(staged: DataFrame, events: DataFrame) -> DataFrame:
+    """The staged invoices that the feed alters, in their new state."""
+    merged = apply_changes(staged.withColumn("before", F.struct(*STATE)), fold_feed(staged, events))
+    return merged.where(F.struct(*STATE) != F.col("before")).drop("before")
+
+
 def apply_changes(staged: DataFrame, changes: DataFrame, how: str = "inner") -> DataFrame:
     """Staged invoices after at most one change each; `how="left"` keeps the unchanged ones too."""
     incoming = changes.withColumnsRenamed({name: f"new_{name}" for name in STATE})

@@ -10,7 +10,7 @@ from payledger.functions.lists import length_of, narrowed
 from payledger.functions.money import extended_amount, or_zero
 from payledger.functions.text import cut, or_empty
 from payledger.importing.queue import posting_day
-from payledger.operators.joins import optional_lookup
+from payledger.operators.joins import optional_lookup, thinned_for
 from payledger.operators.ordering import highest_key, running_totals
 from payledger.terms import LINE_FIGURES, PO_MATCHED, Status, staged_lines
 
@@ -34,6 +34,19 @@ VOUCHER_NO_FORMAT = "Q%09d"
 UNPROCESSED = 0
 UNMATCHED = 1
 
+_HEADER_SOURCES = (
+    "staging_id",
+    "invoice_number",
+    "company_id",
+    "vendor_id",
+    "currency",
+    "memo",
+    "invoice_date",
+    "export_date",
+    "due_date",
+    "created_at",
+    "total_amount",
+)
 _DETAIL_SOURCES = (
     "line_type",
     "line_number",
@@ -195,11 +208,17 @@ def assign_row_keys(
     )
 
 
+def with_keys(staged: DataFrame, keys: DataFrame) -> DataFrame:
+    """The invoices in `keys`, with its columns and only as much of their own as a voucher needs."""
+    lines = narrowed("staged_lines", *LINE_FIGURES, *_DETAIL_SOURCES).alias("staged_lines")
+    invoices = thinned_for(staged.select(*_HEADER_SOURCES, lines), keys, ["staging_id"])
+    return invoices.join(keys, "staging_id")
+
+
 def keyed_vouchers(
-    staged: DataFrame, keys: DataFrame, accounts: DataFrame, codes: VoucherCodes = STANDARD_CODES
+    invoices: DataFrame, accounts: DataFrame, codes: VoucherCodes = STANDARD_CODES
 ) -> tuple[DataFrame, DataFrame]:
-    """The header and detail rows to store for the invoices in `keys`, under its `session_key`."""
-    invoices = staged.drop("session_key").join(keys, "staging_id")
+    """The header and detail rows to store for the result of `with_keys`."""
     headers = voucher_headers(invoices, codes, keep=("row_key", "session_key"))
     details = voucher_details(invoices, accounts, codes, keep=("first_detail_key", "session_key"))
     detail_key = F.col("first_detail_key") + F.col("line_index")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payledger.intake import census, normalize, payloads, validate
+from payledger.intake import census, normalize, payloads, resends, validate
 from payledger.sources.ledger import FolderSource
 
 
@@ -36,6 +36,12 @@ def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return census.field_census(FolderSource(spark, data_dir).spread("invoice_arrival"))
 
 
+def conflicting_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals refused as duplicates whose content differs, so that no correction is lost."""
+    source = FolderSource(spark, data_dir)
+    return resends.find_conflicts(source.spread("invoice_arrival"), source["staged_invoice"])
+
+
 def _invoices(spark: SparkSession, data_dir: str, *only: str) -> DataFrame:
     arrivals = FolderSource(spark, data_dir).spread("invoice_arrival")
     return payloads.accepted(payloads.parse_invoices(arrivals, only=only or None))

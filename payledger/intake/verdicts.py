@@ -49,9 +49,11 @@ def assess(arrivals: DataFrame, json_names: Mapping[str, str] | None = None) ->
     )
 
 
-def judge(assessed: DataFrame, staged: DataFrame) -> DataFrame:
+def judge(assessed: DataFrame, staged: DataFrame, last_ids: DataFrame | None = None) -> DataFrame:
     """Decide on assessed arrivals, given everything staged before.
 
+    If the `last_ids` in use are given, `staged` need only hold the invoices with these identities.
+
     Returns `arrival_seq` and `verdict`; for a staged arrival its new `staging_id` and the
     `first_line_id` of its lines; and for a duplicate the invoice that it repeats. Only identities
     are shuffled, never payloads or lines.
@@ -67,7 +69,7 @@ def judge(assessed: DataFrame, staged: DataFrame) -> DataFrame:
     arrivals = assessed.select(
         "arrival_seq", "received_at", "line_count", own_verdict.alias("verdict"), *_identity()
     ).withColumn("alone", F.when(incomplete, F.col("arrival_seq")))
-    claims = _with_ids(_claims(arrivals, staged), staged)
+    claims = _with_ids(_claims(arrivals, staged), last_ids or highest_ids(staged))
 
     newly_staged = F.struct(
         *named(existing_staging_id="new_id", existing_status=F.lit(Status.READY)),
@@ -87,6 +89,18 @@ def judge(assessed: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
+def highest_ids(staged: DataFrame) -> DataFrame:
+    """One row with the highest `staging_id` and `line_id` in use, which are null if none is."""
+    # Invoices that were staged elsewhere come without line ids.
+    line_id = F.array_max("line_ids") if "line_ids" in staged.columns else F.lit(None)
+    return staged.agg(*named(staging_id=F.max("staging_id"), line_id=F.max(line_id.cast("bigint"))))
+
+
+def identity() -> list[Column]:
+    """What makes two invoices the same one."""
+    return [F.upper(clean(name)) for name in IDENTITY]
+
+
 def verdict_rows(judged: DataFrame) -> DataFrame:
     """The answer for each arrival, with the codes of the rules that an invalid one breaks."""
     codes = F.when(F.col("verdict") == Verdict.INVALID, F.col("errors.code")).otherwise(F.array())
@@ -148,7 +162,7 @@ def receipts(stored: DataFrame) -> DataFrame:
 
 
 def _identity() -> list[Column]:
-    return [F.upper(clean(name)).alias(key) for name, key in zip(IDENTITY, _IDENTITY_KEYS)]
+    return [part.alias(key) for part, key in zip(identity(), _IDENTITY_KEYS)]
 
 
 def _claims(arrivals: DataFrame, staged: DataFrame) -> DataFrame:
@@ -168,18 +182,16 @@ def _claims(arrivals: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def _with_ids(claims: DataFrame, staged: DataFrame) -> DataFrame:
+def _with_ids(claims: DataFrame, last_ids: DataFrame) -> DataFrame:
     counts = {
         "invoices_so_far": F.isnotnull("winner").cast("int"),
         "lines_so_far": F.col("winner.line_count"),
     }
-    # Invoices that were staged elsewhere come without line ids.
-    numbered = staged if "line_ids" in staged.columns else None
-    last_line_id = highest_key(numbered, F.array_max("line_ids"))
+    last_line_id = highest_key(last_ids, "line_id")
     order = ["winner.arrival_seq", "existing.existing_staging_id"]
     return running_totals(claims, order, counts).withColumns(
         {
-            "new_id": highest_key(staged, "staging_id") + F.col("invoices_so_far"),
+            "new_id": highest_key(last_ids, "staging_id") + F.col("invoices_so_far"),
             "first_line_id": last_line_id + F.col("lines_so_far") - F.col("winner.line_count") + 1,
         }
     )

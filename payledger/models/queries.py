@@ -1,44 +1,56 @@
-"""The models, ready to train and apply over a folder of tables."""
+"""The models, ready to train and apply over a folder of tables and, if named, a store."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from payledger.defaults import INVOICE_TRAINING_END, ORDER_TRAINING_END, REPORT_DAY
 from payledger.functions.times import TimeLike
 from payledger.models import anomalies, coding, deliveries, refusals, trend
-from payledger.sources.ledger import read_tables
+from payledger.plans.books import read_tables
 
 
 def suggest_gl_accounts(
-    spark: SparkSession, data_dir: str, training_end: TimeLike = INVOICE_TRAINING_END
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    training_end: TimeLike = INVOICE_TRAINING_END,
 ) -> DataFrame:
     """The suggested natural account of each later staged line, beside the one it was given."""
-    tables = read_tables(spark, data_dir, "staged_invoice", "gl_account")
+    tables = read_tables(spark, data_dir, store_dir, "staged_invoice", "gl_account")
     return coding.suggest_accounts(*tables, training_end)
 
 
 def predict_import_failure(
-    spark: SparkSession, data_dir: str, training_end: TimeLike = INVOICE_TRAINING_END
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    training_end: TimeLike = INVOICE_TRAINING_END,
 ) -> DataFrame:
     """The probability that the ledger refuses each later invoice, beside what happened."""
-    tables = read_tables(spark, data_dir, "staged_invoice", "gl_account")
+    tables = read_tables(spark, data_dir, store_dir, "staged_invoice", "gl_account")
     return refusals.score_refusal_risk(*tables, training_end)
 
 
 def predict_delivery_days(
-    spark: SparkSession, data_dir: str, training_end: TimeLike = ORDER_TRAINING_END
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    training_end: TimeLike = ORDER_TRAINING_END,
 ) -> DataFrame:
     """The expected days to the first delivery of each later order, beside the actual ones."""
-    tables = read_tables(spark, data_dir, "purchase_order", "po_line", "receipt_line")
+    tables = read_tables(spark, data_dir, store_dir, "purchase_order", "po_line", "receipt_line")
     return deliveries.predict_waits(*tables, training_end)
 
 
 def forecast_vendor_spend(
-    spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_DAY
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: TimeLike = REPORT_DAY
 ) -> DataFrame:
     """Each vendor's spend in the next three months, from its trend over the last twenty-four."""
-    return trend.forecast_spend(*read_tables(spark, data_dir, "voucher"), as_of)
+    return trend.forecast_spend(*read_tables(spark, data_dir, store_dir, "voucher"), as_of)
 
 
-def score_unusual_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_unusual_invoices(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """How unusual each posted invoice is for its vendor, for fraud and keying-error review."""
-    return anomalies.score_invoices(*read_tables(spark, data_dir, "voucher", "voucher_line"))
+    tables = read_tables(spark, data_dir, store_dir, "voucher", "voucher_line")
+    return anomalies.score_invoices(*tables)

@@ -1,12 +1,16 @@
 """Joins that cope with hot and null keys. No side is broadcast unless its size is known."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payledger.functions import ColumnOrName
 from payledger.session import materialize
 
+Sieve = Callable[[DataFrame], DataFrame]
+
 # So many numeric keys make a hash table of some tens of megabytes.
 BROADCAST_KEYS = 1_000_000
 SLICE_ROWS = 256
@@ -45,15 +49,31 @@ def belonging_to(rows: DataFrame, owners: DataFrame, key: str) -> DataFrame:
     return rows.join(keys, key, "left_semi")
 
 
-def thinned_for(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Ahead of a join with `wanted`, drop rows that cannot match it, if that needs no shuffle.
+def thinned_for(rows: DataFrame, wanted: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
+    """Ahead of a join with `wanted`, drop rows that cannot match it, if that needs no shuffle."""
+    return sieve_for(wanted, keys)(rows)
+
+
+def sieve_for(wanted: DataFrame, keys: Sequence[ColumnOrName]) -> Sieve:
+    """`thinned_for` as a function that can be applied to several tables, counting `wanted` once.
 
-    Only hashes of the keys are broadcast, so their size is bounded by their count.
+    Only hashes of the keys are broadcast, so their size is bounded by their count. A table that
+    Spark would broadcast whole is left as it is.
     """
-    if wanted.count() > BROADCAST_KEYS:
-        return rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_hash")))
-    return rows.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+    is_few = cache(lambda: wanted.count() <= BROADCAST_KEYS)
+
+    def sieve(rows: DataFrame) -> DataFrame:
+        if _is_small(rows) or not is_few():
+            return rows
+        hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_hash")))
+        return rows.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+
+    return sieve
+
+
+def keep_all(rows: DataFrame) -> DataFrame:
+    """The sieve that drops nothing."""
+    return rows
 
 
 def overlay(base: DataFrame, newer: DataFrame | None, keys: Sequence[str]) -> DataFrame:
@@ -91,3 +111,8 @@ def sliced_join(
         *right.columns, F.pmod(F.xxhash64(right_id), slices).alias("_slice")
     )
     return visits.join(salted, [*keys, "_slice"]).drop("_slice")
+
+
+def _is_small(rows: DataFrame) -> bool:
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -1,41 +1,40 @@
-"""Headers with their lines nested inside them."""
+"""Headers with their lines, either nested inside them or beside them."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payledger.functions import ColumnOrName
 from payledger.functions.lists import collect_in_order
-from payledger.operators.ordering import running_totals
-
-# About as many lines as one row can hold in comfort.
-LINES_PER_ROW = 100_000
-
-_PART = "_part"
-
-
-def in_parts(lines: DataFrame, key: str, order: Sequence[str], limit: int | None) -> DataFrame:
-    """Prepare lines for `nest_lines`, so that no row will hold more than `limit` of them."""
-    if limit is None or lines.groupBy(key).count().where(F.col("count") > limit).isEmpty():
-        return lines
-    numbered = running_totals(lines, order, {_PART: F.lit(1)}, by=[key])
-    return numbered.withColumn(_PART, F.ceil(F.col(_PART) / limit))
-
-
-def nest_lines(
-    headers: DataFrame,
-    lines: DataFrame,
-    key: str,
-    fields: Sequence[ColumnOrName],
-    order: Sequence[str],
-) -> DataFrame:
-    """Add to each header a list `lines` of its lines' `fields` in order; empty if it has none.
-
-    A header whose lines are in several parts comes once with each of them.
-    """
-    nested = collect_in_order(F.struct(*fields), order).alias("lines")
-    groups = [key, _PART] if _PART in lines.columns else [key]
-    return headers.join(lines.groupBy(groups).agg(nested), key, "left").select(
-        *headers.columns, F.coalesce("lines", F.array()).alias("lines")
-    )
+from payledger.operators.ordering import number_rows
+
+
+@dataclass(frozen=True)
+class Documents:
+    """Numbered `headers` and the `lines` that share their `key`, with a line's `fields` and order."""
+
+    headers: DataFrame
+    lines: DataFrame
+    key: str
+    fields: Sequence[ColumnOrName]
+    order: Sequence[str]
+
+    def nested(self) -> DataFrame:
+        """One row per header, with all its lines in order in the list `lines`; empty if none."""
+        lines = collect_in_order(F.struct(*self.fields), self.order).alias("lines")
+        rows = self.headers.join(self.lines.groupBy(self.key).agg(lines), self.key, "left")
+        return rows.select(*self.headers.columns, F.coalesce("lines", F.array()).alias("lines"))
+
+    def flat(self) -> DataFrame:
+        """One row per line beside its header, numbered anew. No document has to fit in a row."""
+        header = self.headers.drop("position").columns
+        headers = self.headers.withColumnRenamed("position", "document")
+        rows = number_rows(self.keyed_lines().join(headers, self.key), ["document", "place"])
+        return rows.select("position", *header, "line.*")
+
+    def keyed_lines(self) -> DataFrame:
+        """Each `line` as one value, with its key and a `place` that sorts it in its document."""
+        place, line = F.struct(*self.order), F.struct(*self.fields)
+        return self.lines.select(self.key, place.alias("place"), line.alias("line"))

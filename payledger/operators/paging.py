@@ -63,3 +63,8 @@ def paginate(df: DataFrame, order: Sequence[ColumnOrName], page: Page | None = N
     if page.end <= TOP_K_ROWS:
         df = df.orderBy(*order).limit(page.end)
     return number_rows(df, order).where(F.col("position").between(page.offset + 1, page.end))
+
+
+def up_to(df: DataFrame, order: Sequence[ColumnOrName], page: Page | None) -> DataFrame:
+    """The rows up to the end of the page: all that it needs from before joins that lose no row."""
+    return df if page is None else paginate(df, order, Page(0, page.end)).drop("position")

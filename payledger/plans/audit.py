@@ -18,6 +18,11 @@ _INTAKE_EVENTS = {
     Verdict.UNSTORABLE: "INVOICE_RECEIVE_FAILED",
     Verdict.REJECTED: "INVOICE_PAYLOAD_REJECTED",
 }
+_SINGLE_IMPORT_EVENTS = {
+    Status.PUSHED: "INVOICE_PUSHED_ALONE",
+    Status.IMPORTED: "IMPORT_SUCCEEDED",
+    Status.IMPORT_FAILED: "IMPORT_FAILED",
+}
 
 
 def intake_events(judged: DataFrame) -> DataFrame:
@@ -67,6 +72,17 @@ def request_events(done: DataFrame, name: str, run_at: TimeLike) -> DataFrame:
     return _events(done, name, "staging_id", time_literal(run_at), done.columns)
 
 
+def single_import_event() -> Column:
+    """The name of the event that brought a singly imported invoice to its `status`."""
+    return translated(F.col("status"), _SINGLE_IMPORT_EVENTS)
+
+
+def single_import_events(results: DataFrame, run_at: TimeLike) -> DataFrame:
+    """One event per invoice that a single import has handed over, imported or failed."""
+    details = [*INVOICE, "session_key", "result_code", "message"]
+    return _events(results, single_import_event(), "staging_id", time_literal(run_at), details)
+
+
 def _events(
     rows: DataFrame, name: Column | str, subject: str, at: Column, details: list[ColumnOrName]
 ) -> DataFrame:

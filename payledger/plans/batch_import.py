@@ -46,14 +46,15 @@ def run_import(books: Books, run_at: TimeLike, limit: int | None = None) -> Data
     """
 
     def work(run: Run) -> None:
-        queued = queue.queued_invoices(books.staged(), limit)
+        queued = _queued(books, run, limit)
         (batches, prepared), settled = concurrently(
             books.store.spark, lambda half: half(books, run, queued), [_prepare, _settle]
         )
         counts, stamp = outcomes.count_outcomes(prepared, settled), {"run_at": time_literal(run_at)}
         run.append(BATCH_SUMMARIES, outcomes.summarize_batches(counts, batches).withColumns(stamp))
         run.append(RUN_SUMMARIES, outcomes.summarize_run(counts).withColumns(stamp))
-        _record(books, run, _push_effects(prepared, run_at), _settle_effects(settled, run_at))
+        effects = _push_effects(prepared, run_at), _settle_effects(settled, run_at)
+        _record(books, run, run_at, *effects)
         _hand_over(books, run, batches, prepared, run_at)
 
     name = _run_alone(books, run_id("import", run_at), work)
@@ -65,8 +66,8 @@ def prepare_import(books: Books, run_at: TimeLike, limit: int | None = None) ->
     """Batch the queue, open sessions and write vouchers; returns each queued invoice's outcome."""
 
     def work(run: Run) -> None:
-        batches, prepared = _prepare(books, run, queue.queued_invoices(books.staged(), limit))
-        _record(books, run, _push_effects(prepared, run_at))
+        batches, prepared = _prepare(books, run, _queued(books, run, limit))
+        _record(books, run, run_at, _push_effects(prepared, run_at))
         _hand_over(books, run, batches, prepared, run_at)
 
     return books.store.read(PREPARED, _run_alone(books, run_id("prepare", run_at), work))
@@ -76,8 +77,8 @@ def reconcile_import(books: Books, run_at: TimeLike) -> DataFrame:
     """Settle all pushed invoices from the ledger's feedback; returns each one's outcome."""
 
     def work(run: Run) -> None:
-        settled = _settle(books, run, queue.queued_invoices(books.staged()))
-        _record(books, run, _settle_effects(settled, run_at))
+        settled = _settle(books, run, queue.queued_invoices(books.batch_invoices()))
+        _record(books, run, run_at, _settle_effects(settled, run_at))
 
     return books.store.read(SETTLED, _run_alone(books, run_id("reconcile", run_at), work))
 
@@ -88,11 +89,24 @@ def lease_folder(books: Books) -> str:
 
 
 def _run_alone(books: Books, name: str, work: Callable[[Run], None]) -> str:
-    with exclusive(books.store.spark, lease_folder(books)):
-        books.store.run_once(name, work)
+    with exclusive(books.store.spark, lease_folder(books)) as confirm:
+
+        def work_and_confirm(run: Run) -> None:
+            work(run)
+            run.finish_writes()
+            confirm()
+
+        books.store.run_once(name, work_and_confirm)
     return name
 
 
+def _queued(books: Books, run: Run, limit: int | None) -> DataFrame:
+    """The run's invoices, read once for batching, checking and settling."""
+    needed = ("status", "session_key", "created_at", "total_amount", "staged_lines")
+    queued = queue.queued_invoices(books.batch_invoices(), limit)
+    return run.keep(queued.select(*outcomes.INVOICE, *queue.BATCH, *needed))
+
+
 def _prepare(books: Books, run: Run, queued: DataFrame) -> tuple[DataFrame, DataFrame]:
     batches = run.keep(queue.assign_batch_sessions(queue.group_batches(queued), books.sessions()))
     run.append(PREPARED, outcomes.prepare(queued, batches))
@@ -144,11 +158,11 @@ def _settle_effects(settled: DataFrame, run_at: TimeLike) -> _Effects:
     )
 
 
-def _record(books: Books, run: Run, *effects: _Effects) -> None:
+def _record(books: Books, run: Run, run_at: TimeLike, *effects: _Effects) -> None:
     changes = reduce(DataFrame.unionByName, (effect.changes for effect in effects))
     # Within a run, RUNNING is an invoice's first step and is always followed by its final status.
     final = F.col("status") != Status.RUNNING
-    books.change_invoices(run, changes.where(final), among=queue.is_queued())
+    books.change_invoices(run, changes.where(final), run_at, among=queue.is_queued())
     run.append(STATUS_HISTORY, changes.withColumn("step", F.when(final, 2).otherwise(1)))
     run.append(NOTICES, reduce(DataFrame.unionByName, (effect.notices for effect in effects)))
     run.append(AUDIT, reduce(DataFrame.unionByName, (effect.events for effect in effects)))

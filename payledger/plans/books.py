@@ -9,13 +9,17 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from payledger.functions.times import TimeLike, parse_time
+from payledger.functions.times import TimeLike, parse_time, time_literal
 from payledger.importing import sessions, status, vouchers
 from payledger.importing.feedback import MAX_ATTEMPTS
-from payledger.operators.joins import overlay
+from payledger.operators.joins import Sieve, keep_all, overlay
+from payledger.sources.flat import with_loaded
 from payledger.sources.ledger import FolderSource, Source
 from payledger.sources.store import Run, Store
+from payledger.terms import Status
 
 STAGED = "staged_invoice"
 SESSIONS = "import_session"
@@ -23,6 +27,9 @@ SETUPS = "company_setup"
 HEADERS = "voucher_header"
 DETAILS = "voucher_detail"
 STATUS_HISTORY = "status_change"
+STATUS_CURSOR = "status_cursor"
+ASSIGNMENTS = "session_assignment"
+SPENT_ANSWERS = "spent_answer"
 NOTICES = "failure_notice"
 AUDIT = "audit_event"
 
@@ -40,21 +47,48 @@ class Books:
     @classmethod
     def from_folders(cls, spark: SparkSession, data_dir: str, store_dir: str | None = None) -> Self:
         """Books over a folder of tables; without `store_dir`, results go to a new store."""
-        return cls(FolderSource(spark, data_dir), Store(spark, store_dir))
+        store = Store(spark, store_dir)
+        return cls(with_loaded(FolderSource(spark, data_dir), store), store)
 
-    def staged(self, among: Column | None = None) -> DataFrame:
-        """The staging table, or only the invoices that `among` picks."""
-        invoices = overlay(self.source[STAGED], self.store.find(STAGED), ["staging_id"])
+    def staged(self, among: Column | None = None, sieve: Sieve = keep_all) -> DataFrame:
+        """The staging table, or only the invoices that `among` picks.
+
+        `sieve` drops invoices before any shuffle, and may test only what never changes in them.
+        """
+        stored = self.store.find(STAGED, sieve)
+        invoices = overlay(sieve(self.source[STAGED]), stored, ["staging_id"]).drop(status.PASSED)
         return invoices if among is None else invoices.where(among)
 
+    def marked(self) -> DataFrame:
+        """The staging table with, once a job has changed it, the marks of `change_invoices`."""
+        return overlay(self.source[STAGED], self.store.find(STAGED), ["staging_id"])
+
+    def batch_invoices(self) -> DataFrame:
+        """The staging table without the single imports that are waiting for the ledger."""
+        alone = self.store.find(ASSIGNMENTS)
+        if alone is None:
+            return self.staged()
+        waiting = alone.select("staging_id", "session_key", F.lit(Status.PUSHED).alias("status"))
+        return self.staged().join(waiting, waiting.columns, "left_anti")
+
     def sessions(self) -> DataFrame:
         """The session table, without the ledger's answers."""
-        known = self.feedback().select(*sessions.CONTROL_COLUMNS)
+        known = self.source[SESSIONS].select(*sessions.CONTROL_COLUMNS)
         return overlay(known, self.store.find(SESSIONS), ["session_key"])
 
     def feedback(self) -> DataFrame:
-        """The sessions as the ledger reports them, with attempts, counters, log and vouchers."""
-        return self.source[SESSIONS]
+        """The sessions as the ledger reports them, with attempts, counters, log and vouchers.
+
+        A session that was reopened here has no answer until the ledger reports it anew.
+        """
+        spent = self.store.find(SPENT_ANSWERS)
+        reported = self.source[SESSIONS]
+        return reported if spent is None else sessions.without_answers(reported, spent)
+
+    def merged_seq(self) -> Column:
+        """The highest `event_seq` of the status feed that has been merged; null if none."""
+        cursor = self.store.find(STATUS_CURSOR)
+        return F.lit(None).cast("bigint") if cursor is None else cursor.scalar()
 
     def setups(self) -> DataFrame:
         """The companies' import setups. The ledger's own win over defaults added here."""
@@ -63,12 +97,18 @@ class Books:
             return known
         return overlay(stored.dropna(subset="company_id").drop("inserted"), known, ["company_id"])
 
-    def change_invoices(self, run: Run, changes: DataFrame, among: Column | None = None) -> None:
-        """Merge at most one change per invoice into the staging table.
+    def change_invoices(
+        self, run: Run, changes: DataFrame, run_at: TimeLike, among: Column | None = None
+    ) -> None:
+        """Merge a job's changes, at most one per invoice, into the staging table.
 
+        Each invoice notes how far the status feed had come, so that no older change can undo this.
         `among` is a filter that all those invoices pass. It keeps the others out of the join.
         """
-        run.upsert(STAGED, status.apply_changes(self.staged(among), changes), ["staging_id"])
+        before = self.source["invoice_event"].where(F.col("logged_at") <= time_literal(run_at))
+        passed = F.greatest(before.agg(F.max("event_seq")).scalar(), self.merged_seq())
+        changed = status.apply_changes(self.staged(among), changes)
+        run.upsert(STAGED, changed.withColumn(status.PASSED, passed), ["staging_id"])
 
     def add_setups(self, run: Run, importing: DataFrame) -> None:
         """Write the setup table with a default for each importing `company` that has none."""
@@ -76,16 +116,54 @@ class Books:
 
     def add_vouchers(self, run: Run, pushed: DataFrame, among: Column | None = None) -> None:
         """Write headers and details for invoices given by id, `session_key` and `detail_count`."""
+        for name, rows in self.new_vouchers(run, pushed, among).items():
+            run.upsert(name, rows, ["row_key"])
+
+    def new_vouchers(
+        self, run: Run, pushed: DataFrame, among: Column | None = None
+    ) -> dict[str, DataFrame]:
+        """The rows that `add_vouchers` writes, by the name of their table."""
         keys = vouchers.assign_row_keys(
             pushed.select("staging_id", "session_key", "detail_count"),
-            self.store.find(HEADERS),
-            self.store.find(DETAILS),
-        )
-        headers, details = vouchers.keyed_vouchers(
-            self.staged(among), run.keep(keys), self.source["gl_account"], self.codes
+            self.store.find_keys(HEADERS),
+            self.store.find_keys(DETAILS),
         )
-        run.append(HEADERS, headers)
-        run.append(DETAILS, details)
+        invoices = run.keep(vouchers.with_keys(self.staged(among), keys))
+        headers, details = vouchers.keyed_vouchers(invoices, self.source["gl_account"], self.codes)
+        return {HEADERS: headers, DETAILS: details}
+
+
+class LiveSource(Source):
+    """The input tables as they stand after all that jobs have stored, for views and reports."""
+
+    def __init__(self, books: Books) -> None:
+        super().__init__(books.source.spark)
+        self._books = books
+
+    def read(self, table: str, schema: StructType) -> DataFrame:
+        if table == STAGED:
+            rows = self._books.staged()
+        elif table == SESSIONS:
+            answers = self._books.feedback().select("session_key", *sessions.ANSWER_COLUMNS)
+            rows = self._books.sessions().join(answers, "session_key", "left")
+        else:
+            rows = self._books.source[table]
+        return rows.select(*schema.names)
+
+
+def current_source(spark: SparkSession, data_dir: str, store_dir: str | None) -> Source:
+    """The folder's tables, with the store's changes laid over them if a store is named."""
+    if store_dir is None:
+        return FolderSource(spark, data_dir)
+    return LiveSource(Books.from_folders(spark, data_dir, store_dir))
+
+
+def read_tables(
+    spark: SparkSession, data_dir: str, store_dir: str | None, *tables: str
+) -> list[DataFrame]:
+    """Several tables of the `current_source`, in the order named."""
+    source = current_source(spark, data_dir, store_dir)
+    return [source[table] for table in tables]
 
 
 def run_id(job: str, run_at: TimeLike) -> str:

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payledger.importing.status import PASSED
 from payledger.intake import payloads, validate, verdicts
 from payledger.operators.flatten import computed_once
+from payledger.operators.joins import sieve_for
 from payledger.plans.audit import intake_events
 from payledger.plans.books import AUDIT, STAGED, Books
 from payledger.sources.store import Run, Store
 
 VERDICTS = "intake_verdict"
 QUARANTINE = "intake_quarantine"
+LAST_IDS = "intake_last_ids"
 INVALID_INVOICES = "invalid_invoice"
 
 
@@ -19,27 +22,32 @@ def run_intake(books: Books, arrivals: DataFrame, batch_id: str) -> DataFrame:
 
     Since earlier verdicts stand, the job can be pointed at a growing table again and again.
     """
-    books.store.run_once(batch_id, lambda run: _take_in(books, run, arrivals))
+    books.store.run_once(batch_id, lambda run: take_in(books, run, arrivals))
     return books.store.read(VERDICTS, batch_id)
 
 
 def stage_batch(books: Books, arrivals: DataFrame, batch_id: str) -> DataFrame:
     """Take in a batch, replacing it if it was the store's latest run, and return its receipts."""
     with books.store.run(batch_id) as run:
-        _take_in(books, run, arrivals)
+        take_in(books, run, arrivals)
     return verdicts.receipts(books.store.read(STAGED, batch_id))
 
 
-def undecided(books: Books, arrivals: DataFrame) -> DataFrame:
-    """The arrivals that have no stored verdict."""
-    return books.store.unseen(VERDICTS, arrivals, ["arrival_seq"])
+def take_in(books: Books, run: Run, arrivals: DataFrame) -> None:
+    """Judge the arrivals that have no stored verdict, and write all that follows from it.
 
-
-def admit(books: Books, run: Run, assessed: DataFrame) -> None:
-    """Judge assessed arrivals against the staging table, and write all that follows from it."""
-    assessed = run.keep(assessed)
-    judged = assessed.join(run.keep(verdicts.judge(assessed, books.staged())), "arrival_seq")
-    run.upsert(STAGED, verdicts.staging_rows(judged), ["staging_id"])
+    Of the staging table only the identities are scanned, and only matching invoices are shuffled.
+    """
+    undecided = books.store.unseen(VERDICTS, arrivals, ["arrival_seq"])
+    assessed = run.keep(verdicts.assess(undecided, books.json_names))
+    same_identity = books.staged(sieve=sieve_for(assessed, verdicts.identity()))
+    last_ids = books.store.find(LAST_IDS) or verdicts.highest_ids(books.staged())
+    decisions = verdicts.judge(assessed, same_identity, last_ids)
+    judged = run.keep(assessed.join(decisions, "arrival_seq"))
+    staged = verdicts.staging_rows(judged)
+    run.upsert(STAGED, staged.withColumn(PASSED, books.merged_seq()), ["staging_id"])
+    ids = last_ids.union(verdicts.highest_ids(staged))
+    run.replace(LAST_IDS, ids.agg(*(F.max(name).alias(name) for name in ids.columns)))
     run.append(VERDICTS, verdicts.verdict_rows(judged))
     run.append(QUARANTINE, verdicts.quarantine_rows(judged))
     run.append(AUDIT, intake_events(judged))
@@ -54,7 +62,3 @@ def quarantine_invalid(store: Store, arrivals: DataFrame) -> DataFrame:
     with store.run() as run:
         run.replace(INVALID_INVOICES, checked.where(F.size("errors") > 0))
     return validate.list_errors(store.read(INVALID_INVOICES))
-
-
-def _take_in(books: Books, run: Run, arrivals: DataFrame) -> None:
-    admit(books, run, verdicts.assess(undecided(books, arrivals), books.json_names))

@@ -4,34 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payledger.functions.times import TimeLike, time_literal
-from payledger.importing import feedback, requests, sessions, single
-from payledger.importing.notices import compose_notices
+from payledger.importing import requests
 from payledger.importing.requests import Outcome
 from payledger.importing.status import as_changes
-from payledger.operators.joins import belonging_to, optional_lookup
 from payledger.plans.audit import request_events
-from payledger.plans.books import AUDIT, NOTICES, SESSIONS, Books, run_id
+from payledger.plans.books import AUDIT, Books, run_id
 from payledger.sources.store import Run
-from payledger.terms import HEADER_INDEX, Kind, Status
+from payledger.terms import Kind, Status
 
 REQUEUES = "requeue_outcome"
 PUSHES = "push_outcome"
-IMPORT_REQUESTS = "import_request"
-SINGLE_IMPORTS = "single_import_outcome"
-ASSIGNMENTS = "session_assignment"
-WAITING_HEADERS = "waiting_header"
-WAITING_DETAILS = "waiting_detail"
 
 
 def requeue(books: Books, run_at: TimeLike) -> DataFrame:
     """Set the named invoices back to READY and change nothing else; one outcome per request."""
 
     def work(run: Run) -> None:
-        asked = _open_requests(books, Kind.REQUEUE, REQUEUES)
+        asked = open_requests(books, Kind.REQUEUE, REQUEUES)
         run.append(REQUEUES, requests.requeue_outcomes(asked, books.staged()))
         done = run.read_back(REQUEUES).where(F.col("outcome") == Outcome.REQUEUED)
         requeued = done.select("staging_id", F.lit(Status.READY).alias("status")).distinct()
-        books.change_invoices(run, as_changes(requeued))
+        books.change_invoices(run, as_changes(requeued), run_at)
         run.append(AUDIT, request_events(done, "INVOICE_REQUEUED", run_at))
 
     name = run_id("requeue", run_at)
@@ -43,7 +36,7 @@ def push_requested(books: Books, run_at: TimeLike, session_key: int | None = Non
     """Write vouchers for the named invoices, optionally into a session; one outcome per request."""
 
     def work(run: Run) -> None:
-        asked = _open_requests(books, Kind.PUSH, PUSHES)
+        asked = open_requests(books, Kind.PUSH, PUSHES)
         run.append(PUSHES, requests.push_outcomes(asked, books.staged()))
         pushed = run.read_back(PUSHES).where(F.col("outcome") == Outcome.PUSHED)
         pushed = pushed.withColumn("session_key", F.lit(session_key).cast("bigint"))
@@ -53,7 +46,7 @@ def push_requested(books: Books, run_at: TimeLike, session_key: int | None = Non
             "processed_at": time_literal(run_at),
         }
         run.append(AUDIT, request_events(pushed, "INVOICE_PUSHED_ON_REQUEST", run_at))
-        books.change_invoices(run, as_changes(pushed.withColumns(state)))
+        books.change_invoices(run, as_changes(pushed.withColumns(state)), run_at)
         books.add_vouchers(run, pushed)
 
     name = run_id("push", run_at)
@@ -61,88 +54,7 @@ def push_requested(books: Books, run_at: TimeLike, session_key: int | None = Non
     return books.store.read(PUSHES, name)
 
 
-def import_named(books: Books, run_at: TimeLike) -> DataFrame:
-    """Import each named invoice in a session of its own; one outcome per invoice.
-
-    Only invoices that fit a voucher and pass the preflight get a session and voucher rows.
-    """
-
-    def work(run: Run) -> None:
-        run.append(IMPORT_REQUESTS, _open_requests(books, Kind.IMPORT, IMPORT_REQUESTS))
-        asked = run.read_back(IMPORT_REQUESTS)
-        checked = run.keep(single.preflight(single.waiting_vouchers(asked, books.staged())))
-        going = single.cleared(checked).where(F.isnull("reason"))
-        assignments = run.keep(sessions.reuse_sessions(going, books.sessions()))
-        books.add_setups(run, assignments)
-        answers = belonging_to(books.feedback(), assignments, "session_key")
-        counters = answers.select("session_key", "counters")
-        opened = sessions.open_sessions(books.sessions(), assignments, run_at)
-        closed = sessions.close_answered(opened.join(counters, "session_key", "left"), run_at)
-        run.upsert(SESSIONS, closed.drop("counters"), ["session_key"])
-
-        run.append(SINGLE_IMPORTS, single.single_outcomes(checked, assignments, answers))
-        results = run.read_back(SINGLE_IMPORTS).withColumn("processed_at", time_literal(run_at))
-        books.change_invoices(run, as_changes(results))
-        run.append(NOTICES, _failure_notices(results, answers))
-        run.append(AUDIT, request_events(results, "SINGLE_IMPORT_HANDLED", run_at))
-        books.add_vouchers(run, results.dropna(subset="session_key"))
-
-    name = run_id("import-named", run_at)
-    books.store.run_once(name, work)
-    return books.store.read(SINGLE_IMPORTS, name)
-
-
-def open_single_sessions(books: Books, run_at: TimeLike) -> DataFrame:
-    """Only the session step of the single import: reopen or create one per cleared invoice."""
-
-    def work(run: Run) -> None:
-        _assign_sessions(books, run, _waiting(books, run), run_at)
-
-    name = run_id("single-sessions", run_at)
-    books.store.run_once(name, work)
-    return books.store.read(ASSIGNMENTS, name)
-
-
-def move_waiting_vouchers(books: Books, run_at: TimeLike) -> DataFrame:
-    """Open those sessions and move the cleared invoices' voucher rows into them.
-
-    Returns every waiting row, moved or not; a header has `line_index` -1.
-    """
-
-    def work(run: Run) -> None:
-        waiting = _waiting(books, run)
-        rows = single.assign_to_sessions(waiting, _assign_sessions(books, run, waiting, run_at))
-        is_header = F.col("line_index") == HEADER_INDEX
-        run.replace(WAITING_HEADERS, rows.where(is_header))
-        run.replace(WAITING_DETAILS, rows.where(~is_header).drop("voucher_vendor"))
-
-    books.store.run_once(run_id("move-vouchers", run_at), work)
-    headers, details = books.store.read(WAITING_HEADERS), books.store.read(WAITING_DETAILS)
-    return headers.unionByName(details, allowMissingColumns=True)
-
-
-def _open_requests(books: Books, kind: str, handled_table: str) -> DataFrame:
+def open_requests(books: Books, kind: str, handled_table: str) -> DataFrame:
+    """The requests of one kind that are not yet in the table of those handled."""
     asked = requests.requests_of(books.source["invoice_event"], kind)
     return books.store.unseen(handled_table, asked, ["event_seq"])
-
-
-def _waiting(books: Books, run: Run) -> DataFrame:
-    asked = _open_requests(books, Kind.IMPORT, IMPORT_REQUESTS)
-    return run.keep(single.waiting_vouchers(asked, books.staged()).drop("reason"))
-
-
-def _assign_sessions(books: Books, run: Run, waiting: DataFrame, run_at: TimeLike) -> DataFrame:
-    going = run.keep(single.cleared(single.preflight(waiting)))
-    run.append(ASSIGNMENTS, sessions.reuse_sessions(going, books.sessions()))
-    assignments = run.read_back(ASSIGNMENTS)
-    opened = sessions.open_sessions(books.sessions(), assignments, run_at)
-    run.upsert(SESSIONS, opened, ["session_key"])
-    return assignments
-
-
-def _failure_notices(results: DataFrame, ledger_sessions: DataFrame) -> DataFrame:
-    failed = results.where(F.col("status") == Status.IMPORT_FAILED)
-    logs = feedback.whole_logs(ledger_sessions)
-    failures = optional_lookup(failed, logs, "session_key", "staging_id")
-    push_failed = F.col("result_code") == feedback.ResultCode.SINGLE_PUSH_FAILED
-    return compose_notices(failures.withColumn("attempt_count", F.lit(1)), push_failed)

@@ -1,12 +1,13 @@
 """Jobs that hand ledger data to other systems: JSON pages, an incremental copy and a snapshot."""
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payledger.extracts.invoices import open_invoice_feed
-from payledger.extracts.pages import FEEDS
+from payledger.extracts.pages import FEEDS, PIECE_OPTIONS, numbered_rows
 from payledger.functions import named
 from payledger.functions.money import TOTAL, total
 from payledger.functions.times import TimeLike, parse_time, time_literal
@@ -41,30 +42,33 @@ def pages_table(extract: str) -> str:
 def export_pages(
     source: Source, store: Store, extract: str, since: TimeLike | None = None
 ) -> DataFrame:
-    """Replace one extract's JSON pages, and return their `body` texts as read back."""
-    feed = FEEDS[extract]
-    with store.run() as run:
-        run.replace(pages_table(extract), feed.pages(feed.rows(source, since)), file_format="text")
+    """Replace one extract's JSON pages and its manifest row; returns the pages' `body` texts."""
+    publish_extracts(source, store, since, [extract])
     return store.read(pages_table(extract))
 
 
-def publish_extracts(source: Source, store: Store, since: TimeLike | None) -> DataFrame:
-    """Publish all ten extracts since a cursor as JSON pages, and return the manifest.
+def publish_extracts(
+    source: Source, store: Store, since: TimeLike | None, extracts: Collection[str] = tuple(FEEDS)
+) -> DataFrame:
+    """Publish the extracts, by default all ten, since a cursor as JSON pages; returns the manifest.
 
-    For each extract the manifest gives its rows, its pages, their `folder` within the store and
-    the cursor for the next run. A cursor that is no date or time is a `ValueError`.
+    For each extract ever published, the manifest gives its rows, its pages, their current `folder`
+    within the store and the cursor for the next run. A cursor that is no date or time is a
+    `ValueError`.
     """
     cursor = None if since is None else parse_time(since)
     with store.run() as run:
 
         def publish(extract: str) -> DataFrame:
             feed, table = FEEDS[extract], pages_table(extract)
-            rows = feed.rows(source, cursor)
-            run.replace(table, feed.pages(rows), file_format="text")
-            entry = _manifest_entry(extract, rows, cursor)
+            content = feed.content(source, cursor)
+            run.replace(table, feed.text(content), "text", **PIECE_OPTIONS)
+            entry = _manifest_entry(extract, numbered_rows(content), cursor)
             return entry.withColumn("folder", F.lit(run.folder_of(table)))
 
-        entries = concurrently(store.spark, publish, FEEDS)
+        entries = concurrently(store.spark, publish, extracts)
+        if MANIFEST in store.tables:
+            entries.append(store.read(MANIFEST).where(~F.col("extract_name").isin(*extracts)))
         run.finish_writes()
         run.replace(MANIFEST, reduce(DataFrame.unionByName, entries))
     return store.read(MANIFEST)
@@ -100,7 +104,7 @@ def sync_open_invoices(source: Source, store: Store, run_at: TimeLike) -> DataFr
 
 def snapshot_ledger(source: Source, store: Store) -> DataFrame:
     """Replace the typed copy of the ledger tables, and return control totals of what was stored."""
-    tables = concurrently(store.spark, source.checked, CONTROL_AMOUNTS)
+    tables = concurrently(store.spark, lambda name: source[name], CONTROL_AMOUNTS)
     with store.run() as run:
         for name, rows in zip(CONTROL_AMOUNTS, tables):
             run.replace(name, rows)

@@ -11,17 +11,36 @@ from pyspark.sql import functions as F
 
 from payledger.defaults import FEED_CURSOR, RUN_TIME, SYNC_TIMES
 from payledger.extracts.pages import read_pages
+from payledger.functions import named
 from payledger.functions.lists import length_of
-from payledger.functions.times import TimeLike
+from payledger.functions.times import TimeLike, time_literal
 from payledger.importing.sessions import CONTROL_COLUMNS
 from payledger.importing.status import STATE
-from payledger.plans import batch_import, intake, operator_requests, outbound, upkeep
+from payledger.plans import (
+    audit,
+    batch_import,
+    daily,
+    handover,
+    intake,
+    loading,
+    operator_requests,
+    outbound,
+    single_import,
+    upkeep,
+)
 from payledger.plans.books import AUDIT, Books, run_id
 from payledger.sources.ledger import FolderSource
 from payledger.sources.store import Store
 from payledger.terms import Status
 
 
+def daily_payables_cycle(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, run_at: TimeLike = RUN_TIME
+) -> DataFrame:
+    """Merge statuses, take in, requeue and import on one store; every invoice at the day's end."""
+    return daily.run_day(Books.from_folders(spark, data_dir, store_dir), run_at)
+
+
 def intake_invoices(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_at: TimeLike = RUN_TIME
 ) -> DataFrame:
@@ -84,6 +103,20 @@ def import_prepare(
     )
 
 
+def publish_voucher_handover(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    run_at: TimeLike = RUN_TIME,
+    folder: str | None = None,
+) -> DataFrame:
+    """Prepare an import and publish its vouchers for the ledger under `folder`; the manifest."""
+    books = Books.from_folders(spark, data_dir, store_dir)
+    batch_import.prepare_import(books, run_at)
+    folder = folder or f"{books.store.root}/handover"
+    return handover.publish_handover(books.store, run_id("prepare", run_at), folder)
+
+
 def import_reconcile(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_at: TimeLike = RUN_TIME
 ) -> DataFrame:
@@ -105,15 +138,35 @@ def import_named_invoices(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_at: TimeLike = RUN_TIME
 ) -> DataFrame:
     """Import the invoices that operators named, each in its own session; the outcome for each."""
-    results = operator_requests.import_named(Books.from_folders(spark, data_dir, store_dir), run_at)
+    results = single_import.import_named(Books.from_folders(spark, data_dir, store_dir), run_at)
     return results.select("staging_id", "session_key", "result_code", "status")
 
 
-def push_requested_invoices(
+def settle_named_imports(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_at: TimeLike = RUN_TIME
+) -> DataFrame:
+    """Settle the pushed invoices that operators named from their counters; the outcome for each."""
+    results = single_import.settle_named(Books.from_folders(spark, data_dir, store_dir), run_at)
+    answered, failed = F.isnotnull("result_code"), F.col("status") == Status.IMPORT_FAILED
+    recorded = named(
+        event=F.when(answered, audit.single_import_event()),
+        event_at=F.when(answered, time_literal(run_at)),
+        notice_log_rows=F.when(failed, length_of("log_entries")),
+    )
+    outcome = ("staging_id", "session_key", "result_code", "status", "failure_message")
+    return results.select(*outcome, *recorded)
+
+
+def push_requested_invoices(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    run_at: TimeLike = RUN_TIME,
+    session_key: int | None = None,
 ) -> DataFrame:
     """Write vouchers for the invoices that operators named; the outcome of each request."""
-    return operator_requests.push_requested(Books.from_folders(spark, data_dir, store_dir), run_at)
+    books = Books.from_folders(spark, data_dir, store_dir)
+    return operator_requests.push_requested(books, run_at, session_key)
 
 
 def requeue_invoices(
@@ -128,7 +181,7 @@ def reuse_import_sessions(
 ) -> DataFrame:
     """Reopen or create a session for each single import; which invoice got which."""
     books = Books.from_folders(spark, data_dir, store_dir)
-    assignments = operator_requests.open_single_sessions(books, run_at)
+    assignments = single_import.open_single_sessions(books, run_at)
     return assignments.withColumnRenamed("company", "company_id")
 
 
@@ -137,7 +190,7 @@ def assign_vouchers_to_sessions(
 ) -> DataFrame:
     """Move the voucher rows of single imports into their sessions; all waiting rows afterwards."""
     books = Books.from_folders(spark, data_dir, store_dir)
-    return operator_requests.move_waiting_vouchers(books, run_at).select(
+    return single_import.move_waiting_vouchers(books, run_at).select(
         "staging_id", "line_index", "session_key", "process_status", "assigned"
     )
 
@@ -219,6 +272,11 @@ def snapshot_ledger_tables(
     return outbound.snapshot_ledger(FolderSource(spark, data_dir), Store(spark, store_dir))
 
 
+def load_flat_ledger(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Fold a folder of flat ledger tables into the nested ones; every folded row as JSON."""
+    return loading.load_flat(FolderSource(spark, data_dir), Store(spark, store_dir))
+
+
 def export_invoice_pages(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

@@ -1,9 +1,5 @@
--- uses: session_counter_results, session_log_rows
-SELECT session_key, TIMESTAMP '2025-02-01' AS finished_at, failed, result_code,
-       if(result_code = 1, 'IMPORTED', 'IMPORT_FAILED') AS invoice_status,
-       CASE WHEN failed THEN if(trim(opening, ' ') <> '', opening, 'Import failed.') END AS failure_message
-FROM session_counter_results
-JOIN import_session s USING (session_key)
-LEFT JOIN (SELECT session_key, first(log_comment[:4000] ORDER BY entry_no NULLS FIRST, place) AS opening
-           FROM session_log_rows GROUP BY session_key) USING (session_key)
+-- uses: session_counter_results
+SELECT session_key, TIMESTAMP '2025-02-01' AS finished_at, failed, result_code, invoice_status,
+       failure_message
+FROM session_counter_results JOIN import_session s USING (session_key)
 WHERE s.finished_at IS NULL

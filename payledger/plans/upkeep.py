@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from payledger.functions.times import TimeLike, time_literal
 from payledger.importing import queue, sessions, status
 from payledger.importing.notices import NOTICE_KEY, notices_from_staging
-from payledger.plans.books import NOTICES, SESSIONS, SETUPS, STAGED, Books, run_id
-from payledger.session import materialize
+from payledger.plans.books import NOTICES, SESSIONS, SETUPS, STAGED, STATUS_CURSOR, Books, run_id
+from payledger.plans.single_import import settle_waiting
 from payledger.sources.store import Run
 from payledger.terms import Status
 
@@ -18,13 +18,19 @@ SESSION_RESULTS = "session_result"
 def merge_status_feed(books: Books) -> DataFrame:
     """Merge the feed of status changes into the staging table and return that table.
 
-    Each invoice comes with the `change_count` and `last_event_seq` of its changes.
+    A change from before a job last handled its invoice is passed over, so it cannot undo that work.
+    Only invoices that change are written. Each invoice comes with the `change_count` and
+    `last_event_seq` of all its changes.
     """
+    events = books.source["invoice_event"]
     with books.store.run() as run:
-        folded = materialize(status.fold_changes(books.source["invoice_event"]))
-        changes = folded.select("staging_id", *status.STATE)
-        run.replace(STAGED, status.apply_changes(books.staged(), changes, "left"), ["staging_id"])
-    merged = books.store.read(STAGED).join(folded.drop(*status.STATE), "staging_id", "left")
+        changed = status.merge_feed(books.marked(), events)
+        if status.PASSED not in changed.columns:
+            changed = changed.withColumn(status.PASSED, F.lit(None).cast("bigint"))
+        run.upsert(STAGED, changed, ["staging_id"])
+        reached = F.greatest("event_seq", books.merged_seq()).alias("event_seq")
+        run.replace(STATUS_CURSOR, events.agg(F.max("event_seq").alias("event_seq")).select(reached))
+    merged = books.staged().join(status.count_changes(events), "staging_id", "left")
     return merged.fillna({"change_count": 0})
 
 
@@ -43,31 +49,35 @@ def open_batch_sessions(books: Books, run_at: TimeLike) -> DataFrame:
 
     def work(run: Run) -> None:
         known = books.sessions()
-        batches = queue.group_batches(queue.queued_invoices(books.staged()))
+        batches = queue.group_batches(queue.queued_invoices(books.batch_invoices()))
         batches = queue.assign_batch_sessions(batches, known).where(F.isnull("resume_session_key"))
         run.append(OPENED_BATCHES, batches.select("session_key", "batch_no", *queue.BATCH))
-        table = known.unionByName(sessions.new_sessions(run.read_back(OPENED_BATCHES), run_at))
-        run.replace(SESSIONS, table, ["session_key"])
+        opened = sessions.new_sessions(run.read_back(OPENED_BATCHES), run_at)
+        run.upsert(SESSIONS, opened, ["session_key"])
 
     name = run_id("open-sessions", run_at)
     books.store.run_once(name, work)
     opened = books.store.read(OPENED_BATCHES, name).select("session_key", "batch_no")
-    return books.store.read(SESSIONS).join(opened, "session_key", "left")
+    return books.sessions().join(opened, "session_key", "left")
 
 
 def close_sessions(books: Books, run_at: TimeLike) -> DataFrame:
-    """Finish the open sessions that the ledger has answered; returns the result of each."""
+    """Finish the open sessions that the ledger has answered; returns the result of each.
+
+    An invoice that was handed over alone takes its session's result as its own.
+    """
 
     def work(run: Run) -> None:
         answers = books.feedback().select("session_key", "counters", "log_rows")
-        known = books.sessions().join(answers, "session_key", "left")
-        table = sessions.close_answered(known, run_at).select(*sessions.CONTROL_COLUMNS)
-        run.replace(SESSIONS, table, ["session_key"])
-        results = sessions.counter_results(known.where(sessions.is_answered()))
+        answered = books.sessions().join(answers, "session_key").where(sessions.is_answered())
+        closed = sessions.close_answered(answered, run_at).select(*sessions.CONTROL_COLUMNS)
+        run.upsert(SESSIONS, closed, ["session_key"])
+        results = sessions.counter_results(answered)
         run.append(SESSION_RESULTS, results.withColumn("finished_at", time_literal(run_at)))
 
     name = run_id("close-sessions", run_at)
     books.store.run_once(name, work)
+    settle_waiting(books, "settle-closed", run_at)
     return books.store.read(SESSION_RESULTS, name)
 
 

@@ -1,12 +1,12 @@
-"""What is owed: payables by age, vendor credits set against invoices, and customer statements."""
+"""What is owed: payables by age, credits, customer statements and debts between companies."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payledger.functions import named
 from payledger.functions.money import AMOUNT, TOTAL, or_zero, total
 from payledger.functions.text import group_label
-from payledger.functions.times import TimeLike, days_until
+from payledger.functions.times import TimeLike, days_until, month_of
 from payledger.operators.joins import attach
 from payledger.operators.ordering import running_totals
 from payledger.terms import customer_names, unpaid, vendor_names
@@ -91,3 +91,29 @@ def statement_lines(invoices: DataFrame, parties: DataFrame, as_of: TimeLike) ->
         "customer_balance",
         F.when(overdue < 0, 0).otherwise(overdue).alias("days_overdue"),
     )
+
+
+def net_between_companies(vouchers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per pair of companies and month, what each booked for the other, and the net owed so far.
+
+    `company_a` is the lower id. The running sum is over a pair's months, so its window is small.
+    """
+    month = month_of(F.coalesce("post_date", "tran_date"))
+    booked = vouchers.select("voucher_key", *named(books=F.trim("company_id"), post_month=month))
+    charges = lines.groupBy("voucher_key", F.trim("target_company_id").alias("pays"))
+    charges = charges.agg(*named(lines=F.count("*"), amount=F.sum("line_amount")))
+    books, pays = F.col("books"), F.col("pays")
+    pair = named(company_a=F.least(books, pays), company_b=F.greatest(books, pays))
+    months = (
+        charges.join(booked, "voucher_key")
+        .where((books != pays) & (books != "") & (pays != ""))
+        .groupBy(*pair, "post_month")
+        .agg(
+            F.sum("lines").alias("line_count"),
+            total(F.when(books < pays, F.col("amount"))).alias("a_booked_for_b"),
+            total(F.when(books > pays, F.col("amount"))).alias("b_booked_for_a"),
+        )
+    )
+    net = (F.col("a_booked_for_b") - F.col("b_booked_for_a")).cast(TOTAL)
+    so_far = F.sum(net).over(Window.partitionBy("company_a", "company_b").orderBy("post_month"))
+    return months.select("*", *named(net_due_to_a=net, cumulative_due_to_a=so_far.cast(TOTAL)))

@@ -1,162 +1,224 @@
-"""Ready-made reports and controls over a folder of tables."""
+"""Ready-made reports and controls over a folder of tables.
+
+Given a `store_dir`, they see the invoices and sessions as the jobs on that store have left them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from payledger.defaults import BACKLOG_FIRST_DAY, BACKLOG_LAST_DAY, REPORT_DAY, RUN_TIME
 from payledger.functions.times import TimeLike
+from payledger.plans.books import Books, read_tables
 from payledger.reports import balances, controls, purchasing, spend, staging, vendors, workflow
-from payledger.sources.ledger import read_tables
 
 
-def payables_ageing(spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_DAY) -> DataFrame:
+def payables_ageing(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: TimeLike = REPORT_DAY
+) -> DataFrame:
     """What each company owes each vendor, in bands of days overdue."""
-    return balances.age_payables(*read_tables(spark, data_dir, "voucher", "party"), as_of)
+    tables = read_tables(spark, data_dir, store_dir, "voucher", "party")
+    return balances.age_payables(*tables, as_of)
 
 
-def net_vendor_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_vendor_credits(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """What is left to pay once open credits are set against each vendor's oldest invoices."""
-    return balances.net_credits(*read_tables(spark, data_dir, "voucher"))
+    return balances.net_credits(*read_tables(spark, data_dir, store_dir, "voucher"))
 
 
 def customer_running_balances(
-    spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_DAY
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: TimeLike = REPORT_DAY
 ) -> DataFrame:
     """Statement lines with a running balance, days overdue and the customer's total."""
-    return balances.statement_lines(*read_tables(spark, data_dir, "ar_invoice", "party"), as_of)
+    tables = read_tables(spark, data_dir, store_dir, "ar_invoice", "party")
+    return balances.statement_lines(*tables, as_of)
 
 
-def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def intercompany_balances(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """What companies owe one another, month by month, for lines that one books and another pays."""
+    tables = read_tables(spark, data_dir, store_dir, "voucher", "voucher_line")
+    return balances.net_between_companies(*tables)
+
+
+def spend_rollup(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Spend with and without an order by company, month and vendor, with subtotals."""
-    return spend.roll_up_spend(*read_tables(spark, data_dir, "voucher", "voucher_line"))
+    return spend.roll_up_spend(*read_tables(spark, data_dir, store_dir, "voucher", "voucher_line"))
 
 
-def vendor_spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_spend_concentration(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Vendors ranked by spend and classed A, B or C by their part of the total."""
-    return spend.rank_vendors(*read_tables(spark, data_dir, "voucher"))
+    return spend.rank_vendors(*read_tables(spark, data_dir, store_dir, "voucher"))
 
 
-def allocate_spend_to_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocate_spend_to_accounts(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Voucher lines split over their order's accounts, so that spend by account adds up."""
-    return spend.allocate_to_accounts(*read_tables(spark, data_dir, "voucher_line", "po_line"))
+    tables = read_tables(spark, data_dir, store_dir, "voucher_line", "po_line")
+    return spend.allocate_to_accounts(*tables)
 
 
-def approx_invoice_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_invoice_amount_quantiles(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Typical and extreme invoice amounts per company and month, for setting approval limits."""
-    return spend.amount_quantiles(*read_tables(spark, data_dir, "voucher"))
+    return spend.amount_quantiles(*read_tables(spark, data_dir, store_dir, "voucher"))
 
 
-def approx_active_vendors_and_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_vendors_and_items(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """From about how many vendors, and for how many items, each company is billed."""
-    return spend.active_vendors_and_items(*read_tables(spark, data_dir, "voucher", "voucher_line"))
+    tables = read_tables(spark, data_dir, store_dir, "voucher", "voucher_line")
+    return spend.active_vendors_and_items(*tables)
 
 
-def three_way_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def three_way_match(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each order-backed voucher line checked against its order and its receipt."""
-    tables = read_tables(spark, data_dir, "voucher_line", "po_line", "receipt_line")
+    tables = read_tables(spark, data_dir, store_dir, "voucher_line", "po_line", "receipt_line")
     return purchasing.match_three_ways(*tables)
 
 
 def unbilled_receipts(
-    spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_DAY
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: TimeLike = REPORT_DAY
 ) -> DataFrame:
     """Goods received but not billed, and whether an invoice for them waits in staging."""
-    tables = read_tables(spark, data_dir, "receipt_line", "voucher_line", "staged_invoice")
+    names = ("receipt_line", "voucher_line", "staged_invoice")
+    tables = read_tables(spark, data_dir, store_dir, *names)
     return purchasing.find_unbilled(*tables, as_of)
 
 
-def order_commitments_and_accruals(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_commitments_and_accruals(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Per account, the value still to be received and the value still to be invoiced."""
-    return purchasing.value_commitments(*read_tables(spark, data_dir, "po_line", "gl_account"))
+    tables = read_tables(spark, data_dir, store_dir, "po_line", "gl_account")
+    return purchasing.value_commitments(*tables)
 
 
-def item_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_price_changes(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Every change in the price ordered for an item from the same vendor."""
-    tables = read_tables(spark, data_dir, "po_line", "purchase_order")
+    tables = read_tables(spark, data_dir, store_dir, "po_line", "purchase_order")
     return purchasing.trace_price_changes(*tables)
 
 
-def purchase_document_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_document_chains(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Orders, receipts and vouchers that belong together, to be audited as one case."""
-    tables = read_tables(spark, data_dir, "voucher_line", "receipt_line", "po_line")
+    tables = read_tables(spark, data_dir, store_dir, "voucher_line", "receipt_line", "po_line")
     return purchasing.chain_documents(*tables)
 
 
-def duplicate_payment_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_payment_candidates(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Pairs of posted invoices that may be one bill entered twice."""
-    return controls.find_double_entries(*read_tables(spark, data_dir, "voucher"))
+    return controls.find_double_entries(*read_tables(spark, data_dir, store_dir, "voucher"))
 
 
-def voucher_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
+def voucher_tie_out(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Vouchers whose lines are missing or do not add up, and lines without a voucher."""
-    return controls.tie_out(*read_tables(spark, data_dir, "voucher", "voucher_line"))
+    return controls.tie_out(*read_tables(spark, data_dir, store_dir, "voucher", "voucher_line"))
 
 
-def monetary_unit_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def monetary_unit_audit_sample(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """A repeatable sample of vouchers in which larger amounts are more likely to be picked."""
-    return controls.sample_monetary_units(*read_tables(spark, data_dir, "voucher"))
+    return controls.sample_monetary_units(*read_tables(spark, data_dir, store_dir, "voucher"))
 
 
-def voucher_number_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def voucher_number_collisions(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Different staged invoices that look the same to the ledger's voucher check."""
-    return staging.find_number_collisions(*read_tables(spark, data_dir, "staged_invoice"))
+    tables = read_tables(spark, data_dir, store_dir, "staged_invoice")
+    return staging.find_number_collisions(*tables)
 
 
-def reconcile_staging_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_staging_to_ledger(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Whether each staged invoice was posted, once, and for the right amount."""
-    tables = read_tables(spark, data_dir, "staged_invoice", "voucher", "party")
+    tables = read_tables(spark, data_dir, store_dir, "staged_invoice", "voucher", "party")
     return staging.reconcile_to_ledger(*tables)
 
 
-def unstaged_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def unstaged_postings(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Posted vouchers that staging knows nothing of."""
-    tables = read_tables(spark, data_dir, "staged_invoice", "voucher", "party")
+    tables = read_tables(spark, data_dir, store_dir, "staged_invoice", "voucher", "party")
     return staging.find_unstaged_postings(*tables)
 
 
-def check_staged_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_staged_references(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Vendor, account, order and receipt keys in staged invoices that the ledger would refuse."""
     ledger = ("party", "gl_account", "po_line", "purchase_order", "receipt_line")
-    return staging.check_references(*read_tables(spark, data_dir, "staged_invoice", *ledger))
+    tables = read_tables(spark, data_dir, store_dir, "staged_invoice", *ledger)
+    return staging.check_references(*tables)
 
 
-def account_version_at_posting(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_version_at_posting(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The version of each staged line's account on its posting day, and whether it was active."""
-    tables = read_tables(spark, data_dir, "staged_invoice", "gl_account")
+    tables = read_tables(spark, data_dir, store_dir, "staged_invoice", "gl_account")
     return staging.versions_at_posting(*tables)
 
 
-def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_transitions(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """How often and how fast invoices move between statuses, and which moves are irregular."""
-    return workflow.measure_transitions(*read_tables(spark, data_dir, "invoice_event"))
+    return workflow.measure_transitions(*read_tables(spark, data_dir, store_dir, "invoice_event"))
 
 
-def stranded_invoices(spark: SparkSession, data_dir: str, as_of: TimeLike = RUN_TIME) -> DataFrame:
+def stranded_invoices(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: TimeLike = RUN_TIME
+) -> DataFrame:
     """Invoices left in a state that the queue never picks up again."""
-    tables = read_tables(spark, data_dir, "staged_invoice", "invoice_event")
-    return workflow.find_stranded(*tables, as_of)
+    books = Books.from_folders(spark, data_dir, store_dir)
+    return workflow.find_stranded(books.marked(), books.source["invoice_event"], as_of)
 
 
 def daily_status_backlog(
     spark: SparkSession,
     data_dir: str,
+    store_dir: str | None = None,
     first_day: TimeLike = BACKLOG_FIRST_DAY,
     last_day: TimeLike = BACKLOG_LAST_DAY,
 ) -> DataFrame:
     """The number of invoices in each status at the end of every day."""
-    tables = read_tables(spark, data_dir, "invoice_event")
+    tables = read_tables(spark, data_dir, store_dir, "invoice_event")
     return workflow.count_backlog(*tables, first_day, last_day)
 
 
-def rank_import_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_import_errors(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The kinds of error for which the ledger refuses invoices, ranked per company."""
-    return workflow.rank_errors(*read_tables(spark, data_dir, "import_session"))
+    return workflow.rank_errors(*read_tables(spark, data_dir, store_dir, "import_session"))
 
 
-def vendor_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_duplicate_clusters(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Vendor records grouped into businesses through chains of shared ids and names."""
-    return vendors.cluster_vendors(*read_tables(spark, data_dir, "party"))
+    return vendors.cluster_vendors(*read_tables(spark, data_dir, store_dir, "party"))
 
 
-def similar_vendor_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_vendor_names(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Pairs of vendors whose names are nearly the same, as after a typing error."""
-    return vendors.find_similar_names(*read_tables(spark, data_dir, "party"))
+    return vendors.find_similar_names(*read_tables(spark, data_dir, store_dir, "party"))

@@ -48,7 +48,8 @@ def reconcile_to_ledger(
 ) -> DataFrame:
     """For each staged invoice, whether the ledger holds it once and for the right amount.
 
-    Unlike the import's own check, this compares the vendor too.
+    Unlike the import's own check, this compares the vendor too. Each voucher that matches no staged
+    invoice has a row of its own, as NOT_STAGED.
     """
     postings = (
         _posted_bills(vouchers, parties)
@@ -72,13 +73,17 @@ def reconcile_to_ledger(
         .when(matches > 0, "POSTED_UNCONFIRMED")
         .otherwise("OUTSTANDING")
     )
-    return attach(_staged_bills(staged), postings, _BILL).select(
+    invoices = attach(_staged_bills(staged), postings, _BILL).select(
         "staging_id",
         "status",
         matches.alias("match_count"),
         "voucher_key",
         *named(amount_gap=gap, finding=finding),
     )
+    unstaged = find_unstaged_postings(staged, vouchers, parties).select(
+        "voucher_key", *named(match_count=F.lit(0), finding=F.lit("NOT_STAGED"))
+    )
+    return invoices.unionByName(unstaged, allowMissingColumns=True)
 
 
 def find_unstaged_postings(staged: DataFrame, vouchers: DataFrame, parties: DataFrame) -> DataFrame:

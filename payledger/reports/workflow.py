@@ -7,7 +7,8 @@ from payledger.functions import named
 from payledger.functions.lists import narrowed
 from payledger.functions.text import group_label
 from payledger.functions.times import TimeLike, day_of, days_until, epoch_micros, time_literal
-from payledger.importing.status import apply_changes, latest_state, status_changes
+from payledger.importing.queue import is_stranded
+from payledger.importing.status import apply_changes, fold_feed, status_changes
 from payledger.operators.joins import attach
 from payledger.operators.ordering import running_totals, with_previous
 from payledger.session import materialize
@@ -61,13 +62,10 @@ def measure_transitions(events: DataFrame) -> DataFrame:
 
 def find_stranded(staged: DataFrame, events: DataFrame, as_of: TimeLike) -> DataFrame:
     """Invoices that are RUNNING, or PUSHED without a session, and so are never queued again."""
-    changes = status_changes(events).groupBy("staging_id").agg(*latest_state())
-    status = F.col("status")
-    stranded = (status == Status.RUNNING) | ((status == Status.PUSHED) & F.isnull("session_key"))
     since = F.coalesce("processed_at", "created_at")
     return (
-        apply_changes(staged, changes, "left")
-        .where(stranded)
+        apply_changes(staged, fold_feed(staged, events), "left")
+        .where(is_stranded())
         .select(
             "staging_id",
             "company_id",

@@ -64,20 +64,31 @@ class Folder:
         """Remove a reserved file or folder."""
         self._require_own(name)
         self._fs.delete(self._file(name), True)
-        self._created.remove(name)
+        self._created.discard(name)
 
     def publish(self, draft: str, name: str) -> bool:
-        """Make a reserved entry appear whole under `name`; if that is taken, withdraw it."""
+        """Make a reserved entry appear whole under `name`; if that is taken, withdraw it.
+
+        This is atomic where renaming is: on HDFS and POSIX file systems, not on plain object stores.
+        """
         self._require_own(draft)
         self._fs.mkdirs(self._file(name).getParent())
         if self.exists(name) or not self._fs.rename(self._file(draft), self._file(name)):
             self.withdraw(draft)
             return False
-        self._created.remove(draft)
+        self._created.discard(draft)
         return True
 
+    def publish_table(self, rows: DataFrame, name: str) -> None:
+        """Make the rows appear whole as a Parquet folder, unless an earlier attempt has done so."""
+        if not self.exists(name):
+            draft = self.reserve()
+            rows.write.parquet(f"{self.location}/{draft}")
+            self.publish(draft, name)
+
     def _require_own(self, name: str) -> None:
-        if name not in self._created:
+        own, *inside = name.split("/")
+        if own not in self._created or ".." in inside:
             raise PermissionError(f"{name} was not made by this run")
 
     def _write(self, name: str, text: str, overwrite: bool) -> None:

@@ -3,7 +3,7 @@
 import random
 import threading
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -17,28 +17,40 @@ class RunInProgress(RuntimeError):
     """Another run holds the lease."""
 
 
+class LeaseLost(RuntimeError):
+    """The lease could not be renewed, so another run may have taken it."""
+
+
 @contextmanager
-def exclusive(spark: SparkSession, folder: str, wait: bool = False) -> Iterator[None]:
+def exclusive(spark: SparkSession, folder: str, wait: bool = False) -> Iterator[Callable[[], None]]:
     """Hold the lease kept in `folder`. If it is taken, `wait` for it or raise `RunInProgress`.
 
     The holder renews its file while it works, so that of a run that was killed stops counting
-    after `LEASE_SECONDS`.
+    after `LEASE_SECONDS`. The block gets a function to call before it publishes anything, which
+    raises `LeaseLost` if a renewal has failed.
     """
     leases = Folder(spark, folder)
     while not (mine := _claim(leases)):
         if not wait:
             raise RunInProgress(f"another run holds the lease in {folder}")
         time.sleep(random.uniform(0.1, 1))
-    finished = threading.Event()
+    finished, failures = threading.Event(), []
 
     def renew() -> None:
-        while not finished.wait(LEASE_SECONDS / 4):
-            leases.touch(mine)
+        try:
+            while not finished.wait(LEASE_SECONDS / 4):
+                leases.touch(mine)
+        except Exception as failure:
+            failures.append(failure)
+
+    def confirm() -> None:
+        if failures:
+            raise LeaseLost(f"the lease in {folder} could not be renewed") from failures[0]
 
     renewal = threading.Thread(target=renew, daemon=True)
     renewal.start()
     try:
-        yield
+        yield confirm
     finally:
         finished.set()
         renewal.join()

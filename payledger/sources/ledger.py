@@ -1,7 +1,7 @@
 """Typed access to the input tables, in a folder of Parquet files or in a SQL database."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +21,12 @@ class Source(ABC):
     def __init__(self, spark: SparkSession) -> None:
         self.spark = tune(spark)
 
-    @abstractmethod
     def __getitem__(self, table: str) -> DataFrame:
-        """Read one table."""
+        return self.read(table, SCHEMAS[table])
 
-    def checked(self, table: str) -> DataFrame:
-        """Read one table, raising `MissingColumns` if it lacks a declared column."""
-        return self[table]
+    @abstractmethod
+    def read(self, table: str, schema: StructType) -> DataFrame:
+        """Read one table, raising `MissingColumns` if it lacks a column of the schema."""
 
     def spread(self, table: str) -> DataFrame:
         """Read one table for costly work on each row, so that even a small one uses all cores."""
@@ -40,29 +39,27 @@ class FolderSource(Source):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark)
         self.folder = str(folder).rstrip("/")
+        self._stored: dict[str, StructType] = {}
 
-    def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
-
-    def checked(self, table: str) -> DataFrame:
-        # Under a declared schema, Parquet reads an absent column as nulls.
-        _require_columns(table, self.spark.read.parquet(self._path(table)))
-        return self[table]
+    def read(self, table: str, schema: StructType) -> DataFrame:
+        path = f"{self.folder}/{table}.parquet"
+        # Under a declared schema, Parquet would read an absent column as nulls.
+        if table not in self._stored:
+            self._stored[table] = self.spark.read.parquet(path).schema
+        _require_columns(table, _paths(schema), _paths(self._stored[table]))
+        return self.spark.read.schema(schema).parquet(path)
 
     def spread(self, table: str) -> DataFrame:
         rows, cores = self[table], self.spark.sparkContext.defaultParallelism
         is_small = rows.rdd.getNumPartitions() <= cores and len(rows.inputFiles()) < cores
         return rows.repartition(cores, key_of(table)) if is_small else rows
 
-    def _path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
-
 
 class DatabaseSource(Source):
     """Tables or views read over JDBC, in `connections` parallel slices of their key.
 
     `options` are Spark's JDBC options. `relations` gives the database's name for a table where it
-    differs. Nested columns are expected as JSON text.
+    differs. Nested columns are expected as JSON text; for a ledger in flat tables, see `flat`.
     """
 
     def __init__(
@@ -79,8 +76,8 @@ class DatabaseSource(Source):
         self._relations = relations or {}
         self._connections = connections
 
-    def __getitem__(self, table: str) -> DataFrame:
-        relation, key = self._relations.get(table, table), key_of(table)
+    def read(self, table: str, schema: StructType) -> DataFrame:
+        relation, key = self._relations.get(table, table), schema.names[0]
         bounds = f"SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM {relation}"
         low, high = self._load(query=bounds).first()
         rows = self._load(
@@ -90,23 +87,18 @@ class DatabaseSource(Source):
             upperBound=int(high or 0),
             numPartitions=self._connections,
         )
-        return conform(table, rows)
+        return conform(table, rows, schema)
 
     def _load(self, **options: str | int) -> DataFrame:
         return self.spark.read.format("jdbc").options(**{**self._options, **options}).load()
 
 
-def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
-    """Several tables of a folder, in the order named."""
-    source = FolderSource(spark, folder)
-    return [source[table] for table in tables]
-
-
-def conform(table: str, df: DataFrame) -> DataFrame:
+def conform(table: str, df: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Bring rows from anywhere to a table's declared columns and types."""
-    _require_columns(table, df)
+    schema = schema or SCHEMAS[table]
     found = {field.name.lower(): field.dataType for field in df.schema}
-    return df.select(*(_typed(field, found[field.name]) for field in SCHEMAS[table]))
+    _require_columns(table, schema.names, found)
+    return df.select(*(_typed(field, found[field.name]) for field in schema))
 
 
 def _typed(field: StructField, found: DataType) -> Column:
@@ -115,8 +107,18 @@ def _typed(field: StructField, found: DataType) -> Column:
     return F.col(field.name).cast(field.dataType).alias(field.name)
 
 
-def _require_columns(table: str, df: DataFrame) -> None:
-    found = {name.lower() for name in df.columns}
-    missing = [name for name in SCHEMAS[table].names if name not in found]
+def _paths(kind: DataType, prefix: str = "") -> Iterator[str]:
+    """The names of all columns, and the dotted names of the fields inside them."""
+    if isinstance(kind, ArrayType):
+        yield from _paths(kind.elementType, prefix)
+    elif isinstance(kind, StructType):
+        for field in kind:
+            yield prefix + field.name.lower()
+            yield from _paths(field.dataType, f"{prefix}{field.name.lower()}.")
+
+
+def _require_columns(table: str, wanted: Iterable[str], found: Iterable[str]) -> None:
+    found = set(found)
+    missing = [name for name in wanted if name not in found]
     if missing:
         raise MissingColumns(f"{table} lacks {', '.join(missing)}")

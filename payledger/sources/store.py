@@ -7,6 +7,7 @@ of it, and a stopped run can simply be started again. No table file is ever over
 Runs take turns, so a stream and scheduled jobs can share a store.
 """
 
+import hashlib
 import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -19,11 +20,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from payledger.operators.joins import attach, overlay
+from payledger.operators.joins import Sieve, attach, keep_all, overlay, thinned_for
 from payledger.session import CONCURRENT_JOBS, fresh_folder
 from payledger.sources.files import Folder, working_tables
 from payledger.sources.lease import exclusive
 
+# In a keyed table, a row in which this column is true deletes its key.
+REMOVED = "_removed"
 _VERSION = "_version"
 
 
@@ -43,11 +46,11 @@ class Table:
 
 @dataclass(frozen=True)
 class Catalog:
-    """The store after some run. `base` is the version that this run started from."""
+    """The store after the run `run_id`. `base` is the version that this run started from."""
 
     version: int = 0
     base: int = 0
-    runs: list[str] = field(default_factory=list)
+    run_id: str | None = None
     tables: dict[str, Table] = field(default_factory=dict)
 
 
@@ -67,36 +70,57 @@ class Store:
         return self._catalog.tables
 
     def refresh(self) -> None:
-        """Move on to the newest catalog."""
-        newest = self._catalogs.last_name("*.json")
-        self._catalog = self._load(int(newest.removesuffix(".json")) if newest else 0)
-
-    def read(self, name: str, run_id: str | None = None) -> DataFrame:
-        """A whole table, or only what one run wrote to it, provided it was not compacted since."""
-        table = self.tables[name]
-        return self.read_parts(table, [run_id] if run_id else list(table.parts))
+        """Move on to the newest catalog. Versions have no gaps, so it is found without a listing."""
+        version, step = 0, 1
+        while step:
+            if self._catalogs.exists(_catalog_name(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        self._catalog = self._load(version)
+
+    def read(self, name: str, run_id: str | None = None, sieve: Sieve = keep_all) -> DataFrame:
+        """A whole table, or only what one run wrote to it, even if it was compacted since.
+
+        `sieve` drops rows as they are scanned, before versions are compared. Where it keeps a
+        version of a row, it must keep the later ones too.
+        """
+        catalog = self._catalog_after(run_id) if run_id else self._catalog
+        table = catalog.tables[name]
+        rows = self.read_parts(table, [run_id] if run_id else list(table.parts), sieve)
+        return rows.where(~F.col(REMOVED)).drop(REMOVED) if REMOVED in rows.columns else rows
 
-    def read_parts(self, table: Table, run_ids: Sequence[str]) -> DataFrame:
+    def read_parts(self, table: Table, run_ids: Sequence[str], sieve: Sieve = keep_all) -> DataFrame:
         """The rows that those runs wrote. In a keyed table, the last one's row for a key wins."""
         oldest, *later = run_ids
         if not (table.key and later):
-            return self._scan(table, run_ids).drop(_VERSION)
+            return sieve(self._scan(table, run_ids)).drop(_VERSION)
         # The oldest part is usually by far the largest, so only the later ones are ranked.
-        newer = self._scan(table, later)
+        newer = sieve(self._scan(table, later))
         if len(later) > 1:
             rank = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc(_VERSION)))
             newer = newer.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
-        return overlay(self._scan(table, [oldest]), newer, table.key).drop(_VERSION)
+        return overlay(sieve(self._scan(table, [oldest])), newer, table.key).drop(_VERSION)
 
-    def find(self, name: str) -> DataFrame | None:
+    def find(self, name: str, sieve: Sieve = keep_all) -> DataFrame | None:
         """The table, or `None` if no run has written it yet."""
-        return self.read(name) if name in self.tables else None
+        return self.read(name, sieve=sieve) if name in self.tables else None
+
+    def find_keys(self, name: str) -> DataFrame | None:
+        """The keys of a keyed table, without the cost of removing repeats; or `None`."""
+        table = self.tables.get(name)
+        return table and self._scan(table, list(table.parts)).select(*table.key)
 
     def unseen(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Those of `rows` whose key the table does not hold yet."""
+        """Those of `rows` whose key, of which the first column is never null, is not in the table.
+
+        Only the table's files in the range of these keys are read, and only matches are shuffled.
+        """
         if name not in self.tables:
             return rows
-        return attach(rows, self.read(name).select(*key), key, "left_anti")
+        in_range = F.col(key[0]).between(*rows.agg(F.min(key[0]), F.max(key[0])).first())
+        known = thinned_for(self.read(name).where(in_range).select(*key), rows, key)
+        return attach(rows, known, key, "left_anti")
 
     @contextmanager
     def run(self, run_id: str | None = None) -> Iterator["Run"]:
@@ -105,18 +129,18 @@ class Store:
         Under the id of the latest run, the block starts from the tables as they were before that
         run and replaces it. Earlier runs cannot be replaced, since others have built on them.
         """
-        with self._turn():
-            if run_id in self._catalog.runs[:-1]:
+        with self._turn() as confirm:
+            if run_id and 0 < self._catalog_after(run_id).version < self._catalog.version:
                 raise ValueError(f"run {run_id} is not the latest, so it cannot be replaced")
-            with self._run(run_id or uuid.uuid4().hex) as run:
+            with self._run(run_id or uuid.uuid4().hex, confirm) as run:
                 yield run
 
     def run_once(self, run_id: str, work: Callable[["Run"], None]) -> bool:
         """Like `run`, but do nothing and return false if that run id has been published."""
-        with self._turn():
-            if run_id in self._catalog.runs:
+        with self._turn() as confirm:
+            if self._catalog_after(run_id).version:
                 return False
-            with self._run(run_id) as run:
+            with self._run(run_id, confirm) as run:
                 work(run)
         return True
 
@@ -126,22 +150,26 @@ class Store:
             run.merge_parts(name, newest)
 
     @contextmanager
-    def _turn(self) -> Iterator[None]:
-        with exclusive(self.spark, f"{self.root}/_leases/store", wait=True):
+    def _turn(self) -> Iterator[Callable[[], None]]:
+        with exclusive(self.spark, f"{self.root}/_leases/store", wait=True) as confirm:
             self.refresh()
-            yield
+            yield confirm
 
     @contextmanager
-    def _run(self, run_id: str) -> Iterator["Run"]:
+    def _run(self, run_id: str, confirm: Callable[[], None]) -> Iterator["Run"]:
         published = self._catalog
-        base = self._load(published.base) if run_id in published.runs else published
+        base = self._load(published.base) if run_id == published.run_id else published
         self._catalog, version = base, published.version + 1
         try:
             with working_tables(self.spark) as keep, ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
                 run = Run(self, run_id, version, pool, keep)
                 yield run
                 tables = base.tables | run.finish_writes()
-            result = Catalog(version, base.version, [*base.runs, run_id], tables)
+            confirm()
+            if base.run_id:
+                mark = f"{_marks_of(base.run_id)}/{base.version:012d}"
+                self._catalogs.publish(self._catalogs.create(), mark)
+            result = Catalog(version, base.version, run_id, tables)
             draft = self._catalogs.create(json.dumps(asdict(result)))
             if not self._catalogs.publish(draft, _catalog_name(version)):
                 raise ConcurrentWrite(f"{self.root} changed during run {run_id}; start it again")
@@ -149,6 +177,12 @@ class Store:
         finally:
             self._catalog = published
 
+    def _catalog_after(self, run_id: str) -> Catalog:
+        """The catalog that a run published, or the empty one. Its successor has left a mark of it."""
+        if run_id == self._catalog.run_id:
+            return self._catalog
+        return self._load(int(self._catalogs.last_name(f"{_marks_of(run_id)}/*") or 0))
+
     def _load(self, version: int) -> Catalog:
         if version == 0:
             return Catalog()
@@ -190,10 +224,10 @@ class Run:
         self._write(name, rows, key, "parquet", self._earlier_parts(name))
 
     def replace(
-        self, name: str, rows: DataFrame, key: Sequence[str] = (), file_format: str = "parquet"
+        self, name: str, rows: DataFrame, file_format: str = "parquet", **options: str
     ) -> None:
-        """Make `rows` the whole table."""
-        self._write(name, rows, key, file_format, {})
+        """Make `rows` the whole table. `options` are those of Spark's writer."""
+        self._write(name, rows, (), file_format, {}, **options)
 
     def merge_parts(self, name: str, newest: int | None) -> None:
         """Write a table's `newest` parts, or all, again as one that takes their place."""
@@ -219,7 +253,13 @@ class Run:
         return self._store.tables[name].parts if name in self._store.tables else {}
 
     def _write(
-        self, name: str, rows: DataFrame, key: Sequence[str], file_format: str, kept: dict[str, str]
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        file_format: str,
+        kept: dict[str, str],
+        **options: str,
     ) -> None:
         if name in self._writes:
             raise ValueError(f"run {self._id} has already written {name}")
@@ -228,7 +268,7 @@ class Run:
         folder = self.folder_of(name)
 
         def save() -> Table:
-            rows.write.save(f"{self._store.root}/{folder}", file_format)
+            rows.write.save(f"{self._store.root}/{folder}", file_format, **options)
             return Table(rows.schema.jsonValue(), file_format, list(key), kept | {self._id: folder})
 
         self._writes[name] = self._pool.submit(inheritable_thread_target(self._store.spark)(save))
@@ -236,3 +276,7 @@ class Run:
 
 def _catalog_name(version: int) -> str:
     return f"{version:08d}.json"
+
+
+def _marks_of(run_id: str) -> str:
+    return f"runs/{hashlib.sha256(run_id.encode()).hexdigest()}"

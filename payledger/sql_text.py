@@ -17,17 +17,22 @@ def has_sql(name: str) -> bool:
 
 
 def load_sql(name: str) -> str:
-    """One self-contained statement, with everything it uses as common table expressions."""
+    """The statement of that name, made self-contained."""
+    return statement_in(_FILES[name])
+
+
+def statement_in(path: Path) -> str:
+    """A file's statement, with everything it uses as common table expressions."""
     steps: dict[str, str] = {}
-    _gather(name, steps)
+    _gather(path, steps)
     tables = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
-    return f"WITH {tables}\nSELECT * FROM {name}"
+    return f"WITH {tables}\nSELECT * FROM {path.stem}"
 
 
-def _gather(name: str, steps: dict[str, str]) -> None:
-    text = _FILES[name].read_text(encoding="utf-8")
+def _gather(path: Path, steps: dict[str, str]) -> None:
+    text = path.read_text(encoding="utf-8")
     for line in _USES.findall(text):
         for used in line.split(", "):
             if used not in steps:
-                _gather(used, steps)
-    steps[name] = text
+                _gather(_FILES[used], steps)
+    steps[path.stem] = text

@@ -1,11 +1,13 @@
 """Upload bursts: runs of a company's arrivals with no long pause between them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payledger.functions.times import epoch_micros
+from payledger.functions.times import epoch_micros, time_literal
+from payledger.sources.store import REMOVED
 
 PAUSE_MICROS = 5 * 60 * 1_000_000
+BURST_KEY = ["company_id", "first_at"]
 
 
 def extend_bursts(
@@ -38,3 +40,26 @@ def extend_bursts(
         )
         .drop("burst_no")
     )
+
+
+def within_reach(arrivals: DataFrame, pause_micros: int = PAUSE_MICROS) -> Column:
+    """A filter for the only bursts that these arrivals can touch: those around their time."""
+    pause = F.expr(f"INTERVAL {pause_micros} MICROSECONDS")
+    earliest, latest = arrivals.agg(F.min("received_at"), F.max("received_at")).first()
+    not_over = F.col("last_at") >= time_literal(earliest) - pause
+    return not_over & (F.col("first_at") <= time_literal(latest) + pause)
+
+
+def changed_bursts(bursts: DataFrame | None, arrivals: DataFrame) -> DataFrame:
+    """The bursts that the arrivals start or alter and, marked as removed, those that they absorb."""
+    after = extend_bursts(bursts, arrivals).withColumn(REMOVED, F.lit(False))
+    if bursts is None:
+        return after
+    before = bursts.withColumnsRenamed({"last_at": "ended_at", "arrival_count": "known_count"})
+    both = after.join(before, BURST_KEY, "full")
+    return both.where(~F.col("arrival_count").eqNullSafe(F.col("known_count"))).select(
+        *BURST_KEY,
+        F.coalesce("last_at", "ended_at").alias("last_at"),
+        "arrival_count",
+        F.isnull("arrival_count").alias(REMOVED),
+    )

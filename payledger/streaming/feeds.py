@@ -1,7 +1,7 @@
 """Reading a feed as a stream, publishing its micro-batches, and replaying a table as a feed."""
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from payledger.sources.ledger import Source
 from payledger.sources.schemas import SCHEMAS, key_of
 from payledger.sources.store import Run, Store
 
-# So many micro-batches are merged into one part, or small files would pile up without end.
+# So many micro-batches are merged into one part, so many of those parts into one, and so on.
 BATCHES_PER_PART = 100
 REPLAY_PORTIONS = 3
 _CUTS = "cuts.json"
@@ -42,8 +42,11 @@ def publish_batches(
         if not store.run_once(run_id, lambda run: write(run, batch)):
             # Spark saves a stateful stream's state only as the batch is read to its end.
             batch.write.format("noop").mode("append").save()
-        if (batch_id + 1) % BATCHES_PER_PART == 0:
-            for table in [table for table, entry in store.tables.items() if run_id in entry.parts]:
+        written = [table for table, entry in store.tables.items() if run_id in entry.parts]
+        parts = batch_id + 1
+        while parts % BATCHES_PER_PART == 0:
+            parts //= BATCHES_PER_PART
+            for table in written:
                 store.compact(table, newest=BATCHES_PER_PART)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish)
@@ -68,18 +71,17 @@ def replay(
         shares = [number / portions for number in range(1, portions)]
         cuts = sorted({int(cut) for cut in source[table].approxQuantile(key, shares, 0.01)})
         landing.publish(landing.create(json.dumps(cuts)), _CUTS)
-    for number, portion in enumerate(_portions(rows, key, json.loads(landing.read(_CUTS)))):
-        name = f"feed/{number:05d}"
-        if not landing.exists(name):
-            draft = landing.reserve()
-            portion.write.parquet(f"{folder}/{draft}")
-            landing.publish(draft, name)
-        start(read_feed(source.spark, f"{folder}/feed", table)).awaitTermination()
-
-
-def _portions(rows: DataFrame, key: str, cuts: list[int]) -> Iterator[DataFrame]:
-    rest = rows
-    for cut in cuts:
-        yield rest.where(F.col(key) <= cut)
-        rest = rows.where(F.col(key) > cut)
-    yield rest
+    cuts = json.loads(landing.read(_CUTS))
+    portion = sum(((F.col(key) > cut).cast("int") for cut in cuts), F.lit(0))
+    draft = landing.reserve()
+    try:
+        rows.withColumn("portion", portion).write.parquet(f"{folder}/{draft}", partitionBy="portion")
+        for number in range(len(cuts) + 1):
+            written, name = f"{draft}/portion={number}", f"feed/{number:05d}"
+            if landing.exists(written):
+                landing.publish(written, name)
+            else:
+                landing.publish_table(rows.limit(0), name)
+            start(read_feed(source.spark, f"{folder}/feed", table)).awaitTermination()
+    finally:
+        landing.withdraw(draft)

@@ -3,6 +3,8 @@
 `every` is the trigger interval; without it a job takes in what is there and ends.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,13 +14,12 @@ from payledger.functions.text import clean, or_empty
 from payledger.importing.outcomes import INVOICE
 from payledger.importing.status import latest_state, status_changes
 from payledger.intake.payloads import parse_invoices
-from payledger.intake.verdicts import assess
 from payledger.operators.flatten import computed_once
-from payledger.operators.joins import optional_lookup
+from payledger.operators.joins import optional_lookup, sieve_for
 from payledger.plans.books import Books
-from payledger.plans.intake import VERDICTS, admit, undecided
+from payledger.plans.intake import VERDICTS, take_in
 from payledger.sources.store import Run
-from payledger.streaming.bursts import extend_bursts
+from payledger.streaming.bursts import BURST_KEY, changed_bursts, within_reach
 from payledger.streaming.confirmations import changes_to_revisit, confirm_pushes, pushes_and_answers
 from payledger.streaming.feeds import publish_batches
 from payledger.terms import Kind, Status
@@ -36,11 +37,7 @@ def take_in_invoices(arrivals: DataFrame, books: Books, every: str | None = None
 
     Verdicts and ids are those of one big batch as long as batches follow `arrival_seq` order.
     """
-
-    def write(run: Run, assessed: DataFrame) -> None:
-        admit(books, run, undecided(books, assessed))
-
-    return publish_batches(assess(arrivals, books.json_names), books.store, VERDICTS, write, every)
+    return publish_batches(arrivals, books.store, VERDICTS, partial(take_in, books), every)
 
 
 def count_hourly(arrivals: DataFrame, books: Books, every: str | None = None) -> StreamingQuery:
@@ -68,7 +65,10 @@ def track_bursts(arrivals: DataFrame, books: Books, every: str | None = None) ->
     named_company = parsed.select(computed_once(_company()).alias("company_id"), "received_at")
 
     def write(run: Run, batch: DataFrame) -> None:
-        run.replace(UPLOAD_BURSTS, extend_bursts(books.store.find(UPLOAD_BURSTS), batch.dropna()))
+        batch = run.keep(batch.dropna())
+        near = within_reach(batch)
+        known = books.store.find(UPLOAD_BURSTS, lambda bursts: bursts.where(near))
+        run.upsert(UPLOAD_BURSTS, changed_bursts(known, batch), BURST_KEY)
 
     return publish_batches(named_company, books.store, UPLOAD_BURSTS, write, every)
 
@@ -107,8 +107,8 @@ def alert_on_failures(events: DataFrame, books: Books, every: str | None = None)
 
     def write(run: Run, batch: DataFrame) -> None:
         fresh = run.keep(books.store.unseen(ALERTS, batch.distinct(), ["event_seq"]))
-        invoices = books.staged().select(*INVOICE, "total_amount")
-        invoices = invoices.join(fresh.select("staging_id").distinct(), "staging_id", "left_semi")
+        invoices = books.staged(sieve=sieve_for(fresh, ["staging_id"]))
+        invoices = invoices.select(*INVOICE, "total_amount")
         run.append(ALERTS, optional_lookup(fresh, invoices, "staging_id", "event_seq"))
 
     return publish_batches(failures, books.store, ALERTS, write, every)

@@ -31,6 +31,8 @@ def assert_matches_sql(result: DataFrame, name: str, folder: Path | str) -> None
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
+    kinds = [{field.name: _kind(field.type) for field in side.schema} for side in (actual, expected)]
+    assert kinds[0] == kinds[1]
     for got, wanted in zip(_ordered(actual), _ordered(expected)):
         differences = {
             name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])
@@ -39,6 +41,15 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows
 
 
+def _kind(kind: pa.DataType):
+    """A type without its width, which the two engines choose differently."""
+    if pa.types.is_nested(kind):
+        return [_kind(kind.field(index).type) for index in range(kind.num_fields)]
+    if pa.types.is_decimal(kind):
+        return f"decimal of {kind.scale} places" if kind.scale else "whole"
+    return "whole" if pa.types.is_integer(kind) else str(kind)
+
+
 def _ordered(table: pa.Table) -> list[dict]:
     exact = [field.name for field in table.schema if not pa.types.is_floating(field.type)]
     return sorted(table.to_pylist(), key=lambda row: [str(row[name]) for name in exact])

@@ -5,8 +5,8 @@ from decimal import Decimal
 import pytest
 
 from payledger.importing.vouchers import VoucherCodes, voucher_details, voucher_headers
-from payledger.plans import batch_import, operator_requests, upkeep
-from payledger.plans.books import AUDIT, DETAILS, HEADERS, NOTICES, STATUS_HISTORY
+from payledger.plans import batch_import, operator_requests, single_import, upkeep
+from payledger.plans.books import AUDIT, DETAILS, HEADERS, STATUS_HISTORY
 from payledger.plans.queries import audit_trail
 from payledger.sources.lease import RunInProgress, exclusive
 from tests.compare import assert_matches_sql
@@ -124,44 +124,12 @@ def test_a_requeue_changes_only_the_status_and_is_not_repeated(books_with):
     assert books.store.read(AUDIT).where("event = 'INVOICE_REQUEUED'").count() == 1
 
 
-def test_named_invoices_get_a_session_each(books_with):
-    finished = {
-        "session_key": 5,
-        "company_id": "C01",
-        "step_key": 2200900,
-        "user_id": "admin",
-        "finished_at": NOON,
-        "params": ["old"],
-        "counters": {"failed": 1, "return_value": None},
-        "log_rows": [{"entry_no": 2, "log_comment": "second"}, {"log_comment": "first"}],
-    }
-    books = books_with(
-        staged_invoice=[invoice(1), invoice(2), invoice(3, staged_lines=None)],
-        import_session=[finished, {"session_key": 6, "params": ["kept"]}],
-        invoice_event=[event(key, "IMPORT", staging_id=key) for key in (1, 2, 3)],
-    )
-    results = operator_requests.import_named(books, RUN_AT)
-    assert tuples(results, "staging_id", "session_key", "result_code") == [
-        (1, 5, -10),
-        (2, 7, None),
-        (3, None, -999),
-    ]
-    assert operator_requests.import_named(books, LATER).isEmpty()
-    statuses = tuples(books.staged(), "staging_id", "status")
-    assert statuses == [(1, "IMPORT_FAILED"), (2, "PUSHED"), (3, "IMPORT_FAILED")]
-    sessions = tuples(books.sessions(), "session_key", "finished_at", "params")
-    assert sessions == [(5, RUN_AT, []), (6, None, ["kept"]), (7, None, [])]
-    assert tuples(books.store.read(HEADERS), "staging_id", "session_key") == [(1, 5), (2, 7)]
-    (_, body), _ = tuples(books.store.read(NOTICES), "staging_id", "body")
-    assert body.index("Comment: first") < body.index("Comment: second")
-
-
 def test_catching_up_on_notices_repeats_none_of_a_single_import(books_with):
     books = books_with(
         staged_invoice=[invoice(1, status="PUSHED", session_key=5)],
         invoice_event=[event(1, "IMPORT", staging_id=1)],
     )
-    operator_requests.import_named(books, RUN_AT)
+    single_import.import_named(books, RUN_AT)
     assert upkeep.notify_failures(books).count() == 1
 
 

@@ -9,11 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from payledger.extracts import invoices, masters, purchasing
-from payledger.extracts.pages import page_document
+from payledger.extracts.pages import FEEDS, page_document
+from payledger.extracts.queries import serve_extract_pages
 from payledger.functions.text import camel_case
+from payledger.operators.joins import optional_lookup
 from payledger.plans import outbound, queries
 from payledger.sources.ledger import FolderSource, MissingColumns
-from tests.compare import run_sql
+from tests.compare import plan_of, run_sql
 from tests.messy import messy_tables
 from tests.stops import stopped_before_publishing
 from tests.tables import as_arrow, tuples, write_tables
@@ -91,15 +93,54 @@ def test_a_page_is_a_stretch_of_the_whole_extract(messy, extract):
     assert tuples(extract(messy, since="2023-01-01", page=2, page_size=2)) == whole[2:4] != []
 
 
-@pytest.mark.parametrize("extract", [invoices.invoices_with_lines, purchasing.purchase_orders])
-def test_an_oversized_document_goes_on_in_further_rows(messy, many_partitions, extract):
-    whole = dict(tuples(extract(messy), "position", "lines"))
-    parts = tuples(extract(messy, lines_per_row=3), "position", "lines")
-    assert max(len({line[0] for line in lines}) for _, lines in parts) == 3
-    assert len(parts) > len(whole)
-    for position, lines in whole.items():
-        own = [part for place, part in parts if place == position and part]
-        assert sum(sorted(own, key=lambda part: lines.index(part[0])), []) == lines
+@pytest.mark.parametrize(
+    "extract, key",
+    [(invoices.invoices_with_lines, "voucher_line_key"), (purchasing.purchase_orders, "po_line_key")],
+)
+def test_a_huge_document_is_one_row_in_the_extract_and_on_its_page(books_with, extract, key):
+    keys = list(range(100_001))
+    books = books_with(
+        party=[VENDOR],
+        voucher=[voucher(1, None)],
+        purchase_order=[{"po_key": 1, "vendor_key": 1}],
+        **{key.removesuffix("_key"): [{key: k, "voucher_key": 1, "po_key": 1} for k in keys[::-1]]},
+    )
+    assert tuples(extract(books.source).select(f"lines.{key}")) == [(keys,)]
+    (page,) = outbound.export_pages(books.source, books.store, extract.__name__).collect()
+    (document,) = json.loads(page.body)["data"]
+    assert [line[camel_case(key)] for line in document["lines"]] == keys
+
+
+def test_pages_are_written_without_gathering_any(messy):
+    feed = FEEDS["invoices_with_lines"]
+    assert "collect_list" not in plan_of(feed.text(feed.content(messy, None)))
+
+
+@pytest.mark.parametrize(
+    "extract",
+    [
+        invoices.invoice_lines,
+        invoices.invoices_with_lines,
+        purchasing.purchase_orders,
+        purchasing.receipts,
+    ],
+)
+def test_one_page_shuffles_no_whole_lookup_table(spark, data_root, configure, monkeypatch, extract):
+    source, lookups = FolderSource(spark, str(data_root / "sf0.01")), []
+    expected = tuples(extract(source, page=2, page_size=2))
+
+    def spy(rows, table, key, row_id):
+        lookups.append(table)
+        return optional_lookup(rows, table, key, row_id)
+
+    for module in (invoices, purchasing):
+        monkeypatch.setattr(module, "optional_lookup", spy)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert tuples(extract(source, page=2, page_size=2)) == expected
+    for table in lookups:
+        above_its_scan = plan_of(table).partition("FileScan")[0]
+        assert "LeftSemi" in above_its_scan and "Exchange" not in above_its_scan
+        assert table.count() < 50
 
 
 def test_single_pages_come_in_their_envelope(books_with):
@@ -114,6 +155,23 @@ def test_single_pages_come_in_their_envelope(books_with):
     assert served("companies") == {"page": 1, "pageSize": 0, "count": 0, "data": []}
     beyond_the_end = served("receipts", page=4, page_size=9999)
     assert beyond_the_end == {"data": [], "pagination": {"page": 4, "pageSize": 500}}
+    for extract, request in (("nothing", {}), ("companies", {"since": "yesterday"})):
+        with pytest.raises(ValueError):
+            served(extract, **request)
+
+
+def test_served_pages_hold_their_stretch_of_each_extract(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    for page in serve_extract_pages(spark, folder, since=None).collect():
+        if page.extract_name in ("vendors", "open_invoices", "receipts"):
+            page = serve_extract_pages(spark, folder, page.extract_name).first()
+        key = FEEDS[page.extract_name].key
+        rows = run_sql(f"extract_{page.extract_name}", folder).sort_by("position").to_pylist()
+        assert page.total_count == (len(rows) if key == "gl_account_key" else None)
+        rows = rows[25:50] if key else rows
+        assert json.loads(page.body, parse_float=Decimal)["data"] == as_published(rows)
+        assert page.row_keys == [row[key] for row in rows if key]
+        assert page[1:4] == ((2, 25, len(rows)) if key else (1, len(rows), len(rows)))
 
 
 def test_lines_and_statements_can_be_narrowed(books_with):
@@ -151,6 +209,9 @@ def test_the_manifest_describes_complete_folders_after_a_restart(books_with):
         pages = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
         assert len(pages) == entry.page_count
         assert sum(len(page["data"]) for page in pages) == entry.row_count
+    outbound.export_pages(books.source, books.store, "vendors")
+    (moved,) = set(books.store.read(outbound.MANIFEST).collect()) - set(manifest)
+    assert (moved.extract_name, moved.row_count) == ("vendors", 1)
 
 
 def test_a_sync_resumes_from_its_saved_cursor(books_with):
@@ -175,7 +236,8 @@ def test_a_snapshot_is_exact_and_survives_a_bad_source(books_with, messy):
         outbound.snapshot_ledger(source, books.store)
     incomplete = as_arrow("voucher", []).drop_columns("balance")
     pq.write_table(incomplete, f"{books.source.folder}/voucher.parquet")
-    with pytest.raises(MissingColumns, match="voucher lacks balance"):
-        outbound.snapshot_ledger(books.source, books.store)
+    for job in (invoices.open_invoices, lambda source: outbound.snapshot_ledger(source, books.store)):
+        with pytest.raises(MissingColumns, match="voucher lacks balance"):
+            job(FolderSource(messy.spark, books.source.folder))
     for name in outbound.CONTROL_AMOUNTS:
         assert tuples(books.store.read(name)) == tuples(messy[name])

@@ -11,6 +11,7 @@ from tests.messy import messy_tables
 from tests.tables import write_tables
 
 UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+READ_FLAT_TABLES = ("load_flat_ledger",)
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +42,7 @@ def results(request, spark, folders):
 
 
 @pytest.mark.parametrize("tables", ["sample", "messy", "empty"])
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in READ_FLAT_TABLES])
 def test_query(name, tables, results, folders):
     rows, plan = results[name, tables].result()
     assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]

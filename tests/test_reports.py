@@ -142,3 +142,82 @@ def test_a_straight_trend_is_continued(spark):
     vouchers = keyed(spark, "voucher", vendor_key=[1] * 24, tran_date=months, home_amount=spent)
     forecast = forecast_spend(vouchers, "2025-01-01")
     assert column(forecast, "forecast_month", "forecast_spend") == [340, 350, 360]
+
+
+def test_companies_net_what_they_book_for_each_other(spark):
+    vouchers = keyed(
+        spark,
+        "voucher",
+        company_id=["A ", "B", "B", " "],
+        post_date=[JANUARY, None, None, JANUARY],
+        tran_date=[FEBRUARY, JANUARY, None, None],
+    )
+    lines = keyed(
+        spark,
+        "voucher_line",
+        voucher_key=[1, 1, 1, 2, 2, 3, 4, 5],
+        target_company_id=["B", "A", None, " A", "A", "A", "A", "A"],
+        line_amount=[*amounts(10, 1, 1, 4), None, *amounts(-1, 1, 1)],
+    )
+    assert tuples(balances.net_between_companies(vouchers, lines)) == [
+        ("A", "B", None, 1, 0, -1, 1, 1),
+        ("A", "B", JANUARY.date(), 3, 10, 4, 6, 7),
+    ]
+
+
+def test_a_receipt_is_unbilled_until_a_voucher_names_it(spark):
+    received = keyed(spark, "receipt_line", tran_date=[JANUARY, JANUARY, None])
+    billed = keyed(spark, "voucher_line", rcvr_line_key=[1, 1, None])
+    twice = [{"rcvr_line_key": 2}] * 2
+    claims = [invoice(7, staged_lines=twice), invoice(8, staged_lines=twice, status="PUSHED")]
+    found = purchasing.find_unbilled(received, billed, table(spark, "staged_invoice", claims), FEBRUARY)
+    shown = ("rcvr_line_key", "age_days", "staged_count", "latest_staging_id", "latest_status")
+    assert tuples(found, *shown) == [(2, 31, 2, 8, "PUSHED"), (3, None, 0, None, None)]
+
+
+def test_every_bad_reference_is_named_once(spark):
+    names = ("gl_account_key", "po_line_key", "rcvr_line_key")
+    lines = [dict(zip(names, keys)) for keys in ((1, 1, 1), (2, 2, 1), (9, 8, 7), ())]
+    staged = [invoice(1, vendor_key=1, staged_lines=lines), invoice(2, vendor_key=2, staged_lines=[])]
+    problems = staging.check_references(
+        table(spark, "staged_invoice", staged),
+        keyed(spark, "party", party_type=["VENDOR", "CUSTOMER"]),
+        keyed(spark, "gl_account", status=[1, None]),
+        keyed(spark, "po_line", po_key=[1, 2]),
+        keyed(spark, "purchase_order", vendor_key=[1, 5]),
+        keyed(spark, "receipt_line", po_line_key=[1]),
+    )
+    assert tuples(problems) == [
+        (1, 1, "INACTIVE_ACCOUNT", 2),
+        (1, 1, "OTHER_VENDORS_ORDER", 2),
+        (1, 1, "RECEIPT_OF_OTHER_LINE", 1),
+        (1, 2, "UNKNOWN_ACCOUNT", 9),
+        (1, 2, "UNKNOWN_ORDER_LINE", 8),
+        (1, 2, "UNKNOWN_RECEIPT_LINE", 7),
+        (2, -1, "UNKNOWN_VENDOR", 2),
+    ]
+
+
+def test_staging_and_ledger_are_reconciled_in_both_directions(spark):
+    staged = [invoice(key, status="IMPORTED" if key < 5 else "READY") for key in range(1, 7)]
+    vouchers = keyed(
+        spark,
+        "voucher",
+        tran_no=["INV-1 ", "INV-2", "INV-3", "INV-3", "INV-5", "INV-4", "inv-6"],
+        tran_amount=amounts(40.01, 40.0101, 1, 40, 40, 40, 40),
+        vendor_key=[1, 1, 1, 1, 1, 2, 1],
+        company_id=["C01"] * 7,
+    )
+    parties = keyed(spark, "party", party_type=["VENDOR"], party_id=["V7 "])
+    tables = table(spark, "staged_invoice", staged), vouchers, parties
+    assert tuples(staging.reconcile_to_ledger(*tables), "staging_id", "voucher_key", "finding") == [
+        (None, 6, "NOT_STAGED"),
+        (None, 7, "NOT_STAGED"),
+        (1, 1, "AGREED"),
+        (2, 2, "AMOUNT_DIFFERS"),
+        (3, 4, "POSTED_TWICE"),
+        (4, None, "NOT_POSTED"),
+        (5, 5, "POSTED_UNCONFIRMED"),
+        (6, None, "OUTSTANDING"),
+    ]
+    assert tuples(staging.find_unstaged_postings(*tables), "tran_no") == [("INV-4",), ("inv-6",)]

@@ -8,10 +8,11 @@ import pytest
 
 from payledger.session import concurrently, shared_folder
 from payledger.sources.files import Folder, working_tables
-from payledger.sources.lease import RunInProgress, exclusive
+from payledger.sources.lease import LeaseLost, RunInProgress, exclusive
 from payledger.sources.ledger import DatabaseSource, MissingColumns, conform
 from payledger.sources.schemas import SCHEMAS
 from payledger.sources.store import ConcurrentWrite, Store
+from tests.compare import plan_of
 from tests.tables import frame, tuples
 
 
@@ -92,6 +93,36 @@ def test_a_lease_is_renewed_while_held_and_freed_afterwards(spark, tmp_path, mon
         pass
 
 
+def test_a_run_whose_lease_could_not_be_renewed_is_not_published(spark, store, monkeypatch):
+    monkeypatch.setattr("payledger.sources.lease.LEASE_SECONDS", 0.1)
+    monkeypatch.setattr(Folder, "touch", None)
+    with pytest.raises(LeaseLost), store.run() as run:
+        run.append("t", pairs(spark, (1, "a")))
+        time.sleep(0.2)
+    assert Store(spark, store.root).tables == {}
+
+
+def test_the_catalog_does_not_grow_with_the_runs_and_each_stays_readable(spark, store):
+    store.run_once("first", lambda run: run.append("t", pairs(spark, (1, "a"))))
+    store.run_once("second", lambda run: run.append("t", pairs(spark, (2, "b"))))
+    store.compact("t")
+    for number in range(10, 40):
+        store.run_once(f"idle-{number}", lambda run: None)
+    sizes = [path.stat().st_size for path in sorted(Path(store.root, "_catalog").glob("*.json"))]
+    reopened = Store(spark, store.root)
+    assert sizes[-1] == sizes[12] and not reopened.run_once("idle-20", pytest.fail)
+    assert tuples(reopened.read("t", "first")) == [(1, "a")]
+
+
+def test_new_keys_are_found_without_shuffling_the_history(spark, store, configure):
+    store.run_once("history", lambda run: run.append("t", spark.range(1000)))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    unseen = store.unseen("t", spark.range(998, 1002), ["id"])
+    assert tuples(unseen) == [(1000,), (1001,)]
+    assert "GreaterThanOrEqual(id,998)" in plan_of(unseen)
+    assert "LeftSemi" in plan_of(unseen).partition("FileScan")[0].rpartition("Exchange")[2]
+
+
 def test_the_lease_of_a_killed_run_expires_and_is_left_alone(spark, tmp_path):
     abandoned = tmp_path / "abandoned"
     abandoned.touch()

@@ -84,6 +84,18 @@ def test_a_late_arrival_unites_two_bursts(spark):
     assert tuples(extend_bursts(apart, at(300)), "arrival_count") == [(1,), (3,)]
 
 
+def test_a_batch_rewrites_only_the_bursts_that_it_touches(spark, books_with, tmp_path):
+    books = books_with()
+    for number, minutes in enumerate([(0, 100, 110, 200), (105,)]):
+        rows = [row for minute in minutes for row in arrivals(payload(), first=minute)]
+        pq.write_table(as_arrow("invoice_arrival", rows), tmp_path / f"{number}.parquet")
+        feed = read_feed(spark, str(tmp_path), "invoice_arrival")
+        jobs.track_bursts(feed, books).awaitTermination()
+    assert tuples(books.store.read(jobs.UPLOAD_BURSTS), "arrival_count") == [(1,), (1,), (3,)]
+    written = books.store.read(jobs.UPLOAD_BURSTS, f"{jobs.UPLOAD_BURSTS}#1")
+    assert tuples(written, "arrival_count") == [(3,)]
+
+
 @pytest.mark.parametrize("few_answers", [0, 20, 1000])
 def test_crowded_invoices_find_the_same_answers(books_with, many_partitions, few_answers):
     rng = random.Random(13)
