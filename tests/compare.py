@@ -17,12 +17,16 @@ def plan_of(result: DataFrame) -> str:
 
 
 def run_sql(name: str, folder: Path | str) -> pa.Table:
+    return run_statement(load_sql(name), folder)
+
+
+def run_statement(statement: str, folder: Path | str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             path = Path(folder) / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
-        return pa.table(connection.sql(load_sql(name)))
+        return pa.table(connection.sql(statement))
 
 
 def assert_matches_sql(result: DataFrame, name: str, folder: Path | str) -> None:
