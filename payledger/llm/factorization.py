@@ -18,6 +18,10 @@ _RATE = 0.75
 # A factor touches every pair that its feature is in, so it moves slower and needs more evidence.
 _FACTOR_RATE, _FACTOR_PENALTY = 0.03, 4
 _INITIAL_FACTORS = 0.05
+# Imagined rows of the usual class mix, added to those in which a feature is seen.
+_PRIOR_ROWS = 4
+# The size at which a parameter has proved itself enough for its penalty to be halved.
+_PROVEN = 3
 _MOMENTUM, _SMOOTHING = 0.9, 0.99
 
 
@@ -67,11 +71,12 @@ class FactorizationMachine:
 def fit_machine(
     rows: SparseRows, labels: np.ndarray, rank: int, steps: int, penalty: float, seed: int = 0
 ) -> FactorizationMachine:
-    """Minimise the summed log loss plus `penalty` times the L1 norm, by proximal Adam.
+    """Minimise the summed log loss plus an adaptive L1 penalty (Zou, 2006), by proximal Adam.
 
-    The penalty is the evidence, counted in rows, that a parameter needs in order to leave zero. It
-    keeps the thousands of features that are merely rare from being learnt by heart. Features seen
-    too seldom to ever bring that evidence are left out from the start.
+    `penalty` is about the evidence, counted in rows, that a parameter needs in order to leave zero.
+    It keeps the thousands of features that are merely rare from being learnt by heart. A weight
+    needs less the more its feature leans to one class. Features in no more than `penalty` rows are
+    left out from the start.
     """
     seen, row_counts = np.unique(rows.columns, return_counts=True)
     features = seen[row_counts > penalty]
@@ -81,7 +86,8 @@ def fit_machine(
     parameters[0] = 0
     bias = np.log(np.array([labels.sum() + 0.5]) / (len(labels) - labels.sum() + 1))
     rates = np.array([_RATE, *[_FACTOR_RATE] * rank], np.float32)[:, None]
-    penalties = np.array([1, *[_FACTOR_PENALTY] * rank], np.float32)[:, None] * penalty
+    penalties = np.full_like(parameters, _FACTOR_PENALTY * penalty)
+    penalties[0] = 2 * penalty / _leaning(rows, labels).clip(min=0.01)
     move_bias, move_parameters = _Adam(bias), _Adam(parameters)
     for step in range(steps if len(rows) else 0):
         chosen = random.choice(len(rows), min(len(rows), _BATCH_ROWS), replace=False)
@@ -92,11 +98,20 @@ def fit_machine(
         gradient = [np.bincount(batch.columns, blame * slope, len(features)) for slope in slopes]
         pace = 1 - step / steps
         move_bias.step(errors.sum(keepdims=True), _RATE * pace, 0.0)
-        move_parameters.step(np.array(gradient, np.float32), rates * pace, penalties / len(rows))
+        shrinkage = penalties / len(rows) / (1 + abs(parameters) / _PROVEN)
+        move_parameters.step(np.array(gradient, np.float32), rates * pace, shrinkage)
     used = parameters.any(axis=0)
     return FactorizationMachine(float(bias[0]), features[used], parameters[:, used])
 
 
+def _leaning(rows: SparseRows, labels: np.ndarray) -> np.ndarray:
+    """How far the log-odds among the rows that have each feature are from those among all rows."""
+    rate = (labels.sum() + 0.5) / (len(labels) + 1)
+    positive = np.bincount(rows.columns, labels[rows.owners()]) + _PRIOR_ROWS * rate
+    negative = np.bincount(rows.columns) + _PRIOR_ROWS - positive
+    return abs(np.log(positive / negative * (1 - rate) / rate))
+
+
 def _log_odds(parameters: np.ndarray, rows: SparseRows) -> tuple[np.ndarray, list[np.ndarray]]:
     """The rows' log-odds without bias, and their slope at each entry for each kind of parameter."""
     owners = rows.owners()

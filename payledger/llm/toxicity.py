@@ -25,7 +25,7 @@ THRESHOLD = 0.5
 _TERM_BITS = 24
 _STEM_LETTERS = 5
 # A term counts fully from one occurrence in so many words, and less where it is more diluted.
-_FULL_STRENGTH_WORDS = 100
+_FULL_STRENGTH_WORDS = 40
 # An odd 64-bit multiplier: the base of the polynomial term hash, and its final mixer.
 _BASE = 0x9E3779B97F4A7C15
 _SLICE_BYTES = 1 << 18
