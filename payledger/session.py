@@ -1,5 +1,7 @@
 """Spark settings, and the shared folder in which jobs keep intermediate results."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -17,6 +19,8 @@ CONCURRENT_JOBS = 8
 _RUNTIME_SETTINGS = {
     # Split the hot partition of a join even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ten thousand long texts in one batch would not fit beside a small executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Senders do repeat a field name within a JSON object; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A stream may keep a row of state per invoice, which must not have to fit in the heap.
@@ -63,13 +67,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder in `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """The folder in `spark.checkpoint.dir`. Only a local session may leave it unset.
+
+    It then gets a temporary folder, which is removed when the process ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="payledger-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
