@@ -7,6 +7,8 @@ All of them treat odd input alike, and each says in its docstring what more appl
 - An empty table gives an empty result with the usual columns.
 - An operator reads only the columns that it names, so other columns cannot clash with its own. One
   that filters or edits documents returns exactly the columns that it was given.
+
+They count on the settings of `payledger.session.tune` to bound batches and to split hot keys.
 """
 
 import sys

@@ -12,23 +12,10 @@ from pyspark.sql.types import StructType
 
 Compute = Callable[[pa.Array], Sequence[pa.Array | np.ndarray | list]]
 
-_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 # What a row counts beside its text, so that a slice of tiny texts has a bounded number of rows too.
 _ROW_BYTES = 256
 
 
-def map_batches(
-    rows: DataFrame,
-    work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-    schema: StructType | str,
-) -> DataFrame:
-    """`mapInArrow`, with batches of a few megabytes unless the session asks for another size."""
-    settings = rows.sparkSession.conf
-    if settings.get(_BATCH_SETTING, None) is None:
-        settings.set(_BATCH_SETTING, _BATCH_SIZE)
-    return rows.mapInArrow(work, schema)
-
-
 def derive(
     rows: DataFrame, source: str, compute: Compute, added: str, slice_bytes: int = 1 << 20
 ) -> DataFrame:
@@ -44,11 +31,11 @@ def derive(
             made = zip(compute(part[source]), fields.types, strict=True)
             yield pa.record_batch([*result.columns, *(_as_array(*pair) for pair in made)], names)
 
-    return map_batches(rows, work, StructType([*kept, *new]))
+    return rows.mapInArrow(work, StructType([*kept, *new]))
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
-    """The same rows, cut so that a slice holds at most `size` bytes of `column` and one more row."""
+    """The same rows, in slices of at most `size` bytes of `column` and one more row."""
     for batch in batches:
         lengths = pc.binary_length(batch[column]).to_numpy().astype(np.int64) + _ROW_BYTES
         starts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // size, prepend=-1))

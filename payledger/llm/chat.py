@@ -19,7 +19,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from payledger.functions import named
-from payledger.llm.batches import map_batches
 from payledger.llm.documents import broadcast_if_few, whole_text
 from payledger.llm.templates import compile_template
 from payledger.operators.joins import attach
@@ -114,7 +113,7 @@ def format_turns(turns: DataFrame, chat_format: ChatFormat = INSTRUCT) -> DataFr
         for batch in batches:
             yield pa.RecordBatch.from_pylist([*map(rendered, batch.to_pylist())], arrow_schema)
 
-    return map_batches(placed, work, schema)
+    return placed.mapInArrow(work, schema)
 
 
 def join_turns(formatted: DataFrame) -> DataFrame:
@@ -149,7 +148,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
     in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "position")
-    return map_batches(in_order, work, schema)
+    return in_order.mapInArrow(work, schema)
 
 
 def parse_turns(text: str) -> Iterator[tuple[str, str]]:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payledger.functions import ColumnOrName, named
-from payledger.llm.batches import derive, map_batches, slices
+from payledger.llm.batches import derive, slices
 from payledger.llm.documents import texts, whole_text
 from payledger.llm.letters import letter_codes
 
@@ -70,7 +70,7 @@ def train_profiles(docs: DataFrame, dimensions: int = 2048) -> LanguageProfiles:
 
     labelled = docs.where(F.col("lang").isNotNull())
     labelled = labelled.select(*named(lang=whole_text("lang"), text=whole_text()))
-    parts = map_batches(labelled, partial_sums, "lang string, vector array<bigint>")
+    parts = labelled.mapInArrow(partial_sums, "lang string, vector array<bigint>")
     cells = parts.select("lang", F.posexplode("vector")).groupBy("lang", "pos").sum("col")
     vector = F.sort_array(F.collect_list(F.struct("pos", "sum(col)")))["sum(col)"]
     found = cells.groupBy("lang").agg(vector).orderBy("lang").take(MAX_LANGUAGES + 1)

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from payledger.functions import named
 from payledger.llm import bpe, credentials, language, packing, quality, simhash, toxicity
 from payledger.llm.factorization import FactorizationMachine
+from payledger.session import tune
 
 HELD_OUT_ONE_IN = 5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `name` of the folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return tune(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def held_out() -> Column:

@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payledger.functions import named
-from payledger.llm.batches import derive, map_batches
+from payledger.llm.batches import derive
 from payledger.llm.documents import document_key, only, whole_text, without
 from payledger.llm.vantage import group_points, plant, route
 from payledger.operators.graph import connected_components
 from payledger.operators.joins import attach
-from payledger.session import materialize, shuffle_partitions, tune
+from payledger.session import materialize, shuffle_partitions
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -105,7 +105,7 @@ def spanning_links(points: DataFrame, max_distance: int) -> DataFrame:
         linked = first != own
         return pa.table({"a": first[linked].view(np.int64), "b": own[linked].view(np.int64)})
 
-    routed = map_batches(points.select("fingerprint"), to_shards, "shard long, fingerprint long")
+    routed = points.select("fingerprint").mapInArrow(to_shards, "shard long, fingerprint long")
     by_shard = routed.repartition(min(shards, tasks), "shard").groupBy("shard")
     return by_shard.applyInArrow(search, "a long, b long")
 
@@ -114,7 +114,6 @@ def _grouped_rows(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     """Each row's `key` and `fingerprint`, and the key of its group's `leader`."""
     if shingle_words < 1 or not 0 <= max_distance < 64:
         raise ValueError("a shingle needs a word, and the distance must be from 0 to 63")
-    tune(docs.sparkSession)
 
     def fingerprints(part: pa.Array) -> list[list[int]]:
         return [[fingerprint(text, shingle_words) for text in part.to_pylist()]]
