@@ -19,31 +19,36 @@ from payledger.llm.quality import drop_low_quality
 from payledger.llm.queries import read_table, toxicity_model
 from payledger.llm.simhash import drop_near_duplicates
 from payledger.llm.toxicity import drop_toxic
-from payledger.session import build_session, fresh_folder
+from payledger.session import build_session, fresh_folder, tune
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labels finds toxic. Null and empty texts get its base rate."""
+    """Drop what a model of the folder's labels finds toxic. Empty texts get its base rate."""
+    tune(spark)
     return drop_toxic(docs, toxicity_model(docs, sf_dir))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null, short and repetitive texts, and outliers within their language and source."""
+    tune(spark)
     return drop_low_quality(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of repeats, copies and near copies."""
+    tune(spark)
     return drop_near_duplicates(docs)
 
 
 def secret_scans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Redact every secret that is not a widely copied example. All rows stay, null texts too."""
+    tune(spark)
     return redact_secrets(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece with its ids and its place in a sequence. A null text packs as an empty one."""
+    """One row per piece with its ids and its place in a sequence. A null text packs as empty."""
+    tune(spark)
     return pack_pieces(cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
