@@ -1,6 +1,6 @@
 """Running array code over a text column, in slices small enough to bound a task's memory."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -34,7 +34,7 @@ def derive(
     return rows.mapInArrow(work, StructType([*kept, *new]))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """The same rows, in slices of at most `size` bytes of `column` and one more row."""
     for batch in batches:
         lengths = pc.binary_length(batch[column]).to_numpy().astype(np.int64) + _ROW_BYTES

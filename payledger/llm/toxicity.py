@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payledger.functions import ColumnOrName, named
-from payledger.llm.batches import derive
-from payledger.llm.documents import document_key, texts, without
+from payledger.llm.batches import derive, slices
+from payledger.llm.documents import texts, whole_text
 from payledger.llm.factorization import FactorizationMachine, SparseRows, fit_machine
 from payledger.llm.letters import letter_codes
 from payledger.session import materialize
@@ -85,8 +85,13 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, *keep: ColumnOr
 
 def drop_toxic(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     """The rows of `docs` that the model does not predict to be toxic."""
-    scored = score_toxicity(docs, model, document_key(docs).alias("key"))
-    return without(docs, materialize(scored.where(F.col("predicted") == 1).select("key")))
+
+    @F.arrow_udf("double")
+    def score(column: pa.Array) -> pa.Array:
+        parts = slices([pa.record_batch({"text": column})], "text", _SLICE_BYTES)
+        return pa.array(np.concatenate([model.probability(hashed_terms(p["text"])) for p in parts]))
+
+    return docs.where(score(whole_text()) < THRESHOLD)
 
 
 def hashed_terms(part: pa.Array) -> SparseRows:
