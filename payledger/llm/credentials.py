@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payledger.functions import ColumnOrName, named
+from payledger.functions import named
 from payledger.llm.batches import derive
 from payledger.llm.documents import broadcast_if_few, document_key, whole_text
 from payledger.operators.joins import attach
@@ -42,7 +42,7 @@ _PATTERNS = {
 _SCREEN = rf"{_NAMED}|AKIA|://[^\s:/@]+:|[A-Za-z0-9+_-]{{24}}"
 # Words and runs that mark a value as a stand-in.
 _STAND_IN = re.compile(r"example|sample|dummy|changeme|your[_-]|x{4}|0{6}|123456", re.IGNORECASE)
-_DIGIT_RUN = re.compile(r"[0-9]+(?=[A-Za-z])")
+_DIGIT_THEN_LETTER = re.compile(r"[0-9][A-Za-z]")
 _LEAST_BITS_PER_CHARACTER = 3.0
 _CANDIDATES = "array<struct<kind string, start int, end int, digest binary, random boolean>>"
 
@@ -117,7 +117,8 @@ def find_candidates(text: str) -> list[tuple[str, int, int, bytes, bool]]:
         for match in pattern.finditer(text):
             value = match[1]
             # Digits strewn among the letters set a token apart from a long word or identifier.
-            if len(value) >= least and (kind != "opaque" or len(_DIGIT_RUN.findall(value)) > 1):
+            is_word = kind == "opaque" and len(_DIGIT_THEN_LETTER.findall(value)) < 2
+            if len(value) >= least and not is_word:
                 digest = hashlib.blake2b(value.encode(), digest_size=16).digest()
                 found.append((kind, *match.span(1), digest, _looks_random(value)))
     return found
@@ -159,17 +160,20 @@ def _spans(scanned: DataFrame, ownership: Ownership) -> DataFrame:
     return counted.groupBy("row", "key").agg(spans.alias("spans")).drop("row")
 
 
-def _replace(text: Column, cuts: ColumnOrName, placeholder: str) -> Column:
-    """The text with its cuts, sorted by start, replaced; null if `cuts` is null."""
+def _replace(text: Column, cuts: Column, placeholder: str) -> Column:
+    """The text with its cuts replaced; null if `cuts` is null.
 
-    def step(done: Column, cut: Column) -> Column:
-        read = F.greatest(done["read"], F.lit(0))
-        gap = F.substring(text, read + 1, cut["start"] - read)
-        longer = F.concat(done["text"], gap, F.lit(placeholder))
-        written = F.when(cut["start"] > done["read"], longer).otherwise(done["text"])
-        return F.struct(*named(text=written, read=F.greatest(read, cut["end"])))
+    With starts and ends each sorted, text is left wherever an end comes before the next start.
+    """
+
+    def kept_parts(characters: Column) -> Column:
+        def between(end: Column, start: Column) -> Column:
+            first = F.greatest(end, F.lit(0))
+            part = F.slice(characters, first + 1, start - first)
+            return F.when(end < start, F.concat_ws("", part))
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, done["read"] + 1))
+        ends = F.array_prepend(F.sort_array(cuts["end"]), -1)
+        starts = F.array_append(F.sort_array(cuts["start"]), F.size(characters) + 1)
+        return F.zip_with(ends, starts, between)
 
-    return F.aggregate(cuts, F.struct(*named(text=F.lit(""), read=F.lit(-1))), step, finish)
+    return F.when(cuts.isNotNull(), F.array_join(let(F.split(text, ""), kept_parts), placeholder))

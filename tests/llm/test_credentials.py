@@ -78,3 +78,8 @@ def test_redaction_changes_nothing_else(spark):
     assert redacted.dtypes == odd.dtypes and rows_of(redacted) == rows_of(odd.union(mended))
     assert scan_secrets(odd.union(leaks)).count() == odd.count() + 3
     assert scan_secrets(documents(spark, [])).isEmpty()
+
+
+def test_a_very_long_text_full_of_secrets_is_redacted_whole(spark):
+    docs = documents(spark, [(1, f"é {LEAKED} " * 20_000 + "7" * 500_000)])
+    assert redact_secrets(docs, placeholder="#").first().text == "é # " * 20_000 + "#"
