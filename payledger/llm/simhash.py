@@ -34,6 +34,7 @@ _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
 _LEAST_SHARD, _LARGEST_SHARD = 1 << 12, 1 << 21
 _SAMPLE_PER_SHARD = 256
+_BATCHES_PER_DESCENT = 10
 
 
 def near_duplicate_groups(
@@ -95,8 +96,9 @@ def spanning_links(points: DataFrame, max_distance: int) -> DataFrame:
     tree, shards = plant(_points(sample), max_distance, max(share * shard_size, 8))
 
     def to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            numbers, copies = map(np.concatenate, zip(*route(tree, _points(batch))))
+        for some in batched(filter(len, batches), _BATCHES_PER_DESCENT):
+            own = _points(pa.Table.from_batches(some))
+            numbers, copies = map(np.concatenate, zip(*route(tree, own)))
             yield pa.record_batch({"shard": numbers, "fingerprint": copies.view(np.int64)})
 
     def search(shard: pa.Table) -> pa.Table:
@@ -133,5 +135,5 @@ def _first_key() -> Column:
     return F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"]
 
 
-def _points(table: pa.Table | pa.RecordBatch) -> np.ndarray:
+def _points(table: pa.Table) -> np.ndarray:
     return table["fingerprint"].to_numpy().view(np.uint64)
