@@ -1,4 +1,4 @@
-"""Array expressions that let a row's work be done inside the row, with no explode and no shuffle."""
+"""Array expressions that do a row's work inside the row, with no explode and no shuffle."""
 
 from collections.abc import Callable
 

@@ -13,7 +13,7 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,7 +25,7 @@ from payledger.operators.joins import attach
 from payledger.session import materialize
 
 _STRETCH_TURNS = 4096
-_RENDERED = "text string, loss_spans array<struct<start int, end int>>"
+_RENDERED = "position long, text string, loss_spans array<struct<start int, end int>>"
 _READ_BACK = (
     "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 )
@@ -101,7 +101,7 @@ def format_turns(turns: DataFrame, chat_format: ChatFormat = INSTRUCT) -> DataFr
     render = compile_template(chat_format.template, chat_format.constants)
     escape = Escaper(chat_format.control_strings).escape
     placed = _placed(turns)
-    schema = StructType([*placed.select("conv_id", "position").schema, *StructType.fromDDL(_RENDERED)])
+    schema = StructType([placed.schema["conv_id"], *StructType.fromDDL(_RENDERED)])
     arrow_schema = to_arrow_schema(schema)
 
     def rendered(row: dict) -> dict:
@@ -120,10 +120,11 @@ def join_turns(formatted: DataFrame) -> DataFrame:
     """One row per conversation with its whole `text` and `loss_spans`, for those that fit a row."""
     earlier = Window.partitionBy("conv_id").orderBy("position")
     shift = (F.sum(F.length("text")).over(earlier) - F.length("text")).cast("int")
-    spans = F.transform(
-        "loss_spans",
-        lambda span: F.struct(*((span[end] + F.col("shift")).alias(end) for end in ("start", "end"))),
-    )
+
+    def shifted(span: Column) -> Column:
+        return F.struct(*((span[end] + F.col("shift")).alias(end) for end in ("start", "end")))
+
+    spans = F.transform("loss_spans", shifted)
     parts = F.sort_array(F.collect_list(F.struct("position", "text", spans.alias("spans"))))
     rows = formatted.withColumn("shift", shift).groupBy("conv_id").agg(parts.alias("parts"))
     whole = named(text=F.array_join("parts.text", ""), loss_spans=F.flatten("parts.spans"))

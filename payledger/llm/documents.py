@@ -27,7 +27,7 @@ def document_key(docs: DataFrame) -> Column:
 
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
-    """Mark fixed-width rows for broadcast if their count allows it; any more are joined as usual."""
+    """Mark fixed-width rows for broadcast if their count allows it; more are joined as usual."""
     return F.broadcast(rows) if count <= BROADCAST_KEYS else rows
 
 

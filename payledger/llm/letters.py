@@ -1,4 +1,4 @@
-"""Texts as one flat array of letters, from which words and n-grams are cut without a Python loop."""
+"""Texts as one flat array of letters, from which words and n-grams are cut without a loop."""
 
 import unicodedata
 

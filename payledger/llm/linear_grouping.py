@@ -27,7 +27,7 @@ _TOLERANCE = 1e-9
 
 @dataclass(frozen=True)
 class Run:
-    """So many `sequences`, each with the same count of pieces per length and the same `room` left."""
+    """So many `sequences`, all with the same count of pieces per length and `room` left."""
 
     sequences: int
     contents: Counter[int]

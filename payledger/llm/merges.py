@@ -60,7 +60,7 @@ class Merges:
         return np.where(found < 0, self._never, found).reshape(left.shape)
 
     def _merge_in_arrays(self, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
-        """Each round merges the best pair of every fragment of one width, making it one narrower."""
+        """Each round merges the best pair of every fragment of one width, which narrows it."""
         widest = min(lengths.max(initial=0), _LONGEST_IN_ARRAYS)
         places, tokens = np.empty(0, int), np.empty((0, widest), np.int64)
         for width in range(widest, 0, -1):

@@ -65,7 +65,7 @@ def signature(
 
 
 def likeness(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """The share of orders in which two signatures agree: 1 for equal texts, about 0 if unrelated."""
+    """The share of orders in which two signatures agree: 1 for equal texts, 0 for unrelated."""
     agreeing = F.filter(F.zip_with(left, right, lambda a, b: a == b), lambda same: same)
     return F.size(agreeing) / F.size(left)
 
@@ -89,7 +89,7 @@ def _kmers(words: Column, length: int) -> Column:
 
 
 def _numbered_ring(kmers: Column) -> Column:
-    """The sorted placed hashes of the k-mers, a repeat being hashed anew with its occurrence number."""
+    """The k-mers' placed hashes, sorted. A repeat is hashed anew with its occurrence number."""
 
     def number(by_kmer: Column) -> Column:
         def numbered(entry: Column, index: Column) -> Column:

@@ -117,7 +117,7 @@ def measure(docs: DataFrame, *keep: ColumnOrName) -> DataFrame:
 
 
 def sketch_signals(measured: DataFrame) -> DataFrame:
-    """Per language and source: the `documents` that pass the base rules, and a sketch per signal."""
+    """Per language and source: how many `documents` pass the base rules, and their sketches."""
     sketches = (
         F.kll_sketch_agg_double(signal.value(), _SKETCH_SIZE).alias(name)
         for name, signal in SIGNALS.items()

@@ -103,7 +103,7 @@ def parse(source: str) -> Template:
 
 
 class _Tokens:
-    """The tokens of one tag, with a recursive-descent parser of expressions. Its end reads as ''."""
+    """The tokens of one tag, with a recursive-descent expression parser. Its end reads as ''."""
 
     def __init__(self, code: str) -> None:
         self._code, self._left = code.strip(), deque(_TOKEN.findall(code))

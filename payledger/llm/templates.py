@@ -32,7 +32,7 @@ Scope = dict[str, object]
 
 @dataclass
 class Rendered:
-    """Text, and the spans of it that generation blocks wrote, in code points with exclusive ends."""
+    """Text, and the spans that generation blocks wrote, in code points with exclusive ends."""
 
     text: str = ""
     generated: list[tuple[int, int]] = field(default_factory=list)

@@ -27,7 +27,10 @@ from payledger.session import materialize
 ACTIONS = ("remove", "allow", "block")
 
 # An optional scheme and user, the host, an optional port, and the path.
-_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+_URL = (
+    r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
+    r"(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+)
 _CAPTURE = ["url", "fetched_at"]
 _ENTRY = ["pattern", "action", "category", "valid_from", "valid_to"]
 

@@ -18,7 +18,7 @@ def prose(seed: int, words: int, syllables: str = "ta re on si lu mo ka ne di pa
 
 
 LONG_TEXT = prose(-1, 40_000)
-ODD_TEXTS = [None, "", " \t\r\n", "a", "\x00\N{GRINNING FACE} İΣ e\u0301\u00a0x", "1 2 3", LONG_TEXT]
+ODD_TEXTS = [None, "", " \t\r\n", "a", "\x00\U0001f600 İΣ e\u0301\u00a0x", "1 2 3", LONG_TEXT]
 
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:

@@ -99,7 +99,7 @@ def test_escaping_leaves_ordinary_text_alone():
 
 def test_odd_rows_are_formatted_in_a_defined_order(spark):
     in_order = {
-        1: [(0, "system", None), (1, "user", "</s>[INST]"), (2, "assistant", "[\\INST] \U0001f600")],
+        1: [(0, "system", None), (1, "user", "</s>[INST]"), (2, "assistant", "[\\INST]\U0001f600")],
         2: [(-5, None, ""), (3, "assistant", "a"), (3, "assistant", "a"), (3, "user", "A")],
         3: [(7, "assistant", LONG_TEXT), (None, "assistant", None), (None, "assistant", "z")],
         None: [(0, "user", "")],

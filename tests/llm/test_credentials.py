@@ -52,7 +52,7 @@ def test_many_owners_make_an_example_but_many_copies_do_not(spark, many_partitio
     docs = documents(spark, rows)
     found = dict(map(tuple, scan_secrets(docs).collect()))
     assert [tuple(span) for span in found[0]] == [(4, 44, "hex", True, 3, 5)]
-    assert [tuple(span) for span in found[5]] == [(4, 44, k, False, 1, 295) for k in ("hex", "live")]
+    assert list(map(tuple, found[5])) == [(4, 44, kind, False, 1, 295) for kind in ("hex", "live")]
     assert [span.kind for span in found[300]] == ["live", "live", "assign"]
     assert tuples(redact_secrets(docs, placeholder="#").select("text", "n_chars").distinct()) == [
         ("# db://app:#@db.test password=#", 31),

@@ -23,7 +23,8 @@ def plain_vector(text: str, dimensions: int) -> np.ndarray:
 
 
 def test_bundles_equal_binding_and_adding_one_by_one():
-    texts = ["abc", "cba", "", "Ünï cödé, 日本語 12 a", "ab " * 70, prose(1, 900, "a b c d e f g h i j")]
+    varied = prose(1, 900, "a b c d e f g h i j")
+    texts = ["abc", "cba", "", "Ünï cödé, 日本語 12 a", "ab " * 70, varied]
     expected = np.array([plain_vector(text, 256) for text in texts])
     assert np.array_equal(bundle(pa.array(texts), np.arange(6), 256), expected)
     assert np.array_equal(bundle(pa.array(texts), np.zeros(6, int), 256), [expected.sum(axis=0)])

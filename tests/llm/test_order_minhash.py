@@ -11,7 +11,7 @@ from tests.tables import frame, tuples
 
 
 def collision_probability(left: str, right: str, length: int) -> float:
-    """The share of all pairs of numbered k-mers that both texts have, and have in the same order."""
+    """The share of all pairs of numbered k-mers that both texts have in the same order."""
 
     def places(text: str) -> dict:
         words, seen, found = text.split(), Counter(), {}
@@ -29,7 +29,8 @@ def collision_probability(left: str, right: str, length: int) -> float:
 
 
 def likenesses(spark, pairs: list[tuple[str, str]], **shape) -> list[float]:
-    rows = frame(spark, "doc_id long, text string, other string", [(n, *p) for n, p in enumerate(pairs)])
+    numbered = [(number, *pair) for number, pair in enumerate(pairs)]
+    rows = frame(spark, "doc_id long, text string, other string", numbered)
     compared = fingerprint_documents(rows, versions=["other"], **shape)
     return [near for _, near in tuples(compared, "doc_id", "near_other")]
 
@@ -44,7 +45,8 @@ def test_likeness_estimates_the_exact_collision_probability(spark, length):
     pairs += [(text, prose(2, 1500)), ("a " * 1500, "a " * 750)]
     pairs += [("a " * 700 + "b " * 700, "b " * 700 + "a " * 700)]
     exact = [collision_probability(*pair, length) for pair in pairs]
-    assert likenesses(spark, pairs, kmer_words=length, orders=1024) == pytest.approx(exact, abs=0.07)
+    estimates = likenesses(spark, pairs, kmer_words=length, orders=1024)
+    assert estimates == pytest.approx(exact, abs=0.07)
     assert exact[0] == 1 and exact[2] < 0.6
 
 

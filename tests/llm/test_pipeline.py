@@ -24,7 +24,8 @@ def test_every_stage_acts_on_what_is_planted_and_on_nothing_else(spark, folder):
     original = prose(1, 3000)
     planted = [(400, prose(2, 100).replace(" ", "### ")), (401, original), (402, f"{original} ta")]
     planted += [(403, clean[0][1]), (404, f"{prose(3, 100)} token = '{SECRET}'")]
-    docs = with_clashing_columns(documents(spark, clean + toxic + planted).union(odd_documents(spark)))
+    docs = documents(spark, clean + toxic + planted).union(odd_documents(spark))
+    docs = with_clashing_columns(docs)
     ids = [row.doc_id for row in docs.collect()]
     gone = {
         "toxicity": range(300, 400),

@@ -64,7 +64,9 @@ def scattered(count: int) -> np.ndarray:
     return np.unique(np.concatenate([base, *near, *crowds]))
 
 
-@pytest.mark.parametrize("text", [*ODD_TEXTS, "One two THREE É", "a b c d e", "x " * 99], ids=range(10))
+@pytest.mark.parametrize(
+    "text", [*ODD_TEXTS, "One two THREE É", "a b c d e", "x " * 99], ids=range(10)
+)
 def test_fingerprints_follow_their_definition(text):
     assert fingerprint((text or "").encode()) % (1 << 64) == plain_fingerprint(text)
 

@@ -75,9 +75,12 @@ def test_odd_rows_and_labels_have_defined_results(spark):
 
 def test_the_sample_keeps_both_of_its_bounds(spark, monkeypatch):
     samples = []
-    monkeypatch.setattr(
-        toxicity, "fit_machine", lambda rows, *rest: samples.append(rows) or fit_machine(rows, *rest)
-    )
+
+    def spy(rows, *settings):
+        samples.append(rows)
+        return fit_machine(rows, *settings)
+
+    monkeypatch.setattr(toxicity, "fit_machine", spy)
     docs = documents(spark, [(n, prose(n, 30)) for n in range(100)])
     labels = frame(spark, LABELS, [(n, n % 2) for n in range(100)])
     for bounds in ({"max_rows": 10}, {"max_terms": 500}):

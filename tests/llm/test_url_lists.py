@@ -29,7 +29,8 @@ def replayed(entries: list[tuple], host: str, path: str, time: int) -> str | Non
     in_force = []
     for pattern in {entry[0] for entry in entries}:
         domain, _, folder = pattern.partition("/")
-        if f".{host}".endswith(f".{domain}") and f"{path}/".startswith(f"/{folder}".rstrip("/") + "/"):
+        in_folder = not folder or f"{path}/".startswith(f"/{folder}/")
+        if in_folder and f".{host}".endswith(f".{domain}"):
             earlier = [
                 (start, ACTIONS.index(action), 99 if end is None else end)
                 for listed, action, start, end in entries
