@@ -82,7 +82,8 @@ def receipts(
     order = [F.desc("tran_date"), "tran_id", "seq_no", "rcvr_line_key"]
     lines = changed_since(source["receipt_line"], "tran_date", since)
     lines = up_to(with_vendors(lines, source["party"]), order, wanted)
-    ordered = thinned_for(source["po_line"].drop("unit_cost", "line_amount"), lines, ["po_line_key"])
+    ordered = source["po_line"].drop("unit_cost", "line_amount")
+    ordered = thinned_for(ordered, lines, ["po_line_key"])
     orders = thinned_for(source["purchase_order"], ordered, ["po_key"])
     lines = optional_lookup(lines, ordered, "po_line_key", "rcvr_line_key")
     rows = per_distribution(with_order_numbers(lines, orders, "rcvr_line_key"))

@@ -160,4 +160,5 @@ def serve_extract_pages(
     def serve(name: str) -> DataFrame:
         return pages.page_document(source, name, since, page, page_size)
 
-    return reduce(DataFrame.union, concurrently(spark, serve, [extract] if extract else pages.FEEDS))
+    names = pages.FEEDS if extract is None else [extract]
+    return reduce(DataFrame.union, concurrently(spark, serve, names))

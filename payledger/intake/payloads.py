@@ -205,8 +205,9 @@ def _read(sent: str, name: str, kind: DataType, path: str) -> str:
 
 
 def _exact_number(text: str, kind: DataType) -> str:
-    """Any number as a decimal. Its first 40 digits settle that, so a cast never sees absurd ones."""
-    sign, whole, fraction, exponent = (f"regexp_extract(n, r'{_NUMBER}', {i})" for i in (1, 2, 3, 4))
+    """Any number as a decimal. Its first 40 digits settle that, so no cast sees absurd ones."""
+    groups = (f"regexp_extract(n, r'{_NUMBER}', {group})" for group in (1, 2, 3, 4))
+    sign, whole, fraction, exponent = groups
     digits = f"trim(LEADING '0' FROM {whole} || {fraction})"
     point = f"length(d) - length({fraction}) + coalesce(try_cast({exponent} AS double), 0)"
     is_whole = "true" if kind == DECIMAL else f"length(trim(TRAILING '0' FROM d)) <= {point}"

@@ -1,4 +1,4 @@
-"""Invoices that were sent again with other content, and so may be corrections rather than copies."""
+"""Invoices sent again with other content, and so may be corrections rather than copies."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

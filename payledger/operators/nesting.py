@@ -13,7 +13,7 @@ from payledger.operators.ordering import number_rows
 
 @dataclass(frozen=True)
 class Documents:
-    """Numbered `headers` and the `lines` that share their `key`, with a line's `fields` and order."""
+    """Numbered `headers` and the `lines` under their `key`, with a line's `fields` and order."""
 
     headers: DataFrame
     lines: DataFrame

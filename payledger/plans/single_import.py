@@ -5,6 +5,7 @@ from its session's counters. Until then it stays PUSHED, and the batch import le
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,7 +80,7 @@ def import_named(books: Books, run_at: TimeLike, answers: Answers | None = None)
 def settle_waiting(
     books: Books, job: str, run_at: TimeLike, answers: Answers | None = None
 ) -> DataFrame | None:
-    """Settle what this store has handed over alone; the answered ones, or `None` if it never has."""
+    """Settle what this store has handed over alone; those answered, or `None` if it never has."""
     books.store.refresh()
     if ASSIGNMENTS not in books.store.tables:
         return None
@@ -131,7 +132,8 @@ def move_waiting_vouchers(books: Books, run_at: TimeLike) -> DataFrame:
         run.append(MOVES, single.assign_to_sessions(waiting, assignments))
         fitting = going.where(F.isnull("reason") | (F.col("status") == Status.PUSHED))
         fitting = fitting.select("staging_id", F.col("line_count").alias("detail_count"))
-        moving = run.keep(fitting.join(assignments.select("staging_id", "session_key"), "staging_id"))
+        places = assignments.select("staging_id", "session_key")
+        moving = run.keep(fitting.join(places, "staging_id"))
         state = {
             "status": F.lit(Status.PUSHED),
             "message": single.handed_over(),
@@ -192,8 +194,8 @@ def _settle(
 ) -> DataFrame:
     def work(run: Run) -> None:
         pushed = run.keep(waiting().select(*INVOICE, "session_key"))
-        given = answers(pushed) if answers else belonging_to(books.feedback(), pushed, "session_key")
-        given = run.keep(given.select("session_key", "counters", "log_rows"))
+        ask = answers or partial(belonging_to, books.feedback(), key="session_key")
+        given = run.keep(ask(pushed).select("session_key", "counters", "log_rows"))
         run.append(SETTLEMENTS, single.settle_singly(pushed, given))
         answered = books.sessions().join(given, "session_key").where(sessions.is_answered())
         closed = sessions.close_answered(answered, run_at).select(*sessions.CONTROL_COLUMNS)

@@ -29,7 +29,8 @@ def merge_status_feed(books: Books) -> DataFrame:
             changed = changed.withColumn(status.PASSED, F.lit(None).cast("bigint"))
         run.upsert(STAGED, changed, ["staging_id"])
         reached = F.greatest("event_seq", books.merged_seq()).alias("event_seq")
-        run.replace(STATUS_CURSOR, events.agg(F.max("event_seq").alias("event_seq")).select(reached))
+        latest = events.agg(F.max("event_seq").alias("event_seq"))
+        run.replace(STATUS_CURSOR, latest.select(reached))
     merged = books.staged().join(status.count_changes(events), "staging_id", "left")
     return merged.fillna({"change_count": 0})
 

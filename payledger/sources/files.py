@@ -69,7 +69,7 @@ class Folder:
     def publish(self, draft: str, name: str) -> bool:
         """Make a reserved entry appear whole under `name`; if that is taken, withdraw it.
 
-        This is atomic where renaming is: on HDFS and POSIX file systems, not on plain object stores.
+        This is atomic where renaming is: on HDFS and POSIX file systems, not on object stores.
         """
         self._require_own(draft)
         self._fs.mkdirs(self._file(name).getParent())

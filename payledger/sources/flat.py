@@ -117,11 +117,7 @@ def fold(flat: Source, table: str) -> DataFrame:
         rows = optional_lookup(rows, _read(flat, "receipt"), "receipt_key", key)
     for name, child in CHILDREN.items():
         if child.parent == table:
-            item = F.col("value") if child.fields.names == ["value"] else F.struct(child.fields.names)
-            nested = collect_in_order(item, ["place"]) if child.is_list else F.max(item)
-            rows = rows.join(_read(flat, name).groupBy(key).agg(nested.alias("nested")), key, "left")
-            value = F.coalesce("nested", F.array()) if child.is_list else F.col("nested")
-            rows = rows.withColumn(child.column, value.cast(child.kind)).drop("nested")
+            rows = _with_children(rows, _read(flat, name), child)
     return rows.select(*SCHEMAS[table].names)
 
 
@@ -144,6 +140,15 @@ def _read(flat: Source, name: str) -> DataFrame:
     return flat.read(name, FLAT_SCHEMAS[name])
 
 
+def _with_children(parents: DataFrame, children: DataFrame, child: Child) -> DataFrame:
+    key, fields = key_of(child.parent), child.fields.names
+    item = F.col("value") if fields == ["value"] else F.struct(fields)
+    nested = collect_in_order(item, ["place"]) if child.is_list else F.max(item)
+    rows = parents.join(children.groupBy(key).agg(nested.alias(child.column)), key, "left")
+    value = F.coalesce(child.column, F.array()) if child.is_list else F.col(child.column)
+    return rows.withColumn(child.column, value.cast(child.kind))
+
+
 def _parents(flat: Source, table: str) -> DataFrame:
     if table != "party":
         return _read(flat, table)

@@ -70,7 +70,7 @@ class Store:
         return self._catalog.tables
 
     def refresh(self) -> None:
-        """Move on to the newest catalog. Versions have no gaps, so it is found without a listing."""
+        """Move on to the newest catalog. Versions have no gaps, so none has to be listed."""
         version, step = 0, 1
         while step:
             if self._catalogs.exists(_catalog_name(version + step)):
@@ -90,7 +90,9 @@ class Store:
         rows = self.read_parts(table, [run_id] if run_id else list(table.parts), sieve)
         return rows.where(~F.col(REMOVED)).drop(REMOVED) if REMOVED in rows.columns else rows
 
-    def read_parts(self, table: Table, run_ids: Sequence[str], sieve: Sieve = keep_all) -> DataFrame:
+    def read_parts(
+        self, table: Table, run_ids: Sequence[str], sieve: Sieve = keep_all
+    ) -> DataFrame:
         """The rows that those runs wrote. In a keyed table, the last one's row for a key wins."""
         oldest, *later = run_ids
         if not (table.key and later):
@@ -178,7 +180,7 @@ class Store:
             self._catalog = published
 
     def _catalog_after(self, run_id: str) -> Catalog:
-        """The catalog that a run published, or the empty one. Its successor has left a mark of it."""
+        """The catalog that a run published, or the empty one. The next run left a mark of it."""
         if run_id == self._catalog.run_id:
             return self._catalog
         return self._load(int(self._catalogs.last_name(f"{_marks_of(run_id)}/*") or 0))

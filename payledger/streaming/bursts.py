@@ -51,7 +51,7 @@ def within_reach(arrivals: DataFrame, pause_micros: int = PAUSE_MICROS) -> Colum
 
 
 def changed_bursts(bursts: DataFrame | None, arrivals: DataFrame) -> DataFrame:
-    """The bursts that the arrivals start or alter and, marked as removed, those that they absorb."""
+    """The bursts that the arrivals start or alter and, marked as removed, those they absorb."""
     after = extend_bursts(bursts, arrivals).withColumn(REMOVED, F.lit(False))
     if bursts is None:
         return after

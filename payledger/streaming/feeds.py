@@ -73,9 +73,10 @@ def replay(
         landing.publish(landing.create(json.dumps(cuts)), _CUTS)
     cuts = json.loads(landing.read(_CUTS))
     portion = sum(((F.col(key) > cut).cast("int") for cut in cuts), F.lit(0))
+    rows = rows.withColumn("portion", portion)
     draft = landing.reserve()
     try:
-        rows.withColumn("portion", portion).write.parquet(f"{folder}/{draft}", partitionBy="portion")
+        rows.write.parquet(f"{folder}/{draft}", partitionBy="portion")
         for number in range(len(cuts) + 1):
             written, name = f"{draft}/portion={number}", f"feed/{number:05d}"
             if landing.exists(written):

@@ -35,8 +35,8 @@ def assert_matches_sql(result: DataFrame, name: str, folder: Path | str) -> None
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
-    kinds = [{field.name: _kind(field.type) for field in side.schema} for side in (actual, expected)]
-    assert kinds[0] == kinds[1]
+    for got, wanted in zip(actual.schema, expected.schema):
+        assert _kind(got.type) == _kind(wanted.type), got.name
     for got, wanted in zip(_ordered(actual), _ordered(expected)):
         differences = {
             name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])

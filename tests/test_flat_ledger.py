@@ -35,7 +35,7 @@ def test_flat_tables_fold_into_a_copy_that_other_jobs_read(spark, tmp_path):
         receipt=[{"receipt_key": 7, "tran_id": "R7"}],
         receipt_line=[{"rcvr_line_key": 3, "receipt_key": 7}, {"rcvr_line_key": 4}],
         staged_invoice=[invoice(5), invoice(6)],
-        staged_line=[{"staging_id": key, "place": 0, "line_amount": Decimal(40)} for key in (5, 99)],
+        staged_line=[{"staging_id": key, "place": 0, "line_amount": Decimal(4)} for key in (5, 99)],
         import_session=[{"session_key": 8}],
         session_param=[{"session_key": 8, "place": -at, "value": v} for at, v in enumerate("abb")],
         import_log=[{"session_key": None, "place": 0}],
@@ -53,6 +53,7 @@ def test_flat_tables_fold_into_a_copy_that_other_jobs_read(spark, tmp_path):
 
 def test_a_flat_table_without_a_declared_column_is_refused(spark, tmp_path):
     folder = write_flat(tmp_path)
-    pq.write_table(pa.table({"session_key": [1], "value": ["a"]}), f"{folder}/session_param.parquet")
+    unplaced = pa.table({"session_key": [1], "value": ["a"]})
+    pq.write_table(unplaced, f"{folder}/session_param.parquet")
     with pytest.raises(MissingColumns, match="session_param lacks place"):
         load_flat_ledger(spark, folder)

@@ -55,15 +55,19 @@ def test_named_invoices_wait_for_their_own_answer(books_with):
     }
     other = {"session_key": 6, "params": ["kept"]}
     books = books_with(import_session=[earlier_use, other], **tables)
-    results = tuples(single_import.import_named(books, RUN_AT))
-    assert results == [(1, 5, None, "PUSHED"), (2, 7, None, "PUSHED"), (3, None, -999, "IMPORT_FAILED")]
+    assert tuples(single_import.import_named(books, RUN_AT)) == [
+        (1, 5, None, "PUSHED"),
+        (2, 7, None, "PUSHED"),
+        (3, None, -999, "IMPORT_FAILED"),
+    ]
     assert batch_import.reconcile_import(books, RUN_AT).isEmpty()
 
     log = [{"entry_no": 2, "log_comment": "second"}, {"log_comment": "first"}]
     refused = earlier_use | {"counters": {"failed": 1}, "log_rows": log}
     books = books_with(import_session=[refused, other], **tables)
     assert tuples(single_import.import_named(books, LATER)) == [(1, 5, -10, "IMPORT_FAILED")]
-    books = books_with(import_session=[refused, other, {"session_key": 7, "counters": {}}], **tables)
+    accepted = {"session_key": 7, "counters": {}}
+    books = books_with(import_session=[refused, other, accepted], **tables)
     upkeep.close_sessions(books, LAST)
     assert single_import.settle_named(books, LAST).isEmpty()
 

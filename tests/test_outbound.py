@@ -3,6 +3,7 @@
 import json
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -95,7 +96,10 @@ def test_a_page_is_a_stretch_of_the_whole_extract(messy, extract):
 
 @pytest.mark.parametrize(
     "extract, key",
-    [(invoices.invoices_with_lines, "voucher_line_key"), (purchasing.purchase_orders, "po_line_key")],
+    [
+        (invoices.invoices_with_lines, "voucher_line_key"),
+        (purchasing.purchase_orders, "po_line_key"),
+    ],
 )
 def test_a_huge_document_is_one_row_in_the_extract_and_on_its_page(books_with, extract, key):
     keys = list(range(100_001))
@@ -236,7 +240,7 @@ def test_a_snapshot_is_exact_and_survives_a_bad_source(books_with, messy):
         outbound.snapshot_ledger(source, books.store)
     incomplete = as_arrow("voucher", []).drop_columns("balance")
     pq.write_table(incomplete, f"{books.source.folder}/voucher.parquet")
-    for job in (invoices.open_invoices, lambda source: outbound.snapshot_ledger(source, books.store)):
+    for job in (invoices.open_invoices, partial(outbound.snapshot_ledger, store=books.store)):
         with pytest.raises(MissingColumns, match="voucher lacks balance"):
             job(FolderSource(messy.spark, books.source.folder))
     for name in outbound.CONTROL_AMOUNTS:

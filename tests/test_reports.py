@@ -170,7 +170,8 @@ def test_a_receipt_is_unbilled_until_a_voucher_names_it(spark):
     billed = keyed(spark, "voucher_line", rcvr_line_key=[1, 1, None])
     twice = [{"rcvr_line_key": 2}] * 2
     claims = [invoice(7, staged_lines=twice), invoice(8, staged_lines=twice, status="PUSHED")]
-    found = purchasing.find_unbilled(received, billed, table(spark, "staged_invoice", claims), FEBRUARY)
+    staged = table(spark, "staged_invoice", claims)
+    found = purchasing.find_unbilled(received, billed, staged, FEBRUARY)
     shown = ("rcvr_line_key", "age_days", "staged_count", "latest_staging_id", "latest_status")
     assert tuples(found, *shown) == [(2, 31, 2, 8, "PUSHED"), (3, None, 0, None, None)]
 
@@ -178,7 +179,7 @@ def test_a_receipt_is_unbilled_until_a_voucher_names_it(spark):
 def test_every_bad_reference_is_named_once(spark):
     names = ("gl_account_key", "po_line_key", "rcvr_line_key")
     lines = [dict(zip(names, keys)) for keys in ((1, 1, 1), (2, 2, 1), (9, 8, 7), ())]
-    staged = [invoice(1, vendor_key=1, staged_lines=lines), invoice(2, vendor_key=2, staged_lines=[])]
+    staged = [invoice(key, vendor_key=key, staged_lines=own) for key, own in ((1, lines), (2, []))]
     problems = staging.check_references(
         table(spark, "staged_invoice", staged),
         keyed(spark, "party", party_type=["VENDOR", "CUSTOMER"]),
