@@ -14,6 +14,7 @@ import numpy as np
 from numpy.typing import ArrayLike
 
 _BATCH_ROWS = 512
+_ENTRIES_AT_ONCE = 1 << 18
 _RATE = 0.75
 # A factor touches every pair that its feature is in, so it moves slower and needs more evidence.
 _FACTOR_RATE, _FACTOR_PENALTY = 0.03, 4
@@ -49,9 +50,16 @@ class SparseRows:
 
     def within(self, known: np.ndarray) -> "SparseRows":
         """Only the entries in the sorted columns `known`, renumbered by their place there."""
-        places = np.searchsorted(known, self.columns)
-        kept = np.flatnonzero(np.append(known, -1)[places] == self.columns)
-        return SparseRows(np.searchsorted(kept, self.offsets), places[kept], self.values[kept])
+        places, values = np.empty(len(self.columns), np.int32), np.empty_like(self.values)
+        offsets, filled = np.zeros_like(self.offsets), 0
+        for start in range(0, len(self.columns), _ENTRIES_AT_ONCE):
+            columns = self.columns[start : start + _ENTRIES_AT_ONCE]
+            found = np.searchsorted(known, columns)
+            kept = np.flatnonzero(np.append(known, -1)[found] == columns)
+            target = slice(filled, filled := filled + len(kept))
+            places[target], values[target] = found[kept], self.values[start + kept]
+            offsets += np.searchsorted(start + kept, self.offsets)
+        return SparseRows(offsets, places[:filled], values[:filled])
 
 
 @dataclass(frozen=True)
@@ -78,8 +86,8 @@ def fit_machine(
     needs less the more its feature leans to one class. Features in no more than `penalty` rows are
     left out from the start.
     """
-    seen, row_counts = np.unique(rows.columns, return_counts=True)
-    features = seen[row_counts > penalty]
+    features, row_counts = np.unique(rows.columns, return_counts=True)
+    features, row_counts = features[row_counts > penalty], row_counts[row_counts > penalty]
     rows = rows.within(features)
     random = np.random.default_rng(seed)
     parameters = random.normal(0, _INITIAL_FACTORS, (1 + rank, len(features))).astype(np.float32)
@@ -87,7 +95,7 @@ def fit_machine(
     bias = np.log(np.array([labels.sum() + 0.5]) / (len(labels) - labels.sum() + 1))
     rates = np.array([_RATE, *[_FACTOR_RATE] * rank], np.float32)[:, None]
     penalties = np.full_like(parameters, _FACTOR_PENALTY * penalty)
-    penalties[0] = 2 * penalty / _leaning(rows, labels).clip(min=0.01)
+    penalties[0] = 2 * penalty / _leaning(rows, labels, row_counts).clip(min=0.01)
     move_bias, move_parameters = _Adam(bias), _Adam(parameters)
     for step in range(steps if len(rows) else 0):
         chosen = random.choice(len(rows), min(len(rows), _BATCH_ROWS), replace=False)
@@ -104,11 +112,12 @@ def fit_machine(
     return FactorizationMachine(float(bias[0]), features[used], parameters[:, used])
 
 
-def _leaning(rows: SparseRows, labels: np.ndarray) -> np.ndarray:
+def _leaning(rows: SparseRows, labels: np.ndarray, row_counts: np.ndarray) -> np.ndarray:
     """How far the log-odds among the rows that have each feature are from those among all rows."""
     rate = (labels.sum() + 0.5) / (len(labels) + 1)
-    positive = np.bincount(rows.columns, labels[rows.owners()]) + _PRIOR_ROWS * rate
-    negative = np.bincount(rows.columns) + _PRIOR_ROWS - positive
+    of_positives = rows.columns[np.repeat(labels == 1, np.diff(rows.offsets))]
+    positive = np.bincount(of_positives, minlength=len(row_counts)) + _PRIOR_ROWS * rate
+    negative = row_counts + _PRIOR_ROWS - positive
     return abs(np.log(positive / negative * (1 - rate) / rate))
 
 

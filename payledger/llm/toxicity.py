@@ -7,13 +7,14 @@ express. It is fitted on a bounded sample; scoring is one pass over the texts wi
 
 import math
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payledger.functions import ColumnOrName, named
+from payledger.functions import ColumnOrName
 from payledger.llm.batches import derive, slices
 from payledger.llm.documents import texts, whole_text
 from payledger.llm.factorization import FactorizationMachine, SparseRows, fit_machine
@@ -29,6 +30,9 @@ _FULL_STRENGTH_WORDS = 40
 # An odd 64-bit multiplier: the base of the polynomial term hash, and its final mixer.
 _BASE = 0x9E3779B97F4A7C15
 _SLICE_BYTES = 1 << 18
+# The sample is fetched in so many parts, straight into one array of these entries.
+_SAMPLE_PARTS = 8
+_ENTRY = np.dtype([("term", "<i4"), ("strength", "<f4")])
 
 
 @dataclass(frozen=True)
@@ -131,26 +135,26 @@ def _sample(docs: DataFrame, known: DataFrame, training: Training) -> tuple[Spar
         for flag in (0, 1)
     )
     chosen = F.broadcast(clean.union(toxic).select("doc_id", "toxic"))
-    examples = derive(
-        texts(docs).join(chosen, "doc_id"),
-        "text",
-        _term_lists,
-        "terms array<int>, strengths array<float>",
-        _SLICE_BYTES,
-    )
+    examples = texts(docs).join(chosen, "doc_id")
+    examples = derive(examples, "text", _packed_terms, "entries binary", _SLICE_BYTES)
     # A second, independent draw, so that the bound on terms cuts both classes alike.
-    examples = examples.groupBy(*named(turn=F.xxhash64("doc_id", F.lit(1)), toxic="toxic"))
-    examples = materialize(examples.agg(F.max(F.struct("terms", "strengths")).alias("row")))
-    sizes = examples.select("turn", F.size("row.terms").alias("size")).toArrow().sort_by("turn")
-    fitting = np.searchsorted(np.cumsum(sizes["size"].to_numpy()), training.max_terms, "right")
-    if fitting < len(sizes):
-        examples = examples.where(F.col("turn") < sizes["turn"][fitting].as_py())
-    table = examples.select("turn", "toxic", "row.*").toArrow().sort_by("turn")
-    terms, strengths = (table[name].combine_chunks() for name in ("terms", "strengths"))
-    parts = (terms.offsets, terms.values, strengths.values)
-    return SparseRows(*(part.to_numpy() for part in parts)), table["toxic"].to_numpy()
-
-
-def _term_lists(part: pa.Array) -> list[pa.Array]:
+    turn = F.xxhash64("doc_id", F.lit(1))
+    examples = examples.withColumn("part", F.pmod(turn, _SAMPLE_PARTS).cast("int"))
+    examples = examples.repartitionById(_SAMPLE_PARTS, "part").groupBy("part", "doc_id", "toxic")
+    examples = examples.agg(F.max("entries").alias("entries")).sortWithinPartitions(turn)
+    entries, offsets, flags = np.empty(training.max_terms, _ENTRY), [0], []
+    for example in examples.toLocalIterator():
+        own = np.frombuffer(example.entries, _ENTRY)
+        if offsets[-1] + len(own) > len(entries):
+            break
+        entries[offsets[-1] : offsets[-1] + len(own)] = own
+        offsets.append(offsets[-1] + len(own))
+        flags.append(example.toxic)
+    entries = entries[: offsets[-1]]
+    return SparseRows(np.array(offsets), entries["term"], entries["strength"]), np.array(flags, int)
+
+
+def _packed_terms(part: pa.Array) -> list[list[bytes]]:
     rows = hashed_terms(part)
-    return [pa.ListArray.from_arrays(rows.offsets, flat) for flat in (rows.columns, rows.values)]
+    entries = np.rec.fromarrays([rows.columns, rows.values], _ENTRY)
+    return [[entries[start:end].tobytes() for start, end in pairwise(rows.offsets)]]
