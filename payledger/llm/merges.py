@@ -3,7 +3,7 @@
 If two bytes are adjacent inside no token of the vocabulary, no merge can ever join them. A word can
 be cut between them, its fragments encoded independently and their tokens concatenated, with exactly
 the result of encoding it whole. All fragments of a batch are then merged side by side in arrays, in
-as many rounds as the longest has bytes; the rare long fragment goes through a heap instead.
+as many passes as the longest has bytes; the rare long fragment goes through a heap instead.
 
 Bytes are written in the printable alphabet of byte-level vocabularies, one character for each.
 """
@@ -60,7 +60,7 @@ class Merges:
         return np.where(found < 0, self._never, found).reshape(left.shape)
 
     def _merge_in_arrays(self, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
-        """Each round merges the best pair of every fragment of one width, which narrows it."""
+        """Each pass merges the best pair of every fragment of one width, which narrows it."""
         widest = min(lengths.max(initial=0), _LONGEST_IN_ARRAYS)
         places, tokens = np.empty(0, int), np.empty((0, widest), np.int64)
         for width in range(widest, 0, -1):
