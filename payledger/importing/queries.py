@@ -17,11 +17,11 @@ from payledger.terms import Kind, Status
 def ready_queue(
     spark: SparkSession,
     data_dir: str,
-    store_dir: str | None = None,
     limit: int | None = queue.DEFAULT_QUEUE_LIMIT,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """The invoices that the next import run would take; `limit=None` lists the whole queue."""
-    staged = current_source(spark, data_dir, store_dir)["staged_invoice"].select(
+    staged = _batch_source(spark, data_dir, store_dir)["staged_invoice"].select(
         *outcomes.INVOICE,
         "vendor_key",
         "total_amount",
@@ -37,7 +37,7 @@ def group_import_batches(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """The whole queue in batches by company, posting day and new or resumed session."""
-    queued = queue.queued_invoices(current_source(spark, data_dir, store_dir)["staged_invoice"])
+    queued = queue.queued_invoices(_batch_source(spark, data_dir, store_dir)["staged_invoice"])
     batches = queue.group_batches(queued)
     batches = batches.select("batch_no", *queue.BATCH, "invoice_count", "first_staging_id")
     return batches.withColumnRenamed("company", "company_id")
@@ -47,7 +47,7 @@ def check_import_batches(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Which company days are one batch, and which mix new and resumed work or several sessions."""
-    staged = current_source(spark, data_dir, store_dir)["staged_invoice"]
+    staged = _batch_source(spark, data_dir, store_dir)["staged_invoice"]
     return queue.check_company_days(queue.queued_invoices(staged))
 
 
@@ -134,7 +134,7 @@ def import_batch_summary(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """What a run over the whole queue would push, resume, import, fail and defer in each batch."""
-    source = current_source(spark, data_dir, store_dir)
+    source = _batch_source(spark, data_dir, store_dir)
     batches = queue.group_batches(queue.queued_invoices(source["staged_invoice"]))
     batches = queue.assign_batch_sessions(batches, source["import_session"])
     return outcomes.summarize_batches(_outcome_counts(source), batches)
@@ -144,7 +144,7 @@ def import_run_summary(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """What a run over the whole queue would come to, in one row."""
-    return outcomes.summarize_run(_outcome_counts(current_source(spark, data_dir, store_dir)))
+    return outcomes.summarize_run(_outcome_counts(_batch_source(spark, data_dir, store_dir)))
 
 
 def import_preflight(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -155,6 +155,10 @@ def import_preflight(spark: SparkSession, data_dir: str, store_dir: str | None =
     return checked.select("staging_id", "event_seq", "header_count", "detail_count", "code")
 
 
+def _batch_source(spark: SparkSession, data_dir: str, store_dir: str | None) -> Source:
+    return current_source(spark, data_dir, store_dir, batch_only=True)
+
+
 def _with_status(source: Source, *statuses: str) -> DataFrame:
     return source["staged_invoice"].where(F.col("status").isin(*statuses))
 

@@ -11,8 +11,8 @@ from payledger.plans.books import read_tables
 def suggest_gl_accounts(
     spark: SparkSession,
     data_dir: str,
-    store_dir: str | None = None,
     training_end: TimeLike = INVOICE_TRAINING_END,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """The suggested natural account of each later staged line, beside the one it was given."""
     tables = read_tables(spark, data_dir, store_dir, "staged_invoice", "gl_account")
@@ -22,8 +22,8 @@ def suggest_gl_accounts(
 def predict_import_failure(
     spark: SparkSession,
     data_dir: str,
-    store_dir: str | None = None,
     training_end: TimeLike = INVOICE_TRAINING_END,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """The probability that the ledger refuses each later invoice, beside what happened."""
     tables = read_tables(spark, data_dir, store_dir, "staged_invoice", "gl_account")
@@ -33,8 +33,8 @@ def predict_import_failure(
 def predict_delivery_days(
     spark: SparkSession,
     data_dir: str,
-    store_dir: str | None = None,
     training_end: TimeLike = ORDER_TRAINING_END,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """The expected days to the first delivery of each later order, beside the actual ones."""
     tables = read_tables(spark, data_dir, store_dir, "purchase_order", "po_line", "receipt_line")
@@ -42,7 +42,7 @@ def predict_delivery_days(
 
 
 def forecast_vendor_spend(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: TimeLike = REPORT_DAY
+    spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_DAY, store_dir: str | None = None
 ) -> DataFrame:
     """Each vendor's spend in the next three months, from its trend over the last twenty-four."""
     return trend.forecast_spend(*read_tables(spark, data_dir, store_dir, "voucher"), as_of)

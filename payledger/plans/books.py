@@ -6,6 +6,7 @@ so what an update writes follows the size of the change and not that of the stag
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,7 @@ DETAILS = "voucher_detail"
 STATUS_HISTORY = "status_change"
 STATUS_CURSOR = "status_cursor"
 ASSIGNMENTS = "session_assignment"
+SETTLEMENTS = "single_settlement"
 SPENT_ANSWERS = "spent_answer"
 NOTICES = "failure_notice"
 AUDIT = "audit_event"
@@ -63,12 +65,18 @@ class Books:
         """The staging table with, once a job has changed it, the marks of `change_invoices`."""
         return overlay(self.source[STAGED], self.store.find(STAGED), ["staging_id"])
 
+    def single_sessions(self) -> DataFrame | None:
+        """Each `staging_id` and `session_key` of a single import; `None` if there never was one."""
+        tables = filter(None, map(self.store.find, (ASSIGNMENTS, SETTLEMENTS)))
+        pairs = [table.select("staging_id", "session_key") for table in tables]
+        return reduce(DataFrame.union, pairs) if pairs else None
+
     def batch_invoices(self) -> DataFrame:
         """The staging table without the single imports that are waiting for the ledger."""
-        alone = self.store.find(ASSIGNMENTS)
+        alone = self.single_sessions()
         if alone is None:
             return self.staged()
-        waiting = alone.select("staging_id", "session_key", F.lit(Status.PUSHED).alias("status"))
+        waiting = alone.withColumn("status", F.lit(Status.PUSHED))
         return self.staged().join(waiting, waiting.columns, "left_anti")
 
     def sessions(self) -> DataFrame:
@@ -134,15 +142,18 @@ class Books:
 
 
 class LiveSource(Source):
-    """The input tables as they stand after all that jobs have stored, for views and reports."""
+    """The input tables as they stand after all that jobs have stored, for views and reports.
+
+    With `batch_only`, the staging table is as the batch import sees it.
+    """
 
-    def __init__(self, books: Books) -> None:
+    def __init__(self, books: Books, batch_only: bool = False) -> None:
         super().__init__(books.source.spark)
-        self._books = books
+        self._books, self._batch_only = books, batch_only
 
     def read(self, table: str, schema: StructType) -> DataFrame:
         if table == STAGED:
-            rows = self._books.staged()
+            rows = self._books.batch_invoices() if self._batch_only else self._books.staged()
         elif table == SESSIONS:
             answers = self._books.feedback().select("session_key", *sessions.ANSWER_COLUMNS)
             rows = self._books.sessions().join(answers, "session_key", "left")
@@ -151,11 +162,13 @@ class LiveSource(Source):
         return rows.select(*schema.names)
 
 
-def current_source(spark: SparkSession, data_dir: str, store_dir: str | None) -> Source:
+def current_source(
+    spark: SparkSession, data_dir: str, store_dir: str | None, batch_only: bool = False
+) -> Source:
     """The folder's tables, with the store's changes laid over them if a store is named."""
     if store_dir is None:
         return FolderSource(spark, data_dir)
-    return LiveSource(Books.from_folders(spark, data_dir, store_dir))
+    return LiveSource(Books.from_folders(spark, data_dir, store_dir), batch_only)
 
 
 def read_tables(

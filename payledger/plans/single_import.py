@@ -26,6 +26,7 @@ from payledger.plans.books import (
     HEADERS,
     NOTICES,
     SESSIONS,
+    SETTLEMENTS,
     SPENT_ANSWERS,
     Books,
     run_id,
@@ -37,7 +38,6 @@ from payledger.terms import Kind, Status
 
 IMPORT_REQUESTS = "import_request"
 SINGLE_IMPORTS = "single_import_outcome"
-SETTLEMENTS = "single_settlement"
 MOVES = "voucher_move"
 
 # Given waiting invoices with their `session_key`: those sessions' `counters` and `log_rows`.
@@ -80,9 +80,9 @@ def import_named(books: Books, run_at: TimeLike, answers: Answers | None = None)
 def settle_waiting(
     books: Books, job: str, run_at: TimeLike, answers: Answers | None = None
 ) -> DataFrame | None:
-    """Settle what this store has handed over alone; those answered, or `None` if it never has."""
+    """Settle the single imports that the store knows; those answered, or `None` if it has none."""
     books.store.refresh()
-    if ASSIGNMENTS not in books.store.tables:
+    if books.single_sessions() is None:
         return None
     settled = _settle(books, run_id(job, run_at), lambda: _handed_over(books), run_at, answers)
     return settled.dropna(subset="result_code").select(*_RESULT)
@@ -97,7 +97,7 @@ def settle_named(books: Books, run_at: TimeLike) -> DataFrame:
     def waiting() -> DataFrame:
         asked = requests.requests_of(books.source["invoice_event"], Kind.IMPORT)
         named = single.first_requests(asked, books.staged()).select("staging_id")
-        if ASSIGNMENTS in books.store.tables:
+        if books.single_sessions() is not None:
             named = named.union(_handed_over(books).select("staging_id"))
         pushed = books.staged((F.col("status") == Status.PUSHED) & F.isnotnull("session_key"))
         return pushed.join(named, "staging_id", "left_semi")
@@ -156,7 +156,7 @@ def _waiting(books: Books, run: Run) -> tuple[DataFrame, DataFrame]:
 
 
 def _handed_over(books: Books) -> DataFrame:
-    alone = books.store.read(ASSIGNMENTS).select("staging_id", "session_key")
+    alone = books.single_sessions()
     pushed = books.staged(F.col("status") == Status.PUSHED, sieve_for(alone, ["staging_id"]))
     return pushed.join(alone, alone.columns, "left_semi")
 

@@ -12,7 +12,7 @@ from payledger.reports import balances, controls, purchasing, spend, staging, ve
 
 
 def payables_ageing(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: TimeLike = REPORT_DAY
+    spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_DAY, store_dir: str | None = None
 ) -> DataFrame:
     """What each company owes each vendor, in bands of days overdue."""
     tables = read_tables(spark, data_dir, store_dir, "voucher", "party")
@@ -27,7 +27,7 @@ def net_vendor_credits(
 
 
 def customer_running_balances(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: TimeLike = REPORT_DAY
+    spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_DAY, store_dir: str | None = None
 ) -> DataFrame:
     """Statement lines with a running balance, days overdue and the customer's total."""
     tables = read_tables(spark, data_dir, store_dir, "ar_invoice", "party")
@@ -84,7 +84,7 @@ def three_way_match(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 
 def unbilled_receipts(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: TimeLike = REPORT_DAY
+    spark: SparkSession, data_dir: str, as_of: TimeLike = REPORT_DAY, store_dir: str | None = None
 ) -> DataFrame:
     """Goods received but not billed, and whether an invoice for them waits in staging."""
     names = ("receipt_line", "voucher_line", "staged_invoice")
@@ -184,7 +184,7 @@ def status_transitions(
 
 
 def stranded_invoices(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: TimeLike = RUN_TIME
+    spark: SparkSession, data_dir: str, as_of: TimeLike = RUN_TIME, store_dir: str | None = None
 ) -> DataFrame:
     """Invoices left in a state that the queue never picks up again."""
     books = Books.from_folders(spark, data_dir, store_dir)
@@ -194,9 +194,9 @@ def stranded_invoices(
 def daily_status_backlog(
     spark: SparkSession,
     data_dir: str,
-    store_dir: str | None = None,
     first_day: TimeLike = BACKLOG_FIRST_DAY,
     last_day: TimeLike = BACKLOG_LAST_DAY,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """The number of invoices in each status at the end of every day."""
     tables = read_tables(spark, data_dir, store_dir, "invoice_event")

@@ -21,14 +21,20 @@ def run_sql(name: str, folder: Path | str) -> pa.Table:
 
 
 def run_statement(statement: str, folder: Path | str) -> pa.Table:
-    with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(folder) / f"{table}.parquet"
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+    with connect(folder) as connection:
         return pa.table(connection.sql(statement))
 
 
+def connect(folder: Path | str) -> duckdb.DuckDBPyConnection:
+    """A database with a view of each of the folder's tables."""
+    connection = duckdb.connect()
+    for table in SCHEMAS:
+        path = Path(folder) / f"{table}.parquet"
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+    return connection
+
+
 def assert_matches_sql(result: DataFrame, name: str, folder: Path | str) -> None:
     assert_same_table(result.toArrow(), run_sql(name, folder))
 

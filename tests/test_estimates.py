@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from payledger.defaults import INVOICE_TRAINING_END, ORDER_TRAINING_END
 from payledger.models import anomalies, coding, refusals
 from payledger.models import queries as models
+from payledger.plans.books import read_tables
 from payledger.reports import queries as reports
 from payledger.reports.spend import QUANTILES
-from payledger.sources.ledger import read_tables
 from tests.compare import run_sql
 from tests.messy import messy_tables
 from tests.tables import NOON, table, tuples, write_tables
@@ -39,7 +39,7 @@ def folder(request) -> str:
 
 
 def test_quantiles_are_real_amounts_of_about_the_right_rank(spark, folder):
-    (vouchers,) = read_tables(spark, folder, "voucher")
+    (vouchers,) = read_tables(spark, folder, None, "voucher")
     groups = defaultdict(list)
     for amount, company, day in tuples(vouchers, "home_amount", "company_id", "tran_date"):
         if day and amount is not None:
@@ -55,7 +55,7 @@ def test_quantiles_are_real_amounts_of_about_the_right_rank(spark, folder):
 
 
 def test_distinct_counts_are_within_five_percent(spark, folder):
-    vouchers, lines = read_tables(spark, folder, "voucher", "voucher_line")
+    vouchers, lines = read_tables(spark, folder, None, "voucher", "voucher_line")
     billed = lines.join(vouchers.dropna(subset="tran_date"), "voucher_key")
     groups = defaultdict(list)
     for company, day, *keys in tuples(billed, "company_id", "tran_date", "vendor_key", "item_key"):
@@ -103,7 +103,8 @@ def test_delivery_predictions_beat_the_median(spark, large):
 
 
 def test_predictions_do_not_depend_on_later_labels(spark, data_root):
-    staged, accounts = read_tables(spark, data_root / "sf0.01", "staged_invoice", "gl_account")
+    folder = data_root / "sf0.01"
+    staged, accounts = read_tables(spark, folder, None, "staged_invoice", "gl_account")
     is_later = F.col("created_at") >= INVOICE_TRAINING_END.isoformat()
     uncoded = F.transform("staged_lines", lambda line: line.withField("gl_account_key", F.lit(0)))
     for predict, label, blank, columns in (

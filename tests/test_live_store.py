@@ -4,9 +4,11 @@ from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from payledger.importing.queries import ready_queue
+from payledger.importing.status import STATE
 from payledger.plans import (
     batch_import,
     daily,
@@ -17,9 +19,10 @@ from payledger.plans import (
     upkeep,
 )
 from payledger.plans.books import AUDIT, DETAILS, HEADERS, NOTICES, STAGED, run_id
-from payledger.plans.queries import publish_voucher_handover
+from payledger.plans.queries import daily_payables_cycle, publish_voucher_handover
 from payledger.reports.queries import stranded_invoices
-from tests.compare import assert_matches_sql
+from payledger.sql_text import load_sql
+from tests.compare import assert_matches_sql, assert_same_table, connect
 from tests.stops import stopped_before_publishing
 from tests.tables import NOON, RUN_AT, arrivals, event, invoice, payload, tuples
 
@@ -81,6 +84,19 @@ def test_named_invoices_wait_for_their_own_answer(books_with):
     assert endings == [(1, "IMPORT_FAILED"), (2, "IMPORT_SUCCEEDED"), (3, "IMPORT_FAILED")]
 
 
+def test_an_invoice_pushed_elsewhere_is_settled_once_and_not_by_the_batch(spark, books_with):
+    tables = {
+        "staged_invoice": [invoice(1, status="PUSHED", session_key=5)],
+        "invoice_event": [event(1, "IMPORT", invoice_number="INV-1")],
+    }
+    books = books_with(**tables)
+    assert tuples(single_import.settle_named(books, RUN_AT), "status") == [("PUSHED",)]
+    assert ready_queue(spark, books.source.folder, store_dir=books.store.root).isEmpty()
+    books = books_with(import_session=[{"session_key": 5, "counters": {"failed": 1}}], **tables)
+    assert [single_import.settle_named(books, time).count() for time in (LATER, LAST)] == [1, 0]
+    assert [books.store.read(table).count() for table in (NOTICES, AUDIT)] == [1, 1]
+
+
 def test_assigning_moves_stored_vouchers_and_writes_missing_ones(books_with):
     requests = [event(1, "PUSH", staging_id=1), event(2, "PUSH", staging_id=2)]
     requests += [event(3, "IMPORT", staging_id=1), event(4, "IMPORT", staging_id=3)]
@@ -99,12 +115,12 @@ def test_views_and_reports_see_what_jobs_have_stored(spark, books_with):
         invoice_arrival=arrivals(payload(invoiceNumber="NEW")),
         invoice_event=[event(1, staging_id=1, status="RUNNING")],
     )
-    folders = books.source.folder, books.store.root
+    folders = {"data_dir": books.source.folder, "store_dir": books.store.root}
     intake.run_intake(books, books.source["invoice_arrival"], "first")
-    assert tuples(ready_queue(spark, *folders), "invoice_number") == [("INV-1",), ("NEW",)]
-    assert stranded_invoices(spark, *folders).count() == 1
+    assert tuples(ready_queue(spark, **folders), "invoice_number") == [("INV-1",), ("NEW",)]
+    assert stranded_invoices(spark, **folders).count() == 1
     batch_import.prepare_import(books, RUN_AT)
-    assert stranded_invoices(spark, *folders).isEmpty()
+    assert stranded_invoices(spark, **folders).isEmpty()
 
 
 def test_a_day_that_is_stopped_goes_on_and_doubles_nothing(books_with):
@@ -131,6 +147,50 @@ def test_a_day_that_is_stopped_goes_on_and_doubles_nothing(books_with):
     assert books.store.read(NOTICES).count() == 1
 
 
+def test_a_day_equals_its_jobs_stated_one_after_another_in_sql(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    database = connect(folder)
+
+    def step(statements: list[str], staging_afterwards: str) -> None:
+        for name in statements:
+            database.execute(f"CREATE TABLE done_{name} AS {load_sql(name)}")
+        database.execute(f"CREATE TABLE after_{name} AS {staging_afterwards}")
+        database.execute(f"CREATE OR REPLACE VIEW staged_invoice AS FROM after_{name}")
+
+    step(
+        ["current_invoice_status"],
+        f"""SELECT s.* REPLACE ({", ".join(f"c.{name} AS {name}" for name in STATE)})
+            FROM staged_invoice s JOIN done_current_invoice_status c USING (staging_id)""",
+    )
+    step(
+        ["normalize_invoice_headers", "normalize_invoice_lines", "intake_invoices"],
+        """FROM staged_invoice UNION ALL BY NAME
+           SELECT staging_id, h.*, 'READY' AS status, received_at AS created_at, staged_lines
+           FROM done_intake_invoices JOIN done_normalize_invoice_headers h USING (arrival_seq)
+           JOIN invoice_arrival USING (arrival_seq)
+           JOIN (SELECT arrival_seq, list(l) AS staged_lines
+                 FROM done_normalize_invoice_lines l GROUP BY arrival_seq) USING (arrival_seq)
+           WHERE verdict = 'STAGED'""",
+    )
+    step(
+        ["requeue_invoices"],
+        """SELECT * REPLACE (if(staging_id IN (SELECT staging_id FROM done_requeue_invoices
+           WHERE outcome = 'REQUEUED'), 'READY', status) AS status) FROM staged_invoice""",
+    )
+    step(
+        ["import_queue", "import_prepare", "import_run"],
+        """SELECT staging_id, s.arrival_seq, position AS queue_position, r.status, r.session_key,
+                  r.voucher_key, r.processed_at, if(detail_count > 0, 1, 0) AS header_count,
+                  coalesce(detail_count, 0) AS detail_count,
+                  r.status = 'RUNNING' OR r.status = 'PUSHED' AND r.session_key IS NULL AS stranded
+           FROM done_import_run r JOIN staged_invoice s USING (staging_id)
+           LEFT JOIN done_import_queue USING (staging_id)
+           LEFT JOIN done_import_prepare USING (staging_id)""",
+    )
+    expected = pa.table(database.sql("FROM after_import_run"))
+    assert_same_table(daily_payables_cycle(spark, folder).toArrow(), expected)
+
+
 def test_the_manifest_holds_the_control_totals(spark, data_root):
     folder = str(data_root / "sf0.01")
     manifest = publish_voucher_handover(spark, folder)
