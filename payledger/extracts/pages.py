@@ -10,7 +10,7 @@ of a nested row, becomes a piece of JSON text on its own, and the pieces are wri
 from collections.abc import Callable
 from dataclasses import dataclass
 from enum import Enum
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,7 +66,8 @@ class Feed:
     def text(self, content: DataFrame | Documents) -> DataFrame:
         """Pieces that make one line per page when written as text with `PIECE_OPTIONS`."""
         pieces = self._pieces(content, None).sortWithinPartitions("page", "order")
-        starts_file = F.monotonically_increasing_id() == F.shiftleft(_partition(), 33)
+        # The lower 33 bits of this id count the rows of a partition, and so of a file.
+        starts_file = F.monotonically_increasing_id() % (1 << 33) == 0
         line_break = F.when(F.col("opens_page") & ~starts_file, "\n")
         return pieces.select(F.concat_ws("", line_break, "text").alias("body"))
 
@@ -79,27 +80,24 @@ class Feed:
         rows, paged = numbered_rows(content), self.limits and not only
         page = F.lit(only.number if only else 1).cast("bigint")
         page = F.ceil(F.col("position") / self.limits.default) if paged else page
-        item = _as_json(F.struct(*self._published(rows).names), self._published(rows))
-        parts = [(rows, _ROW, item)]
+        published = rows.drop("position", *self.unpublished).schema
+        item = _as_json(F.struct(*published.names), published)
+
+        def pieces_of(table: DataFrame, kind: int, text: Column, *order: str) -> DataFrame:
+            return table.select("position", *order, *named(page=page, kind=F.lit(kind), text=text))
+
         if isinstance(content, Documents):
             lines = content.keyed_lines().join(rows.select(content.key, "position"), content.key)
-            parts = [
-                (rows, _ROW, F.regexp_replace(item, r"\}\z", ',"lines":[')),
-                (lines, _LINE, _as_json(F.col("line"), lines.schema["line"].dataType)),
-                (rows, _ROW_END, F.lit("]}")),
+            line = _as_json(F.col("line"), lines.schema["line"].dataType)
+            pieces = [
+                pieces_of(rows, _ROW, F.regexp_replace(item, r"\}\z", ',"lines":[')),
+                pieces_of(lines, _LINE, line, "place"),
+                pieces_of(rows, _ROW_END, F.lit("]}")),
             ]
-        pieces = [
-            table.select(
-                *named(page=page, position="position", kind=F.lit(kind), text=text),
-                *({"place"} & {*table.columns}),
-            )
-            for table, kind, text in parts
-        ]
-        pieces.append(self._page_ends(rows, page, only))
-        return _punctuated(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), pieces))
-
-    def _published(self, rows: DataFrame) -> StructType:
-        return rows.drop("position", *self.unpublished).schema
+        else:
+            pieces = [pieces_of(rows, _ROW, item)]
+        union = partial(DataFrame.unionByName, allowMissingColumns=True)
+        return _punctuated(reduce(union, pieces, self._page_ends(rows, page, only)))
 
     def _page_ends(self, rows: DataFrame, page: Column, only: Page | None) -> DataFrame:
         figures = named(count=F.count("*"), position=F.max("position"))
@@ -205,7 +203,3 @@ def _punctuated(pieces: DataFrame) -> DataFrame:
     return pieces.withColumn("order", order).select(
         "page", "order", *named(opens_page=before.isNull(), text=F.concat_ws("", lead, "text"))
     )
-
-
-def _partition() -> Column:
-    return F.spark_partition_id().cast("bigint")
