@@ -15,7 +15,7 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from payledger.functions import named
@@ -25,7 +25,7 @@ from payledger.operators.joins import attach
 from payledger.session import materialize
 
 _STRETCH_TURNS = 4096
-_RENDERED = "position long, text string, loss_spans array<struct<start int, end int>>"
+_RENDERED = "text string, loss_spans array<struct<start int, end int>>"
 _READ_BACK = (
     "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 )
@@ -91,29 +91,30 @@ class Escaper:
         return self._added.sub("", text) if "\\" in text else text
 
 
-def format_turns(turns: DataFrame, chat_format: ChatFormat = INSTRUCT) -> DataFrame:
+def format_turns(
+    turns: DataFrame, chat_format: ChatFormat = INSTRUCT, together: bool = False
+) -> DataFrame:
     """For each row of `conv_id`, `turn`, `role` and `text`: its part of the formatted conversation.
 
     The columns are `conv_id`, `position` from 0, `text`, and the `loss_spans` of that text in code
     points. Roles and texts are escaped, and empty if null. Rows are ordered by turn, nulls last,
     and then by role and text; a repeated row is a repeated turn. Null ids make one conversation.
+    If `together` is set, all rows of a conversation come in one partition.
     """
     render = compile_template(chat_format.template, chat_format.constants)
     escape = Escaper(chat_format.control_strings).escape
-    placed = _placed(turns)
-    schema = StructType([placed.schema["conv_id"], *StructType.fromDDL(_RENDERED)])
-    arrow_schema = to_arrow_schema(schema)
+    kind = to_arrow_type(StructType.fromDDL(_RENDERED))
 
-    def rendered(row: dict) -> dict:
-        message = {"role": escape(row["role"]), "content": escape(row["text"])}
-        out = render(message, row["position"], row["turns"])
-        return row | {"text": out.text, "loss_spans": out.generated}
+    def render_turn(role: str, text: str, position: int, count: int) -> tuple[str, list]:
+        out = render({"role": escape(role), "content": escape(text)}, position, count)
+        return out.text, out.generated
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([*map(rendered, batch.to_pylist())], arrow_schema)
+    @F.arrow_udf(_RENDERED)
+    def render_all(*columns: pa.Array) -> pa.Array:
+        return pa.array(map(render_turn, *(column.to_pylist() for column in columns)), kind)
 
-    return placed.mapInArrow(work, schema)
+    out = render_all("role", "text", "position", "turns")
+    return _placed(turns, together).withColumn("out", out).select("conv_id", "position", "out.*")
 
 
 def join_turns(formatted: DataFrame) -> DataFrame:
@@ -138,18 +139,12 @@ def read_back(formatted: DataFrame) -> DataFrame:
     line feed after it. `loss_chars` and `loss_sha256` cover the unescaped text under the mask. A
     digest must see its conversation in order, but holds only one turn of it at a time.
     """
-    schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_READ_BACK)])
-    arrow_schema, escaper = to_arrow_schema(schema), Escaper(INSTRUCT.control_strings)
+    return _read_partitions(formatted.repartition("conv_id"))
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        conversations = groupby(rows, itemgetter("conv_id"))
-        digests = ({"conv_id": key} | _digests(parts, escaper) for key, parts in conversations)
-        for some in batched(digests, 1024):
-            yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "position")
-    return in_order.mapInArrow(work, schema)
+def format_and_read_back(turns: DataFrame) -> DataFrame:
+    """`read_back` of `format_turns`, with one shuffle that serves both."""
+    return _read_partitions(format_turns(turns, together=True))
 
 
 def parse_turns(text: str) -> Iterator[tuple[str, str]]:
@@ -163,6 +158,20 @@ def parse_turns(text: str) -> Iterator[tuple[str, str]]:
             yield role_ended_by[marker], content
 
 
+def _read_partitions(formatted: DataFrame) -> DataFrame:
+    schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_READ_BACK)])
+    arrow_schema, escaper = to_arrow_schema(schema), Escaper(INSTRUCT.control_strings)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        conversations = groupby(rows, itemgetter("conv_id"))
+        digests = ({"conv_id": key} | _digests(parts, escaper) for key, parts in conversations)
+        for some in batched(digests, 1024):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    return formatted.sortWithinPartitions("conv_id", "position").mapInArrow(work, schema)
+
+
 def _digests(parts: Iterable[dict], escaper: Escaper) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     counts = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
@@ -178,7 +187,7 @@ def _digests(parts: Iterable[dict], escaper: Escaper) -> dict:
     return counts | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
 
 
-def _placed(turns: DataFrame) -> DataFrame:
+def _placed(turns: DataFrame, together: bool) -> DataFrame:
     """Each row with its `position` among the `turns` of its conversation."""
     stretch = F.floor(F.col("turn") / _STRETCH_TURNS)
     rows = turns.select(
@@ -197,4 +206,5 @@ def _placed(turns: DataFrame) -> DataFrame:
         turns=F.coalesce("total", F.count("*").over(own)),
     )
     rows = attach(rows, broadcast_if_few(of_long, of_long.count()), keys)
+    rows = rows.repartition("conv_id") if together else rows
     return rows.select("conv_id", "role", "text", *place)

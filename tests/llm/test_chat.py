@@ -7,9 +7,18 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from payledger.llm.chat import INSTRUCT, Escaper, format_turns, join_turns, parse_turns, read_back
+from payledger.llm.chat import (
+    INSTRUCT,
+    Escaper,
+    format_and_read_back,
+    format_turns,
+    join_turns,
+    parse_turns,
+    read_back,
+)
 from payledger.llm.template_syntax import Apply, Constant, Name, TemplateError, Write, parse
 from payledger.llm.templates import compile_template, fold
+from tests.compare import plan_of
 from tests.llm.corpus import LONG_TEXT, with_clashing_columns
 from tests.tables import frame, tuples
 
@@ -124,3 +133,8 @@ def test_a_long_conversation_is_rendered_by_many_tasks(spark, many_partitions):
     exchanges = (f"[INST]{n}[/INST][REPLY]{n + 1}</s>" for n in range(0, 100, 2))
     assert text == f"<s>{''.join(exchanges)}[REPLY]"
     assert [text[start:end] for start, end in spans] == [f"{n}</s>" for n in range(1, 100, 2)]
+
+
+def test_formatting_and_reading_back_share_one_shuffle(spark):
+    plan = plan_of(format_and_read_back(frame(spark, TURNS, [(1, 0, "user", "hello")])))
+    assert plan.count("Exchange hashpartitioning") == 1
