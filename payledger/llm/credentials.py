@@ -133,8 +133,8 @@ def _looks_random(value: str) -> bool:
 
 def _scan(docs: DataFrame, ownership: Ownership) -> DataFrame:
     def candidates(part: pa.Array) -> list[list]:
-        suspects = pc.if_else(pc.match_substring_regex(part, _SCREEN), part, None)
-        return [[find_candidates(text) if text else [] for text in suspects.to_pylist()]]
+        screened = zip(part, pc.match_substring_regex(part, _SCREEN).to_pylist())
+        return [[find_candidates(text.as_py()) if suspect else [] for text, suspect in screened]]
 
     holders = named(owner=ownership.owner, repository=ownership.repository)
     rows = docs.select(*holders, *named(key=document_key(docs), text=whole_text()))
