@@ -128,7 +128,9 @@ def test_header_keys_are_broadcast_only_if_few(spark, configure, monkeypatch, li
 
 
 @pytest.mark.parametrize("limit, kept", [(3, 3), (2, 100)])
-def test_rows_are_thinned_only_for_few_keys(spark, monkeypatch, limit, kept):
+def test_rows_are_thinned_only_for_few_keys(spark, configure, monkeypatch, limit, kept):
+    assert joins.thinned_for(spark.range(100), spark.range(3), ["id"]).count() == 100
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "BROADCAST_KEYS", limit)
     assert joins.thinned_for(spark.range(100), spark.range(3), ["id"]).count() == kept
 
