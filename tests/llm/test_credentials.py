@@ -47,8 +47,8 @@ def test_base_spans_equal_brute_force(spark, tmp_path):
 
 def test_secrets_are_found_in_every_slice_of_a_large_batch(spark):
     rows = [(n, f"{'é' * n} {LEAKED} {LONG_TEXT}") for n in range(20)]
-    spans = scan_secrets(documents(spark, rows).coalesce(1)).selectExpr("doc_id", "spans[0].start")
-    assert tuples(spans) == [(n, n + 1) for n in range(20)]
+    found = tuples(scan_secrets(documents(spark, rows).coalesce(1)))
+    assert [spans[0].start for _, spans in found] == [n + 1 for n in range(20)]
 
 
 def test_many_owners_make_an_example_but_many_copies_do_not(spark, many_partitions):
