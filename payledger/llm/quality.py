@@ -4,7 +4,7 @@ No fixed cutoff suits German and English word lengths, or the symbols of a code
 newspaper. So each signal is summarised per language and source in a KLL quantile sketch, and a
 document is rejected if it lies far outside the quartiles of its own group (Tukey's outer fences).
 Unlike a cut at a percentile, that takes nothing from a clean source, and all junk from one that is
-up to a quarter junk. Sketches merge, so a small group borrows the sketch of its whole language or
+less than half junk. Sketches merge, so a small group borrows the sketch of its whole language or
 else of the corpus, and the sketches of several deliveries can be pooled without reading them again.
 
 Everything is built from Spark's own functions. Texts are never shuffled to be judged.
@@ -29,6 +29,8 @@ LEAST_GROUP = 100
 
 _GROUP = ["lang", "source"]
 _SKETCH_SIZE = 1024
+# How many times farther from the median one quartile may lie than the other, and still be believed.
+_MOST_SKEW = 2.0
 
 
 @dataclass(frozen=True)
@@ -148,10 +150,19 @@ def fit_fences(
 
 
 def _fences(name: str, spreads: float) -> Column:
-    lower, upper = (F.kll_sketch_get_quantile_double(name, F.lit(rank)) for rank in (0.25, 0.75))
-    reach = spreads * F.greatest(upper - lower, F.lit(SIGNALS[name].least_spread))
-    low = lower - reach if SIGNALS[name].two_sided else F.lit(0.0)
-    return F.struct(*named(low=low, high=upper + reach))
+    """Tukey's fences. Junk beyond a quarter of a group holds one quartile, so that is reined in."""
+    least = F.lit(SIGNALS[name].least_spread)
+
+    def around(quartiles: Column) -> Column:
+        median = quartiles[1]
+        down, up = median - quartiles[0], quartiles[2] - median
+        below = F.least(down, F.greatest(_MOST_SKEW * up, least))
+        above = F.least(up, F.greatest(_MOST_SKEW * down, least))
+        reach = spreads * F.greatest(below + above, least)
+        low = median - below - reach if SIGNALS[name].two_sided else F.lit(0.0)
+        return F.struct(*named(low=low, high=median + above + reach))
+
+    return let(F.kll_sketch_get_quantile_double(name, F.lit([0.25, 0.5, 0.75])), around)
 
 
 def _words_in_repeats(words: Column) -> Column:

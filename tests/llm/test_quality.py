@@ -83,6 +83,24 @@ def test_thresholds_follow_the_group_and_small_groups_borrow_them(spark):
     assert not any(word in plan_of(judged) for word in ("Python", "Arrow", "Nested", "Cartesian"))
 
 
+def test_junk_that_is_a_third_of_its_group_does_not_widen_the_fences(spark):
+    clean = [(n, prose(n, 100)) for n in range(200)]
+    copies = [(n, code(0)) for n in range(200, 300)]
+    kept = drop_low_quality(documents(spark, clean + copies))
+    assert tuples(kept, "doc_id", "text") == clean
+
+
+def test_a_group_that_varies_widely_gets_wide_fences(spark):
+    def with_symbols(seed: int, count: int) -> str:
+        return prose(seed, 200).replace(" ", "& ", count)
+
+    rows = [(0, with_symbols(n, n % 80), "en", "forum") for n in range(160)]
+    rows += [(0, with_symbols(n, 40), "en", "manual") for n in range(160)]
+    probes = [(1, with_symbols(1, 100), "en", "forum"), (2, with_symbols(1, 100), "en", "manual")]
+    judged = judge_quality(documents(spark, rows + probes))
+    assert tuples(judged.where("NOT kept"), "doc_id", "outliers") == [(2, ["symbols"])]
+
+
 def test_sketches_of_earlier_deliveries_can_be_pooled(spark):
     first, second = (
         sketch_signals(measure(documents(spark, [(n, prose(n, 100)) for n in part])))
