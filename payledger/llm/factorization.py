@@ -23,6 +23,8 @@ _INITIAL_FACTORS = 0.05
 _PRIOR_ROWS = 4
 # The size at which a parameter has proved itself enough for its penalty to be halved.
 _PROVEN = 3
+# A few rows cannot give much evidence, so a weight's penalty grows with their count up to here.
+_FULL_PENALTY_ROWS = 3200
 _MOMENTUM, _SMOOTHING = 0.9, 0.99
 
 
@@ -83,11 +85,12 @@ def fit_machine(
 
     `penalty` is about the evidence, counted in rows, that a parameter needs in order to leave zero.
     It keeps the thousands of features that are merely rare from being learnt by heart. A weight
-    needs less the more its feature leans to one class. Features in no more than `penalty` rows are
-    left out from the start.
+    needs less the more its feature leans to one class, and the fewer rows there are. Features in
+    too few rows to give that evidence are left out from the start.
     """
     features, row_counts = np.unique(rows.columns, return_counts=True)
-    features, row_counts = features[row_counts > penalty], row_counts[row_counts > penalty]
+    needed = penalty * min(1, len(rows) / _FULL_PENALTY_ROWS)
+    features, row_counts = features[row_counts > needed], row_counts[row_counts > needed]
     rows = rows.within(features)
     random = np.random.default_rng(seed)
     parameters = random.normal(0, _INITIAL_FACTORS, (1 + rank, len(features))).astype(np.float32)
@@ -95,7 +98,7 @@ def fit_machine(
     bias = np.log(np.array([labels.sum() + 0.5]) / (len(labels) - labels.sum() + 1))
     rates = np.array([_RATE, *[_FACTOR_RATE] * rank], np.float32)[:, None]
     penalties = np.full_like(parameters, _FACTOR_PENALTY * penalty)
-    penalties[0] = 2 * penalty / _leaning(rows, labels, row_counts).clip(min=0.01)
+    penalties[0] = 2 * needed / _leaning(rows, labels, row_counts).clip(min=0.01)
     move_bias, move_parameters = _Adam(bias), _Adam(parameters)
     for step in range(steps if len(rows) else 0):
         chosen = random.choice(len(rows), min(len(rows), _BATCH_ROWS), replace=False)

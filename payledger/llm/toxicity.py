@@ -41,7 +41,7 @@ class Training:
 
     The sample holds at most `max_rows` labelled documents, half for each class, and at most
     `max_terms` terms in all. These bound the memory of the fit and the size of the model, which has
-    `1 + rank` numbers for each term found in more than `penalty` of the sampled documents.
+    `1 + rank` numbers for each sampled term that gives the evidence which `penalty` asks for.
     """
 
     max_rows: int = 20_000

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -59,6 +60,18 @@ def test_held_out_documents_are_classified_well(spark, data_root):
     assert judged[judged.toxic == 0].predicted.mean() < 0.01
 
 
+def test_a_few_hundred_labels_already_find_most_toxic_documents(data_root):
+    docs = pd.read_parquet(data_root / "sf0.1/documents.parquet")
+    known, fit = docs.merge(pd.read_parquet(data_root / "sf0.1/labels.parquet")), Training()
+    rows, flags = hashed_terms(pa.array(known.text.fillna(""))), known.toxic.to_numpy(int)
+    found = []
+    for chosen in np.arange(960).reshape(3, -1):
+        model = fit_machine(rows.take(chosen), flags[chosen], fit.rank, fit.steps, fit.penalty)
+        found.append(model.probability(rows)[960:] >= toxicity.THRESHOLD)
+    assert np.mean(found, where=flags[960:] == 1) > 0.8
+    assert np.mean(found, where=flags[960:] == 0) < 0.01
+
+
 def test_odd_rows_and_labels_have_defined_results(spark):
     rows = [(n, f"{prose(n, 20)} {'grot snib' * (n % 2)}") for n in range(100, 300)]
     flags = [(n, n % 2) for n in range(100, 300)] + [(101, 0), (None, 1), (100, None), (999, 1)]
