@@ -9,7 +9,8 @@
 
 A hyphen inside a tag's braces removes the white space on that side. Expressions have strings, whole
 numbers, lists, names, `.field`, `[key]`, `| filter`, `+ - % ~`, comparisons, `in`, `not`, `and`,
-`or` and `a if b else c`. There are no calls, imports, macros or other loops.
+`or`, tests such as `is defined`, and `a if b else c`. Filters may take arguments. There are no
+other calls, and no imports, macros or other loops.
 """
 
 import ast
@@ -163,28 +164,39 @@ class _Tokens:
 
     def _postfix(self) -> Expression:
         value = self._atom()
-        while mark := self.accept(".", "[", "|"):
+        while mark := self.accept(".", "[", "|", "is"):
             if mark == "|":
-                value = Apply(f"|{self.name()}", (value,))
+                name, arguments = self.name(), self._items(")") if self.accept("(") else ()
+                value = Apply(f"|{name}", (value, *arguments))
+            elif mark == "is":
+                negated, value = self.accept("not"), Apply(f"is {self.name()}", (value,))
+                value = Apply("not", (value,)) if negated else value
             else:
                 key = Constant(self.name()) if mark == "." else self._until("]")
                 value = Apply("item", (value, key))
         return value
 
+    def _items(self, closer: str) -> tuple[Expression, ...]:
+        items = []
+        while not self.accept(closer):
+            if items:
+                self.expect(",")
+            items.append(self._expression())
+        return tuple(items)
+
     def _atom(self) -> Expression:
         token = self.next()
         if token == "(":
             return self._until(")")
         if token == "[":
-            items = [self._expression()]
-            while self.accept(","):
-                items.append(self._expression())
-            self.expect("]")
-            return Apply("list", tuple(items))
-        if token.isdigit():
-            return Constant(int(token))
-        if re.fullmatch(_STRING, token, re.DOTALL):
-            return Constant(ast.literal_eval(token.replace("\n", "\\n")))
+            return Apply("list", self._items("]"))
+        if token == "-":
+            return Apply("-", (Constant(0), self._postfix()))
+        if re.fullmatch(rf"[0-9]+|{_STRING}", token, re.DOTALL):
+            try:
+                return Constant(ast.literal_eval(token.replace("\n", "\\n")))
+            except SyntaxError as error:
+                raise TemplateError(f"cannot read {token} in: {self._code}") from error
         if not token.isidentifier():
             raise TemplateError(f"expected a value in: {self._code}")
         return Constant(_LITERALS[token.lower()]) if token.lower() in _LITERALS else Name(token)

@@ -1,12 +1,15 @@
 """Compiles a chat template: folds its constants, then builds Python closures that render a turn.
 
 The sandbox lies in what the closures can do. They never evaluate source text or read an attribute:
-they look values up in plain dictionaries and apply the fixed operations listed here.
+they look values up in plain dictionaries and apply the fixed operations listed here. None of these
+multiplies a text, and a template that doubles one again and again is refused when it is compiled.
+So rendering takes time and memory linear in the message, however long that is.
 
 The body of the loop sees one message and its place in the conversation, and nothing that it sets
 outlives the turn. That is what lets every turn be rendered on its own, in any task.
 """
 
+import inspect
 import operator
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
@@ -29,6 +32,9 @@ from payledger.llm.template_syntax import (
 
 Scope = dict[str, object]
 
+# The most operations and values in one expression, with every name that was set written out.
+MOST_PARTS = 10_000
+
 
 @dataclass
 class Rendered:
@@ -39,6 +45,8 @@ class Rendered:
 
 
 def _text(value: object) -> str:
+    if isinstance(value, tuple):
+        return "".join(map(_text, value))
     return "" if value is None else str(value)
 
 
@@ -46,7 +54,7 @@ def _item(container: object, key: object) -> object:
     if isinstance(container, dict):
         return container.get(key)
     is_place = isinstance(container, (str, tuple, list)) and isinstance(key, int)
-    return container[key] if is_place and 0 <= key < len(container) else None
+    return container[key] if is_place and -len(container) <= key < len(container) else None
 
 
 _OPERATIONS = {
@@ -65,7 +73,13 @@ _OPERATIONS = {
     "not in": lambda value, options: value not in (options or ()),
     "list": lambda *items: items,
     "item": _item,
-    "|trim": lambda value: _text(value).strip(),
+    "is defined": lambda value: value is not None,
+    "is none": lambda value: value is None,
+    "is string": lambda value: isinstance(value, str),
+    "is even": lambda value: operator.index(value) % 2 == 0,
+    "is odd": lambda value: operator.index(value) % 2 == 1,
+    "|default": lambda value, fallback="": fallback if value is None else value,
+    "|trim": lambda value, characters=None: _text(value).strip(characters),
     "|upper": lambda value: _text(value).upper(),
     "|lower": lambda value: _text(value).lower(),
     "|capitalize": lambda value: _text(value).capitalize(),
@@ -79,9 +93,20 @@ def compile_template(
     """A function of a message, its index from 0 and the number of messages, that renders its turn.
 
     The first turn includes what stands before the loop, and the last what stands after it. Names
-    that are not defined are none, which is false and writes nothing.
+    that are not defined are none, which is false and writes nothing; a list writes its items. Every
+    fault of a template raises `TemplateError`, at once unless it depends on the message.
     """
+    try:
+        return _compile(source, constants)
+    except RecursionError as error:
+        raise TemplateError("the template is nested too deeply") from error
+
+
+def _compile(
+    source: str, constants: Mapping[str, object]
+) -> Callable[[Mapping[str, str], int, int], Rendered]:
     template, known = parse(source), dict(constants)
+    _check(template.opening + template.turn + template.closing, {})
     # Before the loop everything is constant, so running it now tells the values that it sets.
     opening = fold(template.opening, known)
     generate(opening)(known, Rendered())
@@ -127,6 +152,47 @@ def generate(block: Block) -> Callable[[Scope, Rendered], None]:
     return run
 
 
+def _check(block: Block, parts: dict[str, int]) -> None:
+    """Refuse wrong filters and huge values in any branch, noting the `parts` of each name set."""
+    for statement in block:
+        match statement:
+            case Write(value):
+                _count_parts(value, parts)
+            case Assign(name, value):
+                parts[name] = max(parts.get(name, 1), _count_parts(value, parts))
+            case If(test, body, otherwise):
+                _count_parts(test, parts)
+                _check(body + otherwise, parts)
+            case Generation(body):
+                _check(body, parts)
+
+
+def _count_parts(node: Expression, parts: Mapping[str, int]) -> int:
+    match node:
+        case Constant():
+            return 1
+        case Name(name):
+            return parts.get(name, 1)
+        case Choice(test, chosen, otherwise):
+            operands = (test, chosen, otherwise)
+        case Apply(operation, operands):
+            try:
+                inspect.signature(_OPERATIONS[operation]).bind(*operands)
+            except (KeyError, TypeError) as error:
+                raise TemplateError(f"there is no {operation} with these arguments") from error
+    count = 1 + sum(_count_parts(operand, parts) for operand in operands)
+    if count > MOST_PARTS:
+        raise TemplateError(f"a value is built from more than {MOST_PARTS} parts")
+    return count
+
+
+def _apply(operation: str, values: list) -> object:
+    try:
+        return _OPERATIONS[operation](*values)
+    except (TypeError, ZeroDivisionError) as error:
+        raise TemplateError(f"cannot apply {operation}: {error}") from error
+
+
 def _assigned(block: Block) -> Iterator[str]:
     for statement in block:
         match statement:
@@ -165,15 +231,10 @@ def _fold_expression(node: Expression, known: Scope, varying: set[str]) -> Expre
                 return folded(chosen if test.value else otherwise)
             return Choice(test, folded(chosen), folded(otherwise))
         case Apply(operation, operands):
-            if operation not in _OPERATIONS:
-                raise TemplateError(f"there is no filter {operation}")
             operands = tuple(map(folded, operands))
             if not all(isinstance(operand, Constant) for operand in operands):
                 return Apply(operation, operands)
-            try:
-                return Constant(_OPERATIONS[operation](*(operand.value for operand in operands)))
-            except (TypeError, ZeroDivisionError) as error:
-                raise TemplateError(f"cannot apply {operation}: {error}") from error
+            return Constant(_apply(operation, [operand.value for operand in operands]))
     return node
 
 
@@ -217,5 +278,5 @@ def _generate_expression(node: Expression) -> Callable[[Scope], object]:
             holds, one, other = map(_generate_expression, (test, chosen, otherwise))
             return lambda scope: one(scope) if holds(scope) else other(scope)
         case Apply(operation, operands):
-            function, parts = _OPERATIONS[operation], [*map(_generate_expression, operands)]
-            return lambda scope: function(*(part(scope) for part in parts))
+            parts = [*map(_generate_expression, operands)]
+            return lambda scope: _apply(operation, [part(scope) for part in parts])

@@ -47,6 +47,10 @@ def sha256(text: str) -> str:
         ("{{ unknown or m.missing or m.role[0] }}{{ m.role[9] }}", "u"),
         ("{% if loop.index > 2 %}a{% elif loop.index0 == 1 %}b{% else %}c{% endif %}", "b"),
         ("{{ word }}{% if m.role %}{% set word = word ~ 2 %}{% endif %}{{ word }}", "ww2"),
+        ("{{ 'a' if not gone is defined }}{{ 'b' if m.role is not none }}", "ab"),
+        ("{{ 'a' if loop.index is even and m.content is string }}{{ 'b' if 2 is odd }}", "a"),
+        ("{{ gone | default('x') | upper }}{{ m.role | default('x') | trim('ur') }}", "Xse"),
+        ("{{ m.role[-1] }}{{ m.role[-5] }}{{ -loop.index }}{{ [] }}{{ ['a', [1]] }}", "r-2a1"),
         ("{{ m.__class__ }}{{ m.role.__len__ }}{{ __builtins__ }}", ""),
     ],
 )
@@ -69,6 +73,13 @@ def test_the_language(body, text):
         loop("{% if m %}"),
         loop("{{ 'open }}"),
         loop("{{ }}"),
+        loop("{{ m is callable }}"),
+        loop("{{ m.role | upper(1) if false }}"),
+        loop(r"{{ '\x' }}"),
+        loop("{{ \u00b2 }}"),
+        pytest.param(loop("{% set a = m.role %}" + "{% set a = a ~ a %}" * 60), id="doubled text"),
+        pytest.param(loop("{{" + "(" * 40 + "m" + " or m)" * 40 + "}}"), id="doubled work"),
+        pytest.param(loop("{{" + "(" * 5000 + "m" + ")" * 5000 + "}}"), id="deep nesting"),
     ],
 )
 def test_what_is_outside_the_language_is_refused_at_compile_time(source):
