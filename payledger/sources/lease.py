@@ -18,7 +18,7 @@ class RunInProgress(RuntimeError):
 
 
 class LeaseLost(RuntimeError):
-    """The lease could not be renewed, so another run may have taken it."""
+    """The lease was not renewed in time, so another run may have taken it."""
 
 
 @contextmanager
@@ -27,25 +27,31 @@ def exclusive(spark: SparkSession, folder: str, wait: bool = False) -> Iterator[
 
     The holder renews its file while it works, so that of a run that was killed stops counting
     after `LEASE_SECONDS`. The block gets a function to call before it publishes anything, which
-    raises `LeaseLost` if a renewal has failed.
+    raises `LeaseLost` if a renewal has failed or came too late, as after a long pause.
     """
     leases = Folder(spark, folder)
     while not (mine := _claim(leases)):
         if not wait:
             raise RunInProgress(f"another run holds the lease in {folder}")
         time.sleep(random.uniform(0.1, 1))
-    finished, failures = threading.Event(), []
+    finished, failures, renewed = threading.Event(), [], time.monotonic()
 
     def renew() -> None:
+        nonlocal renewed
         try:
             while not finished.wait(LEASE_SECONDS / 4):
+                started = time.monotonic()
                 leases.touch(mine)
+                confirm()
+                renewed = started
         except Exception as failure:
             failures.append(failure)
 
     def confirm() -> None:
         if failures:
             raise LeaseLost(f"the lease in {folder} could not be renewed") from failures[0]
+        if time.monotonic() - renewed >= LEASE_SECONDS:
+            raise LeaseLost(f"the lease in {folder} expired before it was renewed")
 
     renewal = threading.Thread(target=renew, daemon=True)
     renewal.start()

@@ -8,7 +8,7 @@ import pytest
 
 from payledger.session import concurrently, shared_folder
 from payledger.sources.files import Folder, working_tables
-from payledger.sources.lease import LeaseLost, RunInProgress, exclusive
+from payledger.sources.lease import LEASE_SECONDS, LeaseLost, RunInProgress, exclusive
 from payledger.sources.ledger import DatabaseSource, MissingColumns, conform
 from payledger.sources.schemas import SCHEMAS
 from payledger.sources.store import ConcurrentWrite, Store
@@ -102,6 +102,17 @@ def test_a_run_whose_lease_could_not_be_renewed_is_not_published(spark, store, m
     assert Store(spark, store.root).tables == {}
 
 
+def test_a_run_that_stood_still_for_longer_than_its_lease_is_not_published(
+    spark, store, monkeypatch
+):
+    clock = SimpleNamespace(monotonic=lambda: 0.0)
+    monkeypatch.setattr("payledger.sources.lease.time", clock)
+    with pytest.raises(LeaseLost), store.run() as run:
+        run.append("t", pairs(spark, (1, "a")))
+        clock.monotonic = lambda: LEASE_SECONDS + 1
+    assert Store(spark, store.root).tables == {}
+
+
 def test_the_catalog_does_not_grow_with_the_runs_and_each_stays_readable(spark, store):
     store.run_once("first", lambda run: run.append("t", pairs(spark, (1, "a"))))
     store.run_once("second", lambda run: run.append("t", pairs(spark, (2, "b"))))
