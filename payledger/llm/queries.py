@@ -20,7 +20,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def held_out() -> Column:
-    """Whether a document is among those, picked by id, from which no model learns."""
+    """Whether a document is among those, picked by id, from which no model learns.
+
+    For a null id this is null, and no model learns from that document either.
+    """
     return F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_ONE_IN == 0
 
 
