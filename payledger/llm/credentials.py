@@ -45,7 +45,9 @@ _SCREEN = rf"{_NAMED}|AKIA|://[^\s:/@]+:|[A-Za-z0-9+_-]{{24}}"
 _STAND_IN = re.compile(r"example|sample|dummy|changeme|your[_-]|x{4}|0{6}|123456", re.IGNORECASE)
 _DIGIT_THEN_LETTER = re.compile(r"[0-9][A-Za-z]")
 _LEAST_BITS_PER_CHARACTER = 3.0
-_CANDIDATES = "array<struct<kind string, start int, end int, digest binary, random boolean>>"
+_CANDIDATES = (
+    "array<struct<kind string, start int, value_start int, end int, digest binary, random boolean>>"
+)
 
 
 @dataclass(frozen=True)
@@ -66,12 +68,14 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
 
     A span has a `kind`, a `start` and an exclusive `end` in code points, the `owners` and
     `repositories` that hold its value, and whether that makes it an `example`. Every match of the
-    `BASE_KINDS` is a span; for an assignment it covers the value. A further span of the kind `live`
-    marks each value that looks random and is no example, including passwords in URLs and opaque
-    tokens that no base pattern finds. Spans are ordered by start, then as in `KINDS`.
+    `BASE_KINDS` is a span; an assignment runs from its keyword to the end of its value. A further
+    span of the kind `live` marks each value that looks random and is no example, including
+    passwords in URLs and opaque tokens that no base pattern finds. Spans are ordered by start, then
+    as in `KINDS`.
     """
     scanned = _scan(docs, ownership)
-    found = _spans(scanned, ownership)
+    reported = F.transform("spans", lambda span: span.dropFields("value_start"))
+    found = _spans(scanned, ownership).withColumn("spans", reported)
     nothing = F.array().cast(found.schema["spans"].dataType)
     clean = scanned.where(F.size("candidates") == 0).select("key", nothing.alias("spans"))
     return clean.unionByName(found).select("key.doc_id", "spans")
@@ -80,13 +84,14 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
 def redact_secrets(
     docs: DataFrame, ownership: Ownership = Ownership(), placeholder: str = PLACEHOLDER
 ) -> DataFrame:
-    """All rows of `docs`, with every span of `scan_secrets` replaced unless it is an example.
+    """All rows of `docs`, with the value in each span of `scan_secrets` replaced, but for examples.
 
-    Spans that overlap or touch become one placeholder. A text without such a span stays as it is,
-    null included. Where a text changes, so does `n_chars` if there is such a column.
+    An assignment keeps its keyword. Values that overlap or touch become one placeholder. A text
+    without such a value stays as it is, null included. Where a text changes, so does `n_chars` if
+    there is such a column.
     """
     private = F.filter("spans", lambda span: ~span["example"])
-    cuts = F.transform(private, lambda span: F.struct(*named(start=span.start, end=span.end)))
+    cuts = F.transform(private, lambda span: F.struct(*named(start=span.value_start, end=span.end)))
     edits = _spans(_scan(docs, ownership), ownership).select("key", cuts.alias("cuts"))
     edits = materialize(edits.where(F.size("cuts") > 0).distinct())
     edits = broadcast_if_few(edits, edits.agg(F.sum(F.size("cuts"))).first()[0] or 0)
@@ -111,8 +116,11 @@ def count_holders(candidates: DataFrame) -> DataFrame:
     return owners.groupBy("digest").agg(*totals)
 
 
-def find_candidates(text: str) -> list[tuple[str, int, int, bytes, bool]]:
-    """Kind, start, end, hash and random look of each kind's leftmost non-overlapping matches."""
+def find_candidates(text: str) -> list[tuple[str, int, int, int, bytes, bool]]:
+    """Each kind's leftmost non-overlapping matches.
+
+    A match is its kind and start, then the start, end, hash and random look of its value.
+    """
     found = []
     for kind, (pattern, least) in _PATTERNS.items():
         for match in pattern.finditer(text):
@@ -121,7 +129,7 @@ def find_candidates(text: str) -> list[tuple[str, int, int, bytes, bool]]:
             is_word = kind == "opaque" and len(_DIGIT_THEN_LETTER.findall(value)) < 2
             if len(value) >= least and not is_word:
                 digest = hashlib.blake2b(value.encode(), digest_size=16).digest()
-                found.append((kind, *match.span(1), digest, _looks_random(value)))
+                found.append((kind, match.start(), *match.span(1), digest, _looks_random(value)))
     return found
 
 
@@ -143,19 +151,20 @@ def _scan(docs: DataFrame, ownership: Ownership) -> DataFrame:
 
 
 def _spans(scanned: DataFrame, ownership: Ownership) -> DataFrame:
-    """The `key` and `spans` of each row that has a candidate."""
+    """The `key` and `spans` of each row that has a candidate, each span with its `value_start`."""
     candidates = scanned.select("row", "key", "owner", "repository", F.inline("candidates"))
     counted = attach(candidates.drop("owner", "repository"), count_holders(candidates), ["digest"])
     example = (F.col("owners") >= ownership.example_owners) & (
         F.col("repositories") >= ownership.example_repositories
     )
 
-    def span(kind: Column) -> Column:
-        order = named(start="start", rank=F.array_position(F.lit(list(KINDS)), kind), end="end")
-        return F.struct(*order, *named(kind=kind, example=example), "owners", "repositories")
+    def span(kind: Column, start: str) -> Column:
+        order = named(start=start, rank=F.array_position(F.lit(list(KINDS)), kind), end="end")
+        verdict = named(kind=kind, example=example)
+        return F.struct(*order, *verdict, "owners", "repositories", "value_start")
 
-    base = F.when(F.col("kind").isin(*BASE_KINDS), span(F.col("kind")))
-    live = F.when(F.col("random") & ~example, span(F.lit("live")))
+    base = F.when(F.col("kind").isin(*BASE_KINDS), span(F.col("kind"), "start"))
+    live = F.when(F.col("random") & ~example, span(F.lit("live"), "value_start"))
     ordered = F.sort_array(F.concat(F.collect_list(base), F.collect_set(live)))
     spans = F.transform(ordered, lambda each: each.dropFields("rank"))
     return counted.groupBy("row", "key").agg(spans.alias("spans")).drop("row")

@@ -21,7 +21,7 @@ BASE = [
 
 def base_spans(text: str) -> list[str]:
     found = [
-        (match.start(1), rank, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, least) in enumerate(BASE)
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least
@@ -45,6 +45,20 @@ def test_base_spans_equal_brute_force(spark, tmp_path):
     assert all(sum(row[column] for row in rows) for column in (1, 2, 3))
 
 
+def test_an_assignment_is_reported_whole_and_only_its_value_is_redacted(spark, tmp_path):
+    rows = [(1, f'\U0001f600 Token = "{LEAKED}"'), (2, "secret=short passwd:hunter")]
+    docs = documents(spark, rows)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert tuples(queries.secret_spans(spark, str(tmp_path)), "doc_id", "spans") == [
+        (1, "assign:2:51,hex:11:51,live:11:51"),
+        (2, "assign:13:26"),
+    ]
+    assert tuples(redact_secrets(docs, placeholder="#"), "doc_id", "text") == [
+        (1, '\U0001f600 Token = "#"'),
+        (2, "secret=short passwd:#"),
+    ]
+
+
 def test_secrets_are_found_in_every_slice_of_a_large_batch(spark):
     rows = [(n, f"{'é' * n} {LEAKED} {LONG_TEXT}") for n in range(20)]
     found = tuples(scan_secrets(documents(spark, rows).coalesce(1)))
