@@ -30,6 +30,15 @@ def attach(
     return rows.join(per_group.withColumnsRenamed(theirs), same_group, how).drop(*theirs.values())
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join with these rows shuffled and merged, however small Spark takes them to be.
+
+    Spark estimates rows from the compressed file that they came from, even after a checkpoint, and
+    overlooks lists built or exploded on the way. So it may pull gigabytes into one process.
+    """
+    return rows.hint("merge")
+
+
 def optional_lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
     """Left join on a numeric key that is often null, spreading the null rows by `row_id`."""
     routed = F.coalesce(key, F.xxhash64(row_id))

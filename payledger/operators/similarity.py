@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from payledger.functions import named
 from payledger.functions.lists import collect_in_order
-from payledger.operators.joins import attach, sliced_join
+from payledger.operators.joins import attach, never_broadcast, sliced_join
 from payledger.session import materialize
 
 MISS_RATE = 0.002
@@ -33,7 +33,8 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
         raise ValueError(f"the threshold must be at least {_LOWEST_THRESHOLD} and below 1")
     pairs = candidate_pairs(sets, threshold)
     for side in ("first", "second"):
-        pairs = pairs.join(sets.select(*named(**{side: "id", f"{side}_items": "items"})), side)
+        contents = sets.select(*named(**{side: "id", f"{side}_items": "items"}))
+        pairs = pairs.join(never_broadcast(contents), side)
     shared = F.size(F.array_intersect("first_items", "second_items"))
     similarity = shared / (F.size("first_items") + F.size("second_items") - shared)
     scored = pairs.select("first", "second", similarity.alias("similarity"))
@@ -44,7 +45,7 @@ def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs (`first`, `second`) that are worth comparing."""
     buckets = materialize(_buckets(sets, threshold))
     shared = buckets.groupBy("bucket").count().where(F.col("count") > 1)
-    members = materialize(attach(buckets, shared, ["bucket"], "inner"))
+    members = materialize(attach(never_broadcast(buckets), shared, ["bucket"], "inner"))
     smaller, larger = _split_crowded(members, sets, threshold)
     pairs = sliced_join(
         smaller.select("bucket", F.struct("size", "id").alias("smaller")),
@@ -72,7 +73,7 @@ def _split_crowded(members: DataFrame, sets: DataFrame, threshold: float) -> lis
         return [members, members]
     items = sets.join(crowded, "id", "left_semi").select("id", F.explode("items").alias("item"))
     rarest_first = materialize(
-        attach(items, items.groupBy("item").count(), ["item"])
+        attach(never_broadcast(items), items.groupBy("item").count(), ["item"])
         .groupBy("id")
         .agg(collect_in_order("item", ["count"]).alias("rarest"))
     )

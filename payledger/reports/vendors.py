@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from payledger.functions import named
 from payledger.functions.text import letters_and_digits
 from payledger.operators.graph import connected_components
-from payledger.operators.joins import attach, sliced_join
+from payledger.operators.joins import attach, never_broadcast, sliced_join
 from payledger.operators.similarity import similar_sets
 from payledger.session import materialize
 from payledger.terms import vendor_names
@@ -57,7 +57,8 @@ def find_similar_names(parties: DataFrame, threshold: float = NAME_SIMILARITY) -
         *named(first="id", second="id", similarity=F.lit(1.0))
     )
     pairs = similar_sets(names, threshold).unionByName(repeated)
-    bearers = materialize(attach(vendors, names.select("name", "id"), ["name"]).drop("name"))
+    name_ids = never_broadcast(names.select("name", "id"))
+    bearers = materialize(attach(vendors, name_ids, ["name"]).drop("name"))
     for side in ("first", "second"):
         renamed = bearers.withColumnsRenamed({"id": side, "vendor_key": f"{side}_key"})
         pairs = sliced_join(pairs, renamed, [side], right_id=f"{side}_key")

@@ -1,9 +1,11 @@
 """Sketches against exact answers, and models against held-out rows."""
 
 import random
+import re
 from collections import defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
+from string import ascii_lowercase
 
 import pandas as pd
 import pytest
@@ -79,6 +81,27 @@ def test_nearly_all_similar_names_are_found_and_no_others(spark, folder):
     assert {pair for pair in true_pairs if pair[2] == 1} <= set(found)
 
 
+def test_names_and_their_buckets_are_not_broadcast(spark, tmp_path, configure, monkeypatch, capsys):
+    # The names are made up for the test. Their common part crowds buckets and keeps the file small.
+    rng = random.Random(3)
+    common = "International Wholesale Trading Company"
+    names = [f"{''.join(rng.choices(ascii_lowercase, k=12))} {common}" for _ in range(2000)]
+    parties = [
+        {"party_key": key, "party_type": "VENDOR", "party_name": name}
+        for key, name in enumerate([*names, f"{names[0]}s"])
+    ]
+    steps, frames = [], type(spark.range(0))
+    checkpoint = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda df: steps.append(df) or checkpoint(df))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "32k"})
+    pairs = reports.similar_vendor_names(spark, write_tables(tmp_path, party=parties))
+    assert [row[:2] for row in pairs.collect()] == [(0, 2000)]
+    for step in (*steps, pairs):
+        step.explain("formatted")
+    moved = re.findall(r"(\w+)QueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert {way for way, rows in moved if float(rows) >= len(names)} == {"Shuffle"}
+
+
 def test_most_suggested_accounts_are_right(spark, large):
     rows = models.suggest_gl_accounts(spark, large).toPandas()
     labelled = rows.dropna(subset="actual_account")
