@@ -12,12 +12,17 @@ from payledger.functions.lists import present
 from payledger.functions.text import clean, null_if_empty, or_empty
 from payledger.functions.times import TimeLike, time_literal
 from payledger.operators.joins import attach, optional_lookup
-from payledger.session import materialize
+from payledger.session import materialize, shuffle_partitions
 from payledger.terms import staged_lines
 
 # Raising shares to this power lets one decisive clue outvote many vague ones.
 _SHARPNESS = 3
 
+# A task adds up about so many pairs of a line and an account, which take some tens of megabytes.
+TALLIES_PER_TASK = 500_000
+# The votes of the commonest clues are broadcast, up to so many. All others are joined as usual.
+BROADCAST_VOTES = 200_000
+
 _LINE = ["staging_id", "line_index"]
 
 
@@ -33,23 +38,44 @@ def suggest_accounts(staged: DataFrame, accounts: DataFrame, training_end: TimeL
     coded = materialize(optional_lookup(lines, labels, "gl_account_key", "staging_id"))
     is_training = F.col("created_at") < time_literal(training_end)
     training = coded.where(is_training & F.isnotnull("account"))
+    later = coded.where(~is_training)
+    used = materialize(training.groupBy("account").count())
 
-    clues = coded.where(~is_training).select(*_LINE, _clues())
-    tallies = (
-        attach(clues, _learn_votes(training), ["clue"], "inner")
-        .groupBy(*_LINE, "account")
-        .agg(F.sum("vote").alias("votes"))
-    )
+    tallies = _tally(later, _learn_ballots(training), used.count())
     winners = tallies.groupBy(_LINE).agg(_account_with_most("votes").alias("winner"))
-    commonest = training.groupBy("account").count().agg(_account_with_most("count")).scalar()
+    commonest = used.agg(_account_with_most("count")).scalar()
+    return later.join(winners, _LINE, "left").select(
+        *_LINE,
+        F.col("account").alias("actual_account"),
+        F.coalesce("winner", commonest).alias("predicted_account"),
+    )
+
+
+def _tally(lines: DataFrame, ballots: DataFrame, accounts: int) -> DataFrame:
+    """The `votes` that each line gets for each `account`, with a line's tallies in one partition.
+
+    A common clue is on many lines and votes for many accounts. So it travels as a bare clue, and
+    its votes are only spelled out in the task that adds them up. The tasks grow in number with the
+    lines and accounts, not in size.
+    """
+    # No more than n clues can each make up over one n-th of all uses.
+    uses = ballots.agg(F.sum("lines")).first()[0] or 0
+    is_common = F.col("lines") * (BROADCAST_VOTES // max(accounts, 1)) > uses
+    common = ballots.where(is_common).select("clue", F.col("ballot").alias("common_ballot"))
+    common_clues = F.broadcast(common.select("clue"))
+
+    clues = lines.select(*_LINE, _clues())
+    rare = clues.join(common_clues, "clue", "left_anti")
+    looked_up = attach(rare, ballots.where(~is_common).drop("lines"), ["clue"], "inner")
+    bare = clues.join(common_clues, "clue", "left_semi")
+    tasks = lines.count() * accounts // TALLIES_PER_TASK + 1
     return (
-        coded.where(~is_training)
-        .join(winners, _LINE, "left")
-        .select(
-            *_LINE,
-            F.col("account").alias("actual_account"),
-            F.coalesce("winner", commonest).alias("predicted_account"),
-        )
+        looked_up.unionByName(bare, allowMissingColumns=True)
+        .repartition(max(tasks, shuffle_partitions(lines.sparkSession)), *_LINE)
+        .join(F.broadcast(common), "clue", "left")
+        .select(*_LINE, F.inline(F.coalesce("ballot", "common_ballot")))
+        .groupBy(*_LINE, "account")
+        .agg(F.sum("vote").alias("votes"))
     )
 
 
@@ -64,14 +90,16 @@ def _clues() -> Column:
     return F.explode(F.array_union(words, others)).alias("clue")
 
 
-def _learn_votes(training: DataFrame) -> DataFrame:
+def _learn_ballots(training: DataFrame) -> DataFrame:
+    """For each `clue`, the `lines` that had it and a `ballot` of votes for all their accounts."""
     seen = materialize(training.select("account", _clues()).groupBy("clue", "account").count())
     totals = seen.groupBy("clue").agg(F.sum("count").alias("lines"))
     # One imagined contrary line keeps a clue seen once from counting as certain.
     share = F.col("count") / (F.col("lines") + 1)
     # Whole-number votes add up the same in any order, which keeps ties repeatable.
     vote = F.ceil(F.pow(share, _SHARPNESS) * 1e12)
-    return attach(seen, totals, ["clue"]).select("clue", "account", vote.alias("vote"))
+    ballot = F.collect_list(F.struct("account", vote.alias("vote"))).alias("ballot")
+    return materialize(attach(seen, totals, ["clue"]).groupBy("clue", "lines").agg(ballot))
 
 
 def _account_with_most(measure: str) -> Column:

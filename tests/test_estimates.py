@@ -17,9 +17,9 @@ from payledger.models import queries as models
 from payledger.plans.books import read_tables
 from payledger.reports import queries as reports
 from payledger.reports.spend import QUANTILES
-from tests.compare import run_sql
+from tests.compare import plan_of, run_sql
 from tests.messy import messy_tables
-from tests.tables import NOON, table, tuples, write_tables
+from tests.tables import NOON, invoice, table, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -109,6 +109,44 @@ def test_most_suggested_accounts_are_right(spark, large):
     assert (labelled.actual_account == labelled.predicted_account).mean() >= 0.75
 
 
+@pytest.fixture
+def coded_lines(spark):
+    """Invoices 0 to 39 teach one item and account each, and 200 later ones repeat those items."""
+
+    def staged(key: int) -> dict:
+        line = {"item_id": f"I{key % 40}", "description": "Goods", "gl_account_key": key % 40}
+        created_at = datetime(2024, 3 if key < 40 else 11, 1)
+        return invoice(key, created_at=created_at, staged_lines=[line])
+
+    accounts = [{"gl_account_key": key, "gl_account_number": f"{key}-1"} for key in range(40)]
+    invoices = table(spark, "staged_invoice", [staged(key) for key in range(240)])
+    return invoices, table(spark, "gl_account", accounts)
+
+
+def test_no_row_is_shuffled_per_line_and_account(coded_lines, capsys):
+    suggested = coding.suggest_accounts(*coded_lines, INVOICE_TRAINING_END)
+    assert sum(row.actual_account == row.predicted_account for row in suggested.collect()) == 200
+    suggested.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    clues_per_line = 4
+    assert max(map(float, shuffled)) <= 200 * clues_per_line
+
+
+@pytest.mark.parametrize("broadcast_votes", [0, 400])
+def test_tallies_are_spread_over_tasks_and_lose_no_vote(coded_lines, monkeypatch, broadcast_votes):
+    monkeypatch.setattr(coding, "BROADCAST_VOTES", broadcast_votes)
+    monkeypatch.setattr(coding, "TALLIES_PER_TASK", 500)
+    suggested = coding.suggest_accounts(*coded_lines, INVOICE_TRAINING_END)
+    predicted = {row.staging_id: row.predicted_account for row in suggested.collect()}
+    assert predicted == {key: str(key % 40) for key in range(40, 240)}
+    assert "17), REPARTITION_BY_NUM" in plan_of(suggested)
+
+
+def test_no_account_is_suggested_without_training_lines(coded_lines):
+    suggested = coding.suggest_accounts(*coded_lines, "2020-01-01")
+    assert tuples(suggested, "predicted_account") == [(None,)] * 240
+
+
 def test_refused_invoices_score_higher(spark, large):
     rows = models.predict_import_failure(spark, large).dropna(subset="actual_failed").toPandas()
     failed = rows.actual_failed.sum()
